@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import ColumnOrName, column
 
-MEMBERS = "map<string,variant>"
+OBJECT_START = r"\A\s*+\{"
 
 
-def json_members(text: ColumnOrName) -> Column:
-    """The top-level members of the text by name, or null unless the text is exactly one JSON object."""
+def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add the parsed text as the variant column `name`, which is null unless the text is exactly one JSON object."""
     # Spark stops reading after the first value and would accept anything behind it. So the text is
     # read as the first element of an array, and counts only if the second is the marker put after it.
     marker = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), column(text), F.lit(","), marker.cast("string"), F.lit("]"))
-    elements = F.try_parse_json(wrapped).try_cast("array<variant>")
-    complete = F.get(elements, 1).try_cast("long") == marker
-    return F.when(complete, as_members(F.get(elements, 0)))
+    complete = F.try_variant_get(name, "$[1]", "long") == marker
+    # In a step of its own, the text is parsed once however often the result is used.
+    parsed = rows.withColumn(name, F.when(column(text).rlike(OBJECT_START), F.try_parse_json(wrapped)))
+    return parsed.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", "variant")))
 
 
-def as_members(value: Column) -> Column:
-    """The members of a JSON object; null for any other value."""
-    return value.try_cast(MEMBERS)
+def member(value: ColumnOrName, *path: str) -> Column:
+    """The member of a JSON object with exactly this name, or a member of that; null if there is none."""
+    return F.try_variant_get(value, ".".join(["$", *path]), "variant")
 
 
-def as_string(value: Column) -> Column:
+def members(value: ColumnOrName) -> Column:
+    """All members of a JSON object by name; null for any other value."""
+    return column(value).try_cast("map<string,variant>")
+
+
+def as_string(value: ColumnOrName) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", column(value).try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: ColumnOrName) -> Column:
     """A JSON number written without fraction or exponent that fits 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", column(value).try_cast("long"))

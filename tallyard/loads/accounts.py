@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tallyard.loads.intake import append_new
-from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, following, previous
 from tallyard.operators.ranking import latest
 from tallyard.plans.shop import ACCOUNT_COLUMNS, CHANGE_ORDER, is_delete, last_changes
 from tallyard.sources.batches import BACKFILL_BATCHES, backfill
+from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.runner import into_store, replay
+from tallyard.streaming.runner import StreamingJob, into_store, replay
 
 LAST_CHANGES, CHANGE_LOG, HISTORY = "last_changes", "change_log", "history"
 
 TRACKED = ("country", "tier")
 
 
-def mirror_accounts(changes: DataFrame, out_dir: str) -> DataStreamWriter:
+def mirror_accounts(changes: DataFrame, out_dir: str) -> StreamingJob:
     """Apply a stream of inserts, updates and deletes to a stored copy of the account table."""
     return into_store(changes, out_dir, merge_accounts)
 
 
 def merge_accounts(store: Store, changes: DataFrame) -> None:
     """Keep each account's last change. A delete is kept too, or an older change arriving late would undo it."""
-    known = store.read(LAST_CHANGES, like=changes).join(changes.select("account_id").distinct(), "account_id", "semi")
+    known = store.read_matching(LAST_CHANGES, changes.select("account_id"), like=changes)
     merged = last_changes(changes.unionByName(known, allowMissingColumns=True), *ACCOUNT_COLUMNS)
     store.upsert(LAST_CHANGES, merged, key=["account_id"])
 
@@ -39,9 +37,12 @@ def mirrored_accounts(spark: SparkSession, out_dir: str) -> DataFrame:
     return accounts.select("account_id", "change_id", "changed_at", *ACCOUNT_COLUMNS)
 
 
-def accounts_apply_changes(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def accounts_apply_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """The mirrored account table after the archived change log has streamed through."""
-    return mirrored_accounts(spark, replay(mirror_accounts, load(spark, data_dir, "account_changes"), batches))
+    changes = load(spark, data_dir, "account_changes")
+    return mirrored_accounts(spark, replay(mirror_accounts, changes, out_dir, batches))
 
 
 def merge_history(store: Store, changes: DataFrame) -> None:
@@ -50,10 +51,11 @@ def merge_history(store: Store, changes: DataFrame) -> None:
     A late change can split or join versions, and can give effect to a change that had none. So the
     tracked part of the log is kept, and the versions of the batch's accounts are derived again.
     """
-    append_new(store, CHANGE_LOG, changes.select("account_id", *CHANGE_ORDER, "change_type", *TRACKED).distinct(), ["change_id"])
-    touched = changes.select("account_id").distinct()
-    log = lookup(store.read(CHANGE_LOG), touched, "account_id", "semi")
-    store.upsert(HISTORY, _versions(log), key=["account_id"], clearing=touched)
+    fresh = changes.select("account_id", *CHANGE_ORDER, "change_type", *TRACKED)
+    touched = changes.select("account_id")
+    known = materialize(store.read_matching(CHANGE_LOG, touched, like=fresh))
+    store.append(CHANGE_LOG, fresh.distinct().join(known, "change_id", "anti"), sort_by=["account_id"])
+    store.upsert(HISTORY, _versions(fresh.unionByName(known)), key=["account_id"], clearing=touched.distinct())
 
 
 def accounts_history(

@@ -8,7 +8,8 @@ WITH effective AS (
     QUALIFY NOT present OR NOT lag(present, 1, false) OVER account
         OR country IS DISTINCT FROM lag(country) OVER account OR tier IS DISTINCT FROM lag(tier) OVER account
 )
-SELECT account_id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to,
+SELECT account_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to,
        country, tier, valid_to IS NULL AS is_current
 FROM turns
 QUALIFY present

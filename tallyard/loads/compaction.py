@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.loads.intake import CheckFailed
-from tallyard.operators.ordering import Ordering, sum_before
+from tallyard.operators.ordering import numbered
 from tallyard.session import shuffle_partitions
 from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
@@ -68,10 +68,9 @@ def _in_files(hits: DataFrame, days: dict[date, int], file_rows: int) -> DataFra
     def of_days(large: bool) -> DataFrame:
         return hits.where(F.col(DAY).isin([str(day) for day, rows in days.items() if (rows > file_rows) == large]))
 
-    numbered = of_days(large=False).withColumn("file", F.lit(0))
+    filed = of_days(large=False).withColumn("file", F.lit(0))
     if max(days.values()) > file_rows:
-        large = of_days(large=True)
-        large = Ordering.of(large, [DAY], SORT_ORDER).scan(large, place=sum_before(F.lit(1)))
-        numbered = numbered.unionByName(large.select(*hits.columns, F.floor(F.col("place") / file_rows).alias("file")))
+        large = numbered(of_days(large=True), [DAY], SORT_ORDER, "place")
+        filed = filed.unionByName(large.select(*hits.columns, F.floor(F.col("place") / file_rows).alias("file")))
     tasks = shuffle_partitions(hits.sparkSession)
-    return numbered.repartition(tasks, DAY, "file").sortWithinPartitions(DAY, *SORT_ORDER).drop("file")
+    return filed.repartition(tasks, DAY, "file").sortWithinPartitions(DAY, *SORT_ORDER).drop("file")

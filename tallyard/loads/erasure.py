@@ -44,19 +44,20 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     store = Store(spark, out_dir)
     for name, rows in copies.items():
-        store.replace(name, rows.select(*sources[name].columns), rebalance=False)
+        store.replace(name, rows.select(*sources[name].columns))
 
     written = {name: store.read(name) for name in sources}
-    named = [written[name].select(F.col(column).alias("account_id")) for name, ids in ACCOUNT_IDS.items() for column in ids]
+    named = [written[name].select(column).toDF("account_id") for name, ids in ACCOUNT_IDS.items() for column in ids]
     if not reduce(DataFrame.union, named).join(erased, "account_id", "semi").isEmpty():
         raise CheckFailed("a cleaned copy still holds the id of an erased account")
-    store.replace(AUDIT, reduce(DataFrame.union, (_audit(name, sources[name], copies[name], written[name]) for name in sources)))
+    audits = [_audit(name, sources[name], copies[name], written[name]) for name in sources]
+    store.replace(AUDIT, reduce(DataFrame.union, audits))
     store.publish()
     return store.read(AUDIT)
 
 
 def _masked(rows: DataFrame, erased: DataFrame, account: str, *personal: str) -> DataFrame:
-    """Blank the `account` column and the `personal` ones where it names an erased account, and flag that as `masked`."""
+    """Blank the `account` column and the `personal` ones where it names an erased account; flag that as `masked`."""
     flagged = rows.join(erased.select(F.col("account_id").alias(account), F.lit(True).alias("masked")), account, "left")
     return flagged.withColumns({name: F.when(F.col("masked").isNull(), F.col(name)) for name in (account, *personal)})
 

@@ -12,7 +12,7 @@ from tallyard.loads.intake import QUARANTINE, append_new
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
-from tallyard.streaming.runner import drain, file_stream, into_store
+from tallyard.streaming.runner import file_stream, into_store
 
 HITS, UNREADABLE = "hits", "unreadable_lines"
 
@@ -29,7 +29,7 @@ def load_hits(spark: SparkSession, in_dir: str, out_dir: str, files_per_batch: i
     `unreadable_lines`.
     """
     reader = file_stream(spark, SCHEMAS["web_hits"] + ", raw_line string", files_per_batch)
-    drain(into_store(reader.json(in_dir, columnNameOfCorruptRecord="raw_line"), out_dir, _merge_hits))
+    into_store(reader.json(in_dir, columnNameOfCorruptRecord="raw_line"), out_dir, _merge_hits).drain()
 
 
 def loaded_hits(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import euro_cents
-from tallyard.functions.strict_json import as_integer, as_members, as_string, json_members
+from tallyard.functions.strict_json import as_integer, as_string, member, members, with_json
 from tallyard.functions.times import month_of
 from tallyard.loads.intake import QUARANTINE, append_new
 from tallyard.sources.scratch import materialize
@@ -47,34 +47,31 @@ def parse_offers(messages: DataFrame) -> DataFrame:
     Version 1 writes its price as euros in a string, version 2 as `{"cents": ...}`. A stock that
     is no count becomes null without spoiling the message.
     """
-    members, numbers = F.col("members"), F.col("numbers")
     # A count has digits only, but -0 would be parsed as 0. Where it occurs, numbers are read from
     # a copy in which it is -1.
-    signed = json_members(F.replace("payload", F.lit("-0"), F.lit("-1")))
-    version = _count(numbers["v"])
+    signed = F.when(F.col("payload").rlike(MINUS_ZERO), F.replace("payload", F.lit("-0"), F.lit("-1")))
+    numbers, version = F.coalesce("signed", "document"), F.col("version")
+    unknown = F.map_filter(members("document"), lambda name, value: ~name.isin(*KNOWN_MEMBERS))
     values = {
-        "version": version.cast("int"),
-        "seller": F.nullif(as_string(members["seller"]), F.lit("")),
-        "sku": F.nullif(as_string(members["sku"]), F.lit("")),
-        "price_cents": F.when(version == 1, euro_cents(as_string(members["price"]))).otherwise(
-            _count(as_members(numbers["price"])["cents"])
-        ),
-        "stock": _count(numbers["stock"]).cast("int"),
-        "extras": F.transform_values(
-            F.map_filter(members, lambda name, value: ~name.isin(*KNOWN_MEMBERS)), lambda name, value: F.to_json(value)
+        "seller": F.nullif(as_string(member("document", "seller")), F.lit("")),
+        "sku": F.nullif(as_string(member("document", "sku")), F.lit("")),
+        "price_cents": F.when(version == 1, euro_cents(as_string(member("document", "price")))).otherwise(
+            _count(member(numbers, "price", "cents"))
         ),
+        "stock": _count(member(numbers, "stock")).cast("int"),
+        "extras": F.transform_values(unknown, lambda name, value: F.to_json(value)),
     }
     reason = (
-        F.when(members.isNull(), "bad_json")
-        .when(F.col("version").isNull() | ~F.col("version").isin(1, 2), "bad_version")
+        F.when(F.col("document").isNull(), "bad_json")
+        .when(version.isNull() | ~version.isin(1, 2), "bad_version")
         .when(F.col("seller").isNull() | F.col("sku").isNull(), "bad_key")
         .when(F.col("price_cents").isNull(), "bad_price")
     )
     return (
-        messages.withColumn("members", json_members("payload"))
-        .withColumn("numbers", F.when(F.col("payload").rlike(MINUS_ZERO), signed).otherwise(members))
+        with_json(with_json(messages, "document", "payload"), "signed", signed)
+        .withColumn("version", _count(member(numbers, "v")).cast("int"))
         .withColumns(values)
-        .select(*messages.columns, *values, reason.alias("reason"))
+        .select(*messages.columns, "version", *values, reason.alias("reason"))
     )
 
 

@@ -14,7 +14,7 @@ from tallyard.operators.temporal import asof_join
 from tallyard.plans.shop import CHANGE_ORDER, basket_lines, is_delete, line_fault, standing_orders
 from tallyard.sources.batches import BACKFILL_BATCHES, backfill
 from tallyard.sources.scratch import materialize
-from tallyard.sources.store import Store
+from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import load
 
 CURRENT_ORDERS, DAILY_REVENUE, COUNTED_ORDERS, ORDER_LINES = "orders", "daily_revenue", "counted_orders", "order_lines"
@@ -36,7 +36,7 @@ def merge_orders(store: Store, revisions: DataFrame) -> None:
         F.coalesce(F.array_size("basket"), F.lit(0)).alias("line_count"),
         F.col("received_at").alias("first_received_at"),
     )
-    known = store.read(CURRENT_ORDERS, like=fresh).join(fresh.select("order_id").distinct(), "order_id", "semi")
+    known = store.read_matching(CURRENT_ORDERS, fresh.select("order_id"), like=fresh)
     highest = F.max_by(F.struct(*fresh.drop("order_id", "first_received_at").columns), "revision")
     merged = (
         fresh.unionByName(known)
@@ -46,6 +46,11 @@ def merge_orders(store: Store, revisions: DataFrame) -> None:
     store.upsert(CURRENT_ORDERS, merged.select("order_id", "highest.*", "first_received_at"), key=["order_id"])
 
 
+def upsert_orders(revisions: DataFrame, out_dir: str, batch: str) -> bool:
+    """Merge one named batch into the table `orders` in `out_dir`. False if that batch had been applied before."""
+    return apply_once(merge_orders, revisions, out_dir, batch)
+
+
 def orders_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
@@ -69,18 +74,19 @@ def merge_daily_revenue(store: Store, revisions: DataFrame) -> None:
         "order_status",
         "total_cents",
     )
-    counted = store.read(COUNTED_ORDERS, like=revisions).select(
-        "order_id", F.col("revision").alias("old_revision"), F.col("order_date").alias("old_date")
+    counts_on = F.when(F.col("order_status") != "cancelled", F.col("order_date"))
+    counted = store.read_matching(COUNTED_ORDERS, revisions.select("order_id"), like=revisions).select(
+        "order_id", F.col("revision").alias("old_revision"), counts_on.alias("counted_on")
     )
     changed = materialize(
         latest(revisions, ["order_id"], ["revision"])
-        .join(counted.join(revisions.select("order_id").distinct(), "order_id", "semi"), "order_id", "left")
+        .join(counted, "order_id", "left")
         .where(F.col("old_revision").isNull() | (F.col("revision") > F.col("old_revision")))
     )
-    store.upsert(COUNTED_ORDERS, changed.select(*revisions.columns), key=["order_id"], cluster_by="order_date")
+    store.upsert(COUNTED_ORDERS, changed.select(*revisions.columns), key=["order_id"], sort_by=["order_date"])
 
-    days = changed.select(F.explode(F.array("order_date", "old_date")).alias("order_date")).dropna().distinct()
-    # As a literal list, which the calendar bounds, the days reach the scan and let it skip the other days' files.
+    days = changed.select(F.explode(F.array(counts_on, "counted_on")).alias("order_date")).dropna().distinct()
+    # As a literal list, which the calendar bounds, the days reach the scan and let it skip the other days' rows.
     affected = F.col("order_date").isin([row.order_date for row in days.collect()])
     summary = (
         store.read(COUNTED_ORDERS)

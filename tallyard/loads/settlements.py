@@ -19,7 +19,7 @@ PAYMENTS, OPEN_ITEMS = "payments", "open_items"
 LINE_KEY = ("file_name", "line_no")
 LAYOUT = ("payment_ref", "amount", "booked_on", "tender", "memo")
 VALUES = ("payment_ref", "amount_cents", "booked_on", "tender", "memo")
-ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PAYMENT_START = rf'\A([^,"]+),(-?{EUROS}),'
 
 

@@ -42,7 +42,7 @@ def positive_probability() -> Column:
 
 def store_predictions(store: Store, predictions: DataFrame) -> DataFrame:
     """Write the table `predictions` and continue from it."""
-    store.replace(PREDICTIONS, predictions, rebalance=False)
+    store.replace(PREDICTIONS, predictions)
     return store.read(PREDICTIONS)
 
 

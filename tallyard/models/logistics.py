@@ -35,7 +35,8 @@ def transit_time_model(
     beside that of always predicting their median.
     """
     store = Store(spark, out_dir)
-    trips = parcel_trips(load(spark, data_dir, "parcel_scans"), "order_id").where(F.col("ended_at") >= F.col("started_at"))
+    trips = parcel_trips(load(spark, data_dir, "parcel_scans"), "order_id")
+    trips = trips.where(F.col("ended_at") >= F.col("started_at"))
     destinations = current_orders(load(spark, data_dir, "shop_orders"), "ship_to.country")
     known_at_pickup = [("carrier",), ("country",), ("weekday",), ("carrier", "weekday")]
     parcels = materialize(
@@ -97,7 +98,8 @@ def demand_forecast(
         calendar.withColumn("factor", factor)
         .withColumn("forecast_units", level * F.col("factor"))
         .where((day >= first_day) & F.col("forecast_units").isNotNull())
-        .select("depot", F.date_from_unix_date(day).alias("forecast_date"), F.col("units").alias("actual_units"), "forecast_units"),
+        .withColumns({"forecast_date": F.date_from_unix_date(day), "actual_units": F.col("units")})
+        .select("depot", "forecast_date", "actual_units", "forecast_units"),
     )
     missed = F.sum(F.abs(F.col("forecast_units") - F.col("actual_units")))
     error = forecasts.agg(F.try_divide(missed, F.sum("actual_units"))).first()[0]

@@ -11,7 +11,7 @@ from tallyard.functions.times import moment
 from tallyard.models import lifecycle
 from tallyard.operators.edges import both_directions
 from tallyard.operators.joins import lookup
-from tallyard.operators.ordering import Ordering, sum_before
+from tallyard.operators.ordering import numbered
 from tallyard.operators.ranking import top_per_group
 from tallyard.plans.shop import basket_skus, standing_orders
 from tallyard.sources.scratch import materialize
@@ -37,15 +37,16 @@ def recommend_products(
     product are reported beside those that the best sellers alone would have reached.
     """
     store = Store(spark, out_dir)
-    orders = standing_orders(load(spark, data_dir, "shop_orders"), "account_id", "placed_at", basket_skus().alias("skus"))
+    revisions = load(spark, data_dir, "shop_orders")
     purchases = materialize(
-        orders.where(F.col("account_id").isNotNull())
+        standing_orders(revisions, "account_id", "placed_at", basket_skus().alias("skus"))
+        .where(F.col("account_id").isNotNull())
         .withColumn("sku", F.explode("skus"))
         .groupBy("account_id", "sku")
         .agg(F.min("placed_at").alias("first_at"))
     )
     is_earlier = F.col("first_at") < moment(cutoff)
-    owned, later = purchases.where(is_earlier), purchases.where(~is_earlier)
+    owned, later = _in_turns(purchases.where(is_earlier)), purchases.where(~is_earlier)
     chart = _sales_chart(owned)
     best_sellers = materialize(_unowned_best_sellers(owned, chart, count))
 
@@ -70,20 +71,32 @@ def recommend_products(
     return recommendations
 
 
+def _in_turns(purchases: DataFrame) -> DataFrame:
+    """Each account's products with the `turn`, from 0, in which it first bought them."""
+    # Products of one order follow each other in an order that differs from account to account.
+    shuffled = purchases.withColumn("draw", F.xxhash64("account_id", "sku"))
+    turns = numbered(shuffled, ["account_id"], ["first_at", "draw", "sku"], "turn")
+    return materialize(turns.select("account_id", "sku", "turn"))
+
+
 def _sales_chart(owned: DataFrame) -> DataFrame:
     """Each product's number of `buyers` and its `place` by them, from 0."""
-    products = owned.groupBy("sku").agg(F.count("*").alias("buyers")).withColumn("most_first", -F.col("buyers"))
-    ranked = Ordering.of(products, [], ["most_first", "sku"]).scan(products, place=sum_before(F.lit(1)))
-    return materialize(ranked.select("sku", "buyers", "place"))
+    products = materialize(owned.groupBy("sku").agg(F.count("*").alias("buyers")))
+    ranked = numbered(products.withColumn("most_first", -F.col("buyers")), [], ["most_first", "sku"], "place")
+    return materialize(ranked.drop("most_first"))
 
 
 def _unowned_best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Each account's `count` best sellers that it lacks. With n products, it finds them in the first n + count places."""
-    accounts = owned.groupBy("account_id").agg(F.count("*").alias("products"))
-    places = accounts.select("account_id", F.explode(F.sequence(F.lit(0), F.col("products") + (count - 1))).alias("place"))
-    offered = lookup(places, chart, "place", "inner").join(owned, ["account_id", "sku"], "anti")
-    share = F.col("buyers") / accounts.agg(F.count("*")).scalar()
-    return top_per_group(offered, ["account_id"], ["place"], count, "rank").select(
+    """Each account's `count` best sellers that it lacks.
+
+    They lie in the first `count` places, and one place further for each product that it has.
+    """
+    turn = F.col("turn")
+    places = F.sequence(F.when(turn == 0, turn).otherwise(turn + count), turn + count)
+    offered = lookup(owned.select("account_id", F.explode(places).alias("place")), chart, "place", "inner")
+    unowned = offered.join(owned, ["account_id", "sku"], "anti")
+    share = F.col("buyers") / owned.agg(F.count_if(turn == 0)).scalar()
+    return top_per_group(unowned, ["account_id"], ["place"], count, "rank").select(
         "account_id", "sku", share.cast(SCORE).alias("score")
     )
 
@@ -91,14 +104,11 @@ def _unowned_best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> Dat
 def _related_products(owned: DataFrame, chart: DataFrame) -> DataFrame:
     """For each `sku`, the `other` products most often bought close to it, with the share of its buyers as `score`.
 
-    Looking only `CONTEXT` products ahead keeps the work linear, even for an account that buys everything.
+    Every purchase takes part. Nearness in an account's history is what relates two products, so an
+    account that buys everything does not relate everything, and the work stays linear.
     """
-    # Products of one order follow each other in an order that differs from account to account.
-    shuffled = owned.withColumn("draw", F.xxhash64("account_id", "sku"))
-    numbered = Ordering.of(shuffled, ["account_id"], ["first_at", "draw", "sku"]).scan(shuffled, turn=sum_before(F.lit(1)))
-    numbered = materialize(numbered.select("account_id", "turn", "sku"))
-    ahead = numbered.withColumn("turn", F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + CONTEXT)))
-    pairs = ahead.join(numbered.withColumnRenamed("sku", "other"), ["account_id", "turn"]).select("sku", "other")
+    ahead = owned.withColumn("turn", F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + CONTEXT)))
+    pairs = ahead.join(owned.withColumnRenamed("sku", "other"), ["account_id", "turn"]).select("sku", "other")
     together = both_directions(pairs, "sku", "other").groupBy("sku", "other").count()
     ranked = lookup(together, chart.select(F.col("sku").alias("other"), "place"), "other")
     nearest = top_per_group(ranked, ["sku"], [F.desc("count"), "place"], NEIGHBORS, "rank")

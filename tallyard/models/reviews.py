@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,20 @@ from tallyard.functions.text import words
 from tallyard.functions.times import moment
 from tallyard.models import lifecycle
 from tallyard.sources.store import Store
-from tallyard.sources.tables import literal_table, load, spread
+from tallyard.sources.tables import literal_table, load, load_spread
 
 TOPICS = "topics"
 
 HASHED_WORDS = 2**16
 TOPIC_VOCABULARY = 20_000
 LEADING_WORDS = 8
-# Online LDA updates its themes after each of this many mini-batches, which together are the size of two passes.
-TOPIC_UPDATES = 20
+# Online LDA updates its themes after each of this many mini-batches. Together they are the size of
+# two passes over the reviews, or of more where a mini-batch would otherwise be too small to learn from.
+TOPIC_UPDATES = 40
+MIN_BATCH_REVIEWS = 1500
+# A word in fewer reviews than this is noise. In a small collection, this share of them is enough.
+MIN_WORD_REVIEWS = 20
+MIN_WORD_SHARE = 0.003
 
 
 def review_sentiment_model(
@@ -39,9 +45,10 @@ def review_sentiment_model(
         "review_id", "posted_at", is_positive.alias("is_positive"), words("review_text").alias("words")
     )
     is_earlier = F.col("posted_at") < moment(cutoff)
+    rated = reviews.where(is_earlier & F.col("is_positive").isNotNull())
     model = lifecycle.train(
         store,
-        reviews.where(is_earlier).select("words", F.col("is_positive").cast("double").alias("label")).dropna(subset="label"),
+        rated.select("words", F.col("is_positive").cast("double").alias("label")),
         HashingTF(inputCol="words", outputCol="present", numFeatures=HASHED_WORDS, binary=True),
         # At unit length, a text of thousands of words weighs no more than a short one.
         Normalizer(inputCol="present", outputCol="features"),
@@ -63,22 +70,29 @@ def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     the table `topics`.
     """
     store = Store(spark, out_dir)
-    reviews = spread(load(spark, data_dir, "reviews").select("review_id", "review_text"))
-    reviews = reviews.select("review_id", words("review_text").alias("words"))
+    reviews = load_spread(spark, data_dir, "reviews").select("review_id", words("review_text").alias("words"))
+    size = max(1, load(spark, data_dir, "reviews").count())
+    min_reviews = max(1, min(MIN_WORD_REVIEWS, MIN_WORD_SHARE * size))
     model = lifecycle.train(
         store,
         reviews,
         StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, binary=True),
-        LDA(k=topics, seed=0, maxIter=TOPIC_UPDATES, subsamplingRate=2 / TOPIC_UPDATES, learningOffset=1.0),
+        CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=min_reviews, binary=True
+        ),
+        LDA(
+            k=topics,
+            seed=0,
+            maxIter=TOPIC_UPDATES,
+            subsamplingRate=min(1.0, max(2 / TOPIC_UPDATES, MIN_BATCH_REVIEWS / size)),
+            learningOffset=1.0,
+            docConcentration=[0.5],
+            optimizeDocConcentration=False,
+        ),
     )
     vocabulary = model.stages[1].vocabulary
-    described = model.stages[2].describeTopics(LEADING_WORDS).collect()
-    themes = literal_table(
-        spark,
-        [(theme.topic, " ".join(vocabulary[term] for term in theme.termIndices)) for theme in described],
-        "topic int, leading_words string",
-    )
+    leading = _leading_words(model.stages[2], vocabulary)
+    themes = literal_table(spark, enumerate(leading), "topic int, leading_words string")
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / topics), topics))
     weights = lifecycle.store_predictions(
         store,
@@ -89,3 +103,11 @@ def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store.replace(TOPICS, themes)
     lifecycle.publish(store, "review topics", vocabulary=len(vocabulary))
     return weights.join(F.broadcast(themes), "topic").select("review_id", "topic", "weight", "leading_words")
+
+
+def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words that set it apart most. Its most frequent ones would be those of all reviews."""
+    weights = model.topicsMatrix().toArray()
+    chances = weights / weights.sum(axis=0)
+    distinction = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    return [" ".join(vocabulary[word] for word in np.argsort(-theme)[:LEADING_WORDS]) for theme in distinction.T]

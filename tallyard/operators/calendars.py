@@ -15,7 +15,8 @@ def fill_periods(totals: DataFrame, period: str, keys: Sequence[str] = (), *, la
     up to its own last period, or up to `last` if that is given.
     """
     now = F.col(period)
-    until = F.coalesce(F.lead(period).over(Window.partitionBy(*keys).orderBy(period)) - 1, now if last is None else last)
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
+    until = F.coalesce(following - 1, now if last is None else last)
     measures = [name for name in totals.columns if name != period and name not in keys]
     return (
         totals.withColumn("_until", until)

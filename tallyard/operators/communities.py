@@ -31,13 +31,14 @@ def modularity_communities(edges: DataFrame, *, min_gain: float = 0.02) -> DataF
     if not overall:
         return members
     # A loop on every node makes its own community one of those that it weighs up.
-    links = links.unionByName(members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight")))
+    links = links.unionByName(members.select("node", "node", F.lit(0)).toDF("src", "dst", "weight"))
     placed, reached = members, -1.0
     while True:
         for _ in range(SWEEPS_PER_LEVEL):
             placed = materialize(_sweep(links, placed, overall))
         labels = placed.select("node", "community")
-        links = materialize(relabel(links, labels, "src", "dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        shrunk = relabel(links, labels, "src", "dst")
+        links = materialize(shrunk.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         modularity = _modularity(links, overall)
         if modularity > reached:
             members = relabel(members, labels, "community")

@@ -50,7 +50,9 @@ def frequent_pairs(
     return counts.where(F.col("count") >= min_count)
 
 
-def _pairs_in_long_baskets(baskets: DataFrame, short_pairs: DataFrame, min_count: int, keys: Sequence[str]) -> DataFrame:
+def _pairs_in_long_baskets(
+    baskets: DataFrame, short_pairs: DataFrame, min_count: int, keys: Sequence[str]
+) -> DataFrame:
     """One row for each long basket and each pair in it that can still be frequent.
 
     An item is common if `min_count` long baskets hold it. A pair with any other item also needs a
@@ -63,7 +65,8 @@ def _pairs_in_long_baskets(baskets: DataFrame, short_pairs: DataFrame, min_count
     in_order = F.col("item") < F.col("other")
 
     of_common = salted_join(lines.where("common"), others.where("other_common"), [*keys, "basket"]).where(in_order)
-    asked = lookup(both_directions(short_pairs, "item", "other"), lines.where(~F.col("common")), [*keys, "item"], "inner")
+    rare = lines.where(~F.col("common"))
+    asked = lookup(both_directions(short_pairs, "item", "other"), rare, [*keys, "item"], "inner")
     confirmed = lookup(asked, others, [*keys, "basket", "other"], "inner").where(F.col("other_common") | in_order)
     return of_common.unionByName(confirmed).select(
         *keys, F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")

@@ -16,12 +16,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
-    partitions of `rows`. It can split only where both sides come straight out of a shuffle, which
-    a table just aggregated by the same key does not. `greatest(key, key)` is the key itself in a
-    form that the optimizer does not see through, so that table is shuffled once more.
+    partitions of `rows`. It splits only where both sides come straight out of a shuffle, and no
+    later step counts on the join's partitioning. `greatest(key, key)` is the key itself in a form
+    that the optimizer does not see through, which ensures both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    opaque = {key: F.greatest(key, key) for key in keys}
+    return rows.join(table.withColumns(opaque), keys, how).withColumns(opaque)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

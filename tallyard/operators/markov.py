@@ -39,7 +39,8 @@ def _by_inversion(states: DataFrame, names: list, steps: DataFrame) -> DataFrame
     staying = np.identity(len(names))
     for step in steps.collect():
         staying[place[step.src], place[step.dst]] -= step.probability
-    cells = [(names[src], names[dst], max(visits, 0.0)) for (src, dst), visits in np.ndenumerate(np.linalg.inv(staying))]
+    inverse = np.linalg.inv(staying).clip(min=0)
+    cells = [(names[src], names[dst], visits) for (src, dst), visits in np.ndenumerate(inverse)]
     kind = dict(states.dtypes)["state"]
     return literal_table(states.sparkSession, cells, f"src {kind}, dst {kind}, visits double")
 

@@ -147,7 +147,8 @@ class _Index:
         """Hand each query's findings to all rows with its vector, leaving every row itself out."""
         askers = lookup(self._rows, self.queries.select("vector", F.col("id").alias("query")), "vector")
         offers = lookup(askers.drop("vector"), found.withColumnRenamed("id", "query"), "query", "inner")
-        return _ranked(offers.where(F.col("id") != F.col("neighbor")), self._k).select("id", "rank", "neighbor", "cosine")
+        others = offers.where(F.col("id") != F.col("neighbor"))
+        return _ranked(others, self._k).select("id", "rank", "neighbor", "cosine")
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -218,7 +219,8 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, keep: int) -> pa.Tabl
     for batch in _in_pieces(iter(queries.to_batches())):
         sources = _unit_rows(batch["vector"])
         # One integer per pair that sorts by falling rounded cosine, then by id.
-        order = np.rint(sources @ targets.T * -(10.0**DECIMALS)).astype(np.int64) * len(targets) + np.arange(len(targets))
+        rounded = np.rint(sources @ targets.T * 10.0**DECIMALS).astype(np.int64)
+        order = np.arange(len(targets)) - rounded * len(targets)
         target = np.argpartition(order, keep - 1, axis=1)[:, :keep].ravel()
         source = np.repeat(np.arange(batch.num_rows), keep)
         # Unlike the matrix product, this sum gives the same bits for a pair in either direction.

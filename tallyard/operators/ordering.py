@@ -25,6 +25,8 @@ from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import literal_table
 
+Pick = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Look:
@@ -34,7 +36,7 @@ class Look:
     # (value, window): the window function. It runs over the rows of a slice and over the slices of a key.
     over: Callable[[Column, WindowSpec], Column]
     # (value, position): the aggregate that reduces a slice to the one value that other slices need.
-    summary: Callable[[Column, Column], Column]
+    summary: Pick
     # (result within the slice, result over the other slices): the row's final result.
     combine: Callable[[Column, Column], Column]
     backward: bool = False
@@ -64,7 +66,7 @@ def max_before(value: ColumnOrName) -> Look:
     )
 
 
-def _nearest(value: ColumnOrName, pick: Callable[[Column, Column], Column], backward: bool) -> Look:
+def _nearest(value: ColumnOrName, pick: Pick, backward: bool) -> Look:
     return Look(
         column(value),
         lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
@@ -84,7 +86,7 @@ def first_after(value: ColumnOrName) -> Look:
     return _nearest(value, F.min_by, backward=True)
 
 
-def _neighbour(value: ColumnOrName, shift: Callable[[Column], Column], pick: Callable[[Column, Column], Column]) -> Look:
+def _neighbour(value: ColumnOrName, shift: Callable[[Column], Column], pick: Pick) -> Look:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     return Look(
         F.struct(column(value).alias("value")),
@@ -109,8 +111,7 @@ class Ordering:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: dict[int, int]):
         self.keys, self.order, self._slices = list(keys), list(order), slices
-        suffix = "_".join([*keys, *order])
-        self._hot, self._slice = f"_hot_{suffix}", f"_slice_{suffix}"
+        self._slice = "_".join(["_slice", *keys, *order])
         self._cuts = self._choose_cuts(rows) if slices else None
 
     @classmethod
@@ -130,11 +131,19 @@ class Ordering:
         """The same groups in another order, without counting them again."""
         return Ordering(rows, self.keys, order, self._slices)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without exact copies.
+
+        Where no key is hot, this shares its shuffle with the scan that follows. A hot key might be
+        one row many times over, which no slices can part, so its copies go first.
+        """
+        return rows.distinct() if self._slices else rows.repartition(*self.keys).distinct()
+
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look.
 
-        Helper columns whose names start with an underscore may be added too. Left in place, they
-        let a further scan reuse the shuffle of this one.
+        A helper column whose name starts with an underscore may be added too. Left in place, it
+        lets a further scan reuse the shuffle of this one.
         """
         if self._cuts is None:
             return rows.withColumns(
@@ -144,7 +153,7 @@ class Ordering:
                 }
             )
         rows = self._sliced(rows)
-        part = [*self.keys, self._hot, self._slice]
+        part = [*self.keys, self._slice]
         near = {
             f"_near_{name}": look.over(look.value, _window(part, self.order, look)) for name, look in looks.items()
         }
@@ -163,7 +172,7 @@ class Ordering:
         """Add each row's slice number. It rises along the order and is 0 throughout for keys that are not hot."""
         if self._cuts is None:
             return rows.withColumn(name, F.lit(0))
-        return self._sliced(rows).withColumnRenamed(self._slice, name).drop(self._hot)
+        return self._sliced(rows).withColumnRenamed(self._slice, name)
 
     def _choose_cuts(self, rows: DataFrame) -> DataFrame:
         """For each hot key, the sorted positions of as many pseudo-random rows as it is to have slices."""
@@ -174,7 +183,7 @@ class Ordering:
             .join(F.broadcast(wanted), "_key")
             .groupBy("_key", F.pmod("_draw", "_slices"))
             .agg(drawn.alias("_cut"))
-            .groupBy(F.col("_key").alias(self._hot))
+            .groupBy("_key")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
 
@@ -182,27 +191,33 @@ class Ordering:
         """Number each row's slice: the count of cuts at or before it, found by an unrolled binary search."""
         if self._slice in rows.columns:
             return rows
-        rows = rows.join(F.broadcast(self._cuts), key_hash(self.keys) == F.col(self._hot), "left")
+        rows = rows.join(F.broadcast(self._cuts), key_hash(self.keys) == F.col("_key"), "left")
         rows, passed = rows.withColumn(self._slice, F.lit(0)), F.col(self._slice)
         for power in reversed(range(max(self._slices.values()).bit_length())):
             reached = F.get("_cuts", passed + (2**power - 1)) <= F.struct(*self.order)
             rows = rows.withColumn(self._slice, passed + F.when(reached, 2**power).otherwise(0))
-        return rows.drop("_cuts")
+        return rows.drop("_key", "_cuts")
 
     def _carried(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """One row per slice of a hot key, with each look's result over the key's other slices."""
-        part, position = [*self.keys, self._hot, self._slice], F.struct(*self.order)
+        part, position = [*self.keys, self._slice], F.struct(*self.order)
+        # As a literal list, the filter sinks below earlier shuffles, so only the hot keys' rows pass them again.
         summaries = (
-            rows.where(F.col(self._hot).isNotNull())
+            rows.where(key_hash(self.keys).isin(list(self._slices)))
             .groupBy(*part)
             .agg(*(look.summary(look.value, position).alias(f"_own_{name}") for name, look in looks.items()))
         )
         far = [
-            look.over(F.col(f"_own_{name}"), _window(part[:-1], [self._slice], look)).alias(f"_far_{name}")
+            look.over(F.col(f"_own_{name}"), _window(self.keys, [self._slice], look)).alias(f"_far_{name}")
             for name, look in looks.items()
         ]
         return materialize(summaries.select(*(F.col(name).alias(f"_of_{name}") for name in part), *far))
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add as `name` each row's place within its key, from 0. `rows` is read more than once."""
+    return Ordering.of(rows, keys, order).scan(rows, **{name: sum_before(F.lit(1))}).select(*rows.columns, name)
+
+
 def _window(keys: Sequence[str], order: Sequence[str], look: Look) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if look.backward else order))

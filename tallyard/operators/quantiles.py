@@ -4,25 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup
-from tallyard.operators.ordering import Ordering, sum_before
+from tallyard.operators.ordering import Ordering
+from tallyard.sources.scratch import materialize
 
 
-def exact_percentiles(histogram: DataFrame, key: str, *, value: str, count: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    histogram: DataFrame, key: str, *, value: str, count: str, percents: Mapping[str, int]
+) -> DataFrame:
     """For each non-null `key`, the value at place ceil(percent / 100 * n) among its n non-null values.
 
     `histogram` has the `count` of each key and `value`, and is read more than once. The result has
-    one column for each name in `percents`.
+    one column for each name in `percents`. A key with very many values is cut into slices, whose
+    sizes alone tell which of them hold a wanted place. Only those are sorted.
     """
+    if not all(0 < percent <= 100 for percent in percents.values()):
+        raise ValueError("a percent must be above 0 and at most 100")
     bins = histogram.where(F.col(value).isNotNull()).select(key, value, count)
-    sizes = bins.groupBy(key).agg(F.sum(count).alias("_size"))
-    scanned = Ordering.of(bins, [key], [value]).scan(bins, _below=sum_before(count))
-    reached = (F.col("_below") + F.col(count)) * 100
+    bins = Ordering.of(bins, [key], [value]).with_slice(bins, "_slice")
+    below, rows, group = F.col("_below"), F.col("_rows"), Window.partitionBy(key)
+
+    def reaches(place: Column, percent: int) -> Column:
+        return place * 100 >= F.col("_size") * percent
+
+    holds_one = F.array(*(reaches(below + rows, percent) & ~reaches(below, percent) for percent in percents.values()))
+    slices = materialize(
+        bins.groupBy(key, "_slice")
+        .agg(F.sum(count).alias("_rows"))
+        .withColumns({"_size": F.sum(rows).over(group), "_below": F.sum(rows).over(group.orderBy("_slice")) - rows})
+        .where(F.array_contains(holds_one, True))
+    )
     picks = [
-        F.min(F.when(reached >= F.col("_size") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
+        F.min(F.when(reaches(F.col("_place"), percent), F.col(value))).alias(name) for name, percent in percents.items()
     ]
-    return lookup(scanned, sizes, key).groupBy(key).agg(*picks)
+    return (
+        bins.join(slices, [key, "_slice"])
+        .withColumn("_place", below + F.sum(count).over(Window.partitionBy(key, "_slice").orderBy(value)))
+        .groupBy(key)
+        .agg(*picks)
+    )

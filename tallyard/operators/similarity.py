@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyard.operators.components import label_components
 from tallyard.operators.joins import lookup, salted_join
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import spread
 
 HASHES_PER_BAND = 4
 # The chance that two sets at the threshold agree in no band. It decides the number of bands.
@@ -76,8 +75,7 @@ def similar_groups(rows: DataFrame, threshold: float) -> DataFrame:
         return F.array_min(F.transform("hashes", lambda token: F.xxhash64(token, "band", F.lit(number))))
 
     buckets = materialize(
-        spread(sets)
-        .select("set", F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes"))
+        sets.select("set", F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .select(F.col("set").alias("src"), F.xxhash64(*map(min_hash, range(HASHES_PER_BAND))).alias("bucket"))
     )

@@ -24,7 +24,8 @@ def asof_join(
     """
     own = [name for name in rows.columns if name != key]
     found = [name for name in history.columns if name != key]
-    scatter = F.xxhash64(*own)
+    # Rows do not affect each other, so even exact copies may be parted. A retried task keeps its partition id.
+    scatter = F.xxhash64(at, F.spark_partition_id())
     questions = rows.select(
         key,
         # Rows without a key match nothing, so they need not meet each other.

@@ -14,7 +14,8 @@ WITH RECURSIVE current_orders AS (
     UNION
     SELECT subtrees.category_id, c.category_id FROM subtrees JOIN categories c ON c.parent_id = member
 )
-SELECT subtrees.category_id, root_id, depth, count(sku) AS product_count, coalesce(sum(cents), 0)::BIGINT AS revenue_cents
+SELECT subtrees.category_id, root_id, depth, count(sku) AS product_count,
+       coalesce(sum(cents), 0)::BIGINT AS revenue_cents
 FROM subtrees
 LEFT JOIN rooted USING (category_id)
 LEFT JOIN products ON products.category_id = member

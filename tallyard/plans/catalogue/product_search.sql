@@ -17,6 +17,7 @@ WITH phrases AS (
     JOIN postings USING (word), (SELECT count(*) AS n, avg(len(words)) AS a FROM titles)
     GROUP BY ALL
 )
-SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY round(score, 9) DESC, sku))::INT AS result_rank, sku, score
+SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY round(score, 9) DESC, sku))::INT AS result_rank,
+       sku, score
 FROM scores
 QUALIFY result_rank <= 10

@@ -35,11 +35,11 @@ def order_line_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     discounts = load(spark, data_dir, "promotions").where(F.col("percent_off").isNotNull())
     merit = F.struct("percent_off", F.bitwise_not("promo_id").alias("lowest_id_wins"), "promo_id")
     timeline = best_running(discounts, "sku", start="starts_at", end="ends_at", identity="promo_id", merit=merit)
-    lines = (
+    lines = materialize(
         basket_lines(standing_orders(load(spark, data_dir, "shop_orders"), "placed_at", "basket"))
         .where(F.col("sku").isNotNull())
         .select("order_id", "line_no", "sku", "placed_at")
     )
-    matched = asof_join(materialize(lines), materialize(timeline), "sku", at="placed_at", since="since", tiebreak="step")
+    matched = asof_join(lines, materialize(timeline), "sku", at="placed_at", since="since", tiebreak="step")
     promo_count = F.coalesce("running", F.lit(0)).alias("promo_count")
     return matched.select("order_id", "line_no", "sku", promo_count, "best.promo_id", "best.percent_off")

@@ -37,7 +37,7 @@ def abc_classes(spark: SparkSession, data_dir: str, a_percent: int = 80, b_perce
 
 
 def category_ancestry(categories: DataFrame) -> DataFrame:
-    """Each `category_id` with every `ancestor` on its way up, itself included: the `steps` to it and if it `is_root`."""
+    """Each `category_id` with every `ancestor` on its way up, itself included, the `steps` to it and `is_root`."""
     tree = categories.select(F.col("category_id").alias("node"), F.col("parent_id").alias("parent"))
     return ancestry(tree).withColumnRenamed("node", "category_id")
 
@@ -55,7 +55,7 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("category_id")
         .agg(F.count("*").alias("products"), F.sum("revenue_cents").alias("revenue"))
     )
-    roots = paths.where("is_root").select("category_id", F.col("ancestor").alias("root_id"), F.col("steps").alias("depth"))
+    roots = paths.where("is_root").select("category_id", "ancestor", "steps").toDF("category_id", "root_id", "depth")
     return (
         paths.join(own, "category_id", "left")
         .groupBy(F.col("ancestor").alias("category_id"))

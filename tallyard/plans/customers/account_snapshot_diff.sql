@@ -7,7 +7,8 @@ WITH earlier AS (
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, change_id DESC) = 1
         AND change_type <> 'delete'
 )
-SELECT account_id, 'added' AS difference, []::VARCHAR[] AS changed_columns FROM later ANTI JOIN earlier USING (account_id)
+SELECT account_id, 'added' AS difference, []::VARCHAR[] AS changed_columns
+FROM later ANTI JOIN earlier USING (account_id)
 UNION ALL
 SELECT account_id, 'removed', [] FROM earlier ANTI JOIN later USING (account_id)
 UNION ALL

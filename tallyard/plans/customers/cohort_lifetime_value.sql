@@ -7,7 +7,8 @@ WITH current_orders AS (
     WHERE order_status NOT IN ('cancelled', 'returned') AND account_id IS NOT NULL
 ), grid AS (
     SELECT cohort_month, count(DISTINCT account_id) AS cohort_size,
-           unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(order_month) FROM kept))))::INT AS month_no
+           unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(order_month) FROM kept))))::INT
+               AS month_no
     FROM kept
     GROUP BY cohort_month
 ), cells AS (

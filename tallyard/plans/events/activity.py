@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import finite, total
-from tallyard.functions.strict_json import as_integer, json_members
+from tallyard.functions.strict_json import as_integer, member, with_json
 from tallyard.functions.times import period_number, period_start
 from tallyard.operators.temporal import asof_join, band_join
 from tallyard.sources.tables import load
@@ -17,23 +17,26 @@ from tallyard.sources.tables import load
 def event_windows(spark: SparkSession, data_dir: str, size_minutes: int = 60, slide_minutes: int = 15) -> DataFrame:
     """Events, users and value per event type in tumbling and in sliding windows.
 
-    Events are summed up per slide and user before they are copied into overlapping windows. The
-    tumbling windows are those sliding ones that start on a multiple of the size.
+    Events are summed up per slide and user, and a user counts in a window through their first
+    slide in it. The copies for overlapping windows thus add up on the spot and are never shuffled.
+    The tumbling windows are those sliding ones that start on a multiple of the size.
     """
     if slide_minutes <= 0 or size_minutes <= 0 or size_minutes % slide_minutes:
         raise ValueError("the window size must be a positive multiple of the slide")
     slide, slides = timedelta(minutes=slide_minutes), size_minutes // slide_minutes
     kinds = F.when(F.col("first_slide") % slides == 0, F.lit(["sliding", "tumbling"])).otherwise(F.lit(["sliding"]))
+    is_new = F.col("last_seen").isNull() | (F.col("last_seen") < F.col("first_slide"))
     return (
         load(spark, data_dir, "events")
         .where(F.col("ts").isNotNull())
         .groupBy(period_number("ts", slide).alias("slide"), "event_type", "user_id")
         .agg(F.count("*").alias("events"), total(finite("value")).alias("value"))
+        .withColumn("last_seen", F.lag("slide").over(Window.partitionBy("event_type", "user_id").orderBy("slide")))
         .withColumn("first_slide", F.explode(F.sequence(F.col("slide") - (slides - 1), "slide")))
         .groupBy("first_slide", "event_type")
         .agg(
             F.sum("events").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            F.count(F.when(is_new, F.col("user_id"))).alias("user_count"),
             F.sum("value").alias("total_value"),
         )
         .select(
@@ -65,17 +68,16 @@ def click_to_purchase(spark: SparkSession, data_dir: str, hours: int = 24) -> Da
 
 def props_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer `k` in each event's JSON properties, or in `reject` the reason why there is none."""
-    member = F.col("members")["k"]
     reject = (
         F.when(F.col("props").isNull(), "missing")
-        .when(F.col("members").isNull(), "bad_json")
-        .when(member.isNull() | F.is_variant_null(member), "no_k")
+        .when(F.col("document").isNull(), "bad_json")
+        .when(F.col("raw_k").isNull() | F.is_variant_null("raw_k"), "no_k")
         .when(F.col("k").isNull(), "bad_k")
     )
     return (
-        load(spark, data_dir, "events")
-        .withColumn("members", json_members("props"))
-        .withColumn("k", as_integer(member))
+        with_json(load(spark, data_dir, "events"), "document", "props")
+        .withColumn("raw_k", member("document", "k"))
+        .withColumn("k", as_integer("raw_k"))
         .select("event_id", "event_type", "k", reject.alias("reject"))
     )
 

@@ -53,7 +53,7 @@ def fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "stock_moves").where((_is("receipt") | _is("issue")) & (F.col("units") > 0))
     by_time = Ordering.of(raw, SHELF, MOVE_ORDER)
     counted = by_time.scan(
-        raw.distinct(),
+        by_time.distinct(raw),
         received=sum_before(F.when(_is("receipt"), F.col("units"))),
         issued=sum_before(F.when(_is("issue"), F.col("units"))),
     )
@@ -93,7 +93,7 @@ def _balanced_moves(ledger: DataFrame) -> tuple[DataFrame, Ordering]:
     raw = raw.select(*SHELF, *MOVE_ORDER, "move_type", "units")
     by_shelf = Ordering.of(raw, SHELF, MOVE_ORDER)
     change = F.when(_is("receipt"), units).when(_is("issue"), -units)
-    moves = by_shelf.scan(raw.distinct(), booked=sum_before(change))
+    moves = by_shelf.scan(by_shelf.distinct(raw), booked=sum_before(change))
     moves = by_shelf.scan(moves, correction=last_before(F.when(_is("stocktake"), units - F.col("booked"))))
     moves = moves.withColumn("before", F.col("booked") + F.coalesce("correction", F.lit(0)))
     return moves.withColumn("after", F.when(_is("stocktake"), units).otherwise(F.col("before") + change)), by_shelf

@@ -9,7 +9,8 @@ WITH moves AS (
 ), balanced AS (
     SELECT *, lag(balance, 1, 0) OVER (PARTITION BY depot, sku ORDER BY place) AS earlier FROM summed
 ), periods AS (
-    SELECT o.move_id, o.depot, o.sku, o.moved_at AS started_at, c.moved_at AS ended_at, o.place AS opens, c.place AS closes
+    SELECT o.move_id, o.depot, o.sku, o.moved_at AS started_at, c.moved_at AS ended_at,
+           o.place AS opens, c.place AS closes
     FROM (FROM balanced WHERE earlier > 0 AND balance <= 0) o
     ASOF LEFT JOIN (FROM balanced WHERE balance > 0) c ON c.depot = o.depot AND c.sku = o.sku AND o.place < c.place
 )

@@ -5,7 +5,8 @@ WITH parcels AS (
     FROM (SELECT DISTINCT * FROM parcel_scans)
     GROUP BY parcel_no
 )
-SELECT carrier, variant, count(*) AS parcel_count, count(*) / sum(count(*)) OVER (PARTITION BY carrier) AS carrier_share,
+SELECT carrier, variant, count(*) AS parcel_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY carrier) AS carrier_share,
        avg(taken) AS mean_hours
 FROM parcels
 GROUP BY carrier, variant

@@ -54,15 +54,16 @@ def parcel_route_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     text, and not its rows, ends up in one place.
     """
     raw = load(spark, data_dir, "parcel_scans").select("parcel_no", *SCAN_ORDER, "carrier", "scan_type")
-    scans = Ordering.of(raw, ["parcel_no"], SCAN_ORDER).with_slice(raw.distinct(), "slice")
-    pieces = scans.select(
+    by_parcel = Ordering.of(raw, ["parcel_no"], SCAN_ORDER)
+    pieces = by_parcel.with_slice(by_parcel.distinct(raw), "slice").select(
         "parcel_no",
         "slice",
         F.struct(*SCAN_ORDER, "carrier").alias("first"),
         F.col("scanned_at").alias("last_at"),
         F.col("scan_type").alias("variant"),
     )
-    parcels = pieces.groupBy("parcel_no", "slice").agg(*_strung_together()).groupBy("parcel_no").agg(*_strung_together())
+    stretches = pieces.groupBy("parcel_no", "slice").agg(*_strung_together())
+    parcels = stretches.groupBy("parcel_no").agg(*_strung_together())
     variants = materialize(
         parcels.groupBy(F.col("first.carrier").alias("carrier"), "variant").agg(
             F.count("*").alias("parcel_count"),

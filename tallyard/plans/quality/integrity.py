@@ -14,7 +14,8 @@ from tallyard.sources.tables import load
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per integrity rule, with the number of rows checked and the number that break it.
 
-    Rows are counted per key before each join, so a key that very many of them share costs one row.
+    One join of lines and orders serves three rules. For the other links, rows are counted per key
+    first, so a key that very many of them share costs one row.
     """
     lines, orders = load(spark, data_dir, "lineitem"), load(spark, data_dir, "orders")
 
@@ -23,20 +24,18 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return _verdicts(matched, {rule: (total("count"), total("count", where=F.col(target_key).isNull()))})
 
     line_keys = lines.groupBy("l_orderkey", "l_linenumber").count()
-    shipments = lines.groupBy("l_orderkey", "l_shipdate").count()
-    dated = shipments.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-    ordered = orders.join(lines.select("l_orderkey").distinct(), F.col("o_orderkey") == F.col("l_orderkey"), "left")
-    too_early = F.col("l_shipdate") < F.col("o_orderdate")
+    dated = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    order_count = F.lit(orders.count()).cast("long")
     reports = [
         _verdicts(line_keys, {"line_key_repeated": (total("count"), total(F.col("count") - 1))}),
         _verdicts(
             dated,
             {
-                "line_without_order": (total("count"), total("count", where=F.col("o_orderkey").isNull())),
-                "shipped_before_ordered": (total("count"), total("count", where=too_early)),
+                "line_without_order": (F.count("*"), F.count_if(F.col("o_orderkey").isNull())),
+                "shipped_before_ordered": (F.count("*"), F.count_if(F.col("l_shipdate") < F.col("o_orderdate"))),
+                "order_without_line": (order_count, order_count - F.count_distinct("o_orderkey")),
             },
         ),
-        _verdicts(ordered, {"order_without_line": (F.count("*"), F.count_if(F.col("l_orderkey").isNull()))}),
         links("line_without_part", lines, "l_partkey", "part", "p_partkey"),
         links("line_without_supplier", lines, "l_suppkey", "supplier", "s_suppkey"),
         links("order_without_customer", orders, "o_custkey", "customer", "c_custkey"),

@@ -9,7 +9,8 @@ WITH usable AS MATERIALIZED (
     FROM usable a
     JOIN usable b ON a.vec_id <> b.vec_id
 )
-SELECT vec_id, (row_number() OVER (PARTITION BY vec_id ORDER BY round(cosine, 9) DESC, neighbor_id))::INT AS neighbor_rank,
+SELECT vec_id,
+       (row_number() OVER (PARTITION BY vec_id ORDER BY round(cosine, 9) DESC, neighbor_id))::INT AS neighbor_rank,
        neighbor_id, cosine
 FROM pairs
 QUALIFY neighbor_rank <= 5

@@ -9,13 +9,13 @@ from tallyard.functions.text import words
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_per_group
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import load, spread
+from tallyard.sources.tables import load_spread
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The `k` most characteristic words of each document: frequent in it and rare in the others."""
     counts = materialize(
-        spread(load(spark, data_dir, "documents").select("doc_id", "text"))
+        load_spread(spark, data_dir, "documents")
         .select("doc_id", F.explode(words("text")).alias("term"))
         .groupBy("doc_id", "term")
         .agg(F.count("*").alias("term_count"))

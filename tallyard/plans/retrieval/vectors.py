@@ -27,4 +27,4 @@ def _usable(embeddings: DataFrame, width: int) -> DataFrame:
     vector = F.col("embedding")
     complete = (F.size(vector) == width) & (F.size(F.array_compact(vector)) == width)
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return embeddings.where(complete & (finite(largest) > 0)).select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    return embeddings.where(complete & (finite(largest) > 0)).select("vec_id", vector).toDF("id", "vector")

@@ -133,9 +133,10 @@ def _journey_moves(hits: DataFrame) -> DataFrame:
     relevant = hits.where(F.col("channel").isNotNull() | is_hit("purchase")).select(
         "visitor_id", *HIT_ORDER, "channel", is_hit("purchase").alias("buys")
     )
+    by_visitor = Ordering.of(relevant, ["visitor_id"], HIT_ORDER)
     # Before the first purchase every one of these hits has a channel, so the row before is the step before.
-    scanned = Ordering.of(relevant, ["visitor_id"], HIT_ORDER).scan(
-        relevant.distinct(),
+    scanned = by_visitor.scan(
+        by_visitor.distinct(relevant),
         origin=previous("channel"),
         bought=max_before("buys"),
         buys_next=following(F.col("channel").isNull()),

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
-from tallyard.functions.strict_json import as_string, json_members
+from tallyard.functions.strict_json import as_string, member, with_json
 from tallyard.functions.times import week_number, week_start
 from tallyard.operators.calendars import cohort_table
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, last_before, max_before, previous
 from tallyard.plans.shop import HIT_ORDER, current_orders, is_hit, traceable_hits
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import load, spread
+from tallyard.sources.tables import load, load_spread
 
 FUNNEL_STEPS = ("view", "click", "cart", "purchase")
 
@@ -71,7 +71,7 @@ def funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = FUNNEL_STE
         .withColumn("later_first", -F.col("step"))
     )
     by_visitor = Ordering.of(hits, ["visitor_id"], ["ts", "later_first"])
-    chains = hits.distinct().withColumn("started", F.when(F.col("step") == 1, F.col("ts")))
+    chains = by_visitor.distinct(hits).withColumn("started", F.when(F.col("step") == 1, F.col("ts")))
     for step in range(2, len(steps) + 1):
         chains = by_visitor.scan(chains, offered=max_before(F.when(F.col("step") == step - 1, F.col("started"))))
         extends = (F.col("step") == step) & (F.col("ts") <= F.col("offered") + timedelta(hours=hours))
@@ -114,10 +114,11 @@ def experiment_readout(spark: SparkSession, data_dir: str, control: str = "a") -
 
     Visitors who were shown more than one variant are left out, as they belong to no arm.
     """
-    hits = load(spark, data_dir, "web_hits").where(F.col("visitor_id").isNotNull())
+    hits = load_spread(spark, data_dir, "web_hits").where(F.col("visitor_id").isNotNull())
     arms = materialize(
-        spread(hits.select("visitor_id", "hit_type", "props"))
-        .groupBy("visitor_id", as_string(json_members("props")["variant"]).alias("variant"))
+        with_json(hits, "document", "props")
+        .withColumn("shown", member("document", "variant"))
+        .groupBy("visitor_id", as_string("shown").alias("variant"))
         .agg(F.bool_or(is_hit("purchase")).alias("bought"))
         .groupBy("visitor_id")
         .agg(F.count("variant").alias("variants"), F.max("variant").alias("variant"), F.max("bought").alias("bought"))

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(received_at)), max(received_at), INTERVAL 1 HOUR)) AS hour_start
+    SELECT unnest(generate_series(date_trunc('hour', min(received_at)), max(received_at), INTERVAL 1 HOUR))
+               AS hour_start
     FROM web_hits
 ), hourly AS (
     SELECT hour_start, count(DISTINCT hit_id) AS hit_count,

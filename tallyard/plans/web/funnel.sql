@@ -13,8 +13,11 @@ WITH viewed AS (
     ASOF JOIN (FROM web_hits WHERE hit_type = 'purchase') h ON h.visitor_id = c.visitor_id AND c.reached < h.ts
 ), steps AS (
     SELECT 1 AS step_no, 'view' AS step_name, count(DISTINCT visitor_id) AS visitors FROM viewed
-    UNION ALL SELECT 2, 'click', count(DISTINCT visitor_id) FROM clicked WHERE reached <= started + INTERVAL 24 HOUR
-    UNION ALL SELECT 3, 'cart', count(DISTINCT visitor_id) FROM carted WHERE reached <= started + INTERVAL 24 HOUR
-    UNION ALL SELECT 4, 'purchase', count(DISTINCT visitor_id) FROM purchased WHERE reached <= started + INTERVAL 24 HOUR
+    UNION ALL
+    SELECT 2, 'click', count(DISTINCT visitor_id) FROM clicked WHERE reached <= started + INTERVAL 24 HOUR
+    UNION ALL
+    SELECT 3, 'cart', count(DISTINCT visitor_id) FROM carted WHERE reached <= started + INTERVAL 24 HOUR
+    UNION ALL
+    SELECT 4, 'purchase', count(DISTINCT visitor_id) FROM purchased WHERE reached <= started + INTERVAL 24 HOUR
 )
 SELECT *, visitors / nullif(lag(visitors) OVER (ORDER BY step_no), 0) AS step_rate FROM steps

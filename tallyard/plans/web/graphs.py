@@ -46,9 +46,9 @@ def product_pagerank(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
         .select("visitor_id", *HIT_ORDER, "sku")
     )
     is_move = (F.col("src") != F.col("sku")) & (F.col("ts") <= F.col("left_at") + timedelta(minutes=gap_minutes))
+    by_visitor = Ordering.of(views, ["visitor_id"], HIT_ORDER)
     edges = (
-        Ordering.of(views, ["visitor_id"], HIT_ORDER)
-        .scan(views.distinct(), src=previous("sku"), left_at=previous("ts"))
+        by_visitor.scan(by_visitor.distinct(views), src=previous("sku"), left_at=previous("ts"))
         .where(is_move)
         .groupBy("src", F.col("sku").alias("dst"))
         .agg(F.count("*").alias("weight"))

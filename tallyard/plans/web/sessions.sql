@@ -1,5 +1,6 @@
 WITH hits AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, hit_id) + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *,
+           coalesce(ts > lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, hit_id) + INTERVAL 30 MINUTE, true) AS opens
     FROM (SELECT DISTINCT * FROM web_hits WHERE visitor_id IS NOT NULL AND ts IS NOT NULL)
 ), numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY visitor_id ORDER BY ts, hit_id) AS session_no FROM hits

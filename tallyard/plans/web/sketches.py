@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.times import day_of, week_of
 from tallyard.operators.calendars import fill_periods
-from tallyard.operators.ordering import Ordering, sum_before
+from tallyard.operators.ordering import numbered
 from tallyard.plans.shop import search_phrases
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
@@ -113,9 +113,9 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("channel")
         .agg(F.theta_sketch_agg(F.xxhash64("visitor_id"), THETA_BITS).alias("audience"))
     )
-    numbered = Ordering.of(audiences, [], ["channel"]).scan(audiences, place=sum_before(F.lit(1)))
-    first = numbered.select("place", F.col("channel").alias("channel_a"), F.col("audience").alias("a"))
-    second = numbered.where(F.col("place") > 0).select(
+    placed = numbered(audiences, [], ["channel"], "place")
+    first = placed.select("place", F.col("channel").alias("channel_a"), F.col("audience").alias("a"))
+    second = placed.where(F.col("place") > 0).select(
         F.explode(F.sequence(F.lit(0), F.col("place") - 1)).alias("place"),
         F.col("channel").alias("channel_b"),
         F.col("audience").alias("b"),

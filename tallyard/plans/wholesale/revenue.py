@@ -1,7 +1,8 @@
 """Revenue from order lines.
 
-Lines are summed up by their join key before any join. That shrinks the largest table first and
-leaves a very large order or part as a single row.
+Where a report allows it, lines are summed up by their join key first. The join reuses that shuffle,
+and a very large order or part enters it as a single row. Elsewhere such a sum would hardly shrink
+the lines, so they are joined as they are and adaptive execution splits the hot partitions.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions import ColumnOrName
 from tallyard.functions.numbers import finite, total
 from tallyard.functions.times import month_of
 from tallyard.operators.joins import lookup
@@ -21,10 +21,13 @@ def _line_revenue() -> Column:
     return finite(F.col("l_extendedprice") * (1 - F.col("l_discount")))
 
 
-def _revenue_by(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """`line_count` and `revenue` per key over the lines that have a finite revenue."""
-    priced = lines.withColumn("revenue", _line_revenue()).where(F.col("revenue").isNotNull())
-    return priced.groupBy(*keys).agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
+def _priced(lines: DataFrame) -> DataFrame:
+    """The lines that have a finite `revenue`, with it."""
+    return lines.withColumn("revenue", _line_revenue()).where(F.col("revenue").isNotNull())
+
+
+def _revenue_by(lines: DataFrame, key: str) -> DataFrame:
+    return _priced(lines).groupBy(key).agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
 
 
 def _most_revenue() -> Column:
@@ -80,11 +83,11 @@ def region_supplier_revenue(spark: SparkSession, data_dir: str, region: str | No
     orders = load(spark, data_dir, "orders").join(customers, F.col("o_custkey") == F.col("c_custkey"))
     domestic = (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey"))
     return (
-        _revenue_by(load(spark, data_dir, "lineitem"), "l_orderkey", "l_suppkey")
+        _priced(load(spark, data_dir, "lineitem"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(load(spark, data_dir, "supplier"), domestic, "left_semi")
         .groupBy(F.col("c_nationkey").alias("n_nationkey"))
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
         .join(nations, "n_nationkey")
         .select("n_nationkey", "n_name", "r_name", "line_count", "revenue")
     )
@@ -95,9 +98,9 @@ def promo_share(spark: SparkSession, data_dir: str) -> DataFrame:
     shipped = load(spark, data_dir, "lineitem").where(F.col("l_shipdate").isNotNull())
     promotional = load(spark, data_dir, "part").where(F.col("p_type") == "PROMO")
     return (
-        _revenue_by(shipped, "l_partkey", month_of("l_shipdate").alias("ship_month"))
+        _priced(shipped)
         .join(promotional, F.col("l_partkey") == F.col("p_partkey"), "left")
-        .groupBy("ship_month")
+        .groupBy(month_of("l_shipdate").alias("ship_month"))
         .agg(
             F.sum("revenue").alias("total_revenue"),
             total("revenue", where=F.col("p_partkey").isNotNull()).alias("promo_revenue"),
@@ -146,8 +149,10 @@ def small_quantity_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Compared without dividing, so that exactly one fifth is never taken for less.
     is_small = F.col("l_quantity") * 5 * F.col("part_lines") < F.col("part_quantity")
+    # No mean exceeds the largest quantity, which rules out most lines ahead of the join.
+    candidates = lines.where(F.col("l_quantity") * 5 < lines.agg(F.max("l_quantity")).scalar())
     return (
-        lookup(lines, parts, "l_partkey", "inner")
+        lookup(candidates, parts, "l_partkey", "inner")
         .where(is_small)
         .groupBy("p_brand")
         .agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,17 +19,37 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches generate the same code again and again. These let it be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+ON_ONE_MACHINE = {
+    "spark.ui.showConsoleProgress": "false",
+    # The default grows with the heap, and every task clears a whole page however few rows it has.
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `DEFAULTS`, overridden by `settings`. The jobs also run in any other session."""
     conf = SparkConf().setAll({**DEFAULTS, **(settings or {})}.items())
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.appName("tallyard").config(conf=conf).getOrCreate()
 
 
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on so many cores of this machine, by default on all."""
+    cores = cores or os.cpu_count()
+    sized = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return build_session({**ON_ONE_MACHINE, **sized, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

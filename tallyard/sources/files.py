@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on the operating system's own file system, rather than on HDFS or an object store."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
     system, location = _resolve(spark, folder)
@@ -55,6 +66,12 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed again when the application ends. Fails if it exists."""
     system, location = _resolve(spark, folder)

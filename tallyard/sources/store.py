@@ -1,15 +1,15 @@
 """A job's output folder: Parquet tables that change together or not at all.
 
-Every write goes to a new folder `<table>/write=<id>`. Readers see it only once a small JSON file
-in `_commits` lists it, and that file appears by a single rename. A job that stops half-way thus
-leaves the last published tables as they were. Nothing is ever overwritten or deleted. A folder
-takes one writer at a time and any number of readers.
+Spark's own `overwrite` deletes a table before it writes the new one, and its `append` shows a
+half-finished write to readers. So here every write goes to a new folder `<table>/write=<id>`,
+which readers see only once a commit lists it. A job that stops half-way leaves the last published
+tables as they were. Nothing is ever overwritten or deleted. A folder takes one writer at a time
+and any number of readers.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.operators.joins import lookup
 from tallyard.sources import files
+from tallyard.sources.commits import Table, last_commit, write_commit
 from tallyard.sources.scratch import scratch_path
 
 REMEMBERED_BATCHES = 1000
@@ -28,66 +30,79 @@ REMEMBERED_BATCHES = 1000
 class Store:
     """The tables in `folder` as last published, plus whatever this object has written since.
 
-    Without a folder, the tables go to scratch space and last as long as the application.
+    Without a folder, the tables go to scratch space and last as long as the application. Once a
+    table or partition lies in more than `max_folders` folders, its small ones are merged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, max_writes: int = 50):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, max_folders: int = 30):
         self.spark = spark
         self.folder = (folder or scratch_path(spark, "store")).rstrip("/")
-        self._max_writes = max_writes
-        if number := self._last_commit():
-            self._state = json.loads(files.read_text(spark, self._commit_file(number)))
-        else:
-            self._state = {"commit": 0, "writes": 0, "batches": [], "notes": {}, "tables": {}, "exports": {}}
+        self._max_folders = max_folders
+        self._commit = last_commit(spark, self.folder)
+        self._tables = self._commit.tables
 
     @property
     def notes(self) -> dict[str, Any]:
         """Small JSON values that are published along with the tables, such as a stream's clock."""
-        return self._state["notes"]
+        return self._commit.notes
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables that have been written."""
+        return sorted(self._tables)
 
     def has_applied(self, batch: str | int) -> bool:
         """Whether a batch of this name is among the last `REMEMBERED_BATCHES` published."""
-        return batch in self._state["batches"]
-
-    def has_table(self, name: str) -> bool:
-        """Whether the table has ever been written."""
-        return name in self._state["tables"]
+        return batch in self._commit.batches
 
     def read(self, name: str, *, like: DataFrame | None = None, partitions: Iterable[date] | None = None) -> DataFrame:
-        """A table's rows, or those of some `partitions`. Before its first write it is an empty table `like` another."""
-        if not self.has_table(name):
+        """A table's rows, or those of some `partitions`. Before its first write it is empty and `like` another."""
+        if name not in self._tables:
             if like is None:
                 raise FileNotFoundError(f"no table {name} has been published in {self.folder}")
             return like.limit(0)
-        table = self._state["tables"][name]
-        rows = self._scan(name, table["writes"], partitions)
-        if not table["key"]:
-            return rows
-        if len(table["writes"]) > 1:
-            # Only the later, small writes can hide rows, so the first, large one is never aggregated.
-            newest = self._scan(name, table["writes"][1:]).groupBy(*table["key"]).agg(F.max("_write").alias("_write"))
-            newest = newest.toDF(*(f"_newest_{column}" for column in newest.columns))
-            same_key = [F.col(column).eqNullSafe(F.col(f"_newest_{column}")) for column in table["key"]]
-            rows = rows.join(newest, [*same_key, F.col("_write") < F.col("_newest__write")], "anti")
-        return rows.where(~F.col("_removed")).drop("_write", "_removed")
-
-    def append(self, name: str, rows: DataFrame, *, partition_by: str | None = None) -> None:
-        """Add rows to a table, optionally partitioned by a date column."""
-        table = self._write(name, _arranged(rows, partition_by), self._writes(name), partition_by=partition_by)
-        if not partition_by and len(table["writes"]) > self._max_writes:
-            self.replace(name, self.read(name))
-
-    def replace(self, name: str, rows: DataFrame, *, partition_by: str | None = None, rebalance: bool = True) -> None:
-        """Make `rows` the whole table. Without `rebalance` they are written as they lie, which saves a shuffle."""
-        self._write(name, _arranged(rows, partition_by) if rebalance else rows, [], partition_by=partition_by)
+        folders = self._folders(name)
+        if partitions is not None:
+            wanted = {str(value) for value in partitions}
+            folders = [folder for folder in folders if _partition(folder) in wanted]
+        return _visible(self._newest(name, folders))
+
+    def read_matching(self, name: str, keys: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys` in all of its columns.
+
+        The range of the first column is pushed into the scan. Where ids rise with time, a batch
+        thus reads only the recent part of a table that is sorted by them.
+        """
+        if name not in self._tables:
+            return self.read(name, like=like)
+        first = F.col(keys.columns[0])
+        in_range = first.between(*keys.agg(F.min(first), F.max(first)).first())
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(in_range), keys.distinct(), keys.columns, "semi").select(*rows.columns)
+
+        return _visible(self._newest(name, self._folders(name), narrow))
+
+    def append(
+        self, name: str, rows: DataFrame, *, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows to a table, optionally partitioned by a date column or sorted within each file."""
+        self._tables[name] = Table(rows.schema.jsonValue(), partition_by, [], list(sort_by), self._folders(name))
+        self._write(name, _rebalanced(rows, partition_by))
+        self._merge_small_folders(name)
+
+    def replace(self, name: str, rows: DataFrame, *, partition_by: str | None = None) -> None:
+        """Make `rows` the whole table, optionally partitioned by a date column."""
+        self._tables[name] = Table(rows.schema.jsonValue(), partition_by, [], [], [])
+        self._write(name, _rebalanced(rows, partition_by) if partition_by else rows)
 
     def replace_partitions(self, name: str, rows: DataFrame, *, partition_by: str, file_rows: int) -> None:
         """Replace the partitions that `rows` fall into, keeping the rows' own split into tasks and their order."""
-        table = self._write(name, rows, self._writes(name), partition_by=partition_by, file_rows=file_rows)
-        *earlier, latest = table["writes"]
-        for write in earlier:
-            write["partitions"] = sorted(set(write["partitions"]) - set(latest["partitions"]))
-        table["writes"] = [write for write in table["writes"] if write["partitions"]]
+        earlier = self._folders(name)
+        table = self._tables[name] = Table(rows.schema.jsonValue(), partition_by, [], [], [])
+        self._write(name, rows, file_rows)
+        replaced = set(map(_partition, table.folders))
+        table.folders[:0] = [folder for folder in earlier if _partition(folder) not in replaced]
 
     def upsert(
         self,
@@ -96,110 +111,101 @@ class Store:
         *,
         key: Sequence[str],
         clearing: DataFrame | None = None,
-        cluster_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        """Let `rows` take the place of all stored rows that share their `key`.
+        """Let `rows` take the place of all stored rows that share their `key`. Only the changes are written.
 
-        Keys listed in `clearing` lose their stored rows even if `rows` has none for them. Only
-        the changes are written; once in `max_writes` calls the table is rewritten as a whole.
-        Rows with equal `cluster_by` are kept together, so that a filter on it skips most files.
+        Keys listed in `clearing` lose their stored rows even if `rows` has none for them. Files
+        are sorted by the key, unless `sort_by` names columns that readers filter on more.
         """
         changes = rows.withColumn("_removed", F.lit(False))
-        earlier = self._writes(name)
-        if clearing is not None and earlier:
+        if clearing is not None and name in self._tables:
             removals = clearing.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(self._write(name, _arranged(changes, cluster_by), earlier, key=key)["writes"]) > self._max_writes:
-            whole = self.read(name).withColumn("_removed", F.lit(False))
-            self._write(name, _arranged(whole, cluster_by), [], key=key)
+        changes = changes.withColumn("_write", F.lit(self._commit.writes))
+        self._tables[name] = Table(changes.schema.jsonValue(), None, [*key], [*(sort_by or key)], self._folders(name))
+        self._write(name, changes)
+        self._merge_small_folders(name)
 
     def new_export(self, name: str) -> str:
         """An unused path for output that is no Parquet table, such as a model or a CSV report."""
-        self._state["exports"][name] = self._next_write()
+        self._commit.exports[name] = self._new_folder()
         return self.export(name)
 
     def export(self, name: str) -> str:
         """The path last handed out by `new_export`."""
-        return f"{self.folder}/{name}/{self._state['exports'][name]}"
+        return f"{self.folder}/{name}/{self._commit.exports[name]}"
 
     def publish(self, batch: str | int | None = None) -> None:
         """Show everything written so far to readers, and record `batch` as applied in the same step."""
         if batch is not None:
-            self._state["batches"] = [*self._state["batches"], batch][-REMEMBERED_BATCHES:]
-        self._state["commit"] += 1
-        draft = f"{self.folder}/_commits/_draft-{uuid4().hex}"
-        files.write_text(self.spark, draft, json.dumps(self._state))
-        files.move_into_place(self.spark, draft, self._commit_file(self._state["commit"]))
+            self._commit.batches = [*self._commit.batches, batch][-REMEMBERED_BATCHES:]
+        self._commit.number += 1
+        write_commit(self.spark, self.folder, self._commit)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes. They may be deleted once no running job reads or writes them."""
-        used = {name: {write["folder"] for write in self._writes(name)} for name in self._state["tables"]}
-        used |= {name: {folder} for name, folder in self._state["exports"].items()}
+        used = {folder.partition("/")[0] for table in self._tables.values() for folder in table.folders}
+        used.update(self._commit.exports.values())
         return [
             f"{self.folder}/{name}/{folder}"
             for name in files.children(self.spark, self.folder)
             for folder in files.children(self.spark, f"{self.folder}/{name}")
-            if folder.startswith("write=") and folder not in used.get(name, ())
+            if folder.startswith("write=") and folder not in used
         ]
 
-    def _commit_file(self, number: int) -> str:
-        return f"{self.folder}/_commits/{number:012}.json"
-
-    def _last_commit(self) -> int:
-        """Commits are numbered from 1 without gaps, so a bisection finds the last without listing them all."""
+    def _folders(self, name: str) -> list[str]:
+        return list(self._tables[name].folders) if name in self._tables else []
 
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._commit_file(number))
+    def _new_folder(self) -> str:
+        self._commit.writes += 1
+        return f"write={self._commit.writes:08}-{uuid4().hex[:12]}"
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    def _writes(self, name: str) -> list[dict]:
-        return self._state["tables"][name]["writes"] if self.has_table(name) else []
-
-    def _next_write(self) -> str:
-        self._state["writes"] += 1
-        return f"write={self._state['writes']:08}-{uuid4().hex[:12]}"
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        earlier: list[dict],
-        *,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
-        file_rows: int = 0,
-    ) -> dict:
-        write: dict[str, Any] = {"folder": self._next_write()}
-        path = f"{self.folder}/{name}/{write['folder']}"
-        if key:
-            rows = rows.withColumn("_write", F.lit(self._state["writes"]))
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=partition_by)
-        if partition_by:
-            write["partitions"] = [folder.partition("=")[2] for folder in files.children(self.spark, path)]
-        table = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "key": list(key)}
-        self._state["tables"][name] = table | {"writes": [*earlier, write]}
-        return self._state["tables"][name]
-
-    def _scan(self, name: str, writes: list[dict], partitions: Iterable[date] | None = None) -> DataFrame:
-        table = self._state["tables"][name]
-        root, schema = f"{self.folder}/{name}", StructType.fromJson(table["schema"])
-        if table["partition_by"]:
-            wanted = None if partitions is None else {str(value) for value in partitions}
-            paths = [
-                f"{root}/{write['folder']}/{table['partition_by']}={value}"
-                for write in writes
-                for value in write["partitions"]
-                if wanted is None or value in wanted
-            ]
+    def _write(self, name: str, rows: DataFrame, file_rows: int = 0) -> None:
+        table, folder = self._tables[name], self._new_folder()
+        path = f"{self.folder}/{name}/{folder}"
+        rows = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=table.partition_by)
+        if table.partition_by:
+            table.folders += [f"{folder}/{partition}" for partition in files.children(self.spark, path)]
         else:
-            paths = [f"{root}/{write['folder']}" for write in writes]
-        if not paths:
+            table.folders.append(folder)
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        root, schema = f"{self.folder}/{name}", StructType.fromJson(self._tables[name].schema)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _newest(self, name: str, folders: Sequence[str], narrow: Callable = lambda rows: rows) -> DataFrame:
+        """The rows in the folders, without those whose key a later upsert has written again."""
+        rows, key = narrow(self._scan(name, folders)), self._tables[name].key
+        if not key or len(folders) < 2:
+            return rows
+        # Only the later, smaller folders can hide rows, so the first and largest is never aggregated.
+        later = narrow(self._scan(name, folders[1:])).groupBy(*key).agg(F.max("_write").alias("_write"))
+        later = later.toDF(*(f"_later_{column}" for column in later.columns))
+        same_key = [F.col(column).eqNullSafe(F.col(f"_later_{column}")) for column in key]
+        return rows.join(later, [*same_key, F.col("_write") < F.col("_later__write")], "anti")
+
+    def _merge_small_folders(self, name: str) -> None:
+        table, by_partition = self._tables[name], defaultdict(list)
+        for folder in table.folders:
+            by_partition[_partition(folder)].append(folder)
+        crowded = [folders for folders in by_partition.values() if len(folders) > self._max_folders]
+        if small := [folder for folders in crowded for folder in self._small_tail(name, folders)]:
+            rows = self._newest(name, small)
+            table.folders = [folder for folder in table.folders if folder not in small]
+            if table.key and not table.folders:
+                rows = rows.where(~F.col("_removed"))
+            self._write(name, _rebalanced(rows, table.partition_by))
+
+    def _small_tail(self, name: str, folders: list[str]) -> list[str]:
+        """The folders from the first that is outweighed by those after it. A row is thus rewritten log n times."""
+        sizes = [files.size(self.spark, f"{self.folder}/{name}/{folder}") for folder in folders]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+        return folders[start:]
 
 
 Merge = Callable[[Store, DataFrame], None]
@@ -215,6 +221,16 @@ def apply_once(merge: Merge, rows: DataFrame, folder: str, batch: str | int) ->
     return True
 
 
-def _arranged(rows: DataFrame, column: str | None) -> DataFrame:
-    """Rows in partitions of a good size for files: small groups share one and a large group is split over several."""
-    return rows.hint("rebalance", column).sortWithinPartitions(column) if column else rows.hint("rebalance")
+def _partition(folder: str) -> str:
+    """The value in `write=<id>/<column>=<value>`; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _rebalanced(rows: DataFrame, column: str | None) -> DataFrame:
+    """Rows in tasks of a good size for files: small groups share one and a large group is split over several."""
+    return rows.hint("rebalance", column) if column else rows.hint("rebalance")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    """The rows without what `upsert` adds for its own bookkeeping."""
+    return rows.where(~F.col("_removed")).drop("_removed", "_write") if "_removed" in rows.columns else rows

@@ -8,6 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyard.sources import files
+
+# The usual size on disk of a Parquet row group, the least that one task can read.
+ROW_GROUP_BYTES = 32 * 2**20
+
 SCHEMAS = {
     "web_hits": """hit_id long, received_at timestamp_ntz, ts timestamp_ntz, visitor_id string, account_id long,
         hit_type string, sku string, order_id long, url string, channel string, device string, search_text string,
@@ -51,10 +56,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if they come from too few files to reach them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load` ahead of costly per-row work: a table too small to give each core a split is dealt out to all of them."""
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = files.size(spark, f"{data_dir}/{name}.parquet") < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-A job takes a streaming DataFrame and an output folder, and returns a writer that has not been
-started, so the caller chooses source and trigger. Its checkpoint lies inside the output folder.
-Each job has a companion named `stream_...` that replays an archived table through it.
+A job takes a streaming DataFrame and an output folder, and returns a `StreamingJob` that has not
+been started, so the caller chooses the source and how often it runs. Each job has a companion
+named `stream_...` that replays an archived table through it and returns the result.
 """

@@ -6,16 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.sources import files
-from tallyard.streaming.runner import checkpoint_of, discard
+from tallyard.streaming.runner import StreamingJob, discard
 
 
-def land_stream(stream: DataFrame, out_dir: str) -> DataStreamWriter:
+def land_stream(stream: DataFrame, out_dir: str) -> StreamingJob:
     """Write every batch to its own partition `batch_id=<n>`, so that a crash neither loses nor doubles rows."""
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, out_dir))
-    return writer.option("checkpointLocation", checkpoint_of(out_dir))
+    return StreamingJob(stream.sparkSession, writer, out_dir)
 
 
 def land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:

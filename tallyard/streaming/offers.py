@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.loads.offers import parse_offers
-from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import latest
 from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.runner import into_store, replay
+from tallyard.streaming.runner import StreamingJob, into_store, replay
 
 STANDING_OFFERS, BEST_OFFERS = "standing_offers", "best_offers"
 
@@ -21,7 +19,7 @@ OFFER_KEY = ("sku", "seller")
 MESSAGE_ORDER = ("received_at", "message_id")
 
 
-def keep_best_offers(messages: DataFrame, out_dir: str) -> DataStreamWriter:
+def keep_best_offers(messages: DataFrame, out_dir: str) -> StreamingJob:
     """Keep the table `best_offers` of each product's cheapest offer in stock. Sold-out products leave it.
 
     When the cheapest seller raises the price or sells out, the runner-up takes over. So every
@@ -30,22 +28,27 @@ def keep_best_offers(messages: DataFrame, out_dir: str) -> DataStreamWriter:
     return into_store(messages, out_dir, _merge_offers)
 
 
-def stream_best_offer(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_best_offer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Each product's cheapest offer in stock at the end of a stream of the archived messages."""
-    return Store(spark, replay(keep_best_offers, load(spark, data_dir, "offer_messages"), batches)).read(BEST_OFFERS)
+    messages = load(spark, data_dir, "offer_messages")
+    return Store(spark, replay(keep_best_offers, messages, out_dir, batches)).read(BEST_OFFERS)
 
 
 def _merge_offers(store: Store, messages: DataFrame) -> None:
     parsed = materialize(parse_offers(messages).select(*OFFER_KEY, *MESSAGE_ORDER, "price_cents", "stock", "reason"))
     fresh = parsed.where(F.col("reason").isNull() & F.col("stock").isNotNull()).drop("reason")
-    known = lookup(store.read(STANDING_OFFERS, like=fresh), fresh.select(*OFFER_KEY).distinct(), OFFER_KEY, "semi")
-    store.upsert(STANDING_OFFERS, latest(fresh.unionByName(known), OFFER_KEY, MESSAGE_ORDER), key=OFFER_KEY)
+    known = store.read_matching(STANDING_OFFERS, fresh.select("sku"), like=fresh)
+    candidates = fresh.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    standing = materialize(latest(candidates, OFFER_KEY, MESSAGE_ORDER))
+    store.upsert(STANDING_OFFERS, standing.where("is_new").drop("is_new"), key=OFFER_KEY)
 
-    touched = fresh.select("sku").distinct()
     best = (
-        lookup(store.read(STANDING_OFFERS).where(F.col("stock") > 0), touched, "sku", "semi")
+        standing.where(F.col("stock") > 0)
         .groupBy("sku")
         .agg(F.min(F.struct("price_cents", "seller", "stock")).alias("best"), F.count("*").alias("live_offers"))
         .select("sku", "best.seller", "best.price_cents", "best.stock", "live_offers")
     )
-    store.upsert(BEST_OFFERS, best, key=["sku"], clearing=touched)
+    sold_out = standing.where(F.col("stock") == 0).select("sku").distinct()
+    store.upsert(BEST_OFFERS, best, key=["sku"], clearing=sold_out)

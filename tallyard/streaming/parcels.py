@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.operators.ordering import Ordering, following, max_before
 from tallyard.plans.shop import SCAN_ORDER
@@ -14,14 +13,14 @@ from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.runner import advance_clock, into_store, replay
+from tallyard.streaming.runner import StreamingJob, advance_clock, into_store, replay
 
 SCANS, SILENCES = "scans", "silences"
 
 STALLED_AFTER = timedelta(hours=72)
 
 
-def watch_parcels(scans: DataFrame, out_dir: str) -> DataStreamWriter:
+def watch_parcels(scans: DataFrame, out_dir: str) -> StreamingJob:
     """Keep a table of the silences of over three days that parcels have before their delivery.
 
     No scan is ever too late: it can shorten or withdraw a stall long after. A watermark would lose
@@ -35,26 +34,31 @@ def stalls(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(SILENCES).where("is_stall").drop("is_stall")
 
 
-def stream_stalled_parcels(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_stalled_parcels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """The stalls that stand at the end of a stream of the archived scans."""
-    return stalls(spark, replay(watch_parcels, load(spark, data_dir, "parcel_scans"), batches))
+    return stalls(spark, replay(watch_parcels, load(spark, data_dir, "parcel_scans"), out_dir, batches))
 
 
 def _merge_scans(store: Store, scans: DataFrame) -> None:
     """Update `silences`: the stalls, and the last scans of parcels under way, which may yet become stalls."""
     is_stall = F.coalesce("resumed_at", advance_clock(store, scans)) > F.col("stalled_since") + STALLED_AFTER
-    store.append(SCANS, scans.select("parcel_no", *SCAN_ORDER, "carrier", "site", "scan_type"))
+    scans = scans.select("parcel_no", *SCAN_ORDER, "carrier", "site", "scan_type")
+    store.append(SCANS, scans, sort_by=["parcel_no"])
     touched = scans.select("parcel_no")
-    if store.has_table(SILENCES):
+    if SILENCES in store.tables:
         touched = touched.union(store.read(SILENCES).where(~F.col("is_stall") & is_stall).select("parcel_no"))
     touched = materialize(touched.distinct())
 
-    history = store.read(SCANS).join(touched, "parcel_no", "semi")
+    history = materialize(store.read_matching(SCANS, touched))
+    by_parcel = Ordering.of(history, ["parcel_no"], SCAN_ORDER)
     is_delivery = F.col("scan_type") == "delivered"
+    timeline = by_parcel.scan(
+        by_parcel.distinct(history), resumed_at=following("scanned_at"), was_delivered=max_before(is_delivery)
+    )
     silences = (
-        Ordering.of(history, ["parcel_no"], SCAN_ORDER)
-        .scan(history.distinct(), resumed_at=following("scanned_at"), was_delivered=max_before(is_delivery))
-        .where(~F.greatest("was_delivered", is_delivery))
+        timeline.where(~F.greatest("was_delivered", is_delivery))
         .select("scan_id", "parcel_no", "carrier", "site", F.col("scanned_at").alias("stalled_since"), "resumed_at")
         .withColumn("is_stall", is_stall)
         .where(F.col("is_stall") | F.col("resumed_at").isNull())

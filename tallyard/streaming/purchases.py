@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.functions.times import day_of
 from tallyard.operators.joins import lookup
@@ -15,7 +14,7 @@ from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 from tallyard.streaming.arrivals import is_timely, timely_hits
-from tallyard.streaming.runner import advance_clock, clock, into_folder, into_store, replay
+from tallyard.streaming.runner import StreamingJob, advance_clock, clock, into_folder, into_store, replay
 
 ALERTS, UNDECIDED_CARTS, RECENT_PURCHASES = "alerts", "undecided_carts", "recent_purchases"
 
@@ -24,7 +23,7 @@ DAY = timedelta(hours=24)
 CART_DECIDED_AFTER = timedelta(hours=48)
 
 
-def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) -> DataStreamWriter:
+def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) -> StreamingJob:
     """Append to a Parquet folder each pair of a timely click and its visitor's timely purchase in the day after.
 
     Clicks are dealt out over `lanes` and the far rarer purchases copied to each, so a very busy
@@ -64,14 +63,16 @@ def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) ->
     )
 
 
-def stream_interval_join(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_interval_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """The pairs of a click and a purchase within a day, as matched on a stream of the archived hits."""
     columns = ["hit_id", "received_at", "ts", "visitor_id", "hit_type", "sku", "order_id"]
     hits = load(spark, data_dir, "web_hits").select(*columns)
-    return spark.read.parquet(replay(match_clicks_to_purchases, hits, batches))
+    return spark.read.parquet(replay(match_clicks_to_purchases, hits, out_dir, batches))
 
 
-def alert_abandoned_carts(hits: DataFrame, out_dir: str) -> DataStreamWriter:
+def alert_abandoned_carts(hits: DataFrame, out_dir: str) -> StreamingJob:
     """Append to the table `alerts` each timely cart hit whose visitor made no timely purchase in the day after.
 
     A cart is decided once the stream as a whole has moved on by two days, whether or not its
@@ -80,10 +81,12 @@ def alert_abandoned_carts(hits: DataFrame, out_dir: str) -> DataStreamWriter:
     return into_store(hits, out_dir, _merge_carts)
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_abandoned_carts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """The abandoned-cart alerts raised on a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type", "sku")
-    return Store(spark, replay(alert_abandoned_carts, hits, batches)).read(ALERTS)
+    return Store(spark, replay(alert_abandoned_carts, hits, out_dir, batches)).read(ALERTS)
 
 
 def _merge_carts(store: Store, hits: DataFrame) -> None:
@@ -92,7 +95,8 @@ def _merge_carts(store: Store, hits: DataFrame) -> None:
     hits = hits.where(is_timely() & F.col("visitor_id").isNotNull())
 
     # A cart from before the last horizon can only be a repeat.
-    carts = hits.where(is_hit("cart") & ~was_decided).select("hit_id", "visitor_id", "sku", F.col("ts").alias("cart_ts"))
+    carts = hits.where(is_hit("cart") & ~was_decided)
+    carts = carts.select("hit_id", "visitor_id", "sku", F.col("ts").alias("cart_ts"))
     carts = carts.unionByName(store.read(UNDECIDED_CARTS, like=carts)).distinct()
 
     # Of a visitor's purchases, only the last on a cart's date and the first on the next can save the cart.
@@ -112,5 +116,5 @@ def _merge_carts(store: Store, hits: DataFrame) -> None:
     due = lookup(carts.where(cart_ts < horizon).withColumn("day", day_of(cart_ts)), purchases, ["visitor_id", "day"])
     saved = (F.col("last_today") >= cart_ts) | (F.col("first_tomorrow") <= cart_ts + DAY)
     store.append(ALERTS, due.where(~saved.eqNullSafe(True)).select(*carts.columns))
-    store.replace(UNDECIDED_CARTS, carts.where(cart_ts >= horizon), rebalance=False)
-    store.replace(RECENT_PURCHASES, purchases.where(F.col("day") >= day_of(horizon)), rebalance=False)
+    store.replace(UNDECIDED_CARTS, carts.where(cart_ts >= horizon))
+    store.replace(RECENT_PURCHASES, purchases.where(F.col("day") >= day_of(horizon)))

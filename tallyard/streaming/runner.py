@@ -3,24 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyard.functions.times import moment
 from tallyard.session import configured
+from tallyard.sources import files
 from tallyard.sources.batches import BACKFILL_BATCHES, in_batches
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.store import Merge, Store, apply_once
 
-StreamJob = Callable[[DataFrame, str], DataStreamWriter]
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # Merging sessions inside each task first keeps a busy visitor's hits from all being shuffled to one.
-STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+ALWAYS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# State lies on the executors' disks instead of their heaps, and a batch checkpoints only what it changed.
+STATE_ON_DISK = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted disk a rename is atomic by itself, and Spark's default would start several processes for each.
+MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 # In a replay the next batch is always ready, and will expire old state anyway.
-REPLAY_SETTINGS = STREAM_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+IN_REPLAY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+@dataclass(frozen=True)
+class StreamingJob:
+    """A stream with its sink, not started yet. However it is run, it resumes from the checkpoint in `out_dir`."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    out_dir: str
+
+    def start(self, every: str = "0 seconds") -> StreamingQuery:
+        """Run in the background until stopped, with a batch at most `every` so long, such as `"1 minute"`."""
+        return self._start(self.writer.trigger(processingTime=every))
+
+    def drain(self) -> StreamingQuery:
+        """Process all input that has arrived since the last run, then stop."""
+        query = self._start(self.writer.trigger(availableNow=True))
+        query.awaitTermination()
+        return query
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        settings = dict(ALWAYS)
+        if self.spark.conf.get(STATE_PROVIDER, None) is None:
+            settings |= STATE_ON_DISK
+        if files.is_mounted(self.spark, self.out_dir):
+            settings |= MOUNTED_CHECKPOINT
+        # A query takes its own copy of the settings as it starts.
+        with configured(self.spark, settings):
+            return writer.option("checkpointLocation", checkpoint_of(self.out_dir)).start()
 
 
 def checkpoint_of(out_dir: str) -> str:
@@ -34,19 +79,21 @@ def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def into_folder(stream: DataFrame, out_dir: str) -> DataStreamWriter:
+def into_folder(stream: DataFrame, out_dir: str) -> StreamingJob:
     """Append rows to a Parquet folder. Spark's log in that folder shows each of them to readers exactly once."""
-    return stream.writeStream.format("parquet").options(path=out_dir, checkpointLocation=checkpoint_of(out_dir))
+    return StreamingJob(stream.sparkSession, stream.writeStream.format("parquet").option("path", out_dir), out_dir)
 
 
-def into_store(stream: DataFrame, out_dir: str, merge: Merge) -> DataStreamWriter:
+def into_store(stream: DataFrame, out_dir: str, merge: Merge, mode: str = "append") -> StreamingJob:
     """Merge each batch into stored tables exactly once, even if a restart delivers it again."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not apply_once(merge, batch, out_dir, batch_id):
-            discard(batch)
+        # Spark turns adaptive execution off for a stateful stream. A merge is plain batch work, and relies on it.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if not apply_once(merge, batch, out_dir, batch_id):
+                discard(batch)
 
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_of(out_dir))
+    return StreamingJob(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply), out_dir)
 
 
 def discard(batch: DataFrame) -> None:
@@ -55,7 +102,7 @@ def discard(batch: DataFrame) -> None:
 
 
 def clock(store: Store) -> Column:
-    """The latest time of receipt that a job has seen; null before the first. It, not the wall clock, sets off timeouts."""
+    """The latest time of receipt that a job has seen, null at first. It, not the wall clock, sets off timeouts."""
     return moment(store.notes.get("clock"))
 
 
@@ -65,20 +112,39 @@ def advance_clock(store: Store, batch: DataFrame, received_at: str = "received_a
     return clock(store)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process all input that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(job: StreamJob, rows: DataFrame, batches: int = BACKFILL_BATCHES) -> str:
-    """Stream an archived feed through a job in batches of rising `received_at`; return the job's output folder.
+def replay(
+    job: Callable[[DataFrame, str], StreamingJob],
+    rows: DataFrame,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+) -> str:
+    """Stream an archived feed through a job in batches of rising `received_at`, and return the job's output folder.
 
-    The job is started anew for each batch and resumes from its checkpoint, as a scheduled run would.
+    This gives a new job its history; the live feed can then carry on in the same folder. The
+    batches are kept in its subfolder `_replay`, so a replay that was stopped can be run again.
     """
     spark = rows.sparkSession
-    inbox, out_dir = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
-    with configured(spark, REPLAY_SETTINGS):
-        for number, batch in enumerate(in_batches(rows, batches).values()):
-            batch.write.parquet(f"{inbox}/{number}")
-            drain(job(file_stream(spark, rows.schema).parquet(inbox), out_dir))
+    out_dir = out_dir or scratch_path(spark, "stream")
+    inbox, drafts = f"{out_dir}/_replay/inbox", {}
+    for name, batch in in_batches(rows, batches).items():
+        delivery = f"{inbox}/{sha256(name.encode()).hexdigest()}"
+        if not files.exists(spark, delivery):
+            drafts[delivery] = f"{out_dir}/_replay/{uuid4().hex}"
+            batch.write.parquet(drafts[delivery])
+    files.ensure_folder(spark, inbox)
+    with configured(spark, IN_REPLAY):
+        query = job(file_stream(spark, rows.schema).parquet(inbox), out_dir).start()
+    try:
+        _catch_up(query)
+        for delivery, draft in drafts.items():
+            files.move_into_place(spark, draft, delivery)
+            _catch_up(query)
+    finally:
+        query.stop()
     return out_dir
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    # The first wait can end on a look at the inbox that began before the last delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.functions.times import day_of, from_instant
 from tallyard.operators.ranking import top_per_group
@@ -17,23 +16,25 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 from tallyard.streaming.arrivals import first_deliveries, timely_hits, watermarked
-from tallyard.streaming.runner import into_folder, into_store, replay
+from tallyard.streaming.runner import StreamingJob, into_folder, into_store, replay
 
 HOURLY_HITS, BOARD = "hourly_hits", "board"
 
 
-def deduplicate_hits(hits: DataFrame, out_dir: str) -> DataStreamWriter:
+def deduplicate_hits(hits: DataFrame, out_dir: str) -> StreamingJob:
     """Append each hit to a Parquet folder exactly once, although the transport delivers some again."""
     return into_folder(first_deliveries(hits), out_dir)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Every archived hit once, as the de-duplicating stream passes it on."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type", "url")
-    return spark.read.schema(hits.schema).parquet(replay(deduplicate_hits, hits, batches))
+    return spark.read.schema(hits.schema).parquet(replay(deduplicate_hits, hits, out_dir, batches))
 
 
-def count_hits_hourly(hits: DataFrame, out_dir: str) -> DataStreamWriter:
+def count_hits_hourly(hits: DataFrame, out_dir: str) -> StreamingJob:
     """Keep the table `hourly_hits` of timely hits per hour and type.
 
     A count is written whenever it changes, so the current hour is visible too. An hour's state is
@@ -52,18 +53,20 @@ def count_hits_hourly(hits: DataFrame, out_dir: str) -> DataStreamWriter:
     )
 
     def merge(store: Store, changed: DataFrame) -> None:
-        store.upsert(HOURLY_HITS, changed, key=["window_start", "hit_type"])
+        store.upsert(HOURLY_HITS, changed.hint("rebalance"), key=["window_start", "hit_type"])
 
-    return into_store(counts, out_dir, merge).outputMode("update")
+    return into_store(counts, out_dir, merge, mode="update")
 
 
-def stream_windows(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Timely hits per hour and type, as counted on a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "hit_type")
-    return Store(spark, replay(count_hits_hourly, hits, batches)).read(HOURLY_HITS)
+    return Store(spark, replay(count_hits_hourly, hits, out_dir, batches)).read(HOURLY_HITS)
 
 
-def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, places: int = 3) -> DataStreamWriter:
+def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, places: int = 3) -> StreamingJob:
     """Keep the table `board` of the products with the most distinct viewers per day and category.
 
     Counts only ever rise, so a product can enter a board only in a batch that changes its count.
@@ -79,21 +82,25 @@ def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, p
     )
 
     def merge(store: Store, changed: DataFrame) -> None:
-        risers = materialize(changed).join(products.select("sku", "category_id"), "sku")
-        leaders = store.read(BOARD, like=risers).join(risers.select("view_date").distinct(), "view_date", "semi")
+        changed = materialize(changed)
+        risers = changed.join(products.select("sku", "category_id"), "sku")
+        leaders = store.read_matching(BOARD, changed.select("view_date"), like=risers)
         contenders = (
             risers.unionByName(leaders.drop("board_rank"))
             .groupBy("view_date", "category_id", "sku")
             .agg(F.max("visitors").alias("visitors"))
         )
-        board = top_per_group(contenders, ["view_date", "category_id"], [F.desc("visitors"), "sku"], places, "board_rank")
-        store.upsert(BOARD, board.select("view_date", "category_id", "board_rank", "sku", "visitors"), key=["view_date"])
+        chart = ["view_date", "category_id"]
+        board = top_per_group(contenders, chart, [F.desc("visitors"), "sku"], places, "board_rank")
+        store.upsert(BOARD, board.select(*chart, "board_rank", "sku", "visitors"), key=["view_date"])
 
-    return into_store(counts, out_dir, merge).outputMode("update")
+    return into_store(counts, out_dir, merge, mode="update")
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Each category's three most viewed products per day, as ranked on a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("received_at", "visitor_id", "hit_type", "sku")
     job = partial(rank_trending_products, products=load(spark, data_dir, "products"))
-    return Store(spark, replay(job, hits, batches)).read(BOARD)
+    return Store(spark, replay(job, hits, out_dir, batches)).read(BOARD)

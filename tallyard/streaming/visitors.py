@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.functions.times import from_instant
 from tallyard.plans.shop import HIT_ORDER, is_hit
@@ -15,7 +14,7 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 from tallyard.streaming.arrivals import first_deliveries, timely_hits
-from tallyard.streaming.runner import advance_clock, checkpoint_of, into_folder, into_store, replay
+from tallyard.streaming.runner import StreamingJob, advance_clock, checkpoint_of, clock, into_folder, into_store, replay
 
 VISITORS = "visitors"
 
@@ -23,7 +22,7 @@ DORMANT_AFTER = timedelta(days=7)
 SESSION_GAP = timedelta(minutes=30)
 
 
-def track_visitors(hits: DataFrame, out_dir: str) -> DataStreamWriter:
+def track_visitors(hits: DataFrame, out_dir: str) -> StreamingJob:
     """Keep the table `visitors` of running totals, and mark visitors as dormant after a week of silence.
 
     Totals never expire, so they live in the table and not in Spark's state store. A batch is summed
@@ -32,10 +31,12 @@ def track_visitors(hits: DataFrame, out_dir: str) -> DataStreamWriter:
     return into_store(first_deliveries(hits), out_dir, _merge_visitors)
 
 
-def stream_user_state(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_user_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Each visitor's totals and dormancy at the end of a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type", "sku")
-    return Store(spark, replay(track_visitors, hits, batches)).read(VISITORS).drop("last_sku_hit")
+    return Store(spark, replay(track_visitors, hits, out_dir, batches)).read(VISITORS).drop("last_sku_hit")
 
 
 def _merge_visitors(store: Store, hits: DataFrame) -> None:
@@ -50,12 +51,12 @@ def _merge_visitors(store: Store, hits: DataFrame) -> None:
         F.when(shows_product, F.struct(*HIT_ORDER)).alias("last_sku_hit"),
     )
     fresh = materialize(_combined(single_hits))
+    was_active = F.col("last_seen") >= clock(store) - DORMANT_AFTER
     # Hits without a visitor have no totals, but they do show that time has passed.
     is_silent = F.col("last_seen") < advance_clock(store, fresh, "last_seen") - DORMANT_AFTER
     fresh = fresh.where(F.col("visitor_id").isNotNull()).withColumn("is_dormant", F.lit(False))
-    stored = store.read(VISITORS, like=fresh)
-    returning = stored.join(fresh.select("visitor_id"), "visitor_id", "semi")
-    fading = stored.where(is_silent & ~F.col("is_dormant")).join(fresh.select("visitor_id"), "visitor_id", "anti")
+    returning = store.read_matching(VISITORS, fresh.select("visitor_id"), like=fresh)
+    fading = store.read(VISITORS, like=fresh).where(was_active & is_silent).join(fresh, "visitor_id", "anti")
     changed = _combined(fresh.unionByName(returning).unionByName(fading))
     store.upsert(VISITORS, changed.withColumn("is_dormant", is_silent), key=["visitor_id"])
 
@@ -71,7 +72,7 @@ def _combined(totals: DataFrame) -> DataFrame:
     )
 
 
-def build_sessions(hits: DataFrame, out_dir: str) -> DataStreamWriter:
+def build_sessions(hits: DataFrame, out_dir: str) -> StreamingJob:
     """Append each session of timely hits to a Parquet folder once no further hit can extend it or join it to another.
 
     A session's state is one row of totals, however many hits it has, and is dropped as it is written.
@@ -91,10 +92,12 @@ def open_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     return _as_sessions(state.select("value.*"))
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """All sessions, finished or still open, at the end of a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type")
-    out_dir = replay(build_sessions, hits, batches)
+    out_dir = replay(build_sessions, hits, out_dir, batches)
     unfinished = open_sessions(spark, out_dir)
     return spark.read.schema(unfinished.schema).parquet(out_dir).unionByName(unfinished)
 

@@ -17,6 +17,7 @@ FIRST_DAY = datetime(2024, 3, 25)
 
 SKUS = [f"SK-{number:03}" for number in range(260)] + ["sk-000", "SK-000 ", "ＳK", "😀", ""]
 COUNTRIES = ["DE", "FR", "de", "", None]
+STATUSES = ["placed", "amended", "shipped", "shipped", "cancelled", "returned", "Cancelled"]
 WORDS = "red blue oak steel lamp chair crème größe 10cm 20cm x1 x2 светло 椅子".split()
 
 # Deliberately corrupted text, made up for the tests.
@@ -57,6 +58,9 @@ EVENT_PROPS = [
     "",
     None,
 ]
+BAD_VALUES = ["null", '""', "17", '"1"', "1.0", "-0", "-1", "1e0", "1000000000", "[]", '"1.5"', '{"cents": -0}']
+CSV_HEADER = "payment_ref,amount,booked_on,tender,memo"
+CSV_AMOUNTS = ["10.00"] * 10 + ["12.50", "-2.50", "-0.00", '"10.00"', "1.5", "+1.00", "1234567890.00", "٣.00"]
 CSV_TAILS = [
     "2024-02-29,card,",
     '2024-03-01,"wallet","a, ""b"""',
@@ -140,7 +144,8 @@ class Maker(random.Random):
 
     def shop_orders(self) -> list[dict]:
         def basket() -> list[dict | None] | None:
-            skus = self.sample(SKUS, 110) if self.random() < 0.02 else [self.hot(SKUS[:30]) for _ in range(self.randint(0, 5))]
+            is_long = self.random() < 0.02
+            skus = self.sample(SKUS, 110) if is_long else [self.hot(SKUS[:30]) for _ in range(self.randint(0, 5))]
             lines = [
                 {
                     "sku": self.or_null(sku),
@@ -158,7 +163,7 @@ class Maker(random.Random):
                 "received_at": self.time(40),
                 "placed_at": self.time(10, timedelta(hours=12)) + timedelta(days=self.choice([0, 0, 0, -90, 70, 110])),
                 "account_id": self.choice([None] + [self.hot(list(range(45)))] * 4),
-                "order_status": self.choice(["placed", "amended", "shipped", "shipped", "cancelled", "returned", "Cancelled"]),
+                "order_status": self.choice(STATUSES),
                 "total_cents": self.or_null(self.choice([0, 1000, 1000, 1250, -300])),
                 "payment_ref": self.or_null(f"pay_{self.hot(list(range(150)))}"),
                 "ship_to": self.or_null({"country": self.hot(COUNTRIES), "city": "Town"}),
@@ -239,8 +244,7 @@ class Maker(random.Random):
                 "stock": self.choice(["0", "0", "3", "7"]),
             }
             if self.random() < 0.4:
-                faults = ["null", '""', "17", '"1"', "1.0", "-0", "-1", "1e0", "1000000000", "[]", '"1.5"', '{"cents": -0}']
-                members[self.choice([*members, "Stock", "é", "_x"])] = self.choice(faults)
+                members[self.choice([*members, "Stock", "é", "_x"])] = self.choice(BAD_VALUES)
             if self.random() < 0.05:
                 del members[self.choice(list(members))]
             text = "{" + ", ".join(f'"{name}": {value}' for name, value in members.items()) + "}"
@@ -252,11 +256,11 @@ class Maker(random.Random):
     def settlement_lines(self) -> list[dict]:
         def line() -> str:
             reference = self.choice([f"pay_{self.hot(list(range(160)))}"] * 12 + ['"pay_1"', "", '""', " pay_2"])
-            amount = self.choice(["10.00"] * 10 + ["12.50", "-2.50", "-0.00", '"10.00"', "1.5", "+1.00", "1234567890.00", "٣.00"])
+            amount = self.choice(CSV_AMOUNTS)
             return self.choice([f"{reference},{amount},{self.hot(CSV_TAILS)}"] * 20 + ["", f"{reference},{amount}"])
 
         rows = [
-            {"file_name": name, "line_no": number, "raw_line": line() if number > 1 else "payment_ref,amount,booked_on,tender,memo"}
+            {"file_name": name, "line_no": number, "raw_line": line() if number > 1 else CSV_HEADER}
             for name in ("a.csv", "b.csv")
             for number in range(1, 180)
         ]
@@ -281,7 +285,7 @@ class Maker(random.Random):
     def fx_rates(self) -> list[dict]:
         rates = [Decimal("0.5"), Decimal("0.870629"), Decimal("1.5"), None]
         return [
-            {"currency": currency, "rate_date": FIRST_DAY.date() + timedelta(days=day), "eur_per_unit": self.choice(rates)}
+            {"currency": currency, "rate_date": FIRST_DAY.date() + timedelta(day), "eur_per_unit": self.choice(rates)}
             for currency in ("USD", "GBP", "EUR")
             for day in (1, 2, 3, 4, 15, 16, 18)
         ]
@@ -289,7 +293,8 @@ class Maker(random.Random):
     def parcel_scans(self) -> list[dict]:
         rows = []
         for scan_id in self.ids(800):
-            kind, parcel = self.choice(["pickup", "pickup", "hub", "hub", "on_van", "delivered"]), self.hot(list(range(120)))
+            kind = self.choice(["pickup", "pickup", "hub", "hub", "on_van", "delivered"])
+            parcel = self.hot(list(range(120)))
             scanned = self.time(8, timedelta(hours=12)) + timedelta(days={"pickup": 0, "delivered": 3}.get(kind, 1))
             if parcel == 0:
                 scanned += timedelta(days=200 if kind == "delivered" else 12 * self.randrange(20))
@@ -322,7 +327,8 @@ class Maker(random.Random):
 
     def wholesale(self) -> dict[str, list[dict]]:
         def day() -> datetime | None:
-            return self.or_null(datetime(self.choice([1969, 1970, 1972, 1973]), self.choice([1, 2, 12]), self.choice([1, 28])))
+            year = self.choice([1969, 1970, 1972, 1973])
+            return self.or_null(datetime(year, self.choice([1, 2, 12]), self.choice([1, 28])))
 
         def key(count: int) -> int | None:
             return self.or_null(self.hot(list(range(count + 2))))
@@ -354,15 +360,22 @@ class Maker(random.Random):
             }
             for number in range(120)
         ]
-        segments, brands, kinds = ["BUILDING", "MACHINERY", "building", None], ["B1", "B2", None], ["PROMO", "PROMO X", None]
+        segments = ["BUILDING", "MACHINERY", "building", None]
         return {
             "region": [{"r_regionkey": number, "r_name": f"Region {number}"} for number in range(2)],
             "nation": [{"n_nationkey": n, "n_name": f"Nation {n}", "n_regionkey": n % 2} for n in range(3)],
-            "customer": [{"c_custkey": n, "c_nationkey": key(2), "c_mktsegment": self.hot(segments)} for n in range(20)],
+            "customer": [
+                {"c_custkey": number, "c_nationkey": key(2), "c_mktsegment": self.hot(segments)} for number in range(20)
+            ],
             "supplier": [{"s_suppkey": number, "s_nationkey": key(2)} for number in range(8)],
             "part": [
-                {"p_partkey": n, "p_name": self.or_null(f"Part {n}"), "p_brand": self.hot(brands), "p_type": self.hot(kinds)}
-                for n in range(20)
+                {
+                    "p_partkey": number,
+                    "p_name": self.or_null(f"Part {number}"),
+                    "p_brand": self.hot(["B1", "B2", None]),
+                    "p_type": self.hot(["PROMO", "PROMO X", None]),
+                }
+                for number in range(20)
             ],
             "orders": orders,
             "lineitem": self.with_repeats(lines),
@@ -390,7 +403,8 @@ class Maker(random.Random):
             return [float(self.randint(-9, 9)) for _ in range(64)]
 
         copied = vector()
-        unusable = [None, [], [1.0] * 63, [1.0] * 65, [0.0] * 64, *([1.0] * 63 + [bad] for bad in (None, NAN, INF, -INF))]
+        unusable = [None, [], [1.0] * 63, [1.0] * 65, [0.0] * 64]
+        unusable += [[1.0] * 63 + [bad] for bad in (None, NAN, INF, -INF)]
         vectors = [copied] * 40 + [[2 * value for value in copied]] * 3 + unusable + [vector() for _ in range(70)]
         return [{"vec_id": vec_id, "embedding": values} for vec_id, values in zip(self.ids(len(vectors)), vectors)]
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
 from tallyard.twins import sql_twin
 
@@ -30,6 +35,11 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def feed_rows(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write input tables into a folder and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -58,7 +68,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_twin(spark: SparkSession, job: Callable, data_dir: str, **options) -> int:
@@ -71,6 +81,29 @@ def assert_matches_twin(spark: SparkSession, job: Callable, data_dir: str, **opt
     return actual.num_rows
 
 
+def groups_of(links: Iterable[tuple]) -> dict:
+    """Each linked value with the lowest value that a chain of links leads to, by plain search."""
+    neighbours, lowest = defaultdict(set), {}
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            value = waiting.pop()
+            if value not in lowest:
+                lowest[value] = start
+                waiting += neighbours[value]
+    return lowest
+
+
+@contextmanager
+def crashing_before_publish() -> Iterator[None]:
+    """Expect the block to stop at the worst moment: everything is written, and nothing published."""
+    with patch.object(Store, "publish", side_effect=OSError("power cut")), pytest.raises(Exception, match="power cut"):
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     result.collect()
