@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyard.functions import ColumnOrName, column
 
 OBJECT_START = r"\A\s*+\{"
+# The character with which each type of value begins. Numbers begin with any other.
+OPENINGS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
@@ -40,3 +42,9 @@ def as_string(value: ColumnOrName) -> Column:
 def as_integer(value: ColumnOrName) -> Column:
     """A JSON number written without fraction or exponent that fits 64 bits; null for any other value."""
     return F.when(F.schema_of_variant(value) == "BIGINT", column(value).try_cast("long"))
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """Whether a value is an `object`, `array`, `string`, `boolean`, `null` or `number`."""
+    by_opening = F.create_map(*(F.lit(part) for entry in OPENINGS.items() for part in entry))
+    return F.coalesce(F.try_element_at(by_opening, F.left(F.to_json(value), F.lit(1))), F.lit("number"))

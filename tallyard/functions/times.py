@@ -63,6 +63,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("decimal(18,6)")
 
 
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole minutes from `start` to `end`, rounded down."""
+    return F.floor(seconds_between(start, end).cast("double") / 60)
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional hours from `start` to `end`."""
     return seconds_between(start, end).cast("double") / 3600

@@ -5,13 +5,13 @@ from __future__ import annotations
 from tallyard.loads import accounts, erasure, offers, orders, settlements
 from tallyard.models import accounts as account_models
 from tallyard.models import categories, logistics, recommendations, reviews
-from tallyard.plans.catalogue import baskets, promotions, sales, titles
+from tallyard.plans.catalogue import baskets, promotions, ratings, sales, titles
 from tallyard.plans.customers import accounts as account_reports
 from tallyard.plans.customers import value
 from tallyard.plans.events import activity
 from tallyard.plans.inventory import costs, ledger
-from tallyard.plans.parcels import tracking
-from tallyard.plans.quality import integrity, profile
+from tallyard.plans.parcels import fulfilment, tracking
+from tallyard.plans.quality import feeds, integrity, profile
 from tallyard.plans.retrieval import terms, vectors
 from tallyard.plans.web import attribution, behaviour, graphs, sketches, traffic
 from tallyard.plans.wholesale import orders as wholesale_orders
@@ -35,6 +35,10 @@ BY_SUBJECT = {
     ],
     "quality": [
         integrity.integrity_report,
+        integrity.feed_integrity_report,
+        feeds.feed_delays,
+        feeds.order_status_flow,
+        feeds.json_member_profile,
         profile.column_profile,
         profile.column_profile_approx,
     ],
@@ -60,10 +64,12 @@ BY_SUBJECT = {
     "web": [
         behaviour.sessions,
         behaviour.funnel,
+        behaviour.search_outcomes,
         behaviour.weekly_retention,
         behaviour.experiment_readout,
         traffic.canonical_url_traffic,
         traffic.error_spikes,
+        traffic.suspected_crawlers,
         attribution.channel_attribution,
         attribution.markov_attribution,
         graphs.identity_clusters,
@@ -76,6 +82,7 @@ BY_SUBJECT = {
     "customers": [
         value.rfm_scores,
         value.cohort_lifetime_value,
+        value.repurchase_curve,
         account_reports.account_snapshot_diff,
         account_reports.referral_trees,
     ],
@@ -87,6 +94,8 @@ BY_SUBJECT = {
         baskets.product_communities,
         promotions.promotion_periods,
         promotions.order_line_promotions,
+        promotions.promotion_uplift,
+        ratings.product_ratings,
         titles.product_match_pairs,
         titles.product_match_groups,
         titles.product_search,
@@ -96,11 +105,15 @@ BY_SUBJECT = {
         ledger.stockout_periods,
         ledger.fifo_allocation,
         costs.receipt_costs_eur,
+        costs.cost_of_goods,
+        costs.stock_ageing,
     ],
     "parcels": [
         tracking.carrier_transit_times,
         tracking.parcel_route_variants,
         tracking.parcels_in_transit,
+        fulfilment.order_milestones,
+        fulfilment.hub_dwell_times,
     ],
     "retrieval": [
         terms.tfidf_terms,

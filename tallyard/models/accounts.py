@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.times import day_of
 from tallyard.models import lifecycle
-from tallyard.plans.customers.value import REPORT_DATE, account_orders, buying_habits
+from tallyard.plans.customers.value import account_orders, buying_habits
+from tallyard.plans.shop import REPORT_DATE
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import day_of, hours_between, moment
@@ -23,6 +23,8 @@ MAX_TRAITS = 4096
 LEVEL_HALF_LIFE_DAYS = 28
 # A weekday's factor starts from this many average days, which steadies it while a depot is new.
 PRIOR_DAYS = 1
+# A trend is followed only as far as it exceeds this many standard errors, so that noise is not extrapolated.
+TREND_EVIDENCE = 2
 
 
 def transit_time_model(
@@ -72,36 +74,60 @@ def demand_forecast(
 ) -> DataFrame:
     """Each depot's issued units forecast for the `days` from the cutoff on, beside the actual ones.
 
-    A depot's model is a factor per weekday, times a level that follows its recent weeks. The
+    A depot's model is a factor per weekday, times a straight line through its recent weeks. The
     models are fitted on daily totals, so a depot has one row per day however busy it is.
     """
     store = Store(spark, out_dir)
-    demand = materialize(
+    demand = (
         load(spark, data_dir, "stock_moves")
         .where((F.col("move_type") == "issue") & (F.col("units") > 0))
-        .select("move_id", "depot", F.unix_date(day_of("moved_at")).alias("day"), "units")
+        .select("move_id", "depot", F.datediff(day_of("moved_at"), F.lit(cutoff)).alias("day"), "units")
+        .where(F.col("day") < days)
         .distinct()
         .groupBy("depot", "day")
         .agg(F.sum("units").alias("units"))
     )
-    day, first_day = F.col("day"), F.unix_date(F.lit(cutoff))
-    calendar = fill_periods(demand.where(day < first_day + days), "day", ["depot"], last=first_day + (days - 1))
-
-    depot, weekday = Window.partitionBy("depot"), Window.partitionBy("depot", F.pmod(day, F.lit(7)))
-    past_units = F.when(day < first_day, F.col("units"))
-    recency = F.when(day < first_day, F.pow(0.5, (first_day - day) / LEVEL_HALF_LIFE_DAYS))
-    relative_units = F.coalesce(F.sum(past_units).over(weekday), F.lit(0)) / F.avg(past_units).over(depot)
-    factor = (relative_units + PRIOR_DAYS) / (F.count(past_units).over(weekday) + PRIOR_DAYS)
-    level = F.sum(recency * past_units).over(depot) / F.sum(recency * F.col("factor")).over(depot)
+    calendar = fill_periods(demand, "day", ["depot"], last=F.lit(days - 1))
     forecasts = lifecycle.store_predictions(
         store,
-        calendar.withColumn("factor", factor)
-        .withColumn("forecast_units", level * F.col("factor"))
-        .where((day >= first_day) & F.col("forecast_units").isNotNull())
-        .withColumns({"forecast_date": F.date_from_unix_date(day), "actual_units": F.col("units")})
-        .select("depot", "forecast_date", "actual_units", "forecast_units"),
+        _with_level(_with_weekday_factor(calendar))
+        .where((F.col("day") >= 0) & F.col("level").isNotNull())
+        .select(
+            "depot",
+            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
+            F.col("units").alias("actual_units"),
+            F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_units"),
+        ),
     )
     missed = F.sum(F.abs(F.col("forecast_units") - F.col("actual_units")))
     error = forecasts.agg(F.try_divide(missed, F.sum("actual_units"))).first()[0]
     lifecycle.publish(store, "demand forecast", error_share=error)
     return forecasts
+
+
+def _with_weekday_factor(calendar: DataFrame) -> DataFrame:
+    """Add the `factor` by which the day's weekday differed from the depot's average before `day` 0."""
+    depot, weekday = Window.partitionBy("depot"), Window.partitionBy("depot", F.pmod("day", F.lit(7)))
+    past_units = F.when(F.col("day") < 0, F.col("units"))
+    relative_units = F.coalesce(F.sum(past_units).over(weekday), F.lit(0)) / F.avg(past_units).over(depot)
+    factor = (relative_units + PRIOR_DAYS) / (F.count(past_units).over(weekday) + PRIOR_DAYS)
+    return calendar.withColumn("factor", factor)
+
+
+def _with_level(calendar: DataFrame) -> DataFrame:
+    """Add the `level`: a weighted least-squares line through the units per `factor` of the days before `day` 0."""
+    depot, day, units = Window.partitionBy("depot"), F.col("day"), F.col("units") / F.col("factor")
+    weight = F.when(day < 0, F.pow(2.0, day / LEVEL_HALF_LIFE_DAYS) * F.col("factor"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(depot) / F.sum(weight).over(depot)
+
+    x, y, slope = F.col("x"), F.col("y"), F.col("slope")
+    pull = weight * x * (y - slope * x)
+    slope_variance = F.try_divide(F.sum(pull**2).over(depot), F.sum(weight * x * x).over(depot) ** 2)
+    trust = F.greatest(1 - F.try_divide(TREND_EVIDENCE**2 * slope_variance, slope**2), F.lit(0.0))
+    return (
+        calendar.withColumns({"x": day - mean(day), "y": units - mean(units)})
+        .withColumn("slope", F.coalesce(F.try_divide(mean(x * y), mean(x * x)), F.lit(0.0)))
+        .withColumn("level", mean(units) + trust * slope * x)
+    )

@@ -13,7 +13,7 @@ from tallyard.operators.edges import both_directions
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import numbered
 from tallyard.operators.ranking import top_per_group
-from tallyard.plans.shop import basket_skus, standing_orders
+from tallyard.plans.shop import first_purchases
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
@@ -37,14 +37,7 @@ def recommend_products(
     product are reported beside those that the best sellers alone would have reached.
     """
     store = Store(spark, out_dir)
-    revisions = load(spark, data_dir, "shop_orders")
-    purchases = materialize(
-        standing_orders(revisions, "account_id", "placed_at", basket_skus().alias("skus"))
-        .where(F.col("account_id").isNotNull())
-        .withColumn("sku", F.explode("skus"))
-        .groupBy("account_id", "sku")
-        .agg(F.min("placed_at").alias("first_at"))
-    )
+    purchases = materialize(first_purchases(load(spark, data_dir, "shop_orders")))
     is_earlier = F.col("first_at") < moment(cutoff)
     owned, later = _in_turns(purchases.where(is_earlier)), purchases.where(~is_earlier)
     chart = _sales_chart(owned)

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass, every node merges into whichever of itself and its neighbours has the lowest hash.
+In each pass, every node merges into the node with the lowest hash that is at most two edges away.
 That removes a constant share of the nodes whatever the graph's shape, so a chain of n nodes needs
 about log n passes, each over a smaller graph than the last. A pass consists of aggregates and
 lookups only: neither a hub's neighbours nor a component's members are ever gathered in one place.
@@ -8,10 +8,11 @@ lookups only: neither a hub's neighbours nor a component's members are ever gath
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.edges import both_directions, named_by_lowest, relabel
+from tallyard.operators.joins import lookup
 from tallyard.sources.scratch import materialize
 
 LOOKUPS_PER_PLAN = 6
@@ -22,9 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     merges = []
     while not edges.isEmpty():
-        draw = len(merges)
-        leader = F.least(_ticket("src", draw), F.min(_ticket("dst", draw)))["node"]
-        merges.append(materialize(both_directions(edges).groupBy("src").agg(leader).toDF("node", "component")))
+        merges.append(materialize(_leaders(edges, draw=len(merges))))
         edges = materialize(_simple(relabel(edges, merges[-1], "src", "dst")))
 
     # Followed from the last pass back, so that each lookup is no larger than its pass was.
@@ -47,5 +46,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _ticket(node: str, draw: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(draw), node).alias("hash"), F.col(node).alias("node"))
+def _leaders(edges: DataFrame, draw: int) -> DataFrame:
+    """Each `node` with the `component` that it merges into. Looking two edges far takes in a whole hub at once."""
+
+    def lowest(offers: DataFrame, offered: str) -> DataFrame:
+        candidates = offers.select("src", F.explode(F.array("src", offered)).alias("leader"))
+        return candidates.groupBy("src").agg(F.min_by("leader", F.xxhash64(F.lit(draw), "leader")))
+
+    links = both_directions(edges)
+    nearby = lowest(links, "dst").toDF("dst", "leader")
+    return lowest(lookup(links, nearby, "dst"), "leader").toDF("node", "component")

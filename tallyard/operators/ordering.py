@@ -1,14 +1,15 @@
 """Ordered window functions that keep working when one key holds most of the rows.
 
-A plain window sorts all rows of a key in one task. `Ordering` first counts the rows per key. If
-none is hot, it uses that plain window. Otherwise it cuts each hot key into consecutive slices of
-its order, runs the window inside each slice, and adds what the neighbouring slices carry over:
+A plain window sorts all rows of a key in one task. `Ordering` first counts the rows per key, and
+uses that plain window for the keys that are not hot. The rows of hot keys are set aside and cut
+into consecutive slices of their order. The window runs inside each slice, and what the other
+slices carry over is added:
 
     by_visitor = Ordering.of(hits, ["visitor_id"], ["ts", "hit_id"])
     hits = by_visitor.scan(hits, previous_ts=previous("ts"), earlier_hits=sum_before(F.lit(1)))
 
-A row's slice depends on its values alone, so retried tasks agree with each other. The number of
-slices is a small multiple of the shuffle partitions, which bounds the tables that are broadcast.
+The sliced rows are written to shared storage, so retried tasks agree with each other. The number
+of slices follows the shuffle partitions and not the data, which bounds what is broadcast.
 """
 
 from __future__ import annotations
@@ -20,10 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.functions import ColumnOrName, column
-from tallyard.operators.skew import PIECES_PER_PARTITION, hot_keys, key_hash
-from tallyard.session import shuffle_partitions
+from tallyard.operators.skew import hot_keys, key_hash, piece_count
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import literal_table
 
 Pick = Callable[[Column, Column], Column]
 
@@ -109,103 +108,104 @@ def following(value: ColumnOrName) -> Look:
 class Ordering:
     """Rows grouped by `keys` and sorted by `order`: ascending, nulls first, with no ties but exact copies."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: dict[int, int]):
-        self.keys, self.order, self._slices = list(keys), list(order), slices
+    def __init__(self, keys: Sequence[str], order: Sequence[str], is_hot: Column | None):
+        self.keys, self.order, self._is_hot = list(keys), list(order), is_hot
         self._slice = "_".join(["_slice", *keys, *order])
-        self._cuts = self._choose_cuts(rows) if slices else None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
-        """Measure `rows` to plan the slices. Without `keys`, all rows form one group.
+        """Count `rows` to find the hot keys. Without `keys`, all rows form one hot group.
 
-        Any slices give the same results, so `rows` may be a cheaper stand-in for the rows that
-        will be scanned, such as the same table before repeats are removed.
+        Which keys count as hot never changes a result, so `rows` may be a cheaper stand-in for the
+        rows that will be scanned, such as the same table before repeats are removed.
         """
-        if keys:
-            return cls(rows, keys, order, hot_keys(rows, keys))
-        spark = rows.sparkSession
-        only_key = literal_table(spark, [(0,)], "one int").select(key_hash([])).first()[0]
-        return cls(rows, keys, order, {only_key: PIECES_PER_PARTITION * shuffle_partitions(spark)})
+        if not keys:
+            return cls(keys, order, F.lit(True))
+        hashes = hot_keys(rows, keys)
+        return cls(keys, order, key_hash(keys).isin(hashes) if hashes else None)
 
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> Ordering:
+    def reordered(self, order: Sequence[str]) -> Ordering:
         """The same groups in another order, without counting them again."""
-        return Ordering(rows, self.keys, order, self._slices)
+        return Ordering(self.keys, order, self._is_hot)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """The rows without exact copies.
+        """The rows without exact copies, ready to be scanned.
 
-        Where no key is hot, this shares its shuffle with the scan that follows. A hot key might be
-        one row many times over, which no slices can part, so its copies go first.
+        For ordinary keys this shares its shuffle with the scan. A hot key might be one row many
+        times over, which no slices can part, so its copies go before it is sliced.
         """
-        return rows.distinct() if self._slices else rows.repartition(*self.keys).distinct()
+        if self._is_hot is None:
+            return rows.repartition(*self.keys).distinct()
+        ordinary = rows.where(~self._is_hot).repartition(*self.keys).distinct()
+        return self._together(ordinary, materialize(self._sliced(rows.where(self._is_hot)).distinct()))
 
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look.
 
         A helper column whose name starts with an underscore may be added too. Left in place, it
-        lets a further scan reuse the shuffle of this one.
+        lets a further scan reuse the slices and the shuffle of this one.
         """
-        if self._cuts is None:
-            return rows.withColumns(
-                {
-                    name: look.combine(look.over(look.value, _window(self.keys, self.order, look)), F.lit(None))
-                    for name, look in looks.items()
-                }
-            )
-        rows = self._sliced(rows)
-        part = [*self.keys, self._slice]
-        near = {
-            f"_near_{name}": look.over(look.value, _window(part, self.order, look)) for name, look in looks.items()
-        }
-        carried = self._carried(rows, looks)
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in part]
-        return (
-            rows.withColumns(near)
-            .join(F.broadcast(carried), same_slice, "left")
-            .withColumns(
-                {name: look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")) for name, look in looks.items()}
-            )
-            .drop(*near, *carried.columns)
-        )
+        if self._is_hot is None:
+            return self._scan_whole(rows, looks)
+        ordinary, hot = self._apart(rows)
+        return self._together(self._scan_whole(ordinary, looks), self._scan_slices(hot, looks))
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number. It rises along the order and is 0 throughout for keys that are not hot."""
-        if self._cuts is None:
+        if self._is_hot is None:
             return rows.withColumn(name, F.lit(0))
-        return self._sliced(rows).withColumnRenamed(self._slice, name)
-
-    def _choose_cuts(self, rows: DataFrame) -> DataFrame:
-        """For each hot key, the sorted positions of as many pseudo-random rows as it is to have slices."""
-        wanted = literal_table(rows.sparkSession, self._slices.items(), "_key long, _slices int")
-        drawn = F.struct(*(F.min_by(name, "_draw").alias(name) for name in self.order))
-        return materialize(
-            rows.select(key_hash(self.keys).alias("_key"), F.xxhash64(*self.order).alias("_draw"), *self.order)
-            .join(F.broadcast(wanted), "_key")
-            .groupBy("_key", F.pmod("_draw", "_slices"))
-            .agg(drawn.alias("_cut"))
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
+        ordinary, hot = self._apart(rows)
+        return ordinary.withColumn(name, F.lit(0)).unionByName(hot.withColumnRenamed(self._slice, name))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: the count of cuts at or before it, found by an unrolled binary search."""
+    def _apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys with their slices."""
         if self._slice in rows.columns:
-            return rows
-        rows = rows.join(F.broadcast(self._cuts), key_hash(self.keys) == F.col("_key"), "left")
-        rows, passed = rows.withColumn(self._slice, F.lit(0)), F.col(self._slice)
-        for power in reversed(range(max(self._slices.values()).bit_length())):
-            reached = F.get("_cuts", passed + (2**power - 1)) <= F.struct(*self.order)
-            rows = rows.withColumn(self._slice, passed + F.when(reached, 2**power).otherwise(0))
-        return rows.drop("_key", "_cuts")
-
-    def _carried(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
+            is_ordinary = F.col(self._slice).isNull()
+            return rows.where(is_ordinary).drop(self._slice), rows.where(~is_ordinary)
+        return rows.where(~self._is_hot), materialize(self._sliced(rows.where(self._is_hot)))
+
+    def _together(self, ordinary: DataFrame, hot: DataFrame) -> DataFrame:
+        # The optimizer sees that one side's slice is always null and the other's never, so `_apart` is free.
+        hot = hot.withColumn(self._slice, F.coalesce(self._slice, F.lit(0)))
+        return ordinary.unionByName(hot, allowMissingColumns=True)
+
+    def _sliced(self, hot: DataFrame) -> DataFrame:
+        """Cut at pseudo-random rows. A row's slice is the count of cuts up to it, from an unrolled binary search."""
+        cut_count = piece_count(hot.sparkSession) - 1
+        position = [key_hash(self.keys), *map(F.col, self.order)]
+        draw = F.xxhash64(*position)
+        drawn = hot.groupBy(F.pmod(draw, F.lit(cut_count))).agg(
+            _tuple([F.min_by(part, draw) for part in position]).alias("cut")
+        )
+        cuts = drawn.agg(F.sort_array(F.collect_list("cut"))).scalar()
+        hot = hot.withColumns({"_cuts": cuts, "_position": _tuple(position), self._slice: F.lit(0)})
+        passed = F.col(self._slice)
+        for power in reversed(range(cut_count.bit_length())):
+            reached = F.get("_cuts", passed + (2**power - 1)) <= F.col("_position")
+            hot = hot.withColumn(self._slice, passed + F.when(reached, 2**power).otherwise(0))
+        return hot.drop("_cuts", "_position")
+
+    def _scan_whole(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        return rows.withColumns(
+            {
+                name: look.combine(look.over(look.value, _window(self.keys, self.order, look)), F.lit(None))
+                for name, look in looks.items()
+            }
+        )
+
+    def _scan_slices(self, hot: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        part, carried = [*self.keys, self._slice], self._carried(hot, looks)
+        near = {f"_near_{name}": look.over(look.value, _window(part, self.order, look)) for name, look in looks.items()}
+        results = {name: look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")) for name, look in looks.items()}
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in part]
+        joined = hot.withColumns(near).join(F.broadcast(carried), same_slice, "left")
+        return joined.withColumns(results).drop(*near, *carried.columns)
+
+    def _carried(self, hot: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """One row per slice of a hot key, with each look's result over the key's other slices."""
         part, position = [*self.keys, self._slice], F.struct(*self.order)
-        # As a literal list, the filter sinks below earlier shuffles, so only the hot keys' rows pass them again.
-        summaries = (
-            rows.where(key_hash(self.keys).isin(list(self._slices)))
-            .groupBy(*part)
-            .agg(*(look.summary(look.value, position).alias(f"_own_{name}") for name, look in looks.items()))
+        summaries = hot.groupBy(*part).agg(
+            *(look.summary(look.value, position).alias(f"_own_{name}") for name, look in looks.items())
         )
         far = [
             look.over(F.col(f"_own_{name}"), _window(self.keys, [self._slice], look)).alias(f"_far_{name}")
@@ -219,5 +219,9 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     return Ordering.of(rows, keys, order).scan(rows, **{name: sum_before(F.lit(1))}).select(*rows.columns, name)
 
 
+def _tuple(parts: Sequence[Column]) -> Column:
+    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+
+
 def _window(keys: Sequence[str], order: Sequence[str], look: Look) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if look.backward else order))

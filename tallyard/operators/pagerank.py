@@ -20,6 +20,8 @@ def pagerank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 0.00
 
     The scores are proportional to the solution of rank = 1 + damping * inflow(rank). If a step of
     that equation changes no rank by more than e, every rank is within the fraction e of its limit.
+    A hub's rank is far too large to settle that soon. Any excess over e adds only its share of
+    the node's own rank, divided by 1 - damping, to that fraction.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -40,21 +42,23 @@ def pagerank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 0.00
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     flows = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
-    ranks, last_change = nodes.select("node", F.lit(1.0).alias("rank")), float("inf")
+    # Dividing by the total, which has the same relative error, can double that of a rank.
+    allowed = tolerance / 2.1
+    excess = F.greatest(F.abs("change") - allowed / 2, F.lit(0.0)) / F.col("rank") / (1 - damping)
+    ranks, least_error = nodes.select("node", F.lit(1.0).alias("rank")), float("inf")
     while True:
         for _ in range(STEPS_PER_CHECK):
             ranks = _step(flows, ranks)
         ranks = materialize(ranks)
-        count, mass, growth, change = ranks.agg(
-            F.count("*"), F.sum("rank"), F.sum("change"), F.max(F.abs("change"))
+        count, mass, growth, error = ranks.agg(
+            F.count("*"), F.sum("rank"), F.sum("change"), F.least(F.max(F.abs("change")), allowed / 2 + F.sum(excess))
         ).first()
-        # Dividing by the total, which has the same relative error, can double that of a rank.
-        if count == 0 or change < tolerance / 2.1:
+        if count == 0 or error < allowed:
             return nodes.join(ranks.select("node", (F.col("rank") / F.lit(mass)).alias("score")), "node")
         # The total is the slowest part to settle, so for as long as that helps it is scaled to where it balances.
-        if change < last_change and growth < count:
+        if error < least_error and growth < count:
             ranks = ranks.withColumn("rank", 1 + (F.col("rank") - 1) * (count / (count - growth)))
-        last_change = min(change, last_change)
+        least_error = min(error, least_error)
 
 
 def _step(flows: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.session import hot_key_rows, shuffle_partitions
 
 # Pieces are placed by hash, so several small ones per partition spread more evenly than one large.
 PIECES_PER_PARTITION = 4
+MIN_PIECES = 128
+
+
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut work that should keep all shuffle partitions busy."""
+    return max(MIN_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -43,6 +49,6 @@ def heavy_keys(loads: DataFrame) -> dict[Hashable, int]:
     }
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """`heavy_keys` by row count, with each key given as its `key_hash`."""
-    return heavy_keys(rows.groupBy(key_hash(keys).alias("key")).agg(F.count("*").alias("load")))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `key_hash` of each key that is heavy by its number of rows."""
+    return list(heavy_keys(rows.groupBy(key_hash(keys).alias("key")).agg(F.count("*").alias("load"))))

@@ -14,7 +14,14 @@ from tallyard.operators.ordering import Ordering, last_before
 
 
 def asof_join(
-    rows: DataFrame, history: DataFrame, key: str, *, at: str, since: str, tiebreak: str, strict: bool = False
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    *,
+    at: str,
+    since: str,
+    tiebreak: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's last `history` row whose `since` is not after the row's `at`.
 
@@ -24,28 +31,27 @@ def asof_join(
     """
     own = [name for name in rows.columns if name != key]
     found = [name for name in history.columns if name != key]
-    # Rows do not affect each other, so even exact copies may be parted. A retried task keeps its partition id.
-    scatter = F.xxhash64(at, F.spark_partition_id())
-    questions = rows.select(
+    can_match = F.col(key).isNotNull() & F.col(at).isNotNull()
+    questions = rows.where(can_match).select(
         key,
-        # Rows without a key match nothing, so they need not meet each other.
-        F.when(F.col(key).isNull(), scatter).alias("_keyless"),
         F.col(at).alias("_time"),
         F.lit(-1 if strict else 1).alias("_side"),
-        scatter.alias("_tie"),
+        # These rows do not affect each other, so any order will do. This one parts even exact copies.
+        F.spark_partition_id().cast("long").alias("_tie"),
         F.struct(*own).alias("_row"),
     )
     answers = history.dropna(subset=[key, since]).select(
         key,
         F.col(since).alias("_time"),
         F.lit(0).alias("_side"),
-        F.col(tiebreak).cast("long").alias("_tie"),
+        (F.col(tiebreak) if tiebreak else F.lit(0)).cast("long").alias("_tie"),
         F.struct(*found).alias("_answer"),
     )
     timeline = questions.unionByName(answers, allowMissingColumns=True)
-    ordering = Ordering.of(timeline, [key, "_keyless"], ["_time", "_side", "_tie"])
+    ordering = Ordering.of(timeline, [key], ["_time", "_side", "_tie"])
     answered = ordering.scan(timeline, _found=last_before("_answer")).where(F.col("_side") != 0)
-    return answered.select(key, "_row.*", "_found.*").select(*rows.columns, *found)
+    answered = answered.select(key, "_row.*", "_found.*").select(*rows.columns, *found)
+    return answered.unionByName(rows.where(~can_match), allowMissingColumns=True)
 
 
 def band_join(

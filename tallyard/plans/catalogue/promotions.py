@@ -1,13 +1,17 @@
-"""When products were on promotion, and which order lines that covered."""
+"""When products were on promotion, which order lines that covered, and what it did for sales."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import total
+from tallyard.functions.times import hours_between, moment
 from tallyard.operators.intervals import best_running, label_runs
 from tallyard.operators.temporal import asof_join
-from tallyard.plans.shop import basket_lines, standing_orders
+from tallyard.plans.shop import PERIOD_START, REPORT_DATE, basket_lines, line_fault, standing_orders
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load
 
@@ -43,3 +47,38 @@ def order_line_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = asof_join(lines, materialize(timeline), "sku", at="placed_at", since="since", tiebreak="step")
     promo_count = F.coalesce("running", F.lit(0)).alias("promo_count")
     return matched.select("order_id", "line_no", "sku", promo_count, "best.promo_id", "best.percent_off")
+
+
+def promotion_uplift(
+    spark: SparkSession, data_dir: str, since: date = PERIOD_START, until: date = REPORT_DATE
+) -> DataFrame:
+    """For each product promoted between two dates, its units per day on promotion over those on its other days.
+
+    `uplift` is null if nothing was sold on the other days.
+    """
+    periods = materialize(
+        promotion_periods(spark, data_dir)
+        .withColumn("opens", F.greatest("period_start", moment(since)))
+        .withColumn("closes", F.least("period_end", moment(until)))
+        .where(F.col("opens") < F.col("closes"))
+        .select("sku", "opens", "closes")
+    )
+    placed_at = F.col("placed_at")
+    orders = standing_orders(load(spark, data_dir, "shop_orders"), "placed_at", "basket")
+    sales = basket_lines(orders.where((placed_at >= moment(since)) & (placed_at < moment(until))))
+    sales = materialize(sales.where(line_fault().isNull()).select("sku", "placed_at", "qty"))
+    is_promoted = F.coalesce(placed_at < F.col("closes"), F.lit(False))
+    units = (
+        asof_join(sales, periods, "sku", at="placed_at", since="opens")
+        .groupBy("sku")
+        .agg(total("qty", is_promoted).alias("promoted_units"), total("qty", ~is_promoted).alias("other_units"))
+    )
+    uplift = F.try_divide(F.col("promoted_units") * F.col("other_days"), F.col("other_units") * F.col("promoted_days"))
+    return (
+        periods.groupBy("sku")
+        .agg((F.sum(hours_between("opens", "closes")) / 24).alias("promoted_days"))
+        .withColumn("other_days", (until - since).days - F.col("promoted_days"))
+        .join(units, "sku", "left")
+        .fillna(0)
+        .select("sku", "promoted_days", "promoted_units", "other_days", "other_units", uplift.alias("uplift"))
+    )

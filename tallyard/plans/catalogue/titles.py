@@ -42,10 +42,9 @@ def product_search(spark: SparkSession, data_dir: str, phrases: int = 100, resul
         .select("phrase", F.explode(F.array_distinct(F.split("phrase", " "))).alias("term"))
     )
     titles = _titles(spark, data_dir).withColumn("length", F.size("tokens"))
-    # The terms are the words of a fixed number of phrases, which bounds all three broadcasts.
     postings = materialize(
         titles.select(F.col("id").alias("sku"), "length", F.explode_outer("tokens").alias("term"))
-        .join(F.broadcast(terms), "term", "semi")
+        .join(terms, "term", "semi")
         .groupBy("term", "sku", "length")
         .agg(F.count("*").alias("frequency"))
     )
@@ -57,8 +56,7 @@ def product_search(spark: SparkSession, data_dir: str, phrases: int = 100, resul
     rarity = F.log(1 + (F.col("catalogue.size") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") / F.col("catalogue.mean_length"))
     scores = (
-        postings.join(F.broadcast(holders), "term")
-        .join(F.broadcast(terms), "term")
+        lookup(postings, terms.join(holders, "term"), "term", "inner")
         .withColumn("catalogue", catalogue)
         .groupBy("phrase", "sku")
         .agg(F.sum(rarity * (K1 + 1) * frequency / (frequency + damping)).alias("score"))

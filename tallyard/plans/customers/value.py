@@ -12,11 +12,10 @@ from tallyard.functions.times import day_of, month_number, month_start
 from tallyard.operators.calendars import cohort_table
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, sum_before
-from tallyard.plans.shop import standing_orders
+from tallyard.plans.shop import REPORT_DATE, standing_orders
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load
 
-REPORT_DATE = date(2024, 7, 1)
 TOP_SCORE = 5
 
 
@@ -85,3 +84,30 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "spend_cents",
         (spent_so_far / F.col("cohort_size")).alias("value_per_account"),
     )
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The share of first-time buyers who have ordered on another day within so many days.
+
+    This is the Kaplan-Meier estimate: a recent buyer who has not come back yet counts as `waiting`
+    only for the days that have passed before `as_of`. One row per day count at which any returned.
+    """
+    order_days = (
+        account_orders(load(spark, data_dir, "shop_orders"))
+        .select("account_id", day_of("placed_at").alias("day"))
+        .where(F.col("day") < as_of)
+        # After this even the busiest account has just one row per day.
+        .distinct()
+    )
+    history, longest_first = Window.partitionBy("account_id").orderBy("day"), Window.orderBy(F.desc("days_since_first"))
+    waited = F.datediff(F.coalesce("next_day", F.date_sub(F.lit(as_of), 1)), "day")
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days_since_first"))
+    return (
+        order_days.withColumns({"next_day": F.lead("day").over(history), "place": F.row_number().over(history)})
+        .where(F.col("place") == 1)
+        .groupBy(waited.alias("days_since_first"))
+        .agg(F.count("*").alias("accounts"), F.count("next_day").alias("returned"))
+        .withColumn("waiting", F.sum("accounts").over(longest_first))
+        .where(F.col("returned") > 0)
+        .select("days_since_first", "waiting", "returned", (1 - still_away).alias("returned_share"))
+    )

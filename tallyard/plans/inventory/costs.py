@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.times import day_of
+from tallyard.functions.numbers import total
+from tallyard.functions.times import day_of, moment, month_of
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import latest
+from tallyard.plans.inventory.ledger import allocations
+from tallyard.plans.shop import REPORT_DATE
 from tallyard.sources.tables import load
 
 RATE_LIFE_DAYS = 7
@@ -38,7 +43,46 @@ def receipt_costs_eur(spark: SparkSession, data_dir: str, rate_life_days: int =
         .select("move_id", "moved_at", "units", "unit_cost", "currency")
         .distinct()
     )
-    euros = F.round(F.col("units") * F.col("unit_cost") * F.col("eur_per_unit"), 2)
     return with_euro_rate(receipts, load(spark, data_dir, "fx_rates"), rate_life_days).select(
-        "move_id", "currency", "rate_date", "eur_per_unit", (euros * 100).cast("long").alias("cost_cents")
+        "move_id", "currency", "rate_date", "eur_per_unit", _cost_cents(_euros())
+    )
+
+
+def cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the units issued per depot and month had cost in euros when they were received, first in, first out."""
+    issued = allocations(load(spark, data_dir, "stock_moves")).where(F.col("issue").isNotNull())
+    issued = issued.withColumn("issue_month", month_of("issue.moved_at"))
+    return _valued(issued, load(spark, data_dir, "fx_rates"), "issue_month")
+
+
+def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, band_days: int = 30) -> DataFrame:
+    """The units received and not yet issued before `as_of`, and their cost in euros, per depot and band of age.
+
+    The oldest units leave first. Stocktakes play no part, as they do not say which receipt was miscounted.
+    """
+    ledger = load(spark, data_dir, "stock_moves").where(F.col("moved_at") < moment(as_of))
+    age = F.datediff(F.lit(as_of), day_of("receipt.moved_at"))
+    remaining = allocations(ledger).where(F.col("issue").isNull()).withColumn("min_age_days", age - age % band_days)
+    return _valued(remaining, load(spark, data_dir, "fx_rates"), "min_age_days")
+
+
+def _valued(allocated: DataFrame, rates: DataFrame, group: str) -> DataFrame:
+    """Units and their cost per depot and `group`. Those without a receipt, a cost or a rate count as unpriced."""
+    lots = allocated.select("depot", group, F.col("units").cast("int"), "receipt.*")
+    return (
+        with_euro_rate(lots, rates)
+        .groupBy("depot", group)
+        .agg(
+            F.sum("units").alias("units"),
+            total("units", where=_euros().isNull()).alias("unpriced_units"),
+            _cost_cents(total(_euros())),
+        )
     )
+
+
+def _euros() -> Column:
+    return F.col("units") * F.col("unit_cost") * F.col("eur_per_unit")
+
+
+def _cost_cents(euros: Column) -> Column:
+    return (F.round(euros, 2) * 100).cast("long").alias("cost_cents")

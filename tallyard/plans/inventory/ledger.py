@@ -45,12 +45,25 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many units of each issue came from each receipt, first in, first out; no receipt where stock never came.
+    """How many units of each issue came from each receipt, first in, first out; none where stock never came."""
+    issued = allocations(load(spark, data_dir, "stock_moves")).where(F.col("issue").isNotNull())
+    return issued.select(
+        F.col("issue.move_id").alias("issue_id"),
+        F.col("receipt.move_id").alias("receipt_id"),
+        *SHELF,
+        "units",
+        "receipt.unit_cost",
+        "receipt.currency",
+    )
+
+
+def allocations(ledger: DataFrame) -> DataFrame:
+    """The `units` that each `issue` shares with each `receipt`. Either is null where the other has units left over.
 
     Received and issued units are numbered on one axis. Every move ends a stretch of that axis, and
     a stretch belongs to the next issue and the next receipt to end, so no range join is needed.
     """
-    raw = load(spark, data_dir, "stock_moves").where((_is("receipt") | _is("issue")) & (F.col("units") > 0))
+    raw = ledger.where((_is("receipt") | _is("issue")) & (F.col("units") > 0))
     by_time = Ordering.of(raw, SHELF, MOVE_ORDER)
     counted = by_time.scan(
         by_time.distinct(raw),
@@ -61,21 +74,18 @@ def fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         *SHELF,
         "move_id",
         (F.when(_is("issue"), F.col("issued")).otherwise(F.col("received")) + F.col("units")).alias("last_unit"),
-        F.when(_is("issue"), F.col("move_id")).alias("issue"),
-        F.when(_is("receipt"), F.struct("move_id", "unit_cost", "currency")).alias("receipt"),
+        F.when(_is("issue"), F.struct(*MOVE_ORDER)).alias("issue"),
+        F.when(_is("receipt"), F.struct(*MOVE_ORDER, "unit_cost", "currency")).alias("receipt"),
     )
-    stretches = by_time.reordered(ends, ["last_unit", "move_id"]).scan(
+    stretches = by_time.reordered(["last_unit", "move_id"]).scan(
         ends, covered=previous("last_unit"), next_issue=first_after("issue"), next_receipt=first_after("receipt")
     )
-    receipt = F.coalesce("receipt", "next_receipt")
     return stretches.select(
-        F.coalesce("issue", "next_issue").alias("issue_id"),
-        receipt["move_id"].alias("receipt_id"),
         *SHELF,
+        F.coalesce("issue", "next_issue").alias("issue"),
+        F.coalesce("receipt", "next_receipt").alias("receipt"),
         (F.col("last_unit") - F.coalesce("covered", F.lit(0))).alias("units"),
-        receipt["unit_cost"].alias("unit_cost"),
-        receipt["currency"].alias("currency"),
-    ).where(F.col("issue_id").isNotNull() & (F.col("units") > 0))
+    ).where(F.col("units") > 0)
 
 
 def _is(move_type: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
-from tallyard.functions.times import day_of, hours_between, seconds_between
+from tallyard.functions.times import day_of, hours_between, minutes_between
 from tallyard.operators.intervals import concurrency
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering
@@ -28,7 +28,7 @@ def carrier_transit_times(spark: SparkSession, data_dir: str, on_time_minutes: i
     minutes = F.col("minutes")
     histogram = materialize(
         lookup(trips, destinations, "order_id")
-        .withColumn("minutes", F.floor(seconds_between("started_at", "ended_at").cast("double") / 60))
+        .withColumn("minutes", minutes_between("started_at", "ended_at"))
         .where(minutes.isNull() | (minutes >= 0))
         .groupBy(F.struct("carrier", "country").alias("lane"), "minutes")
         .count()

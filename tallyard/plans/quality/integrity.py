@@ -1,52 +1,67 @@
-"""Keys, links and date order of the wholesale star schema."""
+"""Whether keys are unique, links lead somewhere and logs are complete."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
+from tallyard.plans.quality.rules import broken_links, offending, report, verdicts
 from tallyard.sources.tables import load
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per integrity rule, with the number of rows checked and the number that break it.
-
-    One join of lines and orders serves three rules. For the other links, rows are counted per key
-    first, so a key that very many of them share costs one row.
-    """
+    """The wholesale star schema's keys, links and date order: per rule, the rows checked and those that break it."""
     lines, orders = load(spark, data_dir, "lineitem"), load(spark, data_dir, "orders")
 
-    def links(rule: str, rows: DataFrame, key: str, target: str, target_key: str) -> DataFrame:
-        matched = rows.groupBy(key).count().join(load(spark, data_dir, target), F.col(key) == F.col(target_key), "left")
-        return _verdicts(matched, {rule: (total("count"), total("count", where=F.col(target_key).isNull()))})
+    def keys(table: str, key: str) -> DataFrame:
+        return load(spark, data_dir, table).select(key)
 
-    line_keys = lines.groupBy("l_orderkey", "l_linenumber").count()
-    dated = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     order_count = F.lit(orders.count()).cast("long")
-    reports = [
-        _verdicts(line_keys, {"line_key_repeated": (total("count"), total(F.col("count") - 1))}),
-        _verdicts(
-            dated,
-            {
-                "line_without_order": (F.count("*"), F.count_if(F.col("o_orderkey").isNull())),
-                "shipped_before_ordered": (F.count("*"), F.count_if(F.col("l_shipdate") < F.col("o_orderdate"))),
-                "order_without_line": (order_count, order_count - F.count_distinct("o_orderkey")),
-            },
+    return report(
+        verdicts(
+            lines.groupBy("l_orderkey", "l_linenumber").count(),
+            line_key_repeated=(total("count"), total(F.col("count") - 1)),
+        ),
+        verdicts(
+            lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left"),
+            line_without_order=offending(F.col("o_orderkey").isNull()),
+            shipped_before_ordered=offending(F.col("l_shipdate") < F.col("o_orderdate")),
+            order_without_line=(order_count, order_count - F.count_distinct("o_orderkey")),
+        ),
+        broken_links("line_without_part", lines.select("l_partkey"), keys("part", "p_partkey")),
+        broken_links("line_without_supplier", lines.select("l_suppkey"), keys("supplier", "s_suppkey")),
+        broken_links("order_without_customer", orders.select("o_custkey"), keys("customer", "c_custkey")),
+    )
+
+
+def feed_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the shop's feeds disagree with each other or have lost entries: per rule, the rows checked and at fault.
+
+    A link rule checks the delivered rows, repeats included, in which the link is filled in. The
+    rules for lost entries check orders and accounts.
+    """
+
+    def filled(table: str, column: str) -> DataFrame:
+        return load(spark, data_dir, table).select(column).dropna()
+
+    revisions, changes = load(spark, data_dir, "shop_orders"), load(spark, data_dir, "account_changes")
+    products, categories = filled("products", "sku"), filled("categories", "category_id")
+    orders, accounts = revisions.select("order_id").distinct(), changes.select("account_id").distinct()
+    has_gap = F.count_distinct("revision") < F.max("revision")
+    has_insert = F.bool_or(F.col("change_type") == "insert")
+    return report(
+        broken_links("hit_of_unknown_product", filled("web_hits", "sku"), products),
+        broken_links("hit_of_unknown_order", filled("web_hits", "order_id"), orders),
+        broken_links("line_of_unknown_product", revisions.select(F.explode("basket.sku")).dropna(), products),
+        broken_links("order_of_unknown_account", filled("shop_orders", "account_id"), accounts),
+        broken_links("referral_by_unknown_account", filled("account_changes", "referred_by"), accounts),
+        broken_links("scan_of_unknown_order", filled("parcel_scans", "order_id"), orders),
+        broken_links("move_of_unknown_product", filled("stock_moves", "sku"), products),
+        broken_links("product_of_unknown_category", filled("products", "category_id"), categories),
+        verdicts(revisions.groupBy("order_id").agg(has_gap.alias("gap")), order_lost_revision=offending(F.col("gap"))),
+        verdicts(
+            changes.groupBy("account_id").agg(has_insert.alias("inserted")),
+            account_lost_insert=offending(~F.col("inserted")),
         ),
-        links("line_without_part", lines, "l_partkey", "part", "p_partkey"),
-        links("line_without_supplier", lines, "l_suppkey", "supplier", "s_suppkey"),
-        links("order_without_customer", orders, "o_custkey", "customer", "c_custkey"),
-    ]
-    return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("violations") == 0)
-
-
-def _verdicts(rows: DataFrame, rules: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """One row per rule, from its two aggregates over `rows`: how many were checked and how many offend."""
-    results = [
-        F.struct(F.lit(name).alias("rule_name"), checked.alias("rows_checked"), offending.alias("violations"))
-        for name, (checked, offending) in rules.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )

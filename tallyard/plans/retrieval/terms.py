@@ -14,15 +14,26 @@ from tallyard.sources.tables import load_spread
 
 def tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The `k` most characteristic words of each document: frequent in it and rare in the others."""
-    counts = materialize(
-        load_spread(spark, data_dir, "documents")
-        .select("doc_id", F.explode(words("text")).alias("term"))
-        .groupBy("doc_id", "term")
-        .agg(F.count("*").alias("term_count"))
-    )
+    counts = materialize(_term_counts(load_spread(spark, data_dir, "documents")))
     documents = counts.agg(F.count_distinct("doc_id")).scalar()
-    scored = lookup(counts, counts.groupBy("term").agg(F.count("*").alias("doc_count")), "term").withColumn(
-        "score", F.col("term_count") * F.log(documents / F.col("doc_count"))
-    )
+    # Once written out, the vocabulary has a known size, and a small one spares the counts their shuffle.
+    vocabulary = materialize(counts.groupBy("term").agg(F.count("*").alias("doc_count")))
+    score = F.col("term_count") * F.log(documents / F.col("doc_count"))
+    scored = lookup(counts, vocabulary, "term").withColumn("score", score)
     best = top_per_group(scored, ["doc_id"], [F.round("score", 9).desc(), "term"], k, "term_rank")
     return best.select("doc_id", "term_rank", "term", "term_count", "doc_count", "score")
+
+
+def _term_counts(documents: DataFrame) -> DataFrame:
+    """The `term_count` of each `term` of each document: the length of its run in the sorted words, with no shuffle."""
+    run_ends = F.transform("words", lambda word, place: F.when(~word.eqNullSafe(F.get("words", place + 1)), place))
+    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return (
+        documents.select("doc_id", F.sort_array(words("text")).alias("words"))
+        .withColumn("ends", F.array_compact(run_ends))
+        # For a plain explode, Spark would add a filter that works out the whole array again for every word.
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .where(F.col("end").isNotNull())
+        .select("doc_id", F.get("words", F.col("end")).alias("term"), F.col("end").cast("long") - previous_end)
+        .toDF("doc_id", "term", "term_count")
+    )

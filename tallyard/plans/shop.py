@@ -6,6 +6,8 @@ columns that are needed and taking `distinct()` therefore counts each row once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ CHANGE_ORDER = ("changed_at", "change_id")
 HIT_ORDER = ("ts", "hit_id")
 SCAN_ORDER = ("scanned_at", "scan_id")
 
+# The period that reports cover unless they are told otherwise: from its first day up to the day after its last.
+PERIOD_START, REPORT_DATE = date(2024, 1, 1), date(2024, 7, 1)
+
 
 def current_orders(revisions: DataFrame, *columns: str | Column) -> DataFrame:
     """Each order as of its highest revision: `order_id`, `order_status` and the given columns."""
@@ -56,6 +61,17 @@ def basket_skus() -> Column:
     return F.array_distinct(F.array_compact(F.col("basket.sku")))
 
 
+def first_purchases(revisions: DataFrame) -> DataFrame:
+    """Each `account_id` with every `sku` in its standing orders, and when it ordered that `first_at`."""
+    return (
+        standing_orders(revisions, "account_id", "placed_at", basket_skus().alias("skus"))
+        .where(F.col("account_id").isNotNull())
+        .withColumn("sku", F.explode("skus"))
+        .groupBy("account_id", "sku")
+        .agg(F.min("placed_at").alias("first_at"))
+    )
+
+
 def last_changes(changes: DataFrame, *columns: str) -> DataFrame:
     """Each account's last change in the database's own order: `account_id`, `change_type` and the given columns."""
     wanted = changes.select("account_id", "change_type", *CHANGE_ORDER, *columns)

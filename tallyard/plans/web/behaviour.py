@@ -1,4 +1,4 @@
-"""How visitors move through the shop: sessions, funnel, retention and experiments."""
+"""How visitors move through the shop: sessions, funnel, searches, retention and experiments."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
 from tallyard.functions.strict_json import as_string, member, with_json
+from tallyard.functions.text import phrase
 from tallyard.functions.times import week_number, week_start
 from tallyard.operators.calendars import cohort_table
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, last_before, max_before, previous
+from tallyard.operators.temporal import asof_join
 from tallyard.plans.shop import HIT_ORDER, current_orders, is_hit, traceable_hits
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load, load_spread
 
 FUNNEL_STEPS = ("view", "click", "cart", "purchase")
+SEARCH_OUTCOMES = ("click", "cart", "purchase")
 
 
 def sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -29,13 +32,13 @@ def sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataF
     raw = traceable_hits(load(spark, data_dir, "web_hits"))
     orders = current_orders(load(spark, data_dir, "shop_orders"), "total_cents").drop("order_status")
     names_order = is_hit("purchase") & F.col("order_id").isNotNull()
+    columns = ["visitor_id", *HIT_ORDER, "url"]
     # Only the few hits that name an order take part in the join.
-    purchases = raw.where(names_order).select("visitor_id", *HIT_ORDER, "url", "order_id").distinct()
-    others = raw.where(~names_order).select("visitor_id", *HIT_ORDER, "url").distinct()
-    hits = lookup(purchases, orders, "order_id").unionByName(others, allowMissingColumns=True)
+    purchases = lookup(raw.where(names_order).select(*columns, "order_id"), orders, "order_id")
+    hits = purchases.unionByName(raw.where(~names_order).select(*columns), allowMissingColumns=True)
 
     by_visitor = Ordering.of(raw, ["visitor_id"], HIT_ORDER)
-    hits = by_visitor.scan(hits, previous_ts=previous("ts"))
+    hits = by_visitor.scan(by_visitor.distinct(hits), previous_ts=previous("ts"))
     continues = F.col("ts") <= F.col("previous_ts") + timedelta(minutes=gap_minutes)
     hits = hits.withColumn("opens", F.when(continues, None).otherwise(F.col("ts")))
     hits = by_visitor.scan(hits, opened=last_before("opens"))
@@ -93,6 +96,31 @@ def funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = FUNNEL_STE
     )
 
 
+def search_outcomes(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Per search phrase, how many of its searches led to a click, to a cart and to a purchase.
+
+    An action is credited to its visitor's last search with words, if that was at most `minutes`
+    before. Frequent phrases that lead nowhere point to gaps in the catalogue or in the search.
+    """
+    hits = traceable_hits(load(spark, data_dir, "web_hits"))
+    searches = materialize(
+        hits.where(is_hit("search"))
+        .select("visitor_id", "hit_id", F.col("ts").alias("searched_at"), phrase("search_text").alias("phrase"))
+        .where(F.col("phrase") != "")
+        .distinct()
+    )
+    actions = hits.where(F.col("hit_type").isin(*SEARCH_OUTCOMES)).select("visitor_id", "ts", "hit_type")
+    return (
+        asof_join(actions, searches, "visitor_id", at="ts", since="searched_at", tiebreak="hit_id")
+        .where(F.col("ts") <= F.col("searched_at") + timedelta(minutes=minutes))
+        .unionByName(searches, allowMissingColumns=True)
+        .groupBy("phrase", "hit_id")
+        .agg(*(F.bool_or(is_hit(outcome)).alias(outcome) for outcome in SEARCH_OUTCOMES))
+        .groupBy("phrase")
+        .agg(F.count("*").alias("searches"), *(F.count_if(name).alias(f"led_to_{name}") for name in SEARCH_OUTCOMES))
+    )
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new visitors that is seen again in each later week."""
     visits = (

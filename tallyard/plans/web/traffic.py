@@ -1,4 +1,4 @@
-"""Traffic per page and per hour."""
+"""Traffic per page and per hour, and the part of it that comes from machines."""
 
 from __future__ import annotations
 
@@ -58,3 +58,26 @@ def error_spikes(
         )
         .withColumn("is_spike", F.coalesce(stands_out, F.lit(False)))
     )
+
+
+def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 20) -> DataFrame:
+    """Visitors who never sign in or buy, and have been seen around the clock: at so many of the 24 `hours_of_day`."""
+    is_human = F.col("account_id").isNotNull() | is_hit("purchase")
+    return (
+        load(spark, data_dir, "web_hits")
+        .where(F.col("visitor_id").isNotNull())
+        .select("hit_id", "visitor_id", "received_at", is_human.alias("is_human"))
+        .distinct()
+        .withColumn("hour", period_number("received_at", HOUR))
+        .groupBy("visitor_id")
+        .agg(
+            F.count("*").alias("hit_count"),
+            F.count_distinct("hour").alias("active_hours"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, int(pmod(hour, 24)))"))).cast("long").alias("hours_of_day"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+            F.bool_or("is_human").alias("is_human"),
+        )
+        .where((F.col("hours_of_day") >= hours_of_day) & ~F.col("is_human"))
+        .drop("is_human")
+    )

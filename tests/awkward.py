@@ -140,7 +140,10 @@ class Maker(random.Random):
                 }
             )
         outage = {"received_at": FIRST_DAY + timedelta(days=8), "hit_type": "error"}
-        return self.with_repeats(rows + [outage | {"hit_id": 5000 + number} for number in range(9)])
+        rows += [outage | {"hit_id": 5000 + number} for number in range(9)]
+        crawl = {"visitor_id": "crawler", "hit_type": "view", "props": '{"a": [1], "b": null, "c": {}, "d": false}'}
+        rows += [crawl | {"hit_id": 6000 + n, "received_at": FIRST_DAY + timedelta(hours=n)} for n in range(20)]
+        return self.with_repeats(rows)
 
     def shop_orders(self) -> list[dict]:
         def basket() -> list[dict | None] | None:
@@ -296,6 +299,8 @@ class Maker(random.Random):
             kind = self.choice(["pickup", "pickup", "hub", "hub", "on_van", "delivered"])
             parcel = self.hot(list(range(120)))
             scanned = self.time(8, timedelta(hours=12)) + timedelta(days={"pickup": 0, "delivered": 3}.get(kind, 1))
+            if parcel % 5 == 1:
+                scanned += timedelta(days=6)
             if parcel == 0:
                 scanned += timedelta(days=200 if kind == "delivered" else 12 * self.randrange(20))
             rows.append(
