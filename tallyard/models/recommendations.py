@@ -1,10 +1,10 @@
-"""Product recommendations by item-based nearest neighbours."""
+"""Product recommendations from what the buyers of one product also bought."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import moment
@@ -18,12 +18,12 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 
-# Two products are related by an account that bought them at most this many new products apart.
+# Two products are linked by an account that bought them at most this many new products apart.
 CONTEXT = 4
-# The k of the nearest-neighbour model: the related products that each product speaks for.
-NEIGHBORS = 20
-# Scores are decimals, so that their sums do not depend on the order of the rows.
-SCORE = "decimal(18,12)"
+# Every product starts with this many average buyers, so that one buyer alone makes no strong link.
+PRIOR_BUYERS = 5
+# A product's links are stored in tiers: first twice this many, and then tiers that each double in size.
+TIER_LINKS = 8
 
 
 def recommend_products(
@@ -31,10 +31,10 @@ def recommend_products(
 ) -> DataFrame:
     """For each account that bought before the cutoff, `count` products that others bought and it did not.
 
-    Each product that the account bought votes for its most related ones, by the share of its
-    buyers who bought both close together. Best sellers vote too, by their share of all buyers,
-    and so fill the list where little is known. The accounts that went on to buy a recommended
-    product are reported beside those that the best sellers alone would have reached.
+    A product scores by its strongest link from any that the account bought: the share of that
+    one's buyers who bought both close together. It scores at least its share of all buyers, so
+    best sellers fill the list where little is known. The accounts that went on to buy a
+    recommended product are reported beside those that the best sellers alone would have reached.
     """
     store = Store(spark, out_dir)
     purchases = materialize(first_purchases(load(spark, data_dir, "shop_orders")))
@@ -43,13 +43,11 @@ def recommend_products(
     chart = _sales_chart(owned)
     best_sellers = materialize(_unowned_best_sellers(owned, chart, count))
 
-    votes = lookup(owned, _related_products(owned, chart), "sku", "inner").select(
-        "account_id", F.col("other").alias("sku"), "score"
-    )
     scores = (
-        votes.unionByName(best_sellers)
+        _linked_products(owned, _links(owned, chart), count)
+        .unionByName(best_sellers)
         .groupBy("account_id", "sku")
-        .agg(F.sum("score").cast("double").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(owned, ["account_id", "sku"], "anti")
     )
     best = top_per_group(scores, ["account_id"], [F.desc("score"), "sku"], count, "rec_rank")
@@ -73,10 +71,11 @@ def _in_turns(purchases: DataFrame) -> DataFrame:
 
 
 def _sales_chart(owned: DataFrame) -> DataFrame:
-    """Each product's number of `buyers` and its `place` by them, from 0."""
+    """Each product's number of `buyers`, their `share` of all, and its `place` by them, from 0."""
     products = materialize(owned.groupBy("sku").agg(F.count("*").alias("buyers")))
     ranked = numbered(products.withColumn("most_first", -F.col("buyers")), [], ["most_first", "sku"], "place")
-    return materialize(ranked.drop("most_first"))
+    share = F.col("buyers") / owned.agg(F.count_if(F.col("turn") == 0)).scalar()
+    return materialize(ranked.select("sku", "buyers", share.alias("share"), "place"))
 
 
 def _unowned_best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
@@ -87,24 +86,38 @@ def _unowned_best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> Dat
     turn = F.col("turn")
     places = F.sequence(F.when(turn == 0, turn).otherwise(turn + count), turn + count)
     offered = lookup(owned.select("account_id", F.explode(places).alias("place")), chart, "place", "inner")
-    unowned = offered.join(owned, ["account_id", "sku"], "anti")
-    share = F.col("buyers") / owned.agg(F.count_if(turn == 0)).scalar()
-    return top_per_group(unowned, ["account_id"], ["place"], count, "rank").select(
-        "account_id", "sku", share.cast(SCORE).alias("score")
-    )
+    best = top_per_group(offered.join(owned, ["account_id", "sku"], "anti"), ["account_id"], ["place"], count, "rank")
+    return best.select("account_id", "sku", F.col("share").alias("score"))
 
 
-def _related_products(owned: DataFrame, chart: DataFrame) -> DataFrame:
-    """For each `sku`, the `other` products most often bought close to it, with the share of its buyers as `score`.
+def _links(owned: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each `sku` with every `other` product bought close to it, the link's `score`, and its `place` by that.
 
-    Every purchase takes part. Nearness in an account's history is what relates two products, so an
-    account that buys everything does not relate everything, and the work stays linear.
+    Nearness in an account's history is what links two products, so an account that buys everything
+    does not link everything, and the work stays linear.
     """
     ahead = owned.withColumn("turn", F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + CONTEXT)))
     pairs = ahead.join(owned.withColumnRenamed("sku", "other"), ["account_id", "turn"]).select("sku", "other")
     together = both_directions(pairs, "sku", "other").groupBy("sku", "other").count()
-    ranked = lookup(together, chart.select(F.col("sku").alias("other"), "place"), "other")
-    nearest = top_per_group(ranked, ["sku"], [F.desc("count"), "place"], NEIGHBORS, "rank")
-    return lookup(nearest, chart.select("sku", "buyers"), "sku").select(
-        "sku", "other", (F.col("count") / F.col("buyers")).cast(SCORE).alias("score")
-    )
+    together = lookup(together, chart.select("sku", "buyers"), "sku")
+    together = lookup(together, chart.select(F.col("sku").alias("other"), "share"), "other")
+    score = (F.col("count") + PRIOR_BUYERS * F.col("share")) / (F.col("buyers") + PRIOR_BUYERS)
+    links = materialize(together.select("sku", "other", score.alias("score")))
+    return numbered(links.withColumn("best_first", -F.col("score")), ["sku"], ["best_first", "other"], "place")
+
+
+def _linked_products(owned: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """All links from an account's products that can reach its list, as `account_id`, `sku` and `score`.
+
+    An account with n products has at most n of the products that one of them links to. A link
+    beyond place n + count is therefore always beaten, and tiers beyond it are never joined.
+    """
+
+    def tier(place: Column) -> Column:
+        return F.length(F.bin(F.floor(place / TIER_LINKS)))
+
+    reaches = owned.groupBy("account_id").agg((F.count("*") + count).alias("reach"))
+    tiers = F.sequence(F.lit(1), tier(F.col("reach")))
+    asked = lookup(owned, reaches, "account_id").withColumn("tier", F.explode(tiers))
+    found = lookup(asked, links.withColumn("tier", tier(F.col("place"))), ["sku", "tier"], "inner")
+    return found.where(F.col("place") < F.col("reach")).select("account_id", F.col("other").alias("sku"), "score")

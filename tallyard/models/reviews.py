@@ -52,7 +52,8 @@ def review_sentiment_model(
         HashingTF(inputCol="words", outputCol="present", numFeatures=HASHED_WORDS, binary=True),
         # At unit length, a text of thousands of words weighs no more than a short one.
         Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.0005, standardization=False, tol=1e-4),
+        # Most words say nothing about sentiment. The elastic net drops them, and so settles in few passes.
+        LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, tol=1e-4),
     )
     scored = model.transform(reviews.where(~is_earlier))
     predictions = lifecycle.store_predictions(

@@ -1,11 +1,11 @@
-"""Items that occur together. The input has one row per `basket`, with its distinct `items` in an array."""
+"""Items that occur together in baskets. The operators take the baskets as `distinct_baskets` returns them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.edges import both_directions
@@ -16,9 +16,18 @@ from tallyard.sources.scratch import materialize
 SHORT_BASKET = 100
 
 
+def distinct_baskets(baskets: DataFrame) -> DataFrame:
+    """From one row per `basket` with its distinct `items`: each content once, with its number of `copies`.
+
+    However often a basket is ordered again, its pairs are thus formed only once.
+    """
+    contents = baskets.groupBy(F.sort_array("items").alias("items"))
+    return contents.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+
+
 def item_counts(baskets: DataFrame) -> DataFrame:
     """The `count` of baskets that hold each `item`."""
-    return baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    return baskets.withColumn("item", F.explode("items")).groupBy("item").agg(_count())
 
 
 def frequent_pairs(
@@ -32,21 +41,18 @@ def frequent_pairs(
     is_short = F.size("items") <= short_basket
     counts = (
         baskets.where(is_short & (F.size("items") > 1))
-        .select(*keys, F.sort_array("items").alias("items"))
-        .select(*keys, "items", F.posexplode("items").alias("place", "item"))
-        .select(*keys, "item", F.explode(F.slice("items", F.col("place") + 2, short_basket)).alias("other"))
+        .select(*keys, "copies", F.sort_array("items").alias("items"))
+        .select("*", F.posexplode("items").alias("place", "item"))
+        .withColumn("other", F.explode(F.slice("items", F.col("place") + 2, short_basket)))
         .groupBy(*keys, "item", "other")
-        .count()
+        .agg(_count())
     )
     long_baskets = baskets.where(~is_short)
     if not long_baskets.isEmpty():
         counts = materialize(counts)
         further = _pairs_in_long_baskets(long_baskets, counts.drop("count"), min_count, keys)
-        counts = (
-            counts.unionByName(further.withColumn("count", F.lit(1)))
-            .groupBy(*keys, "item", "other")
-            .agg(F.sum("count").alias("count"))
-        )
+        both = further.unionByName(counts.withColumnRenamed("count", "copies"))
+        counts = both.groupBy(*keys, "item", "other").agg(_count())
     return counts.where(F.col("count") >= min_count)
 
 
@@ -58,10 +64,10 @@ def _pairs_in_long_baskets(
     An item is common if `min_count` long baskets hold it. A pair with any other item also needs a
     short basket to be frequent, so it is enough to look up the pairs that those have.
     """
-    lines = baskets.select(*keys, "basket", F.explode("items").alias("item"))
-    kinds = lines.groupBy(*keys, "item").agg((F.count("*") >= min_count).alias("common"))
+    lines = baskets.select(*keys, "basket", "copies", F.explode("items").alias("item"))
+    kinds = lines.groupBy(*keys, "item").agg((F.sum("copies") >= min_count).alias("common"))
     lines = materialize(lookup(lines, kinds, [*keys, "item"]))
-    others = lines.withColumnsRenamed({"item": "other", "common": "other_common"})
+    others = lines.drop("copies").withColumnsRenamed({"item": "other", "common": "other_common"})
     in_order = F.col("item") < F.col("other")
 
     of_common = salted_join(lines.where("common"), others.where("other_common"), [*keys, "basket"]).where(in_order)
@@ -69,7 +75,7 @@ def _pairs_in_long_baskets(
     asked = lookup(both_directions(short_pairs, "item", "other"), rare, [*keys, "item"], "inner")
     confirmed = lookup(asked, others, [*keys, "basket", "other"], "inner").where(F.col("other_common") | in_order)
     return of_common.unionByName(confirmed).select(
-        *keys, F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
+        *keys, F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"), "copies"
     )
 
 
@@ -81,10 +87,10 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int, *, short_ba
     """
     singles = materialize(item_counts(baskets).where(F.col("count") >= min_count))
     found = [singles.select(F.array("item").alias("items"), "count")]
-    lines = baskets.where(F.size("items") > 1).select("basket", F.explode("items").alias("item"))
+    lines = baskets.where(F.size("items") > 1).select("basket", "copies", F.explode("items").alias("item"))
     projected = (
         lookup(lines, singles, "item", "semi")
-        .groupBy("basket")
+        .groupBy("basket", "copies")
         .agg(F.collect_list("item").alias("items"))
         .withColumn("prefix", F.slice("items", 1, 0))
     )
@@ -96,7 +102,12 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int, *, short_ba
         projected = lookup(projected.withColumn("item", F.explode("items")), extensions, ["prefix", "item"], "inner")
         projected = projected.select(
             "basket",
+            "copies",
             F.array_intersect("extensions", "items").alias("items"),
             F.array_append("prefix", F.col("item")).alias("prefix"),
         )
     return reduce(DataFrame.unionByName, found)
+
+
+def _count() -> Column:
+    return F.sum("copies").alias("count")

@@ -79,7 +79,8 @@ class _Index:
     def __init__(self, rows: DataFrame, k: int, tile_rows: int):
         self._rows, self._k, self._tile_rows = rows, k, tile_rows
         # Among equal vectors, only the k + 1 lowest ids can be anyone's neighbour.
-        self._candidates = materialize(top_per_group(rows, ["vector"], ["id"], k + 1, "copy"))
+        candidates = top_per_group(rows, ["vector"], ["id"], k + 1, "copy")
+        self._candidates = materialize(candidates.withColumn("cell", F.lit(0)))
         self.size = self._candidates.count()
         self.cells = 1
 
@@ -91,7 +92,6 @@ class _Index:
     def divide(self, cells: int) -> None:
         """Place every candidate in the nearest of about so many cells."""
         if cells <= 1:
-            self._candidates = self._candidates.withColumn("cell", F.lit(0))
             return
         centres = _train_centres(self._candidates, min(cells, MAX_CELLS))
         self.cells = len(centres)
@@ -102,8 +102,7 @@ class _Index:
                 nearest = (_unit_rows(batch["vector"]) @ shared.value.T).argmax(axis=1)
                 yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
-        schema = self._candidates.withColumn("cell", F.lit(None).cast("int")).schema
-        self._candidates = materialize(self._candidates.mapInArrow(place, schema))
+        self._candidates = materialize(self._candidates.drop("cell").mapInArrow(place, self._candidates.schema))
 
     def route(self, queries: DataFrame, probes: int) -> DataFrame:
         """Copy each query to its own cell, `probe` 0, and the next nearest; if it has a `reach`, only within that."""

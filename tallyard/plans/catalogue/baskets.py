@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import total
 from tallyard.operators.communities import modularity_communities
 from tallyard.operators.edges import both_directions
-from tallyard.operators.itemsets import frequent_pairs, frequent_sets, item_counts
+from tallyard.operators.itemsets import distinct_baskets, frequent_pairs, frequent_sets, item_counts
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_per_group
 from tallyard.plans.shop import basket_skus, standing_orders
@@ -29,7 +30,7 @@ def bought_together(spark: SparkSession, data_dir: str, partners: int = 5, min_o
         "pair_rank",
         F.col("count").alias("pair_orders"),
         confidence.alias("confidence"),
-        (confidence * baskets.agg(F.count("*")).scalar() / F.col("other_orders")).alias("lift"),
+        (confidence * baskets.agg(total("copies")).scalar() / F.col("other_orders")).alias("lift"),
     )
 
 
@@ -38,7 +39,7 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All sets of up to `max_size` products found in at least `one_order_in` so many orders, and in `min_orders`."""
     baskets = _baskets(spark, data_dir)
-    orders = baskets.count()
+    orders = baskets.agg(total("copies")).first()[0]
     threshold = max(min_orders, -(-orders // one_order_in))
     return frequent_sets(baskets, threshold, max_size).select(
         F.array_join("items", ",").alias("itemset"),
@@ -58,6 +59,6 @@ def product_communities(spark: SparkSession, data_dir: str, min_orders: int = 2)
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct products, as `items`, of every standing order that has any."""
+    """The `distinct_baskets` of the standing orders that name any product."""
     orders = standing_orders(load(spark, data_dir, "shop_orders"), basket_skus().alias("items"))
-    return materialize(orders.where(F.size("items") > 0).select(F.col("order_id").alias("basket"), "items"))
+    return materialize(distinct_baskets(orders.where(F.size("items") > 0).withColumnRenamed("order_id", "basket")))

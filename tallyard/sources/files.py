@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -72,10 +76,24 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends. Fails if it exists."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
+def folder_for_application(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name in `parent`. It is removed again when the application ends."""
+    system, location = _new_folder(spark, parent)
     system.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new, random name in `parent`. It is removed again when the `with` block ends."""
+    system, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str):
+    system, location = _resolve(spark, f"{parent}/tallyard-{uuid4().hex}")
+    system.mkdirs(location)
+    return system, location

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from tallyard.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder that this application creates and that is removed when it ends."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        folder = f"{shared}/tallyard-{uuid4().hex}"
-        files.create_temporary_folder(spark, folder)
-        _run_folders[run] = folder
-    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
+    """An unused path that lasts until the application, or the enclosing `short_lived_scratch` block, ends."""
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a `with` block as it ends. A stream would otherwise pile them up."""
+    with files.folder_for_block(spark, _run_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one."""
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = files.folder_for_application(spark, shared)
+    return _run_folders[run]

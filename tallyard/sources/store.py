@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyard.operators.joins import lookup
 from tallyard.sources import files
 from tallyard.sources.commits import Table, last_commit, write_commit
-from tallyard.sources.scratch import scratch_path
+from tallyard.sources.scratch import scratch_path, short_lived_scratch
 
 REMEMBERED_BATCHES = 1000
 
@@ -216,7 +216,8 @@ def apply_once(merge: Merge, rows: DataFrame, folder: str, batch: str | int) ->
     store = Store(rows.sparkSession, folder)
     if store.has_applied(batch):
         return False
-    merge(store, rows)
+    with short_lived_scratch(rows.sparkSession):
+        merge(store, rows)
     store.publish(batch)
     return True
 

@@ -10,13 +10,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyard.operators.itemsets import frequent_pairs, frequent_sets
+from tallyard.operators.itemsets import distinct_baskets, frequent_pairs, frequent_sets
 from tallyard.operators.neighbors import approximate_neighbors, exact_neighbors
 from tallyard.operators.similarity import similar_groups, similar_pairs
 from tallyard.sources.tables import literal_table
 from tests.support import assert_same_rows, groups_of, rows_of
 
-BASKETS = "basket int, items array<int>"
 SETS = "id int, tokens array<int>"
 VECTORS = "id long, vector array<double>"
 
@@ -26,7 +25,7 @@ def baskets() -> list[list[int]]:
     draw = random.Random(6)
     return [
         list({int(draw.expovariate(0.06)) for _ in range(draw.choice([0, 1, 2, 3, 4, 4, 14]))}) for _ in range(150)
-    ] + [[1, 2, 3, 90]] * 3
+    ] + [[1, 2, 3, 90], [2, 91, 92, 93, 94]] * 3
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +48,10 @@ def vectors() -> np.ndarray:
     return draw.permutation(np.vstack([clustered * draw.uniform(0.1, 9, (240, 1)), np.ones((80, 8))]))
 
 
+def basket_table(spark, baskets: list[list[int]]):
+    return distinct_baskets(literal_table(spark, enumerate(baskets), "basket int, items array<int>"))
+
+
 def subsets(baskets: list[list[int]], sizes: range, min_count: int) -> list[tuple]:
     counts = Counter(chosen for basket in baskets for size in sizes for chosen in combinations(sorted(basket), size))
     return [(list(chosen), count) for chosen, count in counts.items() if count >= min_count]
@@ -74,18 +77,18 @@ def nearest(vectors: np.ndarray, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize("short_basket", [4, 100])
 def test_pairs_count_short_and_long_baskets_alike(spark, baskets, short_basket):
-    pairs = frequent_pairs(literal_table(spark, enumerate(baskets), BASKETS), 3, short_basket=short_basket)
+    pairs = frequent_pairs(basket_table(spark, baskets), 3, short_basket=short_basket)
     assert_same_rows(rows_of(pairs), [(*pair, count) for pair, count in subsets(baskets, range(2, 3), 3)])
 
 
 def test_a_giant_basket_counts_in_full_without_being_expanded(spark):
-    table = literal_table(spark, enumerate([list(range(200_000)), [5, 199_999], [-1, 5]]), BASKETS)
+    table = basket_table(spark, [list(range(200_000)), [5, 199_999], [-1, 5]])
     assert rows_of(frequent_pairs(table, 2)) == [(5, 199_999, 2)]
 
 
 @pytest.mark.parametrize("short_basket", [4, 100])
 def test_frequent_sets_of_up_to_four(spark, baskets, short_basket):
-    found = frequent_sets(literal_table(spark, enumerate(baskets), BASKETS), 3, 4, short_basket=short_basket)
+    found = frequent_sets(basket_table(spark, baskets), 3, 4, short_basket=short_basket)
     assert_same_rows(rows_of(found), subsets(baskets, range(1, 5), 3))
 
 

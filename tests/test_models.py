@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,11 @@ from tallyard.models import lifecycle
 from tallyard.models.accounts import HABITS, SEGMENTS, account_segments, repeat_purchase_model
 from tallyard.models.categories import product_category_model
 from tallyard.models.logistics import demand_forecast, transit_time_model
-from tallyard.models.recommendations import recommend_products
+from tallyard.models.recommendations import CONTEXT, PRIOR_BUYERS, recommend_products
 from tallyard.models.reviews import TOPICS, review_sentiment_model, review_topics
 from tallyard.sources.store import Store
 from tests.awkward import Maker, awkward_tables
-from tests.support import at, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, at, rows_of, run_sql, write_tables
 
 PURCHASES = """
     SELECT DISTINCT account_id, sku, placed_at < '2024-06-01' FROM (
@@ -67,6 +68,29 @@ def test_recommendations_are_new_to_the_account_and_beat_the_best_sellers(reques
     assert successes >= 1.2 * baseline or len(owned) < 2000
 
 
+def test_recommendations_equal_scoring_every_product_for_every_account(spark, tmp_path, splitting):
+    draw, skus = Maker(4), [f"SK-{number:02}" for number in range(70)]
+    histories = [list(dict.fromkeys(draw.hot(skus) for _ in range(draw.randint(1, 8)))) for _ in range(80)]
+    histories += [draw.sample(skus, 45), draw.sample(skus, 66), skus]
+    buyers, together = Counter(sku for history in histories for sku in history), Counter()
+    for history in histories:
+        together.update((a, b) for (i, a), (j, b) in permutations(enumerate(history), 2) if abs(i - j) <= CONTEXT)
+
+    def score(history: list[str], sku: str) -> float:
+        share = buyers[sku] / len(histories)
+        links = [(together[own, sku] + PRIOR_BUYERS * share) / (buyers[own] + PRIOR_BUYERS) for own in history]
+        return max(share, *links)
+
+    expected, orders = [], []
+    for account, history in enumerate(histories):
+        ranked = sorted((-score(history, sku), sku) for sku in skus if sku not in history)
+        expected += [(account, rank, sku, -minus) for rank, (minus, sku) in enumerate(ranked[:10], start=1)]
+        for turn, sku in enumerate(history):
+            order = {"order_id": len(orders), "revision": 1, "order_status": "placed", "account_id": account}
+            orders.append(order | {"placed_at": at(hours=turn), "basket": [{"sku": sku}]})
+    assert_same_rows(rows_of(recommend_products(spark, write_tables(tmp_path, shop_orders=orders))), expected)
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(run):
     result, reported = run(repeat_purchase_model)
     assert reported["auc"] == pytest.approx(area_under_curve(result, "ordered_again"))

@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyard.session import configured
+from tallyard.sources import files
 from tallyard.sources.batches import in_batches
 from tallyard.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
 from tallyard.sources.store import Store, apply_once
@@ -137,6 +138,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert all(str(tmp_path) in folder for folder in folders_read(stored))
 
 
+def test_a_merge_leaves_no_intermediate_results_behind_and_spares_those_of_others(spark, out_dir, pairs):
+    batch, scratch = materialize(pairs((1, 2))), set()
+
+    def merge(store, rows):
+        copy = materialize(rows)
+        scratch.update(folders_read(copy))
+        store.append("t", copy)
+
+    apply_once(merge, batch, out_dir, "only")
+    assert [files.exists(spark, folder) for folder in scratch] == [False]
+    assert rows_of(Store(spark, out_dir).read("t")) == rows_of(batch) == [(1, 2)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
