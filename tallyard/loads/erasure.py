@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.loads.intake import CheckFailed
-from tallyard.operators.joins import lookup
 from tallyard.plans.shop import is_delete, last_changes
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
@@ -35,12 +34,12 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     sources = {name: load(spark, data_dir, name) for name in ACCOUNT_IDS}
     erased = materialize(last_changes(sources["account_changes"]).where(is_delete()).select("account_id"))
-    others = {name: rows.join(erased, "account_id", "anti") for name, rows in sources.items()}
+    kept_changes = sources["account_changes"].join(erased, "account_id", "anti")
     copies = {
-        "account_changes": _masked(others["account_changes"], erased, "referred_by"),
-        "reviews": others["reviews"],
+        "account_changes": _masked(kept_changes, erased, "referred_by"),
+        "reviews": sources["reviews"].join(erased, "account_id", "anti"),
         "shop_orders": _masked(sources["shop_orders"], erased, "account_id", "ship_to", "remark"),
-        "web_hits": _without_cookies(others["web_hits"], sources["web_hits"].join(erased, "account_id", "semi")),
+        "web_hits": _remaining_hits(sources["web_hits"], erased),
     }
     store = Store(spark, out_dir)
     for name, rows in copies.items():
@@ -62,10 +61,12 @@ def _masked(rows: DataFrame, erased: DataFrame, account: str, *personal: str) ->
     return flagged.withColumns({name: F.when(F.col("masked").isNull(), F.col(name)) for name in (account, *personal)})
 
 
-def _without_cookies(hits: DataFrame, erased_hits: DataFrame) -> DataFrame:
-    """Drop anonymous hits of the cookies on `erased_hits`. Another account's hits on a shared cookie stay."""
-    cookies = erased_hits.select("visitor_id").distinct().withColumn("of_erased", F.lit(True))
-    return lookup(hits, cookies, "visitor_id").where(F.col("of_erased").isNull() | F.col("account_id").isNotNull())
+def _remaining_hits(hits: DataFrame, erased: DataFrame) -> DataFrame:
+    """The hits of other accounts, even on a shared cookie, and the anonymous hits of other cookies."""
+    cookies = materialize(hits.join(erased, "account_id", "semi").select("visitor_id").distinct())
+    is_anonymous = F.col("account_id").isNull()
+    signed_in = hits.where(~is_anonymous).join(erased, "account_id", "anti")
+    return signed_in.unionByName(hits.where(is_anonymous).join(cookies, "visitor_id", "anti"))
 
 
 def _audit(name: str, source: DataFrame, copy: DataFrame, written: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def _merge_hits(store: Store, lines: DataFrame) -> None:
     is_valid = F.col("reason").isNull()
     # The device's clock dates a hit only if it passed validation.
     hit_date = day_of(F.when(is_valid, F.col("ts")).otherwise(F.col("received_at")))
-    lines = materialize(lines.distinct()).withColumn("reason", hit_fault()).withColumn("hit_date", hit_date)
+    lines = materialize(lines).withColumn("reason", hit_fault()).withColumn("hit_date", hit_date)
     is_hit = F.col("raw_line").isNull() & F.col("hit_id").isNotNull() & F.col("received_at").isNotNull()
     hits = lines.where(is_hit).drop("raw_line")
 

@@ -11,7 +11,7 @@ from tallyard.functions.times import month_of
 from tallyard.loads.intake import QUARANTINE, append_new
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
-from tallyard.sources.tables import load
+from tallyard.sources.tables import load_spread
 
 OFFERS = "offers"
 
@@ -29,7 +29,7 @@ def offers_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     all stored messages, with a `reason` and no values for the faulty ones.
     """
     store = Store(spark, out_dir)
-    messages = materialize(parse_offers(load(spark, data_dir, "offer_messages").distinct()))
+    messages = materialize(parse_offers(load_spread(spark, data_dir, "offer_messages")))
     envelope = ["message_id", "received_at", month_of("received_at").alias("received_month")]
     is_valid = F.col("reason").isNull()
     accepted = messages.where(is_valid).select(*envelope, "version", *VALUES, "extras")

@@ -41,7 +41,7 @@ def settlement_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def parse_settlement_lines(lines: DataFrame) -> DataFrame:
-    """Each line after the header once, with its typed values and, as `reason`, the first rule that it breaks."""
+    """Each line after the header, with its typed values and, as `reason`, the first rule that it breaks."""
     field = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(LAYOUT)}
     values = {
         "payment_ref": field["payment_ref"],
@@ -58,7 +58,6 @@ def parse_settlement_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(F.col("line_no") != 1)
-        .distinct()
         .withColumn("fields", csv_fields("raw_line", len(LAYOUT)))
         .withColumns(values)
         .select(*LINE_KEY, "raw_line", *VALUES, reason.alias("reason"))

@@ -11,6 +11,7 @@ from tallyard.functions.times import day_of
 from tallyard.operators.joins import lookup
 from tallyard.plans.shop import is_hit
 from tallyard.sources.batches import BACKFILL_BATCHES
+from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 from tallyard.streaming.arrivals import is_timely, timely_hits
@@ -92,7 +93,8 @@ def stream_abandoned_carts(
 def _merge_carts(store: Store, hits: DataFrame) -> None:
     was_decided = F.coalesce(F.col("ts") < clock(store) - CART_DECIDED_AFTER, F.lit(False))
     horizon = advance_clock(store, hits) - CART_DECIDED_AFTER
-    hits = hits.where(is_timely() & F.col("visitor_id").isNotNull())
+    hits = hits.where(is_timely() & F.col("visitor_id").isNotNull() & (is_hit("cart") | is_hit("purchase")))
+    hits = materialize(hits.select("hit_id", "visitor_id", "hit_type", "sku", "ts"))
 
     # A cart from before the last horizon can only be a repeat.
     carts = hits.where(is_hit("cart") & ~was_decided)

@@ -18,7 +18,15 @@ from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
 from tallyard.streaming import landing, offers, parcels, purchases, traffic, visitors
 from tallyard.streaming.runner import StreamingJob, file_stream
-from tests.support import arrow_table, assert_matches_twin, at, crashing_before_publish, feed_rows, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_twin,
+    at,
+    crashing_before_publish,
+    feed_rows,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -173,6 +181,12 @@ def test_a_replayed_batch_lands_once_and_repeats_in_the_source_stay(spark, deliv
     assert rows_of(landing.landed_rows(spark, out_dir), "event_id", "batch_id") == [(1, 0), (1, 0), (2, 1)]
 
 
+def test_a_replay_ends_with_only_the_last_hours_in_state(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "archive", web_hits=[hit(day, at(day)) for day in range(12)])
+    assert visitors.stream_sessions(spark, data_dir, out_dir).count() == 12
+    assert rows_of(visitors.open_sessions(spark, out_dir), "session_start") == [(at(11),)]
+
+
 def test_a_stopped_replay_resumes_and_the_live_feed_carries_on(spark, small_dir, deliver, stored, out_dir):
     with crashing_before_publish():
         traffic.stream_windows(spark, small_dir, out_dir)
