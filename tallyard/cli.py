@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
@@ -90,7 +90,7 @@ def _parser() -> ArgumentParser:
 
 def _with_parameters(parser: ArgumentParser, job: Callable) -> ArgumentParser:
     """Offer the job's parameters: those without a default by position, the others as options."""
-    parser.description = inspect.getdoc(job)
+    parser.description, parser.formatter_class = inspect.getdoc(job), RawDescriptionHelpFormatter
     parser.set_defaults(job=job)
     for parameter in _parameters(job):
         hint = parameter.annotation

@@ -146,6 +146,8 @@ JOBS = {job.__name__: job for jobs in BY_SUBJECT.values() for job in jobs}
 
 # Merges of one batch into stored tables, each with the feed that the batch comes from.
 MERGES = {
+    "payments": (settlements.merge_settlements, "settlement_lines"),
+    "offers": (offers.merge_offers, "offer_messages"),
     "orders": (orders.merge_orders, "shop_orders"),
     "daily_revenue": (orders.merge_daily_revenue, "shop_orders"),
     "account_history": (accounts.merge_history, "account_changes"),

@@ -21,21 +21,29 @@ MAX_COUNT = 999_999_999
 MINUS_ZERO = r":\s*-0\s*[,}]"
 
 
-def offers_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load messages of both versions into the one typed table `offers`, and the faulty ones into `quarantine`.
+def merge_offers(store: Store, messages: DataFrame) -> None:
+    """Add messages of both versions to the one typed table `offers`, or if faulty to `quarantine`; each once.
 
     Members that no version knows are stored with their JSON values in `extras`, so a new field is
-    not lost before the schema catches up. Messages that are already stored are skipped. Returns
-    all stored messages, with a `reason` and no values for the faulty ones.
+    not lost before the schema catches up.
     """
-    store = Store(spark, out_dir)
-    messages = materialize(parse_offers(load_spread(spark, data_dir, "offer_messages")))
+    messages = materialize(parse_offers(messages))
     envelope = ["message_id", "received_at", month_of("received_at").alias("received_month")]
     is_valid = F.col("reason").isNull()
     accepted = messages.where(is_valid).select(*envelope, "version", *VALUES, "extras")
     rejected = messages.where(~is_valid).select(*envelope, "payload", "reason")
     append_new(store, OFFERS, accepted, ["message_id"], "received_month")
     append_new(store, QUARANTINE, rejected, ["message_id"], "received_month")
+
+
+def offers_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the sellers' messages of both versions into one typed table, and quarantine the faulty ones.
+
+    Messages that are already stored are skipped. Returns all stored messages, with a `reason` and
+    no values for the faulty ones.
+    """
+    store = Store(spark, out_dir)
+    merge_offers(store, load_spread(spark, data_dir, "offer_messages"))
     store.publish()
     stored = store.read(OFFERS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
     return stored.select("message_id", *VALUES, F.sort_array(F.map_keys("extras")).alias("extra_keys"), "reason")

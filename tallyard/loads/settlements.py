@@ -23,18 +23,23 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PAYMENT_START = rf'\A([^,"]+),(-?{EUROS}),'
 
 
+def merge_settlements(store: Store, lines: DataFrame) -> None:
+    """Add CSV lines to the typed table `payments`, by booking month, or if faulty to `quarantine`; each line once."""
+    lines = materialize(parse_settlement_lines(lines))
+    is_valid = F.col("reason").isNull()
+    payments = lines.where(is_valid).select(*LINE_KEY, *VALUES, month_of("booked_on").alias("booking_month"))
+    append_new(store, PAYMENTS, payments, LINE_KEY, "booking_month")
+    append_new(store, QUARANTINE, lines.where(~is_valid).select(*LINE_KEY, "raw_line", "reason"), LINE_KEY)
+
+
 def settlement_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV lines into the typed table `payments`, by booking month, and the faulty ones into `quarantine`.
+    """Load the payment provider's CSV lines into a typed table, and quarantine those that break the layout.
 
     Lines that are already stored are skipped. Returns all stored lines, with a `reason` and no
     values for the faulty ones.
     """
     store = Store(spark, out_dir)
-    lines = materialize(parse_settlement_lines(load(spark, data_dir, "settlement_lines")))
-    is_valid = F.col("reason").isNull()
-    payments = lines.where(is_valid).select(*LINE_KEY, *VALUES, month_of("booked_on").alias("booking_month"))
-    append_new(store, PAYMENTS, payments, LINE_KEY, "booking_month")
-    append_new(store, QUARANTINE, lines.where(~is_valid).select(*LINE_KEY, "raw_line", "reason"), LINE_KEY)
+    merge_settlements(store, load(spark, data_dir, "settlement_lines"))
     store.publish()
     stored = store.read(PAYMENTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
     return stored.select(*LINE_KEY, *VALUES, "reason")

@@ -98,6 +98,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int, *, short_ba
         projected = materialize(projected.where(F.size("items") > 1))
         pairs = materialize(frequent_pairs(projected, min_count, keys=["prefix"], short_basket=short_basket))
         found.append(pairs.select(F.concat("prefix", F.array("item", "other")).alias("items"), "count"))
+        # Only frequent items extend a prefix, and there are at most (basket lines / min_count) of those.
         extensions = pairs.groupBy("prefix", "item").agg(F.collect_list("other").alias("extensions"))
         projected = lookup(projected.withColumn("item", F.explode("items")), extensions, ["prefix", "item"], "inner")
         projected = projected.select(

@@ -10,31 +10,35 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_per_group
+from tallyard.operators.skew import piece_count
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
 # The centres are the only vectors that are collected or broadcast; this bounds them.
 MAX_CELLS = 8192
-# The expected number of queries, and of candidates, in a tile.
-TILE_ROWS = 2048
-# Queries multiplied at a time, which bounds a task's memory.
-BATCH_ROWS = 512
+# The expected number of queries, and of candidates, in a tile. It grows with the data between
+# these limits, because a vector is shuffled once for each tile that it is in.
+TILE_ROWS, MAX_TILE_ROWS = 2048, 65_536
+# Cosines worked out at a time, which bounds a task's memory.
+BATCH_COSINES = 2**20
 KMEANS_STEPS = 2
 # Centres are summed in integers of this scale, so that they do not depend on the order of the rows.
 FIXED_POINT = 2**20
 CALIBRATION_QUERIES = 256
 # Cosines that agree to this many decimals are ties, which go to the lowest id.
 DECIMALS = 9
+FINDINGS = pa.schema({"id": pa.int64(), "probe": pa.int32(), "neighbor": pa.int64(), "cosine": pa.float64()})
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,12 +81,13 @@ class _Index:
     """The vectors, with copies set aside, divided into cells."""
 
     def __init__(self, rows: DataFrame, k: int, tile_rows: int):
-        self._rows, self._k, self._tile_rows = rows, k, tile_rows
+        self._rows, self._k = rows, k
         # Among equal vectors, only the k + 1 lowest ids can be anyone's neighbour.
         candidates = top_per_group(rows, ["vector"], ["id"], k + 1, "copy")
         self._candidates = materialize(candidates.withColumn("cell", F.lit(0)))
         self.size = self._candidates.count()
         self.cells = 1
+        self._tile_rows = max(tile_rows, min(MAX_TILE_ROWS, self.size // piece_count(rows.sparkSession)))
 
     @property
     def queries(self) -> DataFrame:
@@ -98,7 +103,7 @@ class _Index:
         self._centres = shared = self._rows.sparkSession.sparkContext.broadcast(centres)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_pieces(batches):
+            for batch in _in_pieces(batches, shared.value):
                 nearest = (_unit_rows(batch["vector"]) @ shared.value.T).argmax(axis=1)
                 yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
@@ -111,7 +116,7 @@ class _Index:
         shared = self._centres
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_pieces(batches):
+            for batch in _in_pieces(batches, shared.value):
                 yield _choose_cells(batch, shared.value, probes)
 
         schema = queries.select("id", "vector", F.lit(None).cast("array<int>").alias("cells")).schema
@@ -139,7 +144,7 @@ class _Index:
             return _best_in_tile(queries, candidates, keep)
 
         tiles = tiled(routed, "query", "candidate").cogroup(tiled(self._candidates, "candidate", "query"))
-        scored = tiles.applyInArrow(score, "id long, probe int, neighbor long, cosine double")
+        scored = tiles.applyInArrow(score, from_arrow_schema(FINDINGS))
         return _ranked(scored, keep).drop("rank")
 
     def answer(self, found: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def _moved_centres(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shared.value.shape, np.int64)
-        for batch in _in_pieces(batches):
+        for batch in _in_pieces(batches, shared.value):
             units = _unit_rows(batch["vector"])
             np.add.at(sums, (units @ shared.value.T).argmax(axis=1), np.rint(units * FIXED_POINT).astype(np.int64))
         slots = np.flatnonzero(sums)
@@ -183,10 +188,12 @@ def _moved_centres(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
 
 
-def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_pieces(batches: Iterable[pa.RecordBatch], targets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces small enough to be multiplied with all `targets` at once."""
+    rows = max(1, BATCH_COSINES // len(targets))
     for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(start, BATCH_ROWS)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -212,10 +219,12 @@ def _choose_cells(queries: pa.RecordBatch, centres: np.ndarray, probes: int) ->
 
 
 def _best_in_tile(queries: pa.Table, candidates: pa.Table, keep: int) -> pa.Table:
+    if not queries or not candidates:
+        return FINDINGS.empty_table()
     candidates = candidates.sort_by("id")
     targets, keep = _unit_rows(candidates["vector"]), min(keep, candidates.num_rows)
     found = []
-    for batch in _in_pieces(iter(queries.to_batches())):
+    for batch in _in_pieces(queries.to_batches(), targets):
         sources = _unit_rows(batch["vector"])
         # One integer per pair that sorts by falling rounded cosine, then by id.
         rounded = np.rint(sources @ targets.T * 10.0**DECIMALS).astype(np.int64)

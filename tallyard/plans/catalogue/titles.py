@@ -48,7 +48,7 @@ def product_search(spark: SparkSession, data_dir: str, phrases: int = 100, resul
         .groupBy("term", "sku", "length")
         .agg(F.count("*").alias("frequency"))
     )
-    holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
+    held_terms = materialize(terms.join(postings.groupBy("term").agg(F.count("*").alias("holders")), "term"))
     worded = F.nullif("length", F.lit(0))
     catalogue = titles.agg(F.struct(F.count(worded).alias("size"), F.avg(worded).alias("mean_length"))).scalar()
 
@@ -56,7 +56,7 @@ def product_search(spark: SparkSession, data_dir: str, phrases: int = 100, resul
     rarity = F.log(1 + (F.col("catalogue.size") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") / F.col("catalogue.mean_length"))
     scores = (
-        lookup(postings, terms.join(holders, "term"), "term", "inner")
+        lookup(postings, held_terms, "term", "inner")
         .withColumn("catalogue", catalogue)
         .groupBy("phrase", "sku")
         .agg(F.sum(rarity * (K1 + 1) * frequency / (frequency + damping)).alias("score"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.strict_json import json_type, members, with_json
-from tallyard.functions.times import day_of, hours_between
+from tallyard.functions.times import day_of
 from tallyard.operators.ordering import Ordering, previous
 from tallyard.sources.tables import load, load_spread
 
@@ -19,6 +19,11 @@ TIMED_FEEDS = {
     "account_changes": ("change_id", "changed_at"),
     "parcel_scans": ("scan_id", "scanned_at"),
 }
+DELAYS = {
+    "over_an_hour_late": timedelta(hours=1),
+    "over_a_day_late": timedelta(days=1),
+    "over_30_days_late": timedelta(days=30),
+}
 
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +46,7 @@ def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col("count") - 1).alias("repeats"),
             F.count_if(happened.isNull()).alias("undated"),
             F.count_if(happened > received).alias("ahead"),
-            F.count_if(received > happened + timedelta(hours=1)).alias("over_an_hour_late"),
-            F.count_if(received > happened + timedelta(days=1)).alias("over_a_day_late"),
-            F.max(hours_between(happened, received)).alias("max_delay_hours"),
+            *(F.count_if(received > happened + delay).alias(name) for name, delay in DELAYS.items()),
         )
     )
 

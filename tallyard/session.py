@@ -26,6 +26,7 @@ DEFAULTS = {
 }
 
 ON_ONE_MACHINE = {
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # The default grows with the heap, and every task clears a whole page however few rows it has.
     "spark.buffer.pageSize": "4m",
@@ -52,7 +53,8 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -25,7 +25,7 @@ def keep_best_offers(messages: DataFrame, out_dir: str) -> StreamingJob:
     When the cheapest seller raises the price or sells out, the runner-up takes over. So every
     seller's last word is kept in `standing_offers`, and the batch's products are decided again.
     """
-    return into_store(messages, out_dir, _merge_offers)
+    return into_store(messages, out_dir, _merge_best_offers)
 
 
 def stream_best_offer(
@@ -36,7 +36,7 @@ def stream_best_offer(
     return Store(spark, replay(keep_best_offers, messages, out_dir, batches)).read(BEST_OFFERS)
 
 
-def _merge_offers(store: Store, messages: DataFrame) -> None:
+def _merge_best_offers(store: Store, messages: DataFrame) -> None:
     parsed = materialize(parse_offers(messages).select(*OFFER_KEY, *MESSAGE_ORDER, "price_cents", "stock", "reason"))
     fresh = parsed.where(F.col("reason").isNull() & F.col("stock").isNotNull()).drop("reason")
     known = store.read_matching(STANDING_OFFERS, fresh.select("sku"), like=fresh)
