@@ -83,7 +83,7 @@ def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, p
 
     def merge(store: Store, changed: DataFrame) -> None:
         changed = materialize(changed)
-        if changed.isEmpty():
+        if BOARD in store.tables and changed.isEmpty():
             return
         risers = changed.join(products.select("sku", "category_id"), "sku")
         leaders = store.read_matching(BOARD, changed.select("view_date"), like=risers)

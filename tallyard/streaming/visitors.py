@@ -51,7 +51,7 @@ def _merge_visitors(store: Store, hits: DataFrame) -> None:
         F.when(shows_product, F.struct(*HIT_ORDER)).alias("last_sku_hit"),
     )
     fresh = materialize(_combined(single_hits))
-    if fresh.isEmpty():
+    if VISITORS in store.tables and fresh.isEmpty():
         return
     was_active = F.col("last_seen") >= clock(store) - DORMANT_AFTER
     # Hits without a visitor have no totals, but they do show that time has passed.
