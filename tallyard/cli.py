@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.jobs import BY_SUBJECT, JOBS, MERGES, STREAMS
 from tallyard.loads.compaction import compact_hits
 from tallyard.loads.hits import load_hits
-from tallyard.session import build_session, local_session
+from tallyard.session import cluster_session, local_session
 from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import SCHEMAS
 from tallyard.streaming.runner import file_stream
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _list_jobs()
         return
     settings = dict(args.conf)
-    args.action(spark or (local_session(settings=settings) if args.local else build_session(settings)), args)
+    args.action(spark or (local_session(settings=settings) if args.local else cluster_session(settings)), args)
 
 
 def _parser() -> ArgumentParser:

@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
     partitions of `rows`. It splits only where both sides come straight out of a shuffle, and no
     later step counts on the join's partitioning. `greatest(key, key)` is the key itself in a form
-    that the optimizer does not see through, which ensures both.
+    that the optimizer does not see through, which ensures both. A session with over 2,000 shuffle
+    partitions also needs `spark.shuffle.accurateBlockSkewedFactor`, as in `session.DEFAULTS`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     opaque = {key: F.greatest(key, key) for key in keys}

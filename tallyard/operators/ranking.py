@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions import ColumnOrName
-from tallyard.session import shuffle_partitions
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by `order`, with its nulls intact."""
-    values = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(*rows.columns)
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key. For wide rows this takes about half the time of `dropDuplicates`."""
+    return top_per_group(rows, keys, keys, 1, "_rank").drop("_rank")
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
@@ -28,12 +30,11 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in column `rank`."""
 
-    def first_of(candidates: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    def first_of(candidates: DataFrame, *groups: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= count)
 
     # Up to this threshold Spark itself applies the limit inside every task, ahead of the shuffle.
-    spark = rows.sparkSession
-    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_of(rows, *keys, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark))))
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
     return first_of(rows, *keys)

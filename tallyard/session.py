@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and the settings that the library reads."""
+"""The sessions that the command line starts, and the settings that the jobs read. They also run in any other."""
 
 from __future__ import annotations
 
@@ -17,6 +17,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so their partition stands out less in bytes than in work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2,000 partitions Spark otherwise records average block sizes, in which no hot key shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches generate the same code again and again. These let it be compiled once.
@@ -25,6 +29,16 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Stream state lies on the executors' disks, and a batch checkpoints only what it changed. That is
+# slower than Spark's default, but does not need the state to fit the heap.
+ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 ON_ONE_MACHINE = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
@@ -34,10 +48,9 @@ ON_ONE_MACHINE = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULTS`, overridden by `settings`. The jobs also run in any other session."""
-    conf = SparkConf().setAll({**DEFAULTS, **(settings or {})}.items())
-    return SparkSession.builder.appName("tallyard").config(conf=conf).getOrCreate()
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on the cluster that `spark-submit` has named."""
+    return _start({**ON_A_CLUSTER, **(settings or {})})
 
 
 def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,7 +61,7 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
-    return build_session({**ON_ONE_MACHINE, **sized, **(settings or {})})
+    return _start({**ON_ONE_MACHINE, **sized, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -76,3 +89,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _start(settings: Mapping[str, str]) -> SparkSession:
+    conf = SparkConf().setAll({**DEFAULTS, **settings}.items())
+    return SparkSession.builder.appName("tallyard").config(conf=conf).getOrCreate()

@@ -19,16 +19,8 @@ from tallyard.sources.batches import BACKFILL_BATCHES, in_batches
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.store import Merge, Store, apply_once
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
 # Merging sessions inside each task first keeps a busy visitor's hits from all being shuffled to one.
-ALWAYS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# State lies on the executors' disks instead of their heaps, and a batch checkpoints only what it changed.
-STATE_ON_DISK = {
-    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 # On a mounted disk a rename is atomic by itself, and Spark's default would start several processes for each.
 MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -56,11 +48,7 @@ class StreamingJob:
         return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        settings = dict(ALWAYS)
-        if self.spark.conf.get(STATE_PROVIDER, None) is None:
-            settings |= STATE_ON_DISK
-        if files.is_mounted(self.spark, self.out_dir):
-            settings |= MOUNTED_CHECKPOINT
+        settings = STREAM_SETTINGS | (MOUNTED_CHECKPOINT if files.is_mounted(self.spark, self.out_dir) else {})
         # A query takes its own copy of the settings as it starts.
         with configured(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint_of(self.out_dir)).start()

@@ -41,12 +41,13 @@ def running_at(intervals: list[tuple], key: int, time: datetime) -> list[int]:
     return [number for own, number, start, end in intervals if own == key and start <= time < (end or datetime.max)]
 
 
-def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark):
+@pytest.mark.parametrize("partitions", ["8", "2500"])
+def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, partitions):
     rows = spark.range(0, 90_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     rows = rows.withColumn("weight", F.rand(1))
     settings = NO_BROADCAST | {
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }

@@ -14,7 +14,7 @@ from tallyard.operators import ordering
 from tallyard.operators.calendars import fill_periods
 from tallyard.operators.ordering import Ordering, numbered
 from tallyard.operators.quantiles import exact_percentiles
-from tallyard.operators.ranking import latest, top_per_group
+from tallyard.operators.ranking import latest, one_per_key, top_per_group
 from tallyard.session import configured
 from tallyard.sources.tables import literal_table
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -89,6 +89,14 @@ def test_the_latest_row_keeps_its_nulls(spark, rows):
     assert_same_rows(rows_of(last), [group[-1] for group in in_groups(rows)])
 
 
+def test_a_task_sends_on_only_one_row_of_a_hot_key(spark, rows):
+    table = literal_table(spark, rows, SCHEMA)
+    for picked in (latest(table, ["key"], ["place"]), one_per_key(table, ["key"])):
+        below_shuffle = executed_plan(picked.where(F.col("value") > 0).select("place")).partition("Exchange")[2]
+        assert "row_number(), 1, Partial" in below_shuffle
+        assert picked.count() == len(in_groups(rows))
+
+
 def test_percentiles_are_exact(spark, either_way):
     draw = random.Random(5)
     values = {"wide": [draw.randrange(500) for _ in range(900)], "even": [1, 2, 3, 4], "single": [7]}

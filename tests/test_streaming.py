@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.loads.accounts import mirror_accounts, mirrored_accounts
-from tallyard.session import configured
+from tallyard.session import ON_A_CLUSTER, configured
 from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
 from tallyard.streaming import landing, offers, parcels, purchases, traffic, visitors
@@ -30,8 +30,8 @@ from tests.support import (
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+def state_as_on_a_cluster(spark):
+    with configured(spark, ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
