@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,28 +79,30 @@ def account_segments(
     size, means, deviations = accounts.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if size == 0:
-        return accounts.withColumn("segment", F.lit(0))
-    scaled = [(log - mean) / sd if sd > 0 else F.lit(0.0) for log, mean, sd in zip(logs, means, deviations)]
+    scaled = [(log - mean) / sd if sd else F.lit(0.0) for log, mean, sd in zip(logs, means, deviations)]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
-    variance = size * max(1, sum(sd > 0 for sd in deviations))
-    model = _best_kmeans(points, segments, good_cost=ACCEPTABLE_SPREAD * variance)
+    clustered, unexplained = _clustered(points, segments, variance=size * sum(map(bool, deviations)))
 
-    members = lifecycle.store_predictions(store, model.transform(points).select(*accounts.columns, "segment"))
+    members = lifecycle.store_predictions(store, clustered.drop("features"))
     centres = members.groupBy("segment").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, scaled)).alias("centre"),
         *(F.expm1(F.avg(log)).alias(name) for name, log in zip(HABITS, logs)),
     )
     store.replace(SEGMENTS, centres)
-    lifecycle.publish(store, "account segments", unexplained_variance=model.summary.trainingCost / variance)
+    lifecycle.publish(store, "account segments", unexplained_variance=unexplained)
     return members
 
 
-def _best_kmeans(points: DataFrame, segments: int, good_cost: float) -> KMeansModel:
-    models = []
+def _clustered(points: DataFrame, segments: int, variance: float) -> tuple[DataFrame, float]:
+    """The points with their `segment`, and the share of their total `variance` that the segments leave unexplained."""
+    if variance == 0:
+        return points.withColumn("segment", F.lit(0)), 0.0
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    kmeans, models = KMeans(k=segments, maxIter=50, tol=0.01, solver="row", predictionCol="segment"), []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= good_cost:
+        models.append(kmeans.setSeed(seed).fit(points))
+        if models[-1].summary.trainingCost <= ACCEPTABLE_SPREAD * variance:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points), best.summary.trainingCost / variance

@@ -36,7 +36,7 @@ def product_category_model(
         )
     )
     is_earlier = F.col("listed_on") < cutoff
-    examples = listings.where(is_earlier & F.col("actual_root").isNotNull())
+    examples = listings.where(is_earlier & F.col("actual_root").isNotNull() & (F.size("words") > 0))
     model = lifecycle.train(
         store,
         examples.select("words", F.col("actual_root").cast("string").alias("root")),

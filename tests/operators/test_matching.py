@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -125,5 +125,7 @@ def test_approximate_neighbours_are_mostly_true_and_repeatable(spark, vectors):
 
 
 @pytest.mark.parametrize("search", [exact_neighbors, approximate_neighbors])
-def test_no_vectors_have_no_neighbours(spark, search):
-    assert search(literal_table(spark, [], VECTORS), 5).isEmpty()
+@pytest.mark.parametrize("size", [0, 3])
+def test_fewer_vectors_than_neighbours_wanted(spark, vectors, search, size):
+    found = search(literal_table(spark, enumerate(vectors[:size].tolist()), VECTORS), 5)
+    assert set(rows_of(found, "id", "neighbor")) == set(permutations(range(size), 2))

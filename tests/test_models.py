@@ -154,6 +154,14 @@ def test_segments_are_tight_and_stored_with_their_centres(spark, run, out_dir):
     assert np.array([centre for *_, centre in stored]) == pytest.approx(centres)
 
 
+@pytest.mark.parametrize("spends", [[], [5], [5, 5, 5], [5, 900], [5, 5, 900]])
+def test_fewer_kinds_of_accounts_than_segments_get_one_each(spark, tmp_path, spends):
+    order = {"revision": 1, "order_status": "placed", "placed_at": at()}
+    orders = [order | {"order_id": n, "account_id": n, "total_cents": cents} for n, cents in enumerate(spends)]
+    found = set(rows_of(account_segments(spark, write_tables(tmp_path, shop_orders=orders)), "spend_cents", "segment"))
+    assert len(found) == len({segment for _, segment in found}) == len(set(spends))
+
+
 def test_planted_themes_are_recovered(spark, tmp_path, out_dir):
     # The reviews are made up from two lists of words.
     themes = ["parcel late courier box delivery tracking damaged slow", "fabric soft colour size fit cotton wash seam"]
