@@ -66,8 +66,9 @@ def _parser() -> ArgumentParser:
 
     merge = command("merge", _merge, "Merge one batch of a feed into stored tables.")
     merge.add_argument("table", choices=MERGES)
-    merge.add_argument("batch", help="the batch's file or folder; one that has been merged before is skipped")
+    merge.add_argument("batch", help="the batch's file or folder")
     merge.add_argument("out_dir")
+    merge.add_argument("--name", help="a batch whose name has been merged before is skipped; default: its path")
     merge.add_argument("--format", choices=FEED_FORMATS, default="parquet")
 
     streams = command("stream", _stream, "Run a streaming job on the files that arrive in a folder.")
@@ -154,7 +155,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     merge, feed = MERGES[args.table]
     rows = spark.read.schema(SCHEMAS[feed]).load(args.batch, args.format, mode="FAILFAST")
-    print("merged" if apply_once(merge, rows, args.out_dir, args.batch) else "merged before")
+    print("merged" if apply_once(merge, rows, args.out_dir, args.name or args.batch) else "merged before")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

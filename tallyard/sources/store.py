@@ -145,14 +145,17 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes. They may be deleted once no running job reads or writes them."""
-        used = {folder.partition("/")[0] for table in self._tables.values() for folder in table.folders}
-        used.update(self._commit.exports.values())
-        return [
-            f"{self.folder}/{name}/{folder}"
-            for name in files.children(self.spark, self.folder)
-            for folder in files.children(self.spark, f"{self.folder}/{name}")
-            if folder.startswith("write=") and folder not in used
-        ]
+        used = {f"{name}/{folder}" for name, table in self._tables.items() for folder in table.folders}
+        used |= {f"{name}/{folder}" for name, folder in self._commit.exports.items()}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def inside(path: str) -> list[str]:
+            return [f"{path}/{child}" for child in files.children(self.spark, f"{self.folder}/{path}")]
+
+        names = files.children(self.spark, self.folder)
+        writes = [path for name in names for path in inside(name) if path.startswith(f"{name}/write=")]
+        paths = [path for write in writes for path in (inside(write) if write in partly_used else [write])]
+        return [f"{self.folder}/{path}" for path in paths if path not in used]
 
     def _folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders) if name in self._tables else []

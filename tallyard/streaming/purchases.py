@@ -15,7 +15,15 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 from tallyard.streaming.arrivals import is_timely, timely_hits
-from tallyard.streaming.runner import StreamingJob, advance_clock, clock, into_folder, into_store, replay
+from tallyard.streaming.runner import (
+    StreamingJob,
+    advance_clock,
+    clock,
+    into_folder,
+    into_store,
+    replay,
+    require_unchanged,
+)
 
 ALERTS, UNDECIDED_CARTS, RECENT_PURCHASES = "alerts", "undecided_carts", "recent_purchases"
 
@@ -29,8 +37,10 @@ def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) ->
 
     Clicks are dealt out over `lanes` and the far rarer purchases copied to each, so a very busy
     visitor's state is shared by several tasks. Either side is dropped once it can no longer match.
-    The number of lanes must stay the same for the life of a checkpoint.
+    Against a visitor with a third of all clicks, the square root of the shuffle partitions is a
+    good number of lanes. It cannot be changed for the life of a checkpoint.
     """
+    require_unchanged(hits.sparkSession, out_dir, "lanes", lanes)
     hits = hits.where(F.col("visitor_id").isNotNull())
     clicks = timely_hits(hits.where(is_hit("click")), "click_time").select(
         "visitor_id",

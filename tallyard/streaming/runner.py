@@ -59,6 +59,15 @@ def checkpoint_of(out_dir: str) -> str:
     return f"{out_dir}/_checkpoint"
 
 
+def require_unchanged(spark: SparkSession, out_dir: str, option: str, value: int) -> None:
+    """Record an option that shapes a job's state on its first run, and refuse any other value on later ones."""
+    record = f"{out_dir}/_options/{option}"
+    recorded = files.children(spark, record)
+    if recorded and recorded != [str(value)]:
+        raise ValueError(f"the state in {out_dir} was built with {option}={recorded[0]}, not {value}")
+    files.ensure_folder(spark, f"{record}/{value}")
+
+
 def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for the files that appear in a folder or its subfolders, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

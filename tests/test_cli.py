@@ -49,6 +49,7 @@ def test_lists_and_times_are_parsed(tallyard, small_dir):
 def test_a_batch_is_merged_once_and_its_table_can_be_shown(tallyard, small_dir, out_dir):
     command = ["merge", "orders", f"{small_dir}/shop_orders.parquet", out_dir]
     assert [tallyard(*command), tallyard(*command)] == ["merged\n", "merged before\n"]
+    assert tallyard(*command, "--name", "second delivery") == "merged\n"
     assert tallyard("show", out_dir) == "orders\n"
     assert "first_received_at" in tallyard("show", out_dir, "orders")
     assert tallyard("unused", out_dir) == ""

@@ -100,6 +100,8 @@ def test_only_crowded_partitions_are_merged_and_only_wanted_ones_read(spark, out
     assert rows_of(store.read("t")) == [(MONDAY, 0), (TUESDAY, 0), (TUESDAY, 1), (TUESDAY, 2)]
     assert folders_read(store.read("t", partitions=[MONDAY])) == monday
     assert len(folders_read(store.read("t", partitions=[TUESDAY]))) == 1
+    first, second, third, _ = sorted(map(str, Path(out_dir, "t").iterdir()))
+    assert store.unused_folders() == [f"{first}/day={TUESDAY}", second, third]
 
 
 def test_reading_by_key_pushes_the_range_into_the_scan(spark, out_dir, pairs):

@@ -106,6 +106,8 @@ def test_a_click_may_arrive_after_its_purchase_and_old_hits_are_let_go(spark, de
     assert rows_of(spark.read.parquet(out_dir), "click_id", "purchase_id") == [(1, 3), (4, 3)]
     # The two last hits once for spotting repeats, and in the join the click once and the purchase for two days.
     assert state_rows(finished) == 5
+    with pytest.raises(ValueError, match="lanes=1"):
+        deliver(partial(job, lanes=2))
 
 
 def test_an_abandoned_cart_raises_one_alert_without_its_visitor_returning(deliver, stored):
