@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, following, previous
 from tallyard.operators.ranking import latest
 from tallyard.plans.shop import ACCOUNT_COLUMNS, CHANGE_ORDER, is_delete, last_changes
@@ -17,6 +18,7 @@ from tallyard.streaming.runner import StreamingJob, into_store, replay
 LAST_CHANGES, CHANGE_LOG, HISTORY = "last_changes", "change_log", "history"
 
 TRACKED = ("country", "tier")
+VERSION_KEY = ("account_id", "valid_from")
 
 
 def mirror_accounts(changes: DataFrame, out_dir: str) -> StreamingJob:
@@ -49,13 +51,27 @@ def merge_history(store: Store, changes: DataFrame) -> None:
     """Merge a batch of changes into the table `history` of each account's country and tier over time.
 
     A late change can split or join versions, and can give effect to a change that had none. So the
-    tracked part of the log is kept, and the versions of the batch's accounts are derived again.
+    tracked part of the log is kept, and an account's versions are derived again from the time of
+    its earliest change in the batch. Older ones stay as they are, however many there are.
     """
     fresh = changes.select("account_id", *CHANGE_ORDER, "change_type", *TRACKED)
-    touched = changes.select("account_id")
-    known = materialize(store.read_matching(CHANGE_LOG, touched, like=fresh))
-    store.append(CHANGE_LOG, fresh.distinct().join(known, "change_id", "anti"), sort_by=["account_id"])
-    store.upsert(HISTORY, _versions(fresh.unionByName(known)), key=["account_id"], clearing=touched.distinct())
+    if HISTORY not in store.tables:
+        store.append(CHANGE_LOG, fresh.distinct(), sort_by=["changed_at"])
+        store.upsert(HISTORY, _versions(fresh), key=VERSION_KEY)
+        return
+    starts = materialize(fresh.groupBy("account_id").agg(F.min("changed_at").alias("since")))
+    since, changed_at, valid_to = F.col("since"), F.col("changed_at"), F.col("valid_to")
+    recent = store.read(CHANGE_LOG).where(changed_at >= starts.agg(F.min(since)).scalar())
+    known = materialize(lookup(recent, starts, "account_id", "inner").where(changed_at >= since).drop("since"))
+    stale = lookup(store.read(HISTORY), starts, "account_id", "inner").where(valid_to.isNull() | (valid_to >= since))
+    stale = materialize(stale)
+    # The version that was running at that time stands in for all changes before it.
+    running = stale.where(F.col("valid_from") < since).select(
+        "account_id", F.col("valid_from").alias("changed_at"), F.lit("update").alias("change_type"), *TRACKED
+    )
+    log = fresh.unionByName(known).unionByName(running, allowMissingColumns=True)
+    store.append(CHANGE_LOG, fresh.subtract(known), sort_by=["changed_at"])
+    store.upsert(HISTORY, _versions(log), key=VERSION_KEY, clearing=stale)
 
 
 def accounts_history(

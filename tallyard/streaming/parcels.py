@@ -7,7 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, following, max_before
+from tallyard.operators.ranking import latest
 from tallyard.plans.shop import SCAN_ORDER
 from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
@@ -24,7 +26,8 @@ def watch_parcels(scans: DataFrame, out_dir: str) -> StreamingJob:
     """Keep a table of the silences of over three days that parcels have before their delivery.
 
     No scan is ever too late: it can shorten or withdraw a stall long after. A watermark would lose
-    such scans, so all are kept, and each batch works out the silences of its own parcels again.
+    such scans, so all are kept, and a batch works out each of its parcels again from its earliest
+    scan of that parcel on.
     """
     return into_store(scans, out_dir, _merge_scans)
 
@@ -44,23 +47,32 @@ def stream_stalled_parcels(
 def _merge_scans(store: Store, scans: DataFrame) -> None:
     """Update `silences`: the stalls, and the last scans of parcels under way, which may yet become stalls."""
     is_stall = F.coalesce("resumed_at", advance_clock(store, scans)) > F.col("stalled_since") + STALLED_AFTER
-    scans = scans.select("parcel_no", *SCAN_ORDER, "carrier", "site", "scan_type")
+    is_delivery = (F.col("scan_type") == "delivered").alias("is_delivery")
+    scans = scans.select("parcel_no", *SCAN_ORDER, "carrier", "site", is_delivery)
     store.append(SCANS, scans, sort_by=["parcel_no"])
-    touched = scans.select("parcel_no")
-    if SILENCES in store.tables:
-        touched = touched.union(store.read(SILENCES).where(~F.col("is_stall") & is_stall).select("parcel_no"))
-    touched = materialize(touched.distinct())
-
-    history = materialize(store.read_matching(SCANS, touched))
-    by_parcel = Ordering.of(history, ["parcel_no"], SCAN_ORDER)
-    is_delivery = F.col("scan_type") == "delivered"
-    timeline = by_parcel.scan(
-        by_parcel.distinct(history), resumed_at=following("scanned_at"), was_delivered=max_before(is_delivery)
-    )
-    silences = (
-        timeline.where(~F.greatest("was_delivered", is_delivery))
+    affected = materialize(_affected_scans(store, scans))
+    silences = _silences(affected).withColumn("is_stall", is_stall).where(is_stall | F.col("resumed_at").isNull())
+
+    stored = store.read(SILENCES, like=silences)
+    timed_out = stored.where(~F.col("is_stall") & is_stall).join(affected, "scan_id", "anti")
+    changed = silences.unionByName(timed_out.withColumn("is_stall", F.lit(True)))
+    store.upsert(SILENCES, changed, key=["scan_id"], clearing=stored.join(affected, "scan_id", "semi"))
+
+
+def _affected_scans(store: Store, batch: DataFrame) -> DataFrame:
+    """Each parcel's scans from its earliest in the batch on, and one from before: a delivery, or else the last."""
+    starts = materialize(batch.groupBy("parcel_no").agg(F.min("scanned_at").alias("since")))
+    history = lookup(store.read_matching(SCANS, starts.select("parcel_no")), starts, "parcel_no", "inner")
+    is_earlier = F.col("scanned_at") < F.col("since")
+    before = latest(history.where(is_earlier), ["parcel_no"], ["is_delivery", *SCAN_ORDER])
+    return history.where(~is_earlier).distinct().unionByName(before).drop("since")
+
+
+def _silences(scans: DataFrame) -> DataFrame:
+    """Each scan before its parcel's first delivery, with the time at which the next one came."""
+    return (
+        Ordering.of(scans, ["parcel_no"], SCAN_ORDER)
+        .scan(scans, resumed_at=following("scanned_at"), was_delivered=max_before("is_delivery"))
+        .where(~F.greatest("was_delivered", "is_delivery"))
         .select("scan_id", "parcel_no", "carrier", "site", F.col("scanned_at").alias("stalled_since"), "resumed_at")
-        .withColumn("is_stall", is_stall)
-        .where(F.col("is_stall") | F.col("resumed_at").isNull())
     )
-    store.upsert(SILENCES, silences, key=["parcel_no"], clearing=touched)

@@ -140,6 +140,9 @@ def test_late_changes_split_and_join_versions_of_an_account(spark, out_dir):
     assert history_after(change(1, "basic"), change(5, "basic")) == [(at(1), None, "basic")]
     assert history_after(change(3, "plus")) == [(at(1), at(3), "basic"), (at(3), at(5), "plus"), (at(5), None, "basic")]
     assert history_after(change(3, "basic") | {"change_id": 99}, change(8, None)) == [(at(1), at(8), "basic")]
+    assert history_after(change(9, "basic")) == [(at(1), at(8), "basic"), (at(9), None, "basic")]
+    last_write = max(Path(out_dir, accounts.HISTORY).iterdir())
+    assert pq.read_table(last_write)["valid_from"].to_pylist() == [at(9)]
 
 
 def test_facts_that_lost_lines_are_not_published(spark, small_dir, out_dir):
