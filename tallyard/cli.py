@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
@@ -35,19 +35,38 @@ RESULT_FORMATS = (*FEED_FORMATS, "csv")
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command, in the given session or in a new one."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tallyard").setLevel(logging.INFO)
     if args.command == "list":
         _list_jobs()
-        return
-    settings = dict(args.conf)
-    args.action(spark or (local_session(settings=settings) if args.local else cluster_session(settings)), args)
+    else:
+        args.action(spark or _session(args), args)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallyard", description=__doc__)
+def run_one_of(
+    jobs: Iterable[Callable], program: str, summary: str, argv: Sequence[str] | None, spark: SparkSession | None
+) -> None:
+    """A command line like `run` for other jobs of `(spark, data_dir, ...)`."""
+    parser = _session_parser(program, summary)
+    _with_jobs(parser, jobs)
+    args = parser.parse_args(argv)
+    _run(spark or _session(args), args)
+
+
+def _session_parser(program: str, summary: str) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=summary)
     parser.add_argument("--local", action="store_true", help="run on this machine's cores instead of a cluster")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
+    return parser
+
+
+def _session(args: Namespace) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyard").setLevel(logging.INFO)
+    settings = dict(args.conf)
+    return local_session(settings=settings) if args.local else cluster_session(settings)
+
+
+def _parser() -> ArgumentParser:
+    parser = _session_parser("tallyard", __doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, summary: str) -> ArgumentParser:
@@ -57,10 +76,7 @@ def _parser() -> ArgumentParser:
 
     commands.add_parser("list", help="List the jobs that `run` takes.")
 
-    jobs = command("run", _run, "Run a job on a folder of input tables.").add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        _with_output(_with_parameters(jobs.add_parser(name), job))
-
+    _with_jobs(command("run", _run, "Run a job on a folder of input tables."), JOBS.values())
     _with_parameters(command("load-hits", _run, "Load new JSON files of web hits."), load_hits)
     _with_output(_with_parameters(command("compact-hits", _run, "Compact a table of web hits."), compact_hits))
 
@@ -89,8 +105,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _with_jobs(parser: ArgumentParser, jobs: Iterable[Callable]) -> None:
+    names = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        _with_output(_with_parameters(names.add_parser(job.__name__, help=_summary(job).replace("%", "%%")), job))
+
+
 def _with_parameters(parser: ArgumentParser, job: Callable) -> ArgumentParser:
-    """Offer the job's parameters: those without a default by position, the others as options."""
+    """Offer the job's parameters: those without a default by position, the others as options.
+
+    `--out-dir` is required. Without it a job writes to scratch space, which ends with the command.
+    """
     parser.description, parser.formatter_class = inspect.getdoc(job), RawDescriptionHelpFormatter
     parser.set_defaults(job=job)
     for parameter in _parameters(job):
@@ -104,7 +129,8 @@ def _with_parameters(parser: ArgumentParser, job: Callable) -> ArgumentParser:
                 type=reader,
                 nargs="+" if get_origin(hint) is Sequence else None,
                 default=parameter.default,
-                help="default: %(default)s",
+                required=parameter.name == "out_dir",
+                help="where the job keeps its tables" if parameter.name == "out_dir" else "default: %(default)s",
             )
     return parser
 

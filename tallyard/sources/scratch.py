@@ -6,28 +6,30 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.session import configured
 from tallyard.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may go without one, and gets a temporary one."""
+    """The cluster's checkpoint folder. Only a local session may go without one, and uses the temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -50,11 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy.
 
     This cuts lineage as `checkpoint()` does. In addition, later readers can prune columns and the
-    optimizer learns the true size, which decides whether a join may broadcast.
+    optimizer learns the true size, which decides whether a join may broadcast. The shuffle files
+    that led to the copy are released at once, so a job of many steps needs the disk of its largest.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with configured(spark, RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
