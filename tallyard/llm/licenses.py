@@ -18,8 +18,8 @@ from tallyard.llm.columns import ascii_lower, constant_rows, let, text_key, whol
 from tallyard.llm.license_templates import TEMPLATES, Template
 from tallyard.operators.joins import lookup
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java matches listed characters far faster than ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # For the edit distance, each word of a template is written as one character of this range.
 FIRST_SYMBOL, LAST_SYMBOL = 0x100, 0xD7FF
 # An inexact span yields to a better one that covers this share of it.
