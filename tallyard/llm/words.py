@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +81,13 @@ class Lists:
         return np.asarray(pa.array(keys).dictionary_encode().indices)
 
     def distinct(self) -> Lists:
-        """Each list without the values that it has held before."""
-        return self.where(np.diff(np.maximum.accumulate(self.classes()), prepend=-1) > 0)
+        """Each list's distinct values, sorted."""
+        values = self.values.copy()
+        for start, end in pairwise(self.offsets.tolist()):
+            values[start:end].sort()
+        is_new = np.append(values != np.roll(values, 1), True)
+        is_new[self.offsets] = True
+        return self.holding(values).where(is_new[:-1])
 
 
 @dataclass(frozen=True)
