@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from tallyard.llm.columns import whole_text
 
 # Working memory is some dozen times this, or the longest text if that is larger: texts are never cut.
 BATCH_BYTES = 3 * 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 
@@ -31,6 +32,7 @@ def per_text(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
             for part in bounded_slices(pc.binary_length(texts)):
                 yield record_batch(compute(texts[part]), layout).to_struct_array()
 
+    _send_small_batches(SparkSession.active())
     return F.arrow_udf(run, fields)(whole_text())
 
 
@@ -43,6 +45,7 @@ def map_texts(rows: DataFrame, compute: Callable[..., Columns], schema: str, *ot
             for part in bounded_slices(pc.binary_length(batch.column(0))):
                 yield record_batch(compute(*batch[part].columns), layout)
 
+    _send_small_batches(rows.sparkSession)
     return rows.select(whole_text().alias("text"), *others).mapInArrow(run, schema)
 
 
@@ -56,3 +59,10 @@ def bounded_slices(sizes: pa.Array) -> Iterator[slice]:
 def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     """Named arrays as a batch in the order and the types of `layout`."""
     return pa.record_batch({name: columns[name] for name in layout.names}).cast(layout)
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless its owner has. Spark's default costs each task 200 MB off the heap."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        # Spark closes a batch only after it has passed the bound.
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES * 9 // 10)
