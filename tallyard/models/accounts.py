@@ -34,13 +34,13 @@ def repeat_purchase_model(
     """For each account that ordered before the cutoff, the probability that it orders in the `days` from then on.
 
     A logistic regression learns from the same question asked `days` earlier, whose answers all
-    lie before the cutoff. `ordered_again` is what then really happened.
+    lie before the cutoff. If the history is too short for that, the question is asked at its middle.
+    With no history to split, everyone gets one half. `ordered_again` is what then really happened.
     """
     store = Store(spark, out_dir)
     orders = account_orders(load(spark, data_dir, "shop_orders"))
     orders = materialize(orders.select("account_id", day_of("placed_at").alias("day")))
-    examples = _buyers_at(orders, cutoff - timedelta(days=days), days)
-    examples = materialize(examples.withColumn("label", F.col("ordered_again").cast("double")))
+    examples = materialize(_examples(orders, cutoff, days))
     model = lifecycle.train(store, examples, LogisticRegression(family="binomial", regParam=0.001))
     scored = model.transform(_buyers_at(orders, cutoff, days))
     predictions = lifecycle.store_predictions(
@@ -50,6 +50,18 @@ def repeat_purchase_model(
     return predictions
 
 
+def _examples(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
+    """The `features` and the `label` of each buyer at an earlier cutoff."""
+    history = (cutoff - (orders.agg(F.min("day")).first()[0] or cutoff)).days
+    span = days if history > days else history // 2
+    if span > 0:
+        buyers = _buyers_at(orders, cutoff - timedelta(days=span), span)
+        return buyers.select("features", F.col("ordered_again").cast("double").alias("label"))
+    lifecycle.log.warning("repeat purchases: under two days of orders before %s, so the model is constant", cutoff)
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), 1 + len(COUNTED_SPANS)))
+    return orders.sparkSession.range(2).select(blank.alias("features"), F.col("id").cast("double").alias("label"))
+
+
 def _buyers_at(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Each past buyer's `features` as they stood at the cutoff, and whether they `ordered_again` in the days after."""
     age = F.datediff(F.lit(cutoff), "day")

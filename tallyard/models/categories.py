@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 
-VOCABULARY = 2**18
+HASHED_WORDS = 2**17
 
 
 def product_category_model(
@@ -26,7 +26,8 @@ def product_category_model(
     """For each product listed from the cutoff on, the root category predicted from its title, beside the actual one.
 
     Complement naive Bayes learns from the earlier listings. Unlike the plain kind, it does not
-    favour the largest categories when examples are few.
+    favour the largest categories when examples are few. Words are hashed, so all of them count.
+    A title without words gets the most frequent root.
     """
     store = Store(spark, out_dir)
     roots = category_ancestry(load(spark, data_dir, "categories")).where("is_root")
@@ -36,12 +37,12 @@ def product_category_model(
         )
     )
     is_earlier = F.col("listed_on") < cutoff
-    examples = listings.where(is_earlier & F.col("actual_root").isNotNull() & (F.size("words") > 0))
+    examples = listings.where(is_earlier & F.col("actual_root").isNotNull())
     model = lifecycle.train(
         store,
         examples.select("words", F.col("actual_root").cast("string").alias("root")),
         StringIndexer(inputCol="root", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
         NaiveBayes(modelType="complement"),
     )
     indexer, vectorizer, classifier = model.stages

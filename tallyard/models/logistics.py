@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
 
-# The most features for which Spark solves a linear regression in a single pass.
-MAX_TRAITS = 4096
+# Traits are hashed into this many features, so that none is left out however many there are.
+HASHED_TRAITS = 2**14
 LEVEL_HALF_LIFE_DAYS = 28
 # A weekday's factor starts from this many average days, which steadies it while a depot is new.
 PRIOR_DAYS = 1
@@ -54,8 +54,8 @@ def transit_time_model(
     model = lifecycle.train(
         store,
         examples.withColumn("label", F.log1p("actual_hours")),
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        LinearRegression(regParam=0.005),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_TRAITS),
+        LinearRegression(regParam=0.005, solver="l-bfgs", maxIter=30),
     )
     hours = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), lifecycle.DECIMALS).alias("predicted_hours")
     scored = model.transform(parcels.where(F.col("started_at") >= moment(cutoff)))

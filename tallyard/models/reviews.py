@@ -4,32 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import words
 from tallyard.functions.times import moment
 from tallyard.models import lifecycle
+from tallyard.operators.ranking import top_per_group
+from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
-from tallyard.sources.tables import literal_table, load, load_spread
+from tallyard.sources.tables import load
 
 TOPICS = "topics"
 
 HASHED_WORDS = 2**16
-TOPIC_VOCABULARY = 20_000
+HASHED_TOPIC_WORDS = 2**14
 LEADING_WORDS = 8
-# Online LDA updates its themes after each of this many mini-batches. Together they are the size of
-# two passes over the reviews, or of more where a mini-batch would otherwise be too small to learn from.
-TOPIC_UPDATES = 40
-MIN_BATCH_REVIEWS = 1500
-# A word in fewer reviews than this is noise. In a small collection, this share of them is enough.
-MIN_WORD_REVIEWS = 20
-MIN_WORD_SHARE = 0.003
+# LDA updates its themes after each of this many passes over all reviews.
+TOPIC_PASSES = 15
 
 
 def review_sentiment_model(
@@ -67,48 +64,46 @@ def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The themes of the reviews, found by latent Dirichlet allocation.
 
     One row per review and `topic`, with the theme's `leading_words` and its `weight` in the review.
-    A review's weights add up to 1, and are equal if it has no known word. The themes alone are in
-    the table `topics`.
+    A review's weights add up to 1, and are equal if it has only stop words. The themes alone are in
+    the table `topics`. Words are hashed, so every word of every review takes part.
     """
     store = Store(spark, out_dir)
-    reviews = load_spread(spark, data_dir, "reviews").select("review_id", words("review_text").alias("words"))
-    size = max(1, load(spark, data_dir, "reviews").count())
-    min_reviews = max(1, min(MIN_WORD_REVIEWS, MIN_WORD_SHARE * size))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    terms = F.array_except(words("review_text"), stop_words).alias("terms")
+    reviews = load(spark, data_dir, "reviews").repartition(shuffle_partitions(spark), "review_id")
+    reviews = materialize(reviews.select("review_id", terms))
     model = lifecycle.train(
         store,
         reviews,
-        StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en_US"),
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=min_reviews, binary=True
-        ),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TOPIC_WORDS),
         LDA(
             k=topics,
             seed=0,
-            maxIter=TOPIC_UPDATES,
-            subsamplingRate=min(1.0, max(2 / TOPIC_UPDATES, MIN_BATCH_REVIEWS / size)),
-            learningOffset=1.0,
+            maxIter=TOPIC_PASSES,
+            subsamplingRate=1.0,
+            learningOffset=0.001,
             docConcentration=[0.5],
             optimizeDocConcentration=False,
         ),
     )
-    vocabulary = model.stages[1].vocabulary
-    leading = _leading_words(model.stages[2], vocabulary)
-    themes = literal_table(spark, enumerate(leading), "topic int, leading_words string")
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / topics), topics))
-    weights = lifecycle.store_predictions(
-        store,
-        model.transform(reviews)
-        .select("review_id", vector_to_array("topicDistribution").alias("mix"))
-        .select("review_id", F.posexplode(mix).alias("topic", "weight")),
-    )
-    store.replace(TOPICS, themes)
-    lifecycle.publish(store, "review topics", vocabulary=len(vocabulary))
-    return weights.join(F.broadcast(themes), "topic").select("review_id", "topic", "weight", "leading_words")
+    mixes = model.transform(reviews).select("review_id", "terms", vector_to_array("topicDistribution").alias("mix"))
+    weighted = materialize(mixes).select("review_id", "terms", F.posexplode(mix).alias("topic", "weight"))
+    weights = lifecycle.store_predictions(store, weighted.drop("terms"))
+    store.replace(TOPICS, _leading_words(weighted))
+    lifecycle.publish(store, "review topics", reviews=reviews.count())
+    themed = weights.join(F.broadcast(store.read(TOPICS)), "topic", "left").fillna("", "leading_words")
+    return themed.select("review_id", "topic", "weight", "leading_words")
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each theme, the words that set it apart most. Its most frequent ones would be those of all reviews."""
-    weights = model.topicsMatrix().toArray()
-    chances = weights / weights.sum(axis=0)
-    distinction = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
-    return [" ".join(vocabulary[word] for word in np.argsort(-theme)[:LEADING_WORDS]) for theme in distinction.T]
+def _leading_words(weighted: DataFrame) -> DataFrame:
+    """For each theme, the words that set its reviews apart most. Its most frequent ones would be those of all."""
+    uses = weighted.select("topic", "weight", F.explode("terms").alias("word"))
+    masses = materialize(uses.groupBy("topic", "word").agg(F.sum("weight").alias("mass")))
+    sizes = masses.groupBy("topic").agg(F.sum("mass").alias("size"))
+    chance = F.col("mass") / F.col("size")
+    distinction = chance * F.log(chance / F.avg(chance).over(Window.partitionBy("word")))
+    scored = masses.join(F.broadcast(sizes), "topic").withColumn("distinction", distinction)
+    leaders = top_per_group(scored, ["topic"], [F.desc("distinction"), "word"], LEADING_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words"))

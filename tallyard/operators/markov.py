@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import literal_table
 
-DENSE_STATES = 300
 NEGLIGIBLE = 1e-15
 
 
-def expected_visits(states: DataFrame, steps: DataFrame, *, dense_states: int = DENSE_STATES) -> DataFrame:
+def expected_visits(states: DataFrame, steps: DataFrame) -> DataFrame:
     """The expected number of `visits` to `dst` on a walk that starts at `src`, the start included.
 
     `states` has a `state` column and `steps` has `src`, `dst` and `probability`. What a state's
     probabilities lack to 1 is its chance of ending the walk, and every walk must be able to end.
 
-    The answer is the matrix 1 + Q + Q^2 + ... . Up to `dense_states` states, a matrix of under a
-    megabyte, it is found by inversion. Beyond that Spark sums the series, doubling its length in
-    each pass.
+    The answer is the matrix 1 + Q + Q^2 + ... . Each pass doubles the length of that series, and
+    there is a row only for a pair of states that some walk connects.
     """
-    names = [row.state for row in states.take(dense_states + 1)]
-    if len(names) <= dense_states:
-        return _by_inversion(states, sorted(names), steps)
     visits = states.select(F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(1.0).alias("visits"))
     power = materialize(steps.select("src", "dst", F.col("probability").alias("visits")))
     while not power.where(F.col("visits") > NEGLIGIBLE).isEmpty():
@@ -34,17 +27,6 @@ def expected_visits(states: DataFrame, steps: DataFrame, *, dense_states: int =
     return visits
 
 
-def _by_inversion(states: DataFrame, names: list, steps: DataFrame) -> DataFrame:
-    place = {name: number for number, name in enumerate(names)}
-    staying = np.identity(len(names))
-    for step in steps.collect():
-        staying[place[step.src], place[step.dst]] -= step.probability
-    inverse = np.linalg.inv(staying).clip(min=0)
-    cells = [(names[src], names[dst], visits) for (src, dst), visits in np.ndenumerate(inverse)]
-    kind = dict(states.dtypes)["state"]
-    return literal_table(states.sparkSession, cells, f"src {kind}, dst {kind}, visits double")
-
-
 def _product_terms(first: DataFrame, second: DataFrame) -> DataFrame:
     paths = first.toDF("src", "via", "there").join(second.toDF("via", "dst", "onward"), "via")
     return paths.select("src", "dst", (F.col("there") * F.col("onward")).alias("visits"))

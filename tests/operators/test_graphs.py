@@ -97,14 +97,13 @@ def test_a_graph_without_edges_has_no_nodes(spark, operator):
     assert operator(literal_table(spark, [], WEIGHTED)).isEmpty()
 
 
-@pytest.mark.parametrize("dense_states", [0, 100])
-def test_expected_visits_equal_the_sum_over_all_walks(spark, dense_states):
-    chance = np.array([[0.1, 0.2, 0.0], [0.0, 0.0, 0.3], [0.2, 0.0, 0.0]])
+@pytest.mark.parametrize("chains", [1, 120])
+def test_expected_visits_equal_the_sum_over_all_walks(spark, chains):
+    chance = np.kron(np.identity(chains), [[0.1, 0.2, 0.0], [0.0, 0.0, 0.3], [0.2, 0.0, 0.0]])
     steps = [(*edge, value) for edge, value in np.ndenumerate(chance) if value]
     visits = expected_visits(
-        literal_table(spark, [(0,), (1,), (2,)], "state int"),
+        literal_table(spark, zip(range(len(chance))), "state int"),
         literal_table(spark, steps, "src int, dst int, probability double"),
-        dense_states=dense_states,
     )
     summed = sum(np.linalg.matrix_power(chance, length) for length in range(60))
-    assert_same_rows(rows_of(visits), [(*edge, float(value)) for edge, value in np.ndenumerate(summed)])
+    assert_same_rows(rows_of(visits), [(*edge, float(value)) for edge, value in np.ndenumerate(summed) if value])

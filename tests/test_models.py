@@ -226,3 +226,35 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(
 def test_a_model_without_examples_says_so(spark, small_dir):
     with pytest.raises(ValueError, match="no examples"):
         review_sentiment_model(spark, small_dir, cutoff=date(2000, 1, 1))
+
+
+@pytest.mark.parametrize("days_before", [[1], [1, 5, 5, 12, 20, 28]])
+def test_a_short_history_still_gives_every_buyer_a_probability(spark, tmp_path, days_before):
+    order = {"revision": 1, "order_status": "placed"}
+    orders = [
+        order | {"order_id": number, "account_id": number % 4, "placed_at": datetime(2024, 6, 1) - timedelta(days)}
+        for number, days in enumerate(days_before)
+    ]
+    found = rows_of(repeat_purchase_model(spark, write_tables(tmp_path, shop_orders=orders)), "probability")
+    assert len(found) == min(len(orders), 4) and all(0 <= probability <= 1 for (probability,) in found)
+
+
+def test_wordless_training_titles_give_the_most_frequent_root(spark, tmp_path):
+    listings = [(2023, None, 1), (2023, "?", 2), (2023, "", 2), (2024, "oak lamp", 1), (2024, None, 1)]
+    products = [
+        {"sku": str(number), "listed_on": date(year, 1, 1), "title": title, "category_id": root}
+        for number, (year, title, root) in enumerate(listings)
+    ]
+    data_dir = write_tables(tmp_path, products=products, categories=[{"category_id": 1}, {"category_id": 2}])
+    assert rows_of(product_category_model(spark, data_dir), "sku", "predicted_root") == [("3", 2), ("4", 2)]
+
+
+def test_the_rarest_of_very_many_words_still_decides_a_category(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(2**18 + 1))
+    listings = [(2023, filler, 1), (2023, filler, 1), (2023, "teapot", 2), (2024, "teapot", 2)]
+    products = [
+        {"sku": str(number), "listed_on": date(year, 1, 1), "title": title, "category_id": root}
+        for number, (year, title, root) in enumerate(listings)
+    ]
+    data_dir = write_tables(tmp_path, products=products, categories=[{"category_id": 1}, {"category_id": 2}])
+    assert rows_of(product_category_model(spark, data_dir), "predicted_root") == [(2,)]
