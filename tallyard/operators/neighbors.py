@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine similarity among rows with a unique `id` and a finite, non-zero `vector`.
 
-Space is divided into cells around k-means centres, and each query is sent to some of the cells.
-The exact search sends it to every cell that geometry cannot rule out; the approximate search to
-the few nearest. Spark shuffles queries and candidates into tiles of bounded size, and each tile
-is one matrix product. Equal vectors are searched for once.
+The exact search divides space into cells around k-means centres, and sends each query to every cell
+that geometry cannot rule out. The approximate search compares only vectors that share a bucket in
+one of several hash tables. Either way Spark shuffles queries and candidates into tiles of bounded
+size, and each tile is one matrix product. Equal vectors are searched for once.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_per_group
 from tallyard.operators.skew import piece_count
+from tallyard.operators.spherical_hash import SphericalHash
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
-# The centres are the only vectors that are collected or broadcast; this bounds them.
+# The centres are the only vectors that are collected or broadcast; this bounds them. Fuller cells get more tiles.
 MAX_CELLS = 8192
 # The expected number of queries, and of candidates, in a tile. It grows with the data between
 # these limits, because a vector is shuffled once for each tile that it is in.
@@ -35,10 +36,9 @@ BATCH_COSINES = 2**20
 KMEANS_STEPS = 2
 # Centres are summed in integers of this scale, so that they do not depend on the order of the rows.
 FIXED_POINT = 2**20
-CALIBRATION_QUERIES = 256
 # Cosines that agree to this many decimals are ties, which go to the lowest id.
 DECIMALS = 9
-FINDINGS = pa.schema({"id": pa.int64(), "probe": pa.int32(), "neighbor": pa.int64(), "cosine": pa.float64()})
+FINDINGS = pa.schema({"id": pa.int64(), "neighbor": pa.int64(), "cosine": pa.float64()})
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,27 +53,33 @@ def exact_neighbors(rows: DataFrame, k: int, *, tile_rows: int = TILE_ROWS) -> D
     """
     index = _Index(rows, k, tile_rows)
     index.divide(index.size // tile_rows + 1)
-    at_home = materialize(index.search(index.queries.withColumn("probe", F.lit(0))))
+    at_home = materialize(index.search(index.queries))
     if index.cells == 1:
         return index.answer(at_home)
     worst = F.when(F.count("*") > k, F.min("cosine")).otherwise(-1.0)
     reach = at_home.groupBy("id").agg(F.sqrt(2 - 2 * worst + 10.0 ** (1 - DECIMALS)).alias("reach"))
-    abroad = index.route(index.queries.join(reach, "id"), index.cells).where(F.col("probe") > 0)
+    abroad = index.route(index.queries.join(reach, "id"))
     return index.answer(at_home.unionByName(index.search(abroad)))
 
 
-def approximate_neighbors(rows: DataFrame, k: int, *, recall: float = 0.75, tile_rows: int = TILE_ROWS) -> DataFrame:
+def approximate_neighbors(rows: DataFrame, k: int, *, recall: float = 0.7, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Like `exact_neighbors`, but finding about the share `recall` of the true neighbours.
 
-    How many cells that takes depends on the data, so it is measured: a few queries are searched
-    everywhere, and all others get as many cells as held that share of their neighbours.
+    Each table hashes the vectors into buckets that fit a tile. Tables are added until a pair
+    as similar as the median neighbour found so far would have met with the chance `recall`. True
+    neighbours are at least that similar, and close ones need only a table or two.
     """
     index = _Index(rows, k, tile_rows)
-    index.divide(2 * math.isqrt(index.size))
-    trials = index.queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES)
-    truth = index.search(index.route(trials, index.cells)).where(F.col("id") != F.col("neighbor"))
-    last_probe = truth.agg(F.percentile("probe", recall)).first()[0] or 0
-    found = index.search(index.route(index.queries, math.ceil(last_probe) + 1))
+    hashing = SphericalHash.with_buckets(math.ceil(1.25 * index.size / index.tile_rows))
+    found, done, needed = None, 0, 1
+    while done < needed:
+        tables = range(done, min(needed, max(2 * done, 1) + done))
+        hashed = index.hashed(hashing, tables)
+        fresh = index.search(hashed.where(F.col("copy") == 1).drop("copy"), hashed)
+        found = materialize(fresh if found is None else index.best(found.unionByName(fresh)))
+        others = found.where(F.col("id") != F.col("neighbor"))
+        median = others.agg(F.median(F.round("cosine", 2))).first()[0]
+        done, needed = tables.stop, hashing.tables_for(median or 0.0, recall)
     return index.answer(found).withColumn("cosine", F.round("cosine", DECIMALS))
 
 
@@ -87,7 +93,7 @@ class _Index:
         self._candidates = materialize(candidates.withColumn("cell", F.lit(0)))
         self.size = self._candidates.count()
         self.cells = 1
-        self._tile_rows = max(tile_rows, min(MAX_TILE_ROWS, self.size // piece_count(rows.sparkSession)))
+        self.tile_rows = max(tile_rows, min(MAX_TILE_ROWS, self.size // piece_count(rows.sparkSession)))
 
     @property
     def queries(self) -> DataFrame:
@@ -109,43 +115,57 @@ class _Index:
 
         self._candidates = materialize(self._candidates.drop("cell").mapInArrow(place, self._candidates.schema))
 
-    def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Copy each query to its own cell, `probe` 0, and the next nearest; if it has a `reach`, only within that."""
-        if self.cells == 1:
-            return queries.withColumn("probe", F.lit(0))
+    def hashed(self, hashing: SphericalHash, tables: range) -> DataFrame:
+        """A copy of each candidate for each of the tables, with its bucket there as its `cell`."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                units = _unit_rows(batch["vector"])
+                for table in tables:
+                    yield batch.append_column("cell", pa.array(hashing.buckets(units, table)))
+
+        plain = self._candidates.drop("cell")
+        return plain.mapInArrow(place, plain.withColumn("cell", F.lit(None).cast("long")).schema)
+
+    def route(self, queries: DataFrame) -> DataFrame:
+        """Copy each query to the cells, other than its own, that lie within its `reach`."""
         shared = self._centres
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _in_pieces(batches, shared.value):
-                yield _choose_cells(batch, shared.value, probes)
+                yield _choose_cells(batch, shared.value)
 
         schema = queries.select("id", "vector", F.lit(None).cast("array<int>").alias("cells")).schema
         routes = materialize(queries.mapInArrow(choose, schema))
-        return routes.select("id", "vector", F.posexplode("cells").alias("probe", "cell"))
+        return routes.select("id", "vector", F.explode("cells").alias("cell"))
 
-    def search(self, routed: DataFrame) -> DataFrame:
+    def search(self, routed: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """Each query's k + 1 best candidates, itself among them, in the cells it was routed to."""
+        candidates = self._candidates if candidates is None else candidates
         keep, tile = self._k + 1, ["cell", "query_lane", "candidate_lane"]
         partitions = shuffle_partitions(routed.sparkSession)
 
         def lanes(rows: DataFrame, side: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self._tile_rows).alias(f"{side}_lanes"))
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(f"{side}_lanes"))
 
-        grid = lanes(routed, "query").join(lanes(self._candidates, "candidate"), "cell")
+        grid = materialize(lanes(routed, "query").join(lanes(candidates, "candidate"), "cell"))
 
         def tiled(rows: DataFrame, side: str, other: str):
             own_lane = F.pmod(F.xxhash64("id"), f"{side}_lanes").alias(f"{side}_lane")
             other_lanes = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)).alias(f"{other}_lane")
-            placed = rows.join(F.broadcast(grid), "cell").select(*rows.columns, own_lane, other_lanes)
+            placed = lookup(rows, grid, "cell", "inner").select(*rows.columns, own_lane, other_lanes)
             # Both sides stem from one table, and a cogroup needs each to have columns of its own.
             return placed.toDF(*placed.columns).repartition(partitions, *tile).groupBy(*tile)
 
         def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return _best_in_tile(queries, candidates, keep)
 
-        tiles = tiled(routed, "query", "candidate").cogroup(tiled(self._candidates, "candidate", "query"))
-        scored = tiles.applyInArrow(score, from_arrow_schema(FINDINGS))
-        return _ranked(scored, keep).drop("rank")
+        tiles = tiled(routed, "query", "candidate").cogroup(tiled(candidates, "candidate", "query"))
+        return self.best(tiles.applyInArrow(score, from_arrow_schema(FINDINGS)))
+
+    def best(self, found: DataFrame) -> DataFrame:
+        """Each query's k + 1 best distinct findings."""
+        return _ranked(found.repartition("id").dropDuplicates(["id", "neighbor"]), self._k + 1).drop("rank")
 
     def answer(self, found: DataFrame) -> DataFrame:
         """Hand each query's findings to all rows with its vector, leaving every row itself out."""
@@ -202,19 +222,16 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _choose_cells(queries: pa.RecordBatch, centres: np.ndarray, probes: int) -> pa.RecordBatch:
+def _choose_cells(queries: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
     rows, own = np.arange(queries.num_rows), queries["cell"].to_numpy()
     closeness = _unit_rows(queries["vector"]) @ centres.T
     lead = closeness[rows, own, None] - closeness
-    lead[rows, own] = -np.inf
-    nearest = np.argsort(lead, axis=1, kind="stable")[:, :probes]
-    wanted = np.ones(nearest.shape, bool)
-    if "reach" in queries.schema.names:
-        # The border between two cells is `lead / apart` away from the query.
-        apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0)) + 1e-7
-        wanted = np.take_along_axis(lead <= queries["reach"].to_numpy()[:, None] * apart, nearest, axis=1)
+    # The border between two cells is `lead / apart` away from the query.
+    apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0)) + 1e-7
+    wanted = lead <= queries["reach"].to_numpy()[:, None] * apart
+    wanted[rows, own] = False
     offsets = pa.array(np.concatenate([[0], wanted.sum(axis=1).cumsum()]), pa.int32())
-    cells = pa.ListArray.from_arrays(offsets, pa.array(nearest[wanted], pa.int32()))
+    cells = pa.ListArray.from_arrays(offsets, pa.array(np.nonzero(wanted)[1], pa.int32()))
     return queries.select(["id", "vector"]).append_column("cells", cells)
 
 
@@ -233,6 +250,6 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, keep: int) -> pa.Tabl
         source = np.repeat(np.arange(batch.num_rows), keep)
         # Unlike the matrix product, this sum gives the same bits for a pair in either direction.
         cosine = (sources[source] * targets[target]).sum(axis=1)
-        pairs = pa.Table.from_batches([batch.select(["id", "probe"])]).take(source)
+        pairs = pa.Table.from_batches([batch.select(["id"])]).take(source)
         found.append(pairs.append_column("neighbor", candidates["id"].take(target)).append_column("cosine", [cosine]))
     return pa.concat_tables(found)

@@ -17,7 +17,7 @@ def knn_exact(spark: SparkSession, data_dir: str, k: int = 5, width: int = 64) -
     return exact_neighbors(_usable(load(spark, data_dir, "embeddings"), width), k).toDF(*COLUMNS)
 
 
-def knn_approx(spark: SparkSession, data_dir: str, k: int = 5, width: int = 64, recall: float = 0.75) -> DataFrame:
+def knn_approx(spark: SparkSession, data_dir: str, k: int = 5, width: int = 64, recall: float = 0.7) -> DataFrame:
     """`k` near neighbours of every usable embedding, about the share `recall` of them among the true nearest."""
     return approximate_neighbors(_usable(load(spark, data_dir, "embeddings"), width), k, recall=recall).toDF(*COLUMNS)
 

@@ -13,6 +13,7 @@ import pytest
 from tallyard.operators.itemsets import distinct_baskets, frequent_pairs, frequent_sets
 from tallyard.operators.neighbors import approximate_neighbors, exact_neighbors
 from tallyard.operators.similarity import similar_groups, similar_pairs
+from tallyard.operators.spherical_hash import SphericalHash
 from tallyard.sources.tables import literal_table
 from tests.support import assert_same_rows, groups_of, rows_of
 
@@ -116,12 +117,22 @@ def test_exact_neighbours_whatever_the_number_of_cells(spark, vectors, tile_rows
 
 def test_approximate_neighbours_are_mostly_true_and_repeatable(spark, vectors):
     table = literal_table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = rows_of(approximate_neighbors(table, 5, recall=0.9))
+    found = rows_of(approximate_neighbors(table, 5, recall=0.9, tile_rows=60))
     cosines = {(one, other): cosine for one, _, other, cosine in nearest(vectors, len(vectors))}
     true = {(one, other) for one, _, other, _ in nearest(vectors, 5)}
     assert [cosine for *_, cosine in found] == pytest.approx([cosines[row[0], row[2]] for row in found], abs=1e-8)
     assert sum((one, other) in true for one, _, other, _ in found) >= 0.85 * len(true)
-    assert rows_of(approximate_neighbors(table.repartition(3), 5, recall=0.9)) == found
+    assert rows_of(approximate_neighbors(table.repartition(3), 5, recall=0.9, tile_rows=60)) == found
+
+
+def test_evenly_spread_vectors_reach_their_recall_from_a_fraction_of_all_pairs(spark):
+    units = np.random.default_rng(5).normal(size=(6000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found = rows_of(approximate_neighbors(literal_table(spark, enumerate(units.tolist()), VECTORS), 5, tile_rows=200))
+    true = np.argpartition(-units @ units.T, 6, axis=1)[:, :6]
+    assert sum(other in true[one] for one, _, other, _ in found) >= 0.65 * 5 * len(units)
+    hashing = SphericalHash.with_buckets(10**6)
+    assert hashing.directions**hashing.digits >= 10**6 > 1000 * hashing.tables_for(0.7, chance=0.7)
 
 
 @pytest.mark.parametrize("search", [exact_neighbors, approximate_neighbors])
