@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.jobs import BY_SUBJECT, JOBS, MERGES, STREAMS
 from tallyard.loads.compaction import compact_hits
+from tallyard.loads.derived_erasure import erase_from_derived_tables
+from tallyard.loads.export import publish_orders
 from tallyard.loads.hits import load_hits
 from tallyard.session import cluster_session, local_session
 from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import SCHEMAS
-from tallyard.streaming.runner import file_stream
+from tallyard.streaming.runner import file_stream, follow
 
 # How an argument's text becomes a parameter of each type. A DataFrame is given as the path of a Parquet table.
 READERS = {
@@ -79,6 +81,9 @@ def _parser() -> ArgumentParser:
     _with_jobs(command("run", _run, "Run a job on a folder of input tables."), JOBS.values())
     _with_parameters(command("load-hits", _run, "Load new JSON files of web hits."), load_hits)
     _with_output(_with_parameters(command("compact-hits", _run, "Compact a table of web hits."), compact_hits))
+    _with_output(_with_parameters(command("export-orders", _run, "Publish the orders as CSV."), publish_orders))
+    erase = command("erase", _run, "Erase accounts from stored order facts, account history and hits.")
+    _with_output(_with_parameters(erase, erase_from_derived_tables))
 
     merge = command("merge", _merge, "Merge one batch of a feed into stored tables.")
     merge.add_argument("table", choices=MERGES)
@@ -188,7 +193,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     rows = file_stream(spark, SCHEMAS[args.feed], args.files_per_batch).load(args.in_dir, args.format, mode="FAILFAST")
     job = args.job(rows, **_arguments(spark, args))
     if args.every:
-        job.start(args.every).awaitTermination()
+        follow(job.start(args.every))
     else:
         job.drain()
 

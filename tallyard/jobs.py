@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from tallyard.loads import accounts, erasure, offers, orders, settlements
+from tallyard.loads import (
+    accounts,
+    derived_erasure,
+    erasure,
+    export,
+    hits,
+    offers,
+    orders,
+    overview,
+    retention,
+    settlements,
+)
 from tallyard.models import accounts as account_models
 from tallyard.models import categories, logistics, recommendations, reviews
-from tallyard.plans.catalogue import baskets, promotions, ratings, sales, titles
+from tallyard.plans.catalogue import baskets, prices, promotions, ratings, sales, spelling, titles
 from tallyard.plans.customers import accounts as account_reports
-from tallyard.plans.customers import value
+from tallyard.plans.customers import risk, value
 from tallyard.plans.events import activity
-from tallyard.plans.inventory import costs, ledger
+from tallyard.plans.inventory import costs, ledger, replenishment
 from tallyard.plans.parcels import fulfilment, tracking
-from tallyard.plans.quality import feeds, integrity, profile
+from tallyard.plans.quality import drift, feeds, integrity, profile
 from tallyard.plans.retrieval import terms, vectors
 from tallyard.plans.web import attribution, behaviour, graphs, sketches, traffic
 from tallyard.plans.wholesale import orders as wholesale_orders
@@ -31,7 +42,11 @@ BY_SUBJECT = {
         orders.order_facts_build,
         orders.daily_revenue_refresh,
         settlements.payment_reconciliation,
+        overview.account_overview_build,
+        export.orders_export,
+        retention.hits_retention,
         erasure.account_erasure,
+        derived_erasure.derived_tables_erasure,
     ],
     "quality": [
         integrity.integrity_report,
@@ -39,6 +54,7 @@ BY_SUBJECT = {
         feeds.feed_delays,
         feeds.order_status_flow,
         feeds.json_member_profile,
+        drift.hits_drift_report,
         profile.column_profile,
         profile.column_profile_approx,
     ],
@@ -83,6 +99,7 @@ BY_SUBJECT = {
         value.rfm_scores,
         value.cohort_lifetime_value,
         value.repurchase_curve,
+        risk.order_risk_signals,
         account_reports.account_snapshot_diff,
         account_reports.referral_trees,
     ],
@@ -99,6 +116,8 @@ BY_SUBJECT = {
         titles.product_match_pairs,
         titles.product_match_groups,
         titles.product_search,
+        spelling.search_spelling_fixes,
+        prices.offer_price_series,
     ],
     "inventory": [
         ledger.stock_balances,
@@ -107,6 +126,7 @@ BY_SUBJECT = {
         costs.receipt_costs_eur,
         costs.cost_of_goods,
         costs.stock_ageing,
+        replenishment.replenishment_plan,
     ],
     "parcels": [
         tracking.carrier_transit_times,
@@ -146,6 +166,8 @@ JOBS = {job.__name__: job for jobs in BY_SUBJECT.values() for job in jobs}
 
 # Merges of one batch into stored tables, each with the feed that the batch comes from.
 MERGES = {
+    "hits": (hits.merge_hits, "web_hits"),
+    "recent_hits": (retention.merge_recent_hits, "web_hits"),
     "payments": (settlements.merge_settlements, "settlement_lines"),
     "offers": (offers.merge_offers, "offer_messages"),
     "orders": (orders.merge_orders, "shop_orders"),

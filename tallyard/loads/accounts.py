@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.loads.suppression import without_erased_accounts
 from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, following, previous
 from tallyard.operators.ranking import latest
-from tallyard.plans.shop import ACCOUNT_COLUMNS, CHANGE_ORDER, is_delete, last_changes
+from tallyard.plans.shop import ACCOUNT_COLUMNS, CHANGE_ORDER, is_delete
 from tallyard.sources.batches import BACKFILL_BATCHES, backfill
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
@@ -22,15 +23,17 @@ VERSION_KEY = ("account_id", "valid_from")
 
 
 def mirror_accounts(changes: DataFrame, out_dir: str) -> StreamingJob:
-    """Apply a stream of inserts, updates and deletes to a stored copy of the account table."""
-    return into_store(changes, out_dir, merge_accounts)
+    """Apply a stream of inserts, updates and deletes to a stored copy of the account table.
 
+    Spark's state holds each account's last change, so a batch never reads the table. A delete is
+    kept too, or an older change arriving late would undo it.
+    """
+    last = F.max(F.struct(*CHANGE_ORDER, "change_type", *ACCOUNT_COLUMNS)).alias("last")
+
+    def merge(store: Store, changed: DataFrame) -> None:
+        store.upsert(LAST_CHANGES, changed.select("account_id", "last.*"), key=["account_id"])
 
-def merge_accounts(store: Store, changes: DataFrame) -> None:
-    """Keep each account's last change. A delete is kept too, or an older change arriving late would undo it."""
-    known = store.read_matching(LAST_CHANGES, changes.select("account_id"), like=changes)
-    merged = last_changes(changes.unionByName(known, allowMissingColumns=True), *ACCOUNT_COLUMNS)
-    store.upsert(LAST_CHANGES, merged, key=["account_id"])
+    return into_store(changes.groupBy("account_id").agg(last), out_dir, merge, mode="update")
 
 
 def mirrored_accounts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -53,24 +56,27 @@ def merge_history(store: Store, changes: DataFrame) -> None:
     A late change can split or join versions, and can give effect to a change that had none. So the
     tracked part of the log is kept, and an account's versions are derived again from the time of
     its earliest change in the batch. Older ones stay as they are, however many there are.
+    Accounts that have been erased from the folder are left out.
     """
-    fresh = changes.select("account_id", *CHANGE_ORDER, "change_type", *TRACKED)
+    fresh = without_erased_accounts(store, changes.select("account_id", *CHANGE_ORDER, "change_type", *TRACKED))
     if HISTORY not in store.tables:
-        store.append(CHANGE_LOG, fresh.distinct(), sort_by=["changed_at"])
+        store.append(CHANGE_LOG, fresh.distinct(), sort_by=["account_id", "changed_at"])
         store.upsert(HISTORY, _versions(fresh), key=VERSION_KEY)
         return
     starts = materialize(fresh.groupBy("account_id").agg(F.min("changed_at").alias("since")))
     since, changed_at, valid_to = F.col("since"), F.col("changed_at"), F.col("valid_to")
-    recent = store.read(CHANGE_LOG).where(changed_at >= starts.agg(F.min(since)).scalar())
-    known = materialize(lookup(recent, starts, "account_id", "inner").where(changed_at >= since).drop("since"))
-    stale = lookup(store.read(HISTORY), starts, "account_id", "inner").where(valid_to.isNull() | (valid_to >= since))
-    stale = materialize(stale)
+
+    def stored(table: str) -> DataFrame:
+        return lookup(store.read_matching(table, starts.select("account_id")), starts, "account_id", "inner")
+
+    known = materialize(stored(CHANGE_LOG).where(changed_at >= since).drop("since"))
+    stale = materialize(stored(HISTORY).where(valid_to.isNull() | (valid_to >= since)))
     # The version that was running at that time stands in for all changes before it.
     running = stale.where(F.col("valid_from") < since).select(
         "account_id", F.col("valid_from").alias("changed_at"), F.lit("update").alias("change_type"), *TRACKED
     )
     log = fresh.unionByName(known).unionByName(running, allowMissingColumns=True)
-    store.append(CHANGE_LOG, fresh.subtract(known), sort_by=["changed_at"])
+    store.append(CHANGE_LOG, fresh.subtract(known), sort_by=["account_id", "changed_at"])
     store.upsert(HISTORY, _versions(log), key=VERSION_KEY, clearing=stale)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyard.loads.intake import CheckFailed
 from tallyard.operators.ordering import numbered
 from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
 
-COMPACTED = "hits"
+COMPACTED, REPORT = "hits", "days"
 DAY = "received_date"
 SORT_ORDER = ("visitor_id", "hit_id")
 
@@ -22,34 +23,45 @@ def compact_hits(spark: SparkSession, in_dir: str, out_dir: str, file_rows: int
     """Rewrite each `received_date` folder of `in_dir` as the fewest sorted files of up to `file_rows` rows.
 
     The files are published in `out_dir` once every day's row count has been checked. `in_dir` is
-    left as it is, so a stop at any point leaves each day readable in full. Days that have not
-    grown since they were last compacted are skipped. Returns `compaction_report`.
+    left as it is, so a stop at any point leaves each day readable in full. A day is skipped while
+    its files keep their names, sizes and times, and leaves the output when it leaves `in_dir`.
+    Returns rows, distinct hits, distinct visitors and files per day, as measured when it was written.
     """
     store = Store(spark, out_dir)
     hits = spark.read.schema(f"{SCHEMAS['web_hits']}, {DAY} date").parquet(in_dir)
-    published = _rows_per_day(store.read(COMPACTED, like=hits))
-    due = {day: rows for day, rows in _rows_per_day(hits).items() if published.get(day) != rows}
-    if due:
-        files = _in_files(hits, due, file_rows)
-        store.replace_partitions(COMPACTED, files, partition_by=DAY, file_rows=file_rows)
-        written = _rows_per_day(store.read(COMPACTED, partitions=due))
+    published, present = store.notes.get("sources", {}), _source_digests(spark, in_dir)
+    changed = [day for day in published | present if published.get(day) != present.get(day)]
+    if changed or REPORT not in store.tables:
+        due = _rows_per_day(hits.where(F.col(DAY).isin(changed)))
+        store.replace_partitions(COMPACTED, _in_files(hits, due, file_rows), partition_by=DAY, file_rows=file_rows)
+        store.drop_partitions(COMPACTED, set(map(date.fromisoformat, changed)) - set(due))
+        measured = materialize(_figures(store.read(COMPACTED, partitions=due)))
+        written = dict(measured.select(DAY, "row_count").collect())
         if wrong := sorted(day for day, rows in due.items() if written.get(day) != rows):
             raise CheckFailed(f"row counts changed while compacting {len(wrong)} days, the first being {wrong[0]}")
+        store.replace(REPORT, store.read(REPORT, like=measured).where(~F.col(DAY).isin(changed)).union(measured))
+        store.notes["sources"] = present
         store.publish()
-    return compaction_report(store.read(COMPACTED, like=hits))
+        store.retire()
+    return store.read(REPORT)
 
 
-def compaction_report(hits: DataFrame) -> DataFrame:
-    """Rows, distinct hits, distinct visitors and files per day of a stored hit table."""
+def _source_digests(spark: SparkSession, in_dir: str) -> dict[str, int]:
+    """For each day, a digest of the names, sizes and times of its files. Their content is not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(in_dir)
+    day = F.regexp_extract("path", f"/{DAY}=([0-9-]+)/", 1)
+    return dict(listing.groupBy(day).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+
+
+def _figures(hits: DataFrame) -> DataFrame:
+    """The report's rows. Each distinct count has an aggregate of its own, as together they would multiply the rows."""
+    per_file = hits.select(DAY, F.input_file_name().alias("file")).groupBy(DAY, "file").count()
     return (
-        hits.withColumn("file", F.input_file_name())
-        .groupBy(DAY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("hit_id").alias("distinct_hits"),
-            F.count_distinct("visitor_id").alias("distinct_visitors"),
-            F.count_distinct("file").alias("file_count"),
-        )
+        per_file.groupBy(DAY)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
+        .join(hits.groupBy(DAY).agg(F.count_distinct("hit_id").alias("distinct_hits")), DAY)
+        .join(hits.groupBy(DAY).agg(F.count_distinct("visitor_id").alias("distinct_visitors")), DAY)
+        .select(DAY, "row_count", "distinct_hits", "distinct_visitors", "file_count")
     )
 
 
@@ -69,7 +81,7 @@ def _in_files(hits: DataFrame, days: dict[date, int], file_rows: int) -> DataFra
         return hits.where(F.col(DAY).isin([str(day) for day, rows in days.items() if (rows > file_rows) == large]))
 
     filed = of_days(large=False).withColumn("file", F.lit(0))
-    if max(days.values()) > file_rows:
+    if max(days.values(), default=0) > file_rows:
         large = numbered(of_days(large=True), [DAY], SORT_ORDER, "place")
         filed = filed.unionByName(large.select(*hits.columns, F.floor(F.col("place") / file_rows).alias("file")))
     tasks = shuffle_partitions(hits.sparkSession)

@@ -30,10 +30,11 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Their changes, reviews and hits are removed, as are the anonymous hits of their cookies. Their
     orders stay for the books, without account, address and remark, and referrals by them are
     blanked. The sources are left untouched, and the copies are published only if a search of what
-    was written finds none of the erased ids.
+    was written finds none of the erased ids. Earlier copies are then retired, and the job fails
+    if one that is left, from an earlier run, still holds such an id.
     """
     sources = {name: load(spark, data_dir, name) for name in ACCOUNT_IDS}
-    erased = materialize(last_changes(sources["account_changes"]).where(is_delete()).select("account_id"))
+    erased = erased_accounts(sources["account_changes"])
     kept_changes = sources["account_changes"].join(erased, "account_id", "anti")
     copies = {
         "account_changes": _masked(kept_changes, erased, "referred_by"),
@@ -46,15 +47,26 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         store.replace(name, rows.select(*sources[name].columns))
 
     written = {name: store.read(name) for name in sources}
-    named = [written[name].select(column).toDF("account_id") for name, ids in ACCOUNT_IDS.items() for column in ids]
-    if not reduce(DataFrame.union, named).join(erased, "account_id", "semi").isEmpty():
+    if _name_any(written, erased):
         raise CheckFailed("a cleaned copy still holds the id of an erased account")
     audits = [_audit(name, sources[name], copies[name], written[name]) for name in sources]
     store.replace(AUDIT, reduce(DataFrame.union, audits))
     store.publish()
+    if store.retire() and _name_any({name: store.read_every_file(name) for name in sources}, erased):
+        raise CheckFailed(f"copies of earlier runs still hold erased ids; delete what `unused {store.folder}` lists")
     return store.read(AUDIT)
 
 
+def erased_accounts(changes: DataFrame) -> DataFrame:
+    """The `account_id` of each account whose last change is a delete."""
+    return materialize(last_changes(changes).where(is_delete()).select("account_id"))
+
+
+def _name_any(tables: dict[str, DataFrame], erased: DataFrame) -> bool:
+    named = [tables[name].select(column).toDF("account_id") for name, ids in ACCOUNT_IDS.items() for column in ids]
+    return not reduce(DataFrame.union, named).join(erased, "account_id", "semi").isEmpty()
+
+
 def _masked(rows: DataFrame, erased: DataFrame, account: str, *personal: str) -> DataFrame:
     """Blank the `account` column and the `personal` ones where it names an erased account; flag that as `masked`."""
     flagged = rows.join(erased.select(F.col("account_id").alias(account), F.lit(True).alias("masked")), account, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.times import day_of, month_of
 from tallyard.loads.intake import QUARANTINE, append_new
+from tallyard.loads.suppression import without_erased_hits
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
@@ -29,7 +30,7 @@ def load_hits(spark: SparkSession, in_dir: str, out_dir: str, files_per_batch: i
     `unreadable_lines`.
     """
     reader = file_stream(spark, SCHEMAS["web_hits"] + ", raw_line string", files_per_batch)
-    into_store(reader.json(in_dir, columnNameOfCorruptRecord="raw_line"), out_dir, _merge_hits).drain()
+    into_store(reader.json(in_dir, columnNameOfCorruptRecord="raw_line"), out_dir, _merge_lines).drain()
 
 
 def loaded_hits(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -50,17 +51,20 @@ def hit_fault() -> Column:
     )
 
 
-def _merge_hits(store: Store, lines: DataFrame) -> None:
-    fields = lines.drop("raw_line").columns
+def merge_hits(store: Store, hits: DataFrame) -> None:
+    """Validate a batch of hits and store those that are new, but none that has been erased from the folder."""
     is_valid = F.col("reason").isNull()
     # The device's clock dates a hit only if it passed validation.
     hit_date = day_of(F.when(is_valid, F.col("ts")).otherwise(F.col("received_at")))
-    lines = materialize(lines).withColumn("reason", hit_fault()).withColumn("hit_date", hit_date)
-    is_hit = F.col("raw_line").isNull() & F.col("hit_id").isNotNull() & F.col("received_at").isNotNull()
-    hits = lines.where(is_hit).drop("raw_line")
-
+    hits = without_erased_hits(store, hits).withColumn("reason", hit_fault()).withColumn("hit_date", hit_date)
     append_new(store, HITS, hits.where(is_valid).drop("reason"), ["hit_id"], "hit_date")
     append_new(store, QUARANTINE, hits.where(~is_valid).withColumn("month", month_of("hit_date")), ["hit_id"], "month")
+
+
+def _merge_lines(store: Store, lines: DataFrame) -> None:
+    lines, fields = materialize(lines), lines.drop("raw_line").columns
+    is_hit = F.col("raw_line").isNull() & F.col("hit_id").isNotNull() & F.col("received_at").isNotNull()
+    merge_hits(store, lines.where(is_hit).drop("raw_line"))
     unreadable = lines.where(~is_hit).select(F.coalesce("raw_line", F.to_json(F.struct(*fields))).alias("raw_line"))
     if not unreadable.isEmpty():
         append_new(store, UNREADABLE, unreadable, ["raw_line"])

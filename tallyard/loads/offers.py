@@ -11,7 +11,7 @@ from tallyard.functions.times import month_of
 from tallyard.loads.intake import QUARANTINE, append_new
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
-from tallyard.sources.tables import load_spread
+from tallyard.sources.tables import load
 
 OFFERS = "offers"
 
@@ -43,7 +43,7 @@ def offers_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     no values for the faulty ones.
     """
     store = Store(spark, out_dir)
-    merge_offers(store, load_spread(spark, data_dir, "offer_messages"))
+    merge_offers(store, load(spark, data_dir, "offer_messages"))
     store.publish()
     stored = store.read(OFFERS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
     return stored.select("message_id", *VALUES, F.sort_array(F.map_keys("extras")).alias("extra_keys"), "reason")

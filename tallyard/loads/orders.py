@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import total
 from tallyard.functions.times import day_of, month_of
 from tallyard.loads.intake import QUARANTINE, CheckFailed
+from tallyard.loads.suppression import with_erased_accounts_blanked
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import latest
 from tallyard.operators.temporal import asof_join
@@ -18,6 +19,10 @@ from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import load
 
 CURRENT_ORDERS, DAILY_REVENUE, COUNTED_ORDERS, ORDER_LINES = "orders", "daily_revenue", "counted_orders", "order_lines"
+DAILY_BUYERS = "daily_buyers"
+
+BUYER_KEY = ("account_id", "order_date", "country")
+SUMMARY_FIGURES = ("order_count", "buyers", "gross_cents", "returned_cents")
 
 
 def merge_orders(store: Store, revisions: DataFrame) -> None:
@@ -61,9 +66,9 @@ def orders_upsert(
 def merge_daily_revenue(store: Store, revisions: DataFrame) -> None:
     """Bring the summary `daily_revenue` up to date with a batch of revisions.
 
-    Only the days that a newer revision moves an order into or out of are summed up again, from
-    the helper table `counted_orders`. That takes back what an amended or cancelled order had
-    added, and keeps the count of distinct buyers exact.
+    Each newer revision adds its order and takes back what `counted_orders` says the order had
+    added. `daily_buyers` counts each account's orders per row of the summary, which keeps the
+    distinct buyers exact. Only the batch's orders, accounts and days are read and written.
     """
     revisions = revisions.select(
         "order_id",
@@ -74,32 +79,47 @@ def merge_daily_revenue(store: Store, revisions: DataFrame) -> None:
         "order_status",
         "total_cents",
     )
-    counts_on = F.when(F.col("order_status") != "cancelled", F.col("order_date"))
-    counted = store.read_matching(COUNTED_ORDERS, revisions.select("order_id"), like=revisions).select(
-        "order_id", F.col("revision").alias("old_revision"), counts_on.alias("counted_on")
-    )
+    counted = store.read_matching(COUNTED_ORDERS, revisions.select("order_id"), like=revisions)
     changed = materialize(
         latest(revisions, ["order_id"], ["revision"])
-        .join(counted, "order_id", "left")
-        .where(F.col("old_revision").isNull() | (F.col("revision") > F.col("old_revision")))
+        .select("order_id", F.struct("*").alias("new"))
+        .join(counted.select("order_id", F.struct("*").alias("old")), "order_id", "left")
+        .where(F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision")))
     )
-    store.upsert(COUNTED_ORDERS, changed.select(*revisions.columns), key=["order_id"], sort_by=["order_date"])
-
-    days = changed.select(F.explode(F.array(counts_on, "counted_on")).alias("order_date")).dropna().distinct()
-    # As a literal list, which the calendar bounds, the days reach the scan and let it skip the other days' rows.
-    affected = F.col("order_date").isin([row.order_date for row in days.collect()])
-    summary = (
-        store.read(COUNTED_ORDERS)
-        .where(affected & (F.col("order_status") != "cancelled"))
-        .groupBy("order_date", "country")
+    store.upsert(COUNTED_ORDERS, changed.select("new.*"), key=["order_id"])
+
+    sign, cents = F.col("sign"), F.col("sign") * F.col("total_cents")
+    entries = changed.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "order"))
+    changes = materialize(
+        entries.select(sign, "order.*")
+        .where(F.col("order_status") != "cancelled")
+        .groupBy(*BUYER_KEY)
         .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("account_id").alias("buyers"),
-            total("total_cents").alias("gross_cents"),
-            total("total_cents", where=F.col("order_status") == "returned").alias("returned_cents"),
+            F.sum(sign).alias("order_count"),
+            total(cents).alias("gross_cents"),
+            total(cents, where=F.col("order_status") == "returned").alias("returned_cents"),
         )
     )
-    store.upsert(DAILY_REVENUE, summary, key=["order_date"], clearing=days)
+    days = changes.select("order_date").distinct()
+    changes = _with_buyer_changes(store, changes).select("order_date", "country", *SUMMARY_FIGURES)
+    summary = (
+        changes.unionByName(store.read_matching(DAILY_REVENUE, days, like=changes))
+        .groupBy("order_date", "country")
+        .agg(*(total(name).alias(name) for name in SUMMARY_FIGURES))
+    )
+    store.upsert(DAILY_REVENUE, summary.where(F.col("order_count") > 0), key=["order_date"], clearing=days)
+
+
+def _with_buyer_changes(store: Store, changes: DataFrame) -> DataFrame:
+    """Update `daily_buyers`, and add as `buyers` 1 where an account enters a summary row and -1 where it leaves one."""
+    own = changes.select(*BUYER_KEY, F.col("order_count").alias("orders"))
+    known = store.read_matching(DAILY_BUYERS, changes.select("account_id"), like=own)
+    buyer = F.struct(*BUYER_KEY).alias("buyer")
+    before = F.zeroifnull("orders")
+    after = before + F.when(F.col("account_id").isNotNull(), F.col("order_count")).otherwise(0)
+    joined = changes.select("*", buyer).join(known.select(buyer, "orders"), "buyer", "left")
+    store.upsert(DAILY_BUYERS, joined.where(after != before).select(*BUYER_KEY, after.alias("orders")), key=BUYER_KEY)
+    return joined.withColumn("buyers", (after > 0).cast("long") - (before > 0).cast("long"))
 
 
 def daily_revenue_refresh(
@@ -113,7 +133,8 @@ def order_facts_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild the fact table `order_lines`, by order month, with brand, category and the account's tier at the time.
 
     Basket elements that are no sale go to `quarantine`. Both tables replace their last version
-    only if together they hold exactly the lines of all standing orders.
+    only if together they hold exactly the lines of all standing orders, and the version that they
+    replace is retired. Accounts that have been erased from the folder are not named.
     """
     store = Store(spark, out_dir)
     orders = materialize(standing_orders(load(spark, data_dir, "shop_orders"), "placed_at", "account_id", "basket"))
@@ -135,7 +156,7 @@ def order_facts_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         (F.col("qty") * F.col("unit_cents")).alias("line_cents"),
         month_of("placed_at").alias("order_month"),
     )
-    store.replace(ORDER_LINES, facts, partition_by="order_month")
+    store.replace(ORDER_LINES, with_erased_accounts_blanked(store, facts, "tier"), partition_by="order_month")
     store.replace(QUARANTINE, basket_lines(orders).withColumn("reason", line_fault()).dropna(subset=["reason"]))
 
     expected = orders.agg(total(F.array_size("basket"))).first()[0]
@@ -143,4 +164,5 @@ def order_facts_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     if kept + rejected != expected:
         raise CheckFailed(f"{kept} kept and {rejected} rejected lines do not add up to {expected}")
     store.publish()
+    store.retire()
     return store.read(ORDER_LINES).drop("order_month")

@@ -16,7 +16,12 @@ MOVE_ORDER = ("moved_at", "move_id")
 
 def stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units received, issued and adjusted by stocktakes on each day with moves, and the closing stock."""
-    moves, _ = _balanced_moves(load(spark, data_dir, "stock_moves"))
+    return daily_balances(load(spark, data_dir, "stock_moves"))
+
+
+def daily_balances(ledger: DataFrame) -> DataFrame:
+    """`stock_balances` of any rows of the ledger."""
+    moves, _ = _balanced_moves(ledger)
     return moves.groupBy(*SHELF, day_of("moved_at").alias("stock_date")).agg(
         total("units", where=_is("receipt")).alias("received"),
         total("units", where=_is("issue")).alias("issued"),

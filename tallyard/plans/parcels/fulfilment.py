@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import hours_between, minutes_between
 from tallyard.operators.ordering import Ordering, following
 from tallyard.operators.quantiles import exact_percentiles
-from tallyard.plans.shop import SCAN_ORDER, parcel_trips, standing_orders
+from tallyard.plans.shop import SCAN_ORDER, standing_orders
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load
 
@@ -16,11 +16,21 @@ from tallyard.sources.tables import load
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every standing order, when its first parcel was picked up and when its last was delivered.
 
-    An order is delivered only once all of its picked-up parcels are. A parcel belongs to the order
-    that its first pickup scan names.
+    An order is delivered only once all of its parcels are. A parcel belongs to the order named by
+    the first of its scans that names one, so it counts even if its pickup was never scanned.
+    `clock_fault` marks orders whose times cannot be right, such as a pickup before the order.
     """
+
+    def first(scan_type: str) -> Column:
+        return F.min(F.when(F.col("scan_type") == scan_type, F.col("scanned_at")))
+
+    naming = F.min_by("order_id", F.when(F.col("order_id").isNotNull(), F.struct(*SCAN_ORDER)))
+    placed, picked_up = F.col("placed_at"), F.col("picked_up_at")
+    out_of_order = (picked_up < placed) | (F.col("delivered_at") < F.greatest(placed, picked_up))
     shipments = (
-        parcel_trips(load(spark, data_dir, "parcel_scans"), "order_id")
+        load(spark, data_dir, "parcel_scans")
+        .groupBy("parcel_no")
+        .agg(naming.alias("order_id"), first("pickup").alias("started_at"), first("delivered").alias("ended_at"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("parcel_count"),
@@ -34,6 +44,7 @@ def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, "parcel_count")
         .withColumn("hours_to_pickup", hours_between("placed_at", "picked_up_at"))
         .withColumn("hours_to_delivery", hours_between("placed_at", "delivered_at"))
+        .withColumn("clock_fault", out_of_order.eqNullSafe(True))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.strict_json import json_type, members, with_json
 from tallyard.functions.times import day_of
 from tallyard.operators.ordering import Ordering, previous
-from tallyard.sources.tables import load, load_spread
+from tallyard.sources.tables import load
 
 # The feeds whose rows say when they happened, each with its id and that time.
 TIMED_FEEDS = {
@@ -57,7 +57,7 @@ def json_member_profile(spark: SparkSession, data_dir: str, feed: str = "web_hit
     A sender who adds a member or changes its type shows up as a new row. Repeated rows each count.
     """
     return (
-        with_json(load_spread(spark, data_dir, feed), "_document", column)
+        with_json(load(spark, data_dir, feed), "_document", column)
         # For a plain explode, Spark would add a filter that parses the text again.
         .select("received_at", F.explode_outer(members("_document")).alias("member", "value"))
         .where(F.col("member").isNotNull())

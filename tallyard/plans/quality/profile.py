@@ -12,7 +12,7 @@ from tallyard.functions.numbers import finite, total
 from tallyard.functions.times import from_instant
 from tallyard.operators.quantiles import exact_percentiles
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import literal_table, load, load_spread
+from tallyard.sources.tables import literal_table, load
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 SECOND_PRECISION = len("yyyy-MM-dd HH:mm:ss")
@@ -26,7 +26,7 @@ MERGE_GROUPS = 256
 
 def column_profile(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Exact nulls, distinct values, range and quartiles of every column of a table."""
-    return profile(load_spread(spark, data_dir, table))
+    return profile(load(spark, data_dir, table))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str, table: str = "web_hits") -> DataFrame:

@@ -9,12 +9,12 @@ from tallyard.functions.text import words
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_per_group
 from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import load_spread
+from tallyard.sources.tables import load
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The `k` most characteristic words of each document: frequent in it and rare in the others."""
-    counts = materialize(_term_counts(load_spread(spark, data_dir, "documents")))
+    counts = materialize(_term_counts(load(spark, data_dir, "documents")))
     documents = counts.agg(F.count_distinct("doc_id")).scalar()
     # Once written out, the vocabulary has a known size, and a small one spares the counts their shuffle.
     vocabulary = materialize(counts.groupBy("term").agg(F.count("*").alias("doc_count")))

@@ -60,8 +60,12 @@ def error_spikes(
     )
 
 
-def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 20) -> DataFrame:
-    """Visitors who never sign in or buy, and have been seen around the clock: at so many of the 24 `hours_of_day`."""
+def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 20, days: int = 7) -> DataFrame:
+    """Visitors who never sign in or buy, and were seen around the clock.
+
+    That takes so many of the 24 `hours_of_day` within one period of so many `days`. Pooled over all
+    history, the hours would in time add up for any regular visitor.
+    """
     is_human = F.col("account_id").isNotNull() | is_hit("purchase")
     return (
         load(spark, data_dir, "web_hits")
@@ -69,15 +73,24 @@ def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 2
         .select("hit_id", "visitor_id", "received_at", is_human.alias("is_human"))
         .distinct()
         .withColumn("hour", period_number("received_at", HOUR))
-        .groupBy("visitor_id")
+        .groupBy("visitor_id", period_number("received_at", timedelta(days)))
         .agg(
-            F.count("*").alias("hit_count"),
+            F.count("*").alias("hits"),
             F.count_distinct("hour").alias("active_hours"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, int(pmod(hour, 24)))"))).cast("long").alias("hours_of_day"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, int(pmod(hour, 24)))"))).cast("long").alias("hours"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
             F.bool_or("is_human").alias("is_human"),
         )
+        .groupBy("visitor_id")
+        .agg(
+            F.sum("hits").alias("hit_count"),
+            F.sum("active_hours").alias("active_hours"),
+            F.max("hours").alias("hours_of_day"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.bool_or("is_human").alias("is_human"),
+        )
         .where((F.col("hours_of_day") >= hours_of_day) & ~F.col("is_human"))
         .drop("is_human")
     )

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.times import day_of, moment
 from tallyard.sources.store import Merge, Store, apply_once
 
 BACKFILL_BATCHES = 3
 
 
 def in_batches(rows: DataFrame, count: int = BACKFILL_BATCHES, by: str = "received_at") -> dict[str, DataFrame]:
-    """Cut rows into up to `count` batches of similar size and rising values of a non-null column.
+    """Cut rows by a non-null time into periods of 1, 2, 4, ... days: the longest that give `count` batches or more.
 
-    A batch's name tells what it holds, so a resumed backfill skips only what has really been done.
+    A batch is named by its period and its number of rows. After an append to the archive, a
+    resumed backfill thus redoes only the periods that grew, unless the span has doubled.
     """
     if count < 1:
         raise ValueError("there must be at least one batch")
-    starts = F.percentile_approx(by, [number / count for number in range(count)])
-    # The bounds pass through Python as text, which no time zone can shift.
-    size, bounds = rows.agg(F.count("*"), starts.cast("array<string>")).first()
-    inner = list(dict.fromkeys(bounds[1:])) if bounds else []
-    kind, batches = rows.schema[by].dataType, {}
-    for start, end in zip([None, *inner], [*inner, None]):
-        batch = rows if start is None else rows.where(F.col(by) >= F.lit(start).cast(kind))
-        batch = batch if end is None else batch.where(F.col(by) < F.lit(end).cast(kind))
-        batches[f"{by} from {start or 'start'} to {end or 'end'} of {size} rows"] = batch
-    return batches
+    per_day = dict(rows.groupBy(day_of(by)).count().collect())
+    if not per_day:
+        return {"no rows": rows}
+    length = 2 ** (max(per_day) - min(per_day)).days.bit_length()
+    while length > 1 and len(_per_period(per_day, length)) < count:
+        length //= 2
+    return {
+        f"{size} rows with {by} in {length} days from {start}": rows.where(
+            (F.col(by) >= moment(start)) & (F.col(by) < moment(start + timedelta(length)))
+        )
+        for start, size in sorted(_per_period(per_day, length).items())
+    }
 
 
 def backfill(merge: Merge, rows: DataFrame, out_dir: str | None = None, batches: int = BACKFILL_BATCHES) -> Store:
@@ -35,3 +42,10 @@ def backfill(merge: Merge, rows: DataFrame, out_dir: str | None = None, batches:
     for name, batch in in_batches(rows, batches).items():
         apply_once(merge, batch, folder, name)
     return Store(rows.sparkSession, folder)
+
+
+def _per_period(per_day: dict[date, int], length: int) -> Counter[date]:
+    first, sizes = min(per_day), Counter()
+    for day, size in per_day.items():
+        sizes[day - timedelta((day - first).days % length)] += size
+    return sizes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -26,11 +27,12 @@ class Table:
 
 @dataclass
 class Commit:
-    """The tables and exports of an output folder, and the batches that have gone into them."""
+    """The tables and exports of an output folder, the named `batch` just applied, and a stream's progress."""
 
     number: int = 0
     writes: int = 0
-    batches: list[str | int] = field(default_factory=list)
+    batch: str | None = None
+    last_stream_batch: int = -1
     notes: dict[str, Any] = field(default_factory=dict)
     tables: dict[str, Table] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
@@ -47,18 +49,33 @@ def last_commit(spark: SparkSession, folder: str) -> Commit:
     while not is_missing(beyond):
         beyond *= 2
     number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-    if number == 0:
-        return Commit()
-    content = json.loads(files.read_text(spark, _file(folder, number)))
-    return Commit(**content | {"tables": {name: Table(**table) for name, table in content["tables"].items()}})
+    return _read(spark, folder, number) if number else Commit()
+
+
+def is_committed(spark: SparkSession, folder: str, batch: str) -> bool:
+    """Whether any commit, however old, has applied the named batch."""
+    attempts = map(int, files.children(spark, _attempts(folder, batch)))
+    return any(files.exists(spark, _file(folder, n)) and _read(spark, folder, n).batch == batch for n in attempts)
 
 
 def write_commit(spark: SparkSession, folder: str, commit: Commit) -> None:
     """Make a commit appear by a single rename. Fails if another writer has taken its number."""
+    if commit.batch is not None:
+        files.ensure_folder(spark, f"{_attempts(folder, commit.batch)}/{commit.number}")
     draft = f"{folder}/_commits/_draft-{uuid4().hex}"
     files.write_text(spark, draft, json.dumps(asdict(commit)))
     files.move_into_place(spark, draft, _file(folder, commit.number))
 
 
+def _read(spark: SparkSession, folder: str, number: int) -> Commit:
+    content = json.loads(files.read_text(spark, _file(folder, number)))
+    return Commit(**content | {"tables": {name: Table(**table) for name, table in content["tables"].items()}})
+
+
+def _attempts(folder: str, batch: str) -> str:
+    """The folder that lists the commit numbers under which a batch was about to be published."""
+    return f"{folder}/_batches/{sha256(batch.encode()).hexdigest()}"
+
+
 def _file(folder: str, number: int) -> str:
     return f"{folder}/_commits/{number:012}.json"

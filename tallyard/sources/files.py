@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has named for new folders. It removes no others.
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -76,6 +79,22 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def new_folder_name(parent: str, prefix: str) -> str:
+    """A random name for a folder that this run is about to write in `parent`, and may thus remove again."""
+    name = f"{prefix}{uuid4().hex[:12]}"
+    _own_folders.add(f"{parent}/{name}")
+    return name
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run named by `new_folder_name`, or a partition in one. False for any other path."""
+    if _own_folders.isdisjoint([path, path.rpartition("/")[0]]):
+        return False
+    system, location = _resolve(spark, path)
+    _own_folders.discard(path)
+    return system.delete(location, True)
+
+
 def folder_for_application(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new, random name in `parent`. It is removed again when the application ends."""
     system, location = _new_folder(spark, parent)

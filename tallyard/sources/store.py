@@ -3,17 +3,17 @@
 Spark's own `overwrite` deletes a table before it writes the new one, and its `append` shows a
 half-finished write to readers. So here every write goes to a new folder `<table>/write=<id>`,
 which readers see only once a commit lists it. A job that stops half-way leaves the last published
-tables as they were. Nothing is ever overwritten or deleted. A folder takes one writer at a time
-and any number of readers.
+tables as they were. Nothing is overwritten, and a run deletes only what it wrote itself. A folder
+takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,14 @@ from pyspark.sql.types import StructType
 
 from tallyard.operators.joins import lookup
 from tallyard.sources import files
-from tallyard.sources.commits import Table, last_commit, write_commit
-from tallyard.sources.scratch import scratch_path, short_lived_scratch
+from tallyard.sources.commits import Table, is_committed, last_commit, write_commit
+from tallyard.sources.pruning import PAGE_ROWS, near_keys
+from tallyard.sources.scratch import materialize, scratch_path, short_lived_scratch
 
-REMEMBERED_BATCHES = 1000
+# A merge sets this note if the files that it replaces or drops must not outlast its publication.
+RETIRES = "retires"
+
+log = logging.getLogger(__name__)
 
 
 class Store:
@@ -52,8 +56,14 @@ class Store:
         return sorted(self._tables)
 
     def has_applied(self, batch: str | int) -> bool:
-        """Whether a batch of this name is among the last `REMEMBERED_BATCHES` published."""
-        return batch in self._commit.batches
+        """Whether a batch has been published. A number is a stream's batch id, and those only rise."""
+        if isinstance(batch, int):
+            return batch <= self._commit.last_stream_batch
+        return is_committed(self.spark, self.folder, batch)
+
+    def partitions(self, name: str) -> list[date]:
+        """The dates for which a partitioned table holds rows."""
+        return sorted({date.fromisoformat(_partition(folder)) for folder in self._folders(name)})
 
     def read(self, name: str, *, like: DataFrame | None = None, partitions: Iterable[date] | None = None) -> DataFrame:
         """A table's rows, or those of some `partitions`. Before its first write it is empty and `like` another."""
@@ -70,13 +80,12 @@ class Store:
     def read_matching(self, name: str, keys: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
         """The rows that agree with some row of `keys` in all of its columns.
 
-        The range of the first column is pushed into the scan. Where ids rise with time, a batch
-        thus reads only the recent part of a table that is sorted by them.
+        The values of the first column are pushed into the scan as ranges, so that of a table
+        sorted by it only the pages near them are read.
         """
         if name not in self._tables:
             return self.read(name, like=like)
-        first = F.col(keys.columns[0])
-        in_range = first.between(*keys.agg(F.min(first), F.max(first)).first())
+        in_range = near_keys(keys, keys.columns[0])
 
         def narrow(rows: DataFrame) -> DataFrame:
             return lookup(rows.where(in_range), keys.distinct(), keys.columns, "semi").select(*rows.columns)
@@ -86,9 +95,9 @@ class Store:
     def append(
         self, name: str, rows: DataFrame, *, partition_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> None:
-        """Add rows to a table, optionally partitioned by a date column or sorted within each file."""
+        """Add rows to a table, optionally partitioned by a date column or sorted."""
         self._tables[name] = Table(rows.schema.jsonValue(), partition_by, [], list(sort_by), self._folders(name))
-        self._write(name, _rebalanced(rows, partition_by))
+        self._write(name, rows if sort_by else _rebalanced(rows, partition_by))
         self._merge_small_folders(name)
 
     def replace(self, name: str, rows: DataFrame, *, partition_by: str | None = None) -> None:
@@ -104,32 +113,38 @@ class Store:
         replaced = set(map(_partition, table.folders))
         table.folders[:0] = [folder for folder in earlier if _partition(folder) not in replaced]
 
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        key: Sequence[str],
-        clearing: DataFrame | None = None,
-        sort_by: Sequence[str] = (),
-    ) -> None:
+    def drop_partitions(self, name: str, partitions: Iterable[date]) -> None:
+        """Take whole partitions out of a table. Their files stay until `retire` removes them."""
+        dropped = {str(value) for value in partitions}
+        self._tables[name].folders = [folder for folder in self._folders(name) if _partition(folder) not in dropped]
+
+    def upsert(self, name: str, rows: DataFrame, *, key: Sequence[str], clearing: DataFrame | None = None) -> None:
         """Let `rows` take the place of all stored rows that share their `key`. Only the changes are written.
 
         Keys listed in `clearing` lose their stored rows even if `rows` has none for them. Files
-        are sorted by the key, unless `sort_by` names columns that readers filter on more.
+        are sorted by the key.
         """
         changes = rows.withColumn("_removed", F.lit(False))
         if clearing is not None and name in self._tables:
             removals = clearing.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_write", F.lit(self._commit.writes))
-        self._tables[name] = Table(changes.schema.jsonValue(), None, [*key], [*(sort_by or key)], self._folders(name))
+        self._tables[name] = Table(changes.schema.jsonValue(), None, [*key], [*key], self._folders(name))
         self._write(name, changes)
         self._merge_small_folders(name)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole of an existing table, which keeps its partitions, key and order."""
+        table = self._tables[name]
+        table.folders = []
+        if table.key:
+            self.upsert(name, rows, key=table.key)
+        else:
+            self.append(name, rows, partition_by=table.partition_by, sort_by=table.sort_by)
+
     def new_export(self, name: str) -> str:
         """An unused path for output that is no Parquet table, such as a model or a CSV report."""
-        self._commit.exports[name] = self._new_folder()
+        self._commit.exports[name] = self._new_folder(name)
         return self.export(name)
 
     def export(self, name: str) -> str:
@@ -138,8 +153,9 @@ class Store:
 
     def publish(self, batch: str | int | None = None) -> None:
         """Show everything written so far to readers, and record `batch` as applied in the same step."""
-        if batch is not None:
-            self._commit.batches = [*self._commit.batches, batch][-REMEMBERED_BATCHES:]
+        self._commit.batch = batch if isinstance(batch, str) else None
+        if isinstance(batch, int):
+            self._commit.last_stream_batch = batch
         self._commit.number += 1
         write_commit(self.spark, self.folder, self._commit)
 
@@ -157,18 +173,37 @@ class Store:
         paths = [path for write in writes for path in (inside(write) if write in partly_used else [write])]
         return [f"{self.folder}/{path}" for path in paths if path not in used]
 
+    def retire(self) -> list[str]:
+        """After publishing, remove the unused folders that this run wrote. Returns and logs those of earlier runs.
+
+        Where none is left, a table without a key is plain Parquet to any reader. Readers of the
+        version before lose its files.
+        """
+        left = [folder for folder in self.unused_folders() if not files.remove_if_own(self.spark, folder)]
+        if left:
+            log.warning("%d unused folders of earlier runs remain; `unused %s` lists them", len(left), self.folder)
+        return left
+
+    def read_every_file(self, name: str) -> DataFrame:
+        """The rows of all data files in a table's folder, published or not."""
+        schema = StructType.fromJson(self._tables[name].schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
+
     def _folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders) if name in self._tables else []
 
-    def _new_folder(self) -> str:
+    def _new_folder(self, name: str) -> str:
         self._commit.writes += 1
-        return f"write={self._commit.writes:08}-{uuid4().hex[:12]}"
+        return files.new_folder_name(f"{self.folder}/{name}", f"write={self._commit.writes:08}-")
 
     def _write(self, name: str, rows: DataFrame, file_rows: int = 0) -> None:
-        table, folder = self._tables[name], self._new_folder()
+        table, folder = self._tables[name], self._new_folder(name)
         path = f"{self.folder}/{name}/{folder}"
-        rows = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=table.partition_by)
+        writer = rows.write
+        if table.sort_by:
+            # Sorted across files too, so that a key lies in one. Sorting samples its input first, hence the copy.
+            writer = materialize(rows).orderBy(*table.sort_by).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=table.partition_by)
         if table.partition_by:
             table.folders += [f"{folder}/{partition}" for partition in files.children(self.spark, path)]
         else:
@@ -202,7 +237,7 @@ class Store:
             table.folders = [folder for folder in table.folders if folder not in small]
             if table.key and not table.folders:
                 rows = rows.where(~F.col("_removed"))
-            self._write(name, _rebalanced(rows, table.partition_by))
+            self._write(name, rows if table.sort_by else _rebalanced(rows, table.partition_by))
 
     def _small_tail(self, name: str, folders: list[str]) -> list[str]:
         """The folders from the first that is outweighed by those after it. A row is thus rewritten log n times."""
@@ -222,6 +257,8 @@ def apply_once(merge: Merge, rows: DataFrame, folder: str, batch: str | int) ->
     with short_lived_scratch(rows.sparkSession):
         merge(store, rows)
     store.publish(batch)
+    if store.notes.get(RETIRES):
+        store.retire()
     return True
 
 

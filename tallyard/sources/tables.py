@@ -8,11 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyard.sources import files
-
-# The usual size on disk of a Parquet row group, the least that one task can read.
-ROW_GROUP_BYTES = 32 * 2**20
-
 SCHEMAS = {
     "web_hits": """hit_id long, received_at timestamp_ntz, ts timestamp_ntz, visitor_id string, account_id long,
         hit_type string, sku string, order_id long, url string, channel string, device string, search_text string,
@@ -34,6 +29,7 @@ SCHEMAS = {
     "parcel_scans": """scan_id long, parcel_no string, order_id long, carrier string, scan_type string, site string,
         scanned_at timestamp_ntz, received_at timestamp_ntz""",
     "reviews": "review_id long, sku string, account_id long, posted_at timestamp_ntz, stars int, review_text string",
+    "app_searches": "search_id long, received_at timestamp_ntz, search_text string",
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey long, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
@@ -59,13 +55,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`load` ahead of costly per-row work: a table too small to give each core a split is dealt out to all of them."""
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, f"{data_dir}/{name}.parquet") < cores * ROW_GROUP_BYTES
-    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python tuples as a DataFrame. Arrow makes it a local relation, so reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)

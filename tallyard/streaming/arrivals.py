@@ -1,8 +1,9 @@
 """How hits arrive, and what that allows a stream to forget.
 
-The collector hands hits over in the order of `received_at`, give or take `DISORDER`. It may repeat
-a hit at any later time, with the original `received_at`. A repeat that comes after the state of its
-first copy has expired is therefore behind the watermark, and is dropped for that.
+The collector hands hits over in the order of `received_at`, give or take a job's `disorder_hours`.
+It may repeat a hit at any later time, with the original `received_at`. A repeat that comes after the
+state of its first copy has expired is therefore behind the watermark, and is dropped for that. So
+would be a first delivery that is further out of order, which is why every such drop is logged.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from pyspark.sql import functions as F
 from tallyard.functions import ColumnOrName
 from tallyard.functions.times import as_instant
 
-DISORDER = timedelta(minutes=10)
+DISORDER_HOURS = 1.0
 CLOCK_TOLERANCE = timedelta(hours=2)
 
 
-def watermarked(stream: DataFrame, name: str, time: ColumnOrName, delay: timedelta) -> DataFrame:
-    """Add a time as the event-time column `name`, whose watermark trails by `delay` and `DISORDER`."""
-    seconds = int((delay + DISORDER).total_seconds())
+def watermarked(stream: DataFrame, name: str, time: ColumnOrName, delay: timedelta, disorder_hours: float) -> DataFrame:
+    """Add a time as the event-time column `name`, whose watermark trails by `delay` and the disorder."""
+    seconds = int((delay + timedelta(hours=disorder_hours)).total_seconds())
     return stream.withColumn(name, as_instant(time)).withWatermark(name, f"{seconds} seconds")
 
 
-def first_deliveries(hits: DataFrame) -> DataFrame:
-    """Each hit once, whatever its device's clock says. State is kept for the last minutes only."""
-    arrivals = watermarked(hits, "arrival", "received_at", timedelta(0))
+def first_deliveries(hits: DataFrame, disorder_hours: float) -> DataFrame:
+    """Each hit once, whatever its device's clock says. State is kept for the last `disorder_hours` only."""
+    arrivals = watermarked(hits, "arrival", "received_at", timedelta(0), disorder_hours)
     return arrivals.dropDuplicates(["hit_id", "arrival"]).drop("arrival")
 
 
@@ -36,11 +37,17 @@ def is_timely() -> Column:
     return F.col("ts").between(F.col("received_at") - CLOCK_TOLERANCE, F.col("received_at") + CLOCK_TOLERANCE)
 
 
-def timely_hits(hits: DataFrame, event_time: str = "event_time") -> DataFrame:
-    """Each timely hit once, with its `ts` as a watermarked event time.
+def timely_hits(
+    hits: DataFrame, disorder_hours: float, event_time: str = "event_time", only: Column | None = None
+) -> DataFrame:
+    """Each timely hit once, or `only` some, with its `ts` as a watermarked event time.
 
     The other hits are dropped first, so a clock that runs far ahead cannot move the watermark. One
     timely hit may lead by the tolerance and the next lag by it, so the watermark trails by twice that.
+    All timely hits move it, also those that `only` leaves out.
     """
-    timely = watermarked(hits.where(is_timely()), event_time, "ts", 2 * CLOCK_TOLERANCE)
+    timely = watermarked(hits.where(is_timely()), event_time, "ts", 2 * CLOCK_TOLERANCE, disorder_hours)
+    if only is not None:
+        # Spark would apply the filter ahead of the watermark if it did not mention the event time.
+        timely = timely.where(F.when(only, F.col(event_time)) == F.col(event_time))
     return timely.dropDuplicates(["hit_id", event_time])

@@ -15,9 +15,9 @@ from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.runner import StreamingJob, advance_clock, into_store, replay
+from tallyard.streaming.runner import StreamingJob, advance_clock, clock, file_until_due, into_store, replay
 
-SCANS, SILENCES = "scans", "silences"
+SCANS, SILENCES, TIMEOUTS = "scans", "silences", "timeouts"
 
 STALLED_AFTER = timedelta(hours=72)
 
@@ -45,18 +45,28 @@ def stream_stalled_parcels(
 
 
 def _merge_scans(store: Store, scans: DataFrame) -> None:
-    """Update `silences`: the stalls, and the last scans of parcels under way, which may yet become stalls."""
-    is_stall = F.coalesce("resumed_at", advance_clock(store, scans)) > F.col("stalled_since") + STALLED_AFTER
+    """Update `silences`: the stalls, and the last scans of parcels under way, which may yet become stalls.
+
+    Those also go into `timeouts`, so a batch reads the silences only of its own parcels and of those that fall due.
+    """
+    due = F.col("stalled_since") + STALLED_AFTER
+    was_pending = due >= clock(store)
+    is_stall = F.coalesce("resumed_at", advance_clock(store, scans)) > due
     is_delivery = (F.col("scan_type") == "delivered").alias("is_delivery")
     scans = scans.select("parcel_no", *SCAN_ORDER, "carrier", "site", is_delivery)
-    store.append(SCANS, scans, sort_by=["parcel_no"])
+    store.append(SCANS, scans.distinct(), sort_by=["parcel_no", *SCAN_ORDER])
     affected = materialize(_affected_scans(store, scans))
     silences = _silences(affected).withColumn("is_stall", is_stall).where(is_stall | F.col("resumed_at").isNull())
+    silences = materialize(silences)
 
-    stored = store.read(SILENCES, like=silences)
+    pending = silences.where(~F.col("is_stall")).select("parcel_no", "stalled_since")
+    fallen_due = store.read(TIMEOUTS, like=pending).where(was_pending & (due < clock(store)))
+    parcels = affected.select("parcel_no").union(fallen_due.select("parcel_no"))
+    stored = materialize(store.read_matching(SILENCES, parcels, like=silences))
     timed_out = stored.where(~F.col("is_stall") & is_stall).join(affected, "scan_id", "anti")
     changed = silences.unionByName(timed_out.withColumn("is_stall", F.lit(True)))
-    store.upsert(SILENCES, changed, key=["scan_id"], clearing=stored.join(affected, "scan_id", "semi"))
+    store.upsert(SILENCES, changed, key=["parcel_no", "scan_id"], clearing=stored.join(affected, "scan_id", "semi"))
+    file_until_due(store, TIMEOUTS, pending, due)
 
 
 def _affected_scans(store: Store, batch: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyard.functions.times import day_of
 from tallyard.operators.joins import lookup
 from tallyard.plans.shop import is_hit
+from tallyard.session import shuffle_partitions
 from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.arrivals import is_timely, timely_hits
+from tallyard.streaming.arrivals import DISORDER_HOURS, is_timely, timely_hits
 from tallyard.streaming.runner import (
     StreamingJob,
     advance_clock,
@@ -32,17 +35,21 @@ DAY = timedelta(hours=24)
 CART_DECIDED_AFTER = timedelta(hours=48)
 
 
-def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) -> StreamingJob:
+def match_clicks_to_purchases(
+    hits: DataFrame, out_dir: str, lanes: int | None = None, disorder_hours: float = DISORDER_HOURS
+) -> StreamingJob:
     """Append to a Parquet folder each pair of a timely click and its visitor's timely purchase in the day after.
 
     Clicks are dealt out over `lanes` and the far rarer purchases copied to each, so a very busy
-    visitor's state is shared by several tasks. Either side is dropped once it can no longer match.
-    Against a visitor with a third of all clicks, the square root of the shuffle partitions is a
-    good number of lanes. It cannot be changed for the life of a checkpoint.
+    visitor's state is shared by several tasks. Either side is dropped once it can no longer match,
+    which hits of any type can show. By default there are as many lanes as the square root of the
+    shuffle partitions, which suits a visitor with a third of all clicks. The number cannot be
+    changed for the life of a checkpoint.
     """
+    lanes = lanes or math.isqrt(shuffle_partitions(hits.sparkSession))
     require_unchanged(hits.sparkSession, out_dir, "lanes", lanes)
-    hits = hits.where(F.col("visitor_id").isNotNull())
-    clicks = timely_hits(hits.where(is_hit("click")), "click_time").select(
+    has_visitor = F.col("visitor_id").isNotNull()
+    clicks = timely_hits(hits, disorder_hours, "click_time", only=has_visitor & is_hit("click")).select(
         "visitor_id",
         day_of("ts").alias("click_day"),
         F.pmod(F.hash("hit_id"), F.lit(lanes)).alias("lane"),
@@ -52,7 +59,7 @@ def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) ->
         "sku",
     )
     purchases = (
-        timely_hits(hits.where(is_hit("purchase")), "purchase_time")
+        timely_hits(hits, disorder_hours, "purchase_time", only=has_visitor & is_hit("purchase"))
         .withColumn("click_day", F.explode(F.array(F.date_sub(day_of("ts"), 1), day_of("ts"))))
         .select(
             "visitor_id",
@@ -75,12 +82,16 @@ def match_clicks_to_purchases(hits: DataFrame, out_dir: str, lanes: int = 4) ->
 
 
 def stream_interval_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    lanes: int | None = None,
 ) -> DataFrame:
     """The pairs of a click and a purchase within a day, as matched on a stream of the archived hits."""
     columns = ["hit_id", "received_at", "ts", "visitor_id", "hit_type", "sku", "order_id"]
     hits = load(spark, data_dir, "web_hits").select(*columns)
-    return spark.read.parquet(replay(match_clicks_to_purchases, hits, out_dir, batches))
+    return spark.read.parquet(replay(partial(match_clicks_to_purchases, lanes=lanes), hits, out_dir, batches))
 
 
 def alert_abandoned_carts(hits: DataFrame, out_dir: str) -> StreamingJob:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from hashlib import sha256
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyard.functions.times import moment
+from tallyard.functions.times import day_of, moment
 from tallyard.session import configured
 from tallyard.sources import files
 from tallyard.sources.batches import BACKFILL_BATCHES, in_batches
@@ -27,6 +28,9 @@ MOUNTED_CHECKPOINT = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+REPORT_EVERY_SECONDS = 10
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -43,9 +47,7 @@ class StreamingJob:
 
     def drain(self) -> StreamingQuery:
         """Process all input that has arrived since the last run, then stop."""
-        query = self._start(self.writer.trigger(availableNow=True))
-        query.awaitTermination()
-        return query
+        return follow(self._start(self.writer.trigger(availableNow=True)))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = STREAM_SETTINGS | (MOUNTED_CHECKPOINT if files.is_mounted(self.spark, self.out_dir) else {})
@@ -54,6 +56,25 @@ class StreamingJob:
             return writer.option("checkpointLocation", checkpoint_of(self.out_dir)).start()
 
 
+def follow(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a query to end, and meanwhile log the rows that it drops for being behind its watermark."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(REPORT_EVERY_SECONDS)
+        reported = _report_drops(query, reported)
+    return query
+
+
+def _report_drops(query: StreamingQuery, reported: int) -> int:
+    """Log the drops of the batches after number `reported`, and return the number of the last."""
+    for progress in query.recentProgress:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and progress.batchId > reported:
+            reported = progress.batchId
+            log.warning("batch %d dropped %d rows as late repeats; if new, raise disorder_hours", reported, dropped)
+    return reported
+
+
 def checkpoint_of(out_dir: str) -> str:
     """Where a job keeps its progress: inside its output folder, so that the two cannot get out of step."""
     return f"{out_dir}/_checkpoint"
@@ -107,6 +128,13 @@ def advance_clock(store: Store, batch: DataFrame, received_at: str = "received_a
     return clock(store)
 
 
+def file_until_due(store: Store, name: str, rows: DataFrame, due: Column) -> None:
+    """Add the rows that the `clock` has not passed yet to a table by `due_date`, and drop the days that it has."""
+    store.append(name, rows.where(due >= clock(store)).withColumn("due_date", day_of(due)), partition_by="due_date")
+    today = (store.notes["clock"] or "").partition(" ")[0]
+    store.drop_partitions(name, [day for day in store.partitions(name) if str(day) < today])
+
+
 def replay(
     job: Callable[[DataFrame, str], StreamingJob],
     rows: DataFrame,
@@ -130,9 +158,11 @@ def replay(
     query = job(file_stream(spark, rows.schema).parquet(inbox), out_dir).start()
     try:
         _catch_up(query)
+        reported = -1
         for delivery, draft in drafts.items():
             files.move_into_place(spark, draft, delivery)
             _catch_up(query)
+            reported = _report_drops(query, reported)
     finally:
         query.stop()
     return out_dir

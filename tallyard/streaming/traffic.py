@@ -8,22 +8,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.times import day_of, from_instant
-from tallyard.operators.ranking import top_per_group
+from tallyard.functions.times import day_of, from_instant, period_number
+from tallyard.operators.ranking import one_per_key, top_per_group
 from tallyard.plans.shop import is_hit
 from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.arrivals import first_deliveries, timely_hits, watermarked
-from tallyard.streaming.runner import StreamingJob, into_folder, into_store, replay
+from tallyard.streaming.arrivals import DISORDER_HOURS, timely_hits, watermarked
+from tallyard.streaming.runner import StreamingJob, into_store, replay
 
-HOURLY_HITS, BOARD = "hourly_hits", "board"
+DISTINCT_HITS, HOURLY_HITS, BOARD = "hits", "hourly_hits", "board"
+MINUTE = "received_minute"
 
 
 def deduplicate_hits(hits: DataFrame, out_dir: str) -> StreamingJob:
-    """Append each hit to a Parquet folder exactly once, although the transport delivers some again."""
-    return into_folder(first_deliveries(hits), out_dir)
+    """Append each hit to the table `hits` exactly once, although the transport delivers some again.
+
+    A repeat bears its first copy's `received_at`, so a batch is checked against just the stored hits
+    of those minutes. That takes no state and no watermark: a first delivery may be any amount late.
+    """
+
+    def merge(store: Store, batch: DataFrame) -> None:
+        # Spark pushes a filter on a number into Parquet, but none on a `timestamp_ntz`.
+        batch = batch.withColumn(MINUTE, period_number("received_at", timedelta(minutes=1)))
+        stored = store.read_matching(DISTINCT_HITS, batch.select(MINUTE), like=batch)
+        fresh = one_per_key(batch, ["hit_id"]).join(stored, "hit_id", "anti")
+        store.append(DISTINCT_HITS, fresh, sort_by=[MINUTE, "hit_id"])
+
+    return into_store(hits, out_dir, merge)
 
 
 def stream_dedup(
@@ -31,17 +44,17 @@ def stream_dedup(
 ) -> DataFrame:
     """Every archived hit once, as the de-duplicating stream passes it on."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type", "url")
-    return spark.read.schema(hits.schema).parquet(replay(deduplicate_hits, hits, out_dir, batches))
+    return Store(spark, replay(deduplicate_hits, hits, out_dir, batches)).read(DISTINCT_HITS).drop(MINUTE)
 
 
-def count_hits_hourly(hits: DataFrame, out_dir: str) -> StreamingJob:
+def count_hits_hourly(hits: DataFrame, out_dir: str, disorder_hours: float = DISORDER_HOURS) -> StreamingJob:
     """Keep the table `hourly_hits` of timely hits per hour and type.
 
     A count is written whenever it changes, so the current hour is visible too. An hour's state is
     dropped once no timely hit can reach it any more.
     """
     counts = (
-        timely_hits(hits)
+        timely_hits(hits, disorder_hours)
         .groupBy(F.window("event_time", "1 hour"), "hit_type")
         .agg(F.count("*").alias("hit_count"))
         .select(
@@ -53,7 +66,7 @@ def count_hits_hourly(hits: DataFrame, out_dir: str) -> StreamingJob:
     )
 
     def merge(store: Store, changed: DataFrame) -> None:
-        store.upsert(HOURLY_HITS, changed.hint("rebalance"), key=["window_start", "hit_type"])
+        store.upsert(HOURLY_HITS, changed, key=["window_start", "hit_type"])
 
     return into_store(counts, out_dir, merge, mode="update")
 
@@ -66,7 +79,9 @@ def stream_windows(
     return Store(spark, replay(count_hits_hourly, hits, out_dir, batches)).read(HOURLY_HITS)
 
 
-def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, places: int = 3) -> StreamingJob:
+def rank_trending_products(
+    hits: DataFrame, out_dir: str, products: DataFrame, places: int = 3, disorder_hours: float = DISORDER_HOURS
+) -> StreamingJob:
     """Keep the table `board` of the products with the most distinct viewers per day and category.
 
     Counts only ever rise, so a product can enter a board only in a batch that changes its count.
@@ -74,7 +89,7 @@ def rank_trending_products(hits: DataFrame, out_dir: str, products: DataFrame, p
     """
     views = hits.where(is_hit("view") & F.col("visitor_id").isNotNull() & F.col("sku").isNotNull())
     counts = (
-        watermarked(views, "day", day_of("received_at").cast("timestamp_ntz"), timedelta(days=1))
+        watermarked(views, "day", day_of("received_at").cast("timestamp_ntz"), timedelta(days=1), disorder_hours)
         .dropDuplicates(["day", "sku", "visitor_id"])
         .groupBy("day", "sku")
         .agg(F.count("*").alias("visitors"))

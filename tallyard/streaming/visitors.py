@@ -8,27 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import from_instant
+from tallyard.operators.ranking import latest
 from tallyard.plans.shop import HIT_ORDER, is_hit
 from tallyard.sources.batches import BACKFILL_BATCHES
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Store
 from tallyard.sources.tables import load
-from tallyard.streaming.arrivals import first_deliveries, timely_hits
-from tallyard.streaming.runner import StreamingJob, advance_clock, checkpoint_of, clock, into_folder, into_store, replay
-
-VISITORS = "visitors"
+from tallyard.streaming.arrivals import DISORDER_HOURS, first_deliveries, timely_hits
+from tallyard.streaming.runner import (
+    StreamingJob,
+    advance_clock,
+    checkpoint_of,
+    clock,
+    file_until_due,
+    into_folder,
+    into_store,
+    replay,
+)
+
+VISITORS, RECENT_VISITORS = "visitors", "recent_visitors"
 
 DORMANT_AFTER = timedelta(days=7)
 SESSION_GAP = timedelta(minutes=30)
 
 
-def track_visitors(hits: DataFrame, out_dir: str) -> StreamingJob:
+def track_visitors(hits: DataFrame, out_dir: str, disorder_hours: float = 48.0) -> StreamingJob:
     """Keep the table `visitors` of running totals, and mark visitors as dormant after a week of silence.
 
-    Totals never expire, so they live in the table and not in Spark's state store. A batch is summed
-    up per visitor before it meets them, and writes only the visitors that it changes.
+    The totals live in Spark's state, and a batch writes only the visitors that it changes. It never
+    reads that table: who falls silent is seen in `recent_visitors`, the writes of the last week.
+    Totals delay no output, so they can afford to wait two days for hits that are out of order.
     """
-    return into_store(first_deliveries(hits), out_dir, _merge_visitors)
+    shows_product = F.col("ts").isNotNull() & F.col("sku").isNotNull()
+    totals = (
+        first_deliveries(hits, disorder_hours)
+        .groupBy("visitor_id")
+        .agg(
+            F.count("*").alias("hit_count"),
+            F.count_if(is_hit("purchase")).alias("purchase_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+            F.max_by("sku", F.when(shows_product, F.struct(*HIT_ORDER))).alias("last_sku"),
+        )
+    )
+    return into_store(totals, out_dir, _merge_visitors, mode="update")
 
 
 def stream_user_state(
@@ -36,52 +59,33 @@ def stream_user_state(
 ) -> DataFrame:
     """Each visitor's totals and dormancy at the end of a stream of the archived hits."""
     hits = load(spark, data_dir, "web_hits").select("hit_id", "received_at", "ts", "visitor_id", "hit_type", "sku")
-    return Store(spark, replay(track_visitors, hits, out_dir, batches)).read(VISITORS).drop("last_sku_hit")
+    return Store(spark, replay(track_visitors, hits, out_dir, batches)).read(VISITORS)
 
 
-def _merge_visitors(store: Store, hits: DataFrame) -> None:
-    shows_product = F.col("ts").isNotNull() & F.col("sku").isNotNull()
-    single_hits = hits.select(
-        "visitor_id",
-        F.lit(1).alias("hit_count"),
-        is_hit("purchase").cast("int").alias("purchase_count"),
-        F.col("received_at").alias("first_seen"),
-        F.col("received_at").alias("last_seen"),
-        F.col("sku").alias("last_sku"),
-        F.when(shows_product, F.struct(*HIT_ORDER)).alias("last_sku_hit"),
-    )
-    fresh = materialize(_combined(single_hits))
-    if VISITORS in store.tables and fresh.isEmpty():
+def _merge_visitors(store: Store, changed: DataFrame) -> None:
+    changed, last_seen = materialize(changed), F.col("last_seen")
+    if VISITORS in store.tables and changed.isEmpty():
         return
-    was_active = F.col("last_seen") >= clock(store) - DORMANT_AFTER
-    # Hits without a visitor have no totals, but they do show that time has passed.
-    is_silent = F.col("last_seen") < advance_clock(store, fresh, "last_seen") - DORMANT_AFTER
-    fresh = fresh.where(F.col("visitor_id").isNotNull()).withColumn("is_dormant", F.lit(False))
-    returning = store.read_matching(VISITORS, fresh.select("visitor_id"), like=fresh)
-    fading = store.read(VISITORS, like=fresh).where(was_active & is_silent).join(fresh, "visitor_id", "anti")
-    changed = _combined(fresh.unionByName(returning).unionByName(fading))
-    store.upsert(VISITORS, changed.withColumn("is_dormant", is_silent), key=["visitor_id"])
-
-
-def _combined(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("visitor_id").agg(
-        F.sum("hit_count").alias("hit_count"),
-        F.sum("purchase_count").alias("purchase_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max_by("last_sku", "last_sku_hit").alias("last_sku"),
-        F.max("last_sku_hit").alias("last_sku_hit"),
+    was_active = last_seen >= clock(store) - DORMANT_AFTER
+    # Hits without a visitor have no row, but they do show that time has passed.
+    is_silent = last_seen < advance_clock(store, changed, "last_seen") - DORMANT_AFTER
+    changed = changed.where(F.col("visitor_id").isNotNull())
+    recent = store.read(RECENT_VISITORS, like=changed).select(*changed.columns).where(was_active)
+    fading = latest(recent.where(is_silent), ["visitor_id"], ["hit_count"]).join(
+        recent.where(~is_silent).union(changed).select("visitor_id"), "visitor_id", "anti"
     )
+    store.upsert(VISITORS, changed.union(fading).withColumn("is_dormant", is_silent), key=["visitor_id"])
+    file_until_due(store, RECENT_VISITORS, changed, last_seen + DORMANT_AFTER)
 
 
-def build_sessions(hits: DataFrame, out_dir: str) -> StreamingJob:
+def build_sessions(hits: DataFrame, out_dir: str, disorder_hours: float = DISORDER_HOURS) -> StreamingJob:
     """Append each session of timely hits to a Parquet folder once no further hit can extend it or join it to another.
 
     A session's state is one row of totals, however many hits it has, and is dropped as it is written.
     """
     session = F.session_window("event_time", f"{int(SESSION_GAP.total_seconds())} seconds")
     totals = (
-        timely_hits(hits.where(F.col("visitor_id").isNotNull()))
+        timely_hits(hits, disorder_hours, only=F.col("visitor_id").isNotNull())
         .groupBy("visitor_id", session)
         .agg(F.count("*").alias("count"), F.max(is_hit("purchase")).alias("max"))
     )

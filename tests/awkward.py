@@ -143,6 +143,8 @@ class Maker(random.Random):
         rows += [outage | {"hit_id": 5000 + number} for number in range(9)]
         crawl = {"visitor_id": "crawler", "hit_type": "view", "props": '{"a": [1], "b": null, "c": {}, "d": false}'}
         rows += [crawl | {"hit_id": 6000 + n, "received_at": FIRST_DAY + timedelta(hours=n)} for n in range(20)]
+        january = {"received_at": datetime(2024, 1, 28, 23), "ts": None, "visitor_id": None}
+        rows += [row | january | {"hit_id": 7000 + number} for number, row in enumerate(rows[:13])]
         return self.with_repeats(rows)
 
     def shop_orders(self) -> list[dict]:
@@ -400,6 +402,18 @@ class Maker(random.Random):
         ]
         return self.with_repeats(rows)
 
+    def app_searches(self) -> list[dict]:
+        def mistyped(word: str) -> str:
+            place, letter = self.randrange(len(word)), self.choice("ar1é椅𝔞")
+            start, rest = word[:place], word[place:]
+            return start + self.choice([rest, rest[1:], letter + rest, letter + rest[1:], rest[1::-1] + rest[2:]])
+
+        def text() -> str | None:
+            return self.or_null(" ".join(mistyped(mistyped(word)) for word in self.choices(WORDS, k=3)))
+
+        rows = [{"search_id": number, "received_at": self.time(9), "search_text": text()} for number in self.ids(300)]
+        return self.with_repeats(rows)
+
     def documents(self) -> list[dict]:
         return [{"doc_id": doc_id, "text": self.text(2000 if doc_id == 0 else 9)} for doc_id in self.ids(120)]
 
@@ -434,4 +448,4 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         maker.documents,
         maker.embeddings,
     ]
-    return {make.__name__: make() for make in makers} | maker.wholesale()
+    return {make.__name__: make() for make in makers} | maker.wholesale() | {"app_searches": maker.app_searches()}

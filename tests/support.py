@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -110,6 +112,26 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of an action take from files, by an event log that is kept just for it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        uri = jvm.java.net.URI(Path(folder).as_uri())
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), uri, conf)
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def _alike(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))

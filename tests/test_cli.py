@@ -69,7 +69,10 @@ def test_json_hits_are_loaded_and_streamed(spark, tallyard, small_dir, tmp_path)
     assert sku in tallyard("show", tmp_path / "board", "board")
 
 
-@pytest.mark.parametrize("arguments", [["run", "no_such_job", "x"], ["run", "funnel"], ["--conf", "x", "list"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["run", "no_such_job", "x"], ["run", "funnel"], ["run", "orders_upsert", "x"], ["--conf", "x", "list"]],
+)
 def test_a_wrong_command_ends_with_its_usage(tallyard, capsys, arguments):
     with pytest.raises(SystemExit, match="2"):
         tallyard(*arguments)

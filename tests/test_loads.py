@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 from datetime import date
 from pathlib import Path
@@ -13,8 +14,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.loads import accounts, compaction, erasure, hits, offers, orders, settlements
+from tallyard.loads import (
+    accounts,
+    compaction,
+    derived_erasure,
+    erasure,
+    export,
+    hits,
+    offers,
+    orders,
+    overview,
+    retention,
+    settlements,
+)
 from tallyard.loads.intake import QUARANTINE, CheckFailed
+from tallyard.sources import files
 from tallyard.sources.batches import in_batches
 from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import load
@@ -26,6 +40,7 @@ from tests.support import (
     at,
     crashing_before_publish,
     feed_rows,
+    records_read,
     rows_of,
     run_sql,
     write_tables,
@@ -79,6 +94,68 @@ def test_hits_are_validated_and_stored_once_across_repeats_and_a_crash(spark, in
     assert rows_of(store.read(hits.UNREADABLE)) == [('{"hit_id": 3, "cut',), ("{}",)]
 
 
+def test_every_reason_for_quarantine_and_both_bounds_of_the_clock(spark, in_dir, out_dir):
+    cases = [
+        ({"visitor_id": None, "ts": None}, "no_visitor"),
+        ({"ts": None, "hit_type": None}, "no_time"),
+        ({"ts": at(-29)}, None),
+        ({"ts": at(-29, micros=-1), "hit_type": None}, "bad_clock"),
+        ({"ts": at(1, minutes=5)}, None),
+        ({"ts": at(1, minutes=5, micros=1)}, "bad_clock"),
+        ({"hit_type": "View"}, "bad_type"),
+        ({"hit_type": None}, "bad_type"),
+    ]
+    (in_dir / "a.json").write_text("\n".join(hit_line(number, **values) for number, (values, _) in enumerate(cases)))
+    hits.load_hits(spark, str(in_dir), out_dir)
+    assert rows_of(hits.loaded_hits(spark, out_dir), "hit_id", "reason") == list(enumerate(why for _, why in cases))
+
+
+@pytest.mark.parametrize(
+    "job, table", [(orders.order_facts_build, orders.ORDER_LINES), (overview.account_overview_build, overview.OVERVIEW)]
+)
+def test_a_rebuild_leaves_one_copy_for_plain_readers(spark, small_dir, out_dir, job, table):
+    job(spark, small_dir, out_dir)
+    assert job(spark, small_dir, out_dir).count() == spark.read.parquet(f"{out_dir}/{table}").count() > 0
+
+
+def test_an_overview_with_a_doubled_account_is_not_published(spark, small_dir, out_dir):
+    with patch.object(overview, "_top_brands", lambda rows, _: rows.select("account_id")), pytest.raises(CheckFailed):
+        overview.account_overview_build(spark, small_dir, out_dir)
+    assert Store(spark, out_dir).tables == []
+
+
+def test_exported_text_survives_and_each_publication_replaces_the_last(spark, in_dir, out_dir):
+    remarks = [' a, "b" ', "two\nlines", "cr\rlf\r\n", "back\\slash\\", '"', '""', "#😀", " ", "null", "", None]
+    first = [revision(number, 1, remark=text, basket=[None, {"sku": text}]) for number, text in enumerate(remarks)]
+    moved = [revision(99, 1, placed_at=at(-40)), revision(99, 200, placed_at=at(micros=1))]
+    manifest = export.orders_export(spark, write_tables(in_dir, shop_orders=first + moved), out_dir)
+    length = sum(map(len, remarks[:-1]))
+    march = date(2024, 3, 1)
+    assert rows_of(manifest) == [("lines", march, 22, 0, 10, length), ("orders", march, 12, 1200, 10, length)]
+
+    def records(data_set: str) -> list[dict]:
+        texts = [path.read_bytes().decode() for path in Path(out_dir, data_set).rglob("*.csv")]
+        return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+    written = {int(record["order_id"]): record["remark"] for record in records(export.ORDERS)}
+    assert written == dict(enumerate(text or "" for text in remarks)) | {99: ""}
+    assert [len(records(name)) for name in (export.ORDERS, export.LINES, export.MANIFEST)] == [12, 22, 2]
+
+
+def test_a_retired_day_keeps_its_totals_and_does_not_come_back(spark, out_dir):
+    def deliver(name: str, *days: int) -> None:
+        rows = [{"hit_id": day, "received_at": at(day), "visitor_id": "v"} for day in days]
+        apply_once(retention.merge_recent_hits, feed_rows(spark, "web_hits", *rows), out_dir, name)
+
+    deliver("first", 0, 0, 1, 89)
+    with crashing_before_publish():
+        deliver("second", 1, 90)
+    deliver("second", 1, 90)
+    deliver("late", 0)
+    assert rows_of(spark.read.parquet(f"{out_dir}/{retention.RAW_HITS}"), "hit_id") == [(1,), (1,), (89,), (90,)]
+    assert rows_of(Store(spark, out_dir).read(retention.RETIRED_DAYS)) == [(at().date(), None, 2, 1, 1)]
+
+
 @pytest.mark.parametrize("job", [settlements.settlement_ingest, offers.offers_ingest, orders.order_facts_build])
 def test_a_rerun_adds_nothing(spark, awkward_dir, out_dir, job):
     job(spark, awkward_dir, out_dir)
@@ -198,6 +275,51 @@ def test_an_incomplete_erasure_is_not_published(spark, with_deleted_account, out
     assert Store(spark, out_dir).tables == []
 
 
+@pytest.fixture
+def before_and_after_deletion(tmp_path) -> list[str]:
+    """Two states of the feeds: account 1 with an order and hits, and the same after its deletion."""
+    hit = {"received_at": at(1), "ts": at(1), "hit_type": "view", "visitor_id": "shared"}
+    feeds = {
+        "shop_orders": [revision(1, 1, account_id=1, basket=[{"sku": "k", "qty": 1, "unit_cents": 5}])],
+        "web_hits": [hit | {"hit_id": 1, "account_id": 1, "ts": None}, hit | {"hit_id": 2}],
+        **dict.fromkeys(["reviews", "products", "categories"], []),
+    }
+    feeds["web_hits"].append(hit | {"hit_id": 3, "account_id": 2})
+    changes = [change(0, "a"), change(1, "a", 2), change(2, None)]
+    return [write_tables(tmp_path / str(count), account_changes=changes[:count], **feeds) for count in (2, 3)]
+
+
+def test_a_second_erasure_leaves_no_earlier_copy(spark, before_and_after_deletion, out_dir):
+    for data_dir in before_and_after_deletion:
+        erasure.account_erasure(spark, data_dir, out_dir)
+    assert rows_of(spark.read.parquet(f"{out_dir}/account_changes"), "account_id") == [(2,)]
+
+
+@pytest.mark.parametrize("job", [erasure.account_erasure, derived_erasure.derived_tables_erasure])
+def test_an_erasure_fails_while_files_of_an_earlier_run_hold_the_id(spark, before_and_after_deletion, out_dir, job):
+    with patch.object(files, "_own_folders", set()):
+        job(spark, before_and_after_deletion[0], out_dir)
+    with pytest.raises(CheckFailed, match="delete what `unused"):
+        job(spark, before_and_after_deletion[1], out_dir)
+
+
+def test_reloading_older_feeds_brings_no_erased_data_back(spark, before_and_after_deletion, out_dir):
+    before, after = before_and_after_deletion
+    erased = rows_of(derived_erasure.derived_tables_erasure(spark, after, out_dir))
+    assert erased == [
+        ("account_history", 2, 1, 0, 1),
+        ("clean_hits", 2, 1, 0, 1),
+        ("order_facts", 1, 0, 1, 1),
+        ("quarantined_hits", 1, 1, 0, 0),
+    ]
+    redelivered = load(spark, before, "web_hits")
+    apply_once(hits.merge_hits, redelivered, f"{out_dir}/{derived_erasure.HITS_FOLDER}", "under another name")
+    again = rows_of(derived_erasure.derived_tables_erasure(spark, before, out_dir))
+    assert again == [(name, left, 0, 0, left) for name, *_, left in erased]
+    facts = spark.read.parquet(f"{out_dir}/{derived_erasure.FACTS_FOLDER}/{orders.ORDER_LINES}")
+    assert rows_of(facts, "order_id", "account_id", "tier") == [(1, None, None)]
+
+
 def add_small_file(in_dir: Path, day: str, hit_ids: range) -> None:
     visitors = [None, "busy", "busy", "Z", "é", ""]
     folder = in_dir / f"received_date={day}"
@@ -229,6 +351,18 @@ def test_compaction_leaves_the_fewest_sorted_files_and_skips_unchanged_days(spar
         assert len(rows) <= 50 and places == sorted(places)
 
 
+def test_changed_and_removed_days_reach_the_output_and_an_idle_run_reads_no_hits(spark, tmp_path, out_dir):
+    old, new = tmp_path / "old", tmp_path / "new"
+    for folder, day, hit_ids in [(old, 1, range(500)), (old, 2, range(9)), (new, 1, range(1, 501))]:
+        folder.mkdir(exist_ok=True)
+        add_small_file(folder, f"2024-03-0{day}", hit_ids)
+    for folder in (old, new):
+        report = compaction.compact_hits(spark, str(folder), out_dir)
+    assert rows_of(report, "received_date", "row_count") == [(date(2024, 3, 1), 500)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/{compaction.COMPACTED}"), "hit_id") == list(zip(range(1, 501)))
+    assert records_read(spark, lambda: compaction.compact_hits(spark, str(new), out_dir).collect()) < 10
+
+
 def test_a_compaction_that_lost_rows_is_not_published(spark, in_dir, out_dir):
     add_small_file(in_dir, "2024-03-01", range(5))
     with patch.object(compaction, "_in_files", lambda rows, *_: rows.where(F.col("hit_id") > 0)):

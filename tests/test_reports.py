@@ -173,3 +173,135 @@ def test_profiles_take_any_names_and_types(spark):
 def test_senseless_options_are_refused(spark, small_dir, job, options):
     with pytest.raises(ValueError):
         JOBS[job](spark, small_dir, **options)
+
+
+def test_an_order_is_delivered_even_if_a_pickup_was_never_scanned(given):
+    run = given(
+        shop_orders=table("order_id", (1,), (2,), (3,), (4,), revision=1, order_status="placed", placed_at=at()),
+        parcel_scans=table(
+            "scan_id parcel_no order_id scan_type scanned_at",
+            (1, "a", 1, "pickup", at(1)),
+            (2, "a", 1, "delivered", at(2)),
+            (3, "b", None, "hub", at(2)),
+            (4, "b", 1, "delivered", at(3)),
+            (5, "c", 2, "delivered", at(2)),
+            (6, "d", 2, "hub", at(1)),
+            (7, "e", 3, "pickup", at(-1)),
+        ),
+    )
+    columns = ("order_id", "parcel_count", "hours_to_pickup", "hours_to_delivery", "clock_fault")
+    assert run("order_milestones", *columns) == [
+        (1, 2, 24, 72, False),
+        (2, 2, None, None, False),
+        (3, 1, -24, None, True),
+        (4, 0, None, None, False),
+    ]
+
+
+def test_a_weekly_visitor_is_no_crawler_and_neither_is_one_who_signs_in(given):
+    hits = [{"visitor_id": "weekly", "received_at": at(7 * n, hours=n)} for n in range(24)]
+    hits += [{"visitor_id": name, "received_at": at(hours=n)} for name in ("bot", "night owl") for n in range(20)]
+    run = given(web_hits=visit(*hits, {"visitor_id": "night owl", "received_at": at(90), "account_id": 1}) * 2)
+    assert run("suspected_crawlers") == [("bot", 20, 20, 20, at(), at(hours=19))]
+
+
+def test_a_stay_at_a_hub_lasts_until_the_next_scan(given):
+    arrivals = [(n, str(n), "hub", at()) for n in range(4)]
+    departures = [(10 + n, str(n), "on_van", at(minutes=minutes)) for n, minutes in enumerate([10, 20.9, 500])]
+    scans = table("scan_id parcel_no scan_type scanned_at", *arrivals, *departures, carrier="c", site="H")
+    assert given(parcel_scans=scans * 2)("hub_dwell_times") == [("c", "H", 3, 20, 500)]
+
+
+def test_an_account_rates_a_product_once_and_scores_lean_to_the_mean(given):
+    reviews = [(1, "a", 7, at(1), 1), (2, "a", 7, at(2), 5), (3, "a", None, at(1), 4), (4, "a", None, at(1), 0)]
+    order = {"order_id": 1, "revision": 1, "order_status": "placed", "account_id": 7, "placed_at": at()}
+    run = given(
+        reviews=table("review_id sku account_id posted_at stars", *reviews, (5, "b", 7, at(1), 3)),
+        shop_orders=[order | {"basket": [{"sku": "a"}]}],
+    )
+    assert run("product_ratings", prior_ratings=3) == [("a", 2, 1, 4.5, 4.2), ("b", 1, 0, 3.0, 3.75)]
+
+
+def test_feed_delays_count_each_row_once(given):
+    hits = visit(*({"ts": ts, "received_at": at(2)} for ts in (None, at(3), at(2, hours=-1), at(1), at(-29))))
+    run = given(web_hits=hits + hits[:2], shop_orders=[], account_changes=[], parcel_scans=[])
+    assert run("feed_delays") == [("web_hits", date(2024, 3, 3), 5, 2, 1, 1, 2, 1, 1)]
+
+
+def test_status_steps_follow_revisions_and_not_arrival(given):
+    revisions = [(1, 1, "placed", at(2)), (1, 3, "shipped", at(1)), (2, 2, "placed", at()), (2, 3, "shipped", at())]
+    run = given(shop_orders=table("order_id revision order_status received_at", *revisions) * 2)
+    assert run("order_status_flow") == [(None, "placed", 2, 1, 0), ("placed", "shipped", 2, 1, 1)]
+
+
+def test_a_member_that_changes_its_type_gets_a_second_row(given):
+    texts = ['{"a": "x"}', '{"a": "y"}', '{"a": true}', '{"a": ', None]
+    run = given(web_hits=visit(*({"props": text, "received_at": at(day)} for day, text in enumerate(texts))))
+    assert run("json_member_profile") == [("a", "boolean", 1, at(2), at(2)), ("a", "string", 2, at(), at(1))]
+
+
+def test_broken_links_and_lost_entries_between_the_feeds(given):
+    run = given(
+        products=[{"sku": "a", "category_id": 9}],
+        categories=[{"category_id": 1}],
+        web_hits=visit({"sku": "a", "order_id": 1}, {"sku": "b"}, {"sku": "b"}),
+        shop_orders=table("order_id revision account_id", (1, 1, 1), (2, 2, 5), basket=[{"sku": "a"}, None]),
+        account_changes=table("account_id change_type referred_by", (1, "insert", None), (2, "update", 1)),
+        parcel_scans=[{"order_id": 3}],
+        stock_moves=[],
+    )
+    assert run("feed_integrity_report", "rule_name", "rows_checked", "violations") == [
+        ("account_lost_insert", 2, 1),
+        ("hit_of_unknown_order", 1, 0),
+        ("hit_of_unknown_product", 3, 2),
+        ("line_of_unknown_product", 2, 0),
+        ("move_of_unknown_product", 0, 0),
+        ("order_lost_revision", 2, 1),
+        ("order_of_unknown_account", 2, 1),
+        ("product_of_unknown_category", 1, 1),
+        ("referral_by_unknown_account", 1, 0),
+        ("scan_of_unknown_order", 1, 1),
+    ]
+
+
+def test_each_kind_of_edit_is_mended_anywhere_in_a_word_of_any_length(given):
+    long = "abcdefghijklmnopqrstuvwxyz" * 40
+    typos = [long[:n] + new + long[n + cut :] for n in (0, 23, 24, 1038) for new, cut in (("", 1), ("9", 0), ("9", 1))]
+    typos += [long[:n] + long[n + 1] + long[n] + long[n + 2 :] for n in (0, 23, 1038)]
+    searches = enumerate(["Lmap lmap lamp", "lap", "amlp", f"{long}99", *typos])
+    run = given(
+        products=table("sku title", ("1", "lamp"), ("2", "Lamp, map"), ("3", long)),
+        app_searches=table("search_id search_text", *searches) * 2,
+        web_hits=visit({"hit_type": "search", "search_text": "lap"}, {"hit_type": "view", "search_text": "lap"}),
+    )
+    short = [("lmap", 1, 2, "lamp", 2), ("lap", 2, 2, "lamp", 2), ("amlp", 1, 0, None, 0), (f"{long}99", 1, 0, None, 0)]
+    assert_same_rows(run("search_spelling_fixes"), short + [(typo, 1, 1, long, 1) for typo in typos])
+
+
+def test_a_price_is_weighted_by_time_and_carried_over_silent_days(given):
+    offers = [(12, "a", "4.00", 1), (18, "b", "2.00", 1), (54, "b", "2.00", 0)]
+    payload = '{"v": 1, "sku": "k", "seller": "%s", "price": "%s", "stock": %d}'
+    messages = [(hour, at(hours=hour), payload % tuple(offer)) for hour, *offer in offers]
+    assert given(offer_messages=table("message_id received_at payload", *messages))("offer_price_series") == [
+        ("k", date(2024, 3, 1), 12, 200, 400, 300, 200),
+        ("k", date(2024, 3, 2), 24, 200, 200, 200, 200),
+        ("k", date(2024, 3, 3), 24, 200, 400, 350, 200),
+    ]
+
+
+def test_risk_signals_know_nothing_that_came_later(given):
+    revisions = [(1, 1, at(0), "placed"), (2, 1, at(7), "placed"), (1, 2, at(7), "cancelled"), (3, 1, at(8), "placed")]
+    run = given(
+        shop_orders=table("order_id revision received_at order_status", *revisions, account_id=1, total_cents=100),
+        account_changes=table("change_id changed_at received_at", (1, at(), at(7)), account_id=1, tier="plus"),
+        web_hits=visit({"account_id": 1, "received_at": at()}),
+    )
+    found = run("order_risk_signals", "order_id", "prior_orders", "prior_cancelled", "prior_cents", "visitors_7d")
+    assert found == [(1, 0, 0, 0, 0), (2, 1, 0, 100, 1), (3, 2, 1, 100, 0)]
+
+
+def test_the_reorder_point_covers_the_lead_time_and_the_spread(given):
+    moves = [(1, at(-9), "stocktake", 10), (2, at(0), "issue", 2), (3, at(2), "issue", 4), (4, at(3), "issue", 99)]
+    run = given(stock_moves=table("move_id moved_at move_type units", *moves, depot="d", sku="k"))
+    options = {"plan_date": date(2024, 3, 4), "history_days": 3, "lead_days": 4, "safety_factor": 1.5}
+    assert run("replenishment_plan", **options) == [("d", "k", 4, 2, 2, 14, 10)]

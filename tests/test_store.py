@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tallyard.session import configured
 from tallyard.sources import files
 from tallyard.sources.batches import in_batches
+from tallyard.sources.pruning import near_keys
 from tallyard.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
 from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import literal_table
@@ -124,14 +125,52 @@ def test_replaced_and_failed_writes_are_listed_but_left_alone(spark, out_dir, pa
     assert Store(spark, out_dir).unused_folders() == [replaced, unpublished]
 
 
+def test_a_run_retires_its_own_replaced_and_failed_writes_and_nothing_else(spark, out_dir, pairs):
+    earlier = f"{out_dir}/t/write=00000000-earlier"
+    pairs((9, 9)).write.parquet(earlier)
+    Store(spark, out_dir).replace("t", pairs((1, 0)))
+    store = Store(spark, out_dir)
+    for value in (1, 2):
+        store.replace("t", pairs((1, value)))
+        store.publish()
+    assert store.retire() == [earlier]
+    assert not files.remove_if_own(spark, out_dir) and not files.remove_if_own(spark, f"{out_dir}/t")
+    assert rows_of(spark.read.parquet(f"{out_dir}/t"), "key", "value") == [(1, 2), (9, 9)]
+
+
+def test_no_batch_is_forgotten_and_a_failed_one_is_not_remembered(spark, out_dir):
+    with patch.object(files, "move_into_place", side_effect=OSError), pytest.raises(OSError):
+        Store(spark, out_dir).publish("failed")
+    store = Store(spark, out_dir)
+    for batch in ("first", *range(1001)):
+        store.publish(batch)
+    assert list(map(Store(spark, out_dir).has_applied, ["first", 0, "failed", 1001])) == [True, True, False, False]
+
+
+@pytest.mark.parametrize("key", ["id * id * 7 - 10000000", "concat('é\\'', id * 7)", "timestamp_micros(id * id * 999)"])
+@pytest.mark.parametrize("step", [1, 700])
+def test_key_ranges_pass_every_key_and_few_keys_alone(spark, key, step):
+    table = spark.range(9000).selectExpr("id", f"{key} AS key")
+    keys = table.where(f"id % {step} = 0")
+    assert rows_of(table.where(near_keys(keys, "key")), "id") == rows_of(keys, "id")
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_batches_rise_and_hold_every_row_once(spark, count):
-    times = [(at(micros=max(number, 30)),) for number in range(80)]
+    times = [(at(hours=3 * max(number, 20)),) for number in range(80)]
     batches = in_batches(literal_table(spark, times, "received_at timestamp_ntz"), count)
     assert len(batches) == count
     assert [row for batch in batches.values() for row in rows_of(batch)] == times
 
 
+def test_an_append_renames_only_the_batch_that_it_falls_into(spark):
+    before, after = (
+        list(in_batches(literal_table(spark, [(at(day),) for day in range(days)], "received_at timestamp_ntz")))
+        for days in (20, 22)
+    )
+    assert before[:2] == after[:2] and before[2] != after[2]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, pairs):
     allow = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with configured(spark, allow), configured(spark, {CHECKPOINT_DIR: str(tmp_path)}):

@@ -61,12 +61,27 @@ def state_rows(query: StreamingQuery) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-def test_a_repeat_is_dropped_even_after_its_first_copy_is_forgotten(spark, deliver, out_dir):
+def test_a_repeat_is_dropped_and_a_first_delivery_kept_however_late_they_come(deliver, stored):
     first, timeless = hit(1, at()), hit(2, at()) | {"ts": None}
     deliver(traffic.deduplicate_hits, first, first, timeless)
-    assert state_rows(deliver(traffic.deduplicate_hits, first, hit(3, at(9)))) == 1
-    deliver(traffic.deduplicate_hits, timeless, hit(4, at(9), received_at=at(9, minutes=-5)))
-    assert rows_of(spark.read.parquet(out_dir), "hit_id") == [(1,), (2,), (3,), (4,)]
+    assert state_rows(deliver(traffic.deduplicate_hits, first, hit(3, at(9)))) == 0
+    deliver(traffic.deduplicate_hits, timeless, hit(4, at(9), received_at=at(9, minutes=-11)), hit(5, at(-300)))
+    assert stored(traffic.DISTINCT_HITS, "hit_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_totals_wait_two_days_for_a_hit_and_report_what_comes_later(deliver, stored, caplog):
+    deliver(visitors.track_visitors, hit(1, at(9)))
+    deliver(visitors.track_visitors, hit(2, at(7, minutes=1)), hit(3, at(6)))
+    assert stored(visitors.VISITORS, "hit_count", "first_seen") == [(2, at(7, minutes=1))]
+    assert "dropped 1 rows" in caplog.text
+
+
+def test_clicks_are_let_go_even_while_nobody_buys(deliver):
+    job = partial(purchases.match_clicks_to_purchases, lanes=1)
+    deliver(job, hit(99, at(), "purchase"))
+    # The last click once for spotting repeats, and the last two in the join.
+    assert state_rows(deliver(job, *(hit(day, at(day), "click") for day in range(1, 31)))) == 3
+    assert state_rows(deliver(job, hit(60, at(60)))) == 0
 
 
 def test_a_clock_far_ahead_costs_no_timely_hit_and_a_crash_counts_none_twice(deliver, stored):
