@@ -12,5 +12,7 @@ from importlib import resources
 def sql_twin(job: Callable) -> str | None:
     """The twin of a job, or None if it has none."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = resources.files(package) / f"{job.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
