@@ -26,6 +26,8 @@ RANK_ACCURACY = 2000
 # A phrase's count is off by less than 3.5 / counters of all searches; this many counters per
 # phrase that could reach the reporting share keep that under a tenth of the share.
 COUNTERS_PER_PHRASE = 50
+# The sketches of all tasks are merged in this many groups first, and not by one task.
+MERGE_GROUPS = 128
 
 
 def rolling_visitors_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,12 +93,16 @@ def frequent_searches(spark: SparkSession, data_dir: str, share: float = 0.005)
     short by less than a tenth of the share may be listed too.
     """
     qualifying = math.ceil(1 / share)
-    leaders = F.call_function(
-        "approx_top_k", F.col("phrase"), F.lit(2 * qualifying), F.lit(COUNTERS_PER_PHRASE * qualifying)
-    )
+    counters = F.lit(COUNTERS_PER_PHRASE * qualifying)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("phrase"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * qualifying))
     return (
         search_phrases(load(spark, data_dir, "web_hits"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_searches"))
+        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("searches").alias("total_searches"))
         .select(F.inline("leaders").alias("phrase", "search_estimate"), "total_searches")
         .where(F.col("search_estimate") / F.col("total_searches") >= share)
     )
