@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.cli import run_one_of
 from tallyard.llm.columns import unused_name
 from tallyard.llm.decontamination import drop_contaminated
 from tallyard.llm.jaccard_join import drop_near_duplicates
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_one_of([run], "corpus_pipeline.py", __doc__, argv=None, spark=None)
