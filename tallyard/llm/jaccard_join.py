@@ -5,9 +5,12 @@
    links with nothing, which settles most of a corpus.
 3. Every other set offers its slack + 1 rarest blocks. Two linked sets offer a block in common, while
    the blocks of a widespread passage come last and are seldom offered.
-4. Sets that offer the same blocks are packed into tiles of bounded size, and the join on blocks
-   pairs a set with tiles instead of with other sets. One task verifies two tiles, so a crowd of
-   near copies is spread over many tasks, and its pairs never become rows.
+4. Each such set is compared with its anchor, the first set that has one of those blocks. The sets
+   within half their slack of an anchor all link with each other, by the triangle inequality. So a
+   crowd of close copies costs one comparison per member, and its links are counted without a look.
+5. The sets of an anchor are packed into tiles of bounded size, and the join on blocks pairs a set
+   with tiles instead of with other sets. One task verifies two tiles, so a crowd of looser copies
+   is spread over many tasks, and its pairs never become rows.
 
 No link is lost and none is invented, short of a collision between 64-bit hashes.
 """
@@ -35,6 +38,9 @@ from tallyard.sources.scratch import materialize
 SET_WEIGHT = 200
 # The two halves of a set's 128-bit digest.
 DIGEST = ["digest", "digest_rest"]
+# The sets close to an anchor form one party, and its other sets a second. No tile mixes parties.
+PARTY = ["anchor", "is_close"]
+SHINGLED = "set_id long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     very many links; `near_duplicate_groups` sums them up without listing them.
     """
     rows, sets = _distinct_sets(docs, similarity)
-    links = _verify(docs, sets, similarity, _list_links, "one long, other long, jaccard double")
+    offers, members = _candidates(docs, sets, similarity)
+    # Each link needs its similarity, so none is taken for granted.
+    members = members.withColumn("is_close", F.lit(False))
+    links = _verify(offers, members, similarity, _list_links, "one long, other long, jaccard double")
     for end in ("one", "other"):
         names = sets.select(F.col("set_id").alias(end), F.col("first.doc_id").alias(f"{end}_id"))
         links = lookup(links, names, end)
@@ -107,7 +116,9 @@ def _row_identity() -> Column:
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `row` with its `doc_id`, `n_shingles`, `n_links` and the `first` row of its component."""
     rows, sets = _distinct_sets(docs, similarity)
-    linked = materialize(_verify(docs, sets, similarity, _sum_up_links, "src long, dst long, n_links long"))
+    offers, members = _candidates(docs, sets, similarity)
+    verified = _verify(offers, members, similarity, _sum_up_links, "src long, dst long, n_links long")
+    linked = materialize(verified.union(_close_links(members)))
     degrees = linked.groupBy(F.col("src").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     joined = label_components(sets.join(degrees, "set_id"), "set_id", linked.select("src", "dst"), "component")
     joined = materialize(joined.select(*DIGEST, "first", "n_links", "component"))
@@ -200,40 +211,69 @@ def _offers(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _visits(offers: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each `set_id` with its own `tile` and every `other_tile` in which some set offers a block that it offers."""
-    anchored = offers.groupBy("set_id").agg(F.min("anchor").alias("anchor")).join(sets, "set_id")
-    pieces = anchored.groupBy("anchor").agg(F.ceil(F.sum(F.col("size") + SET_WEIGHT) / tile_shingles).alias("pieces"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "pieces"))
-    tiles = lookup(anchored, pieces, "anchor").select("set_id", "copies", tile.alias("tile"))
-    tiled = materialize(offers.drop("anchor").join(tiles, "set_id"))
-    offering_tiles = tiled.select("block", F.col("tile").alias("other_tile")).distinct()
-    return salted_join(tiled, offering_tiles, ["block"]).drop("block").distinct()
-
-
-def _verify(docs: DataFrame, sets: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
-    """What `report` makes of the links within each tile and between two tiles. Every link is found exactly once."""
+def _candidates(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The offers; and each set that makes one, with its `shingles`, `copies`, `anchor` and whether it `is_close`."""
 
     def shingle(texts: pa.Array, set_ids: pa.Array) -> Columns:
         shingles = shingle_sets(texts, similarity.width)
         return {"set_id": set_ids, "shingles": shingles.holding(shingles.values.view(np.int64)).to_arrow()}
 
-    def compare(members: pa.Table) -> pa.Table:
-        shingles = Lists.from_arrow(members["shingles"].combine_chunks())
+    texts = _unsettled_texts(docs, sets, similarity)
+    offers, shingled = _offers(texts, similarity), map_texts(texts, shingle, SHINGLED, "set_id")
+    anchors = offers.groupBy("set_id").agg(F.min("anchor").alias("anchor"))
+    anchored = anchors.join(sets, "set_id").join(shingled, "set_id")
+    distance = F.col("size") + F.size("centre") - 2 * F.size(F.array_intersect("shingles", "centre"))
+    is_close = distance * (100 + similarity.percent) <= F.col("size") * (100 - similarity.percent)
+    members = lookup(anchored, shingled.toDF("anchor", "centre"), "anchor").withColumn("is_close", is_close)
+    return offers.drop("anchor"), materialize(members.select("set_id", "shingles", "size", "copies", *PARTY))
+
+
+def _visits(offers: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each `set_id` with its own `tile`, and every `other_tile` of each party that offers a block that it offers."""
+    parties = members.select("set_id", "size", "is_close", F.xxhash64(*PARTY).alias("party"))
+    pieces = parties.groupBy("party").agg(F.ceil(F.sum(F.col("size") + SET_WEIGHT) / tile_shingles).alias("pieces"))
+    placed = materialize(offers.join(lookup(parties, pieces, "party").drop("size"), "set_id"))
+    offering = placed.select("block", "party", "pieces").distinct().toDF("block", "other_party", "other_pieces")
+    return (
+        salted_join(placed, offering, ["block"])
+        .where(~F.col("is_close") | (F.col("party") != F.col("other_party")))
+        .drop("block")
+        .distinct()
+        .withColumn("other_piece", F.explode(F.sequence(F.lit(0), F.col("other_pieces") - 1)))
+        .select(
+            "set_id",
+            F.xxhash64("party", F.pmod(F.xxhash64("set_id"), "pieces")).alias("tile"),
+            F.xxhash64("other_party", "other_piece").alias("other_tile"),
+        )
+    )
+
+
+def _verify(offers: DataFrame, members: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
+    """What `report` makes of the links, each found once, but for those between two sets close to one anchor."""
+
+    def compare(tiles: pa.Table) -> pa.Table:
+        shingles = Lists.from_arrow(tiles["shingles"].combine_chunks())
         unsigned = shingles.holding(shingles.values.view(np.uint64))
-        return report(members, verified_links(unsigned, members["tile"].to_numpy(), similarity.percent))
+        across = tiles["low_tile"][0] != tiles["high_tile"][0]
+        return report(tiles, verified_links(unsigned, similarity.percent, tiles["tile"].to_numpy() if across else None))
 
-    texts = _unsettled_texts(docs, sets, similarity)
-    visits = _visits(_offers(texts, similarity), sets, similarity.tile_shingles)
     return (
-        visits.join(map_texts(texts, shingle, "set_id long, shingles array<long>", "set_id"), "set_id")
+        _visits(offers, members, similarity.tile_shingles)
+        .join(members.select("set_id", "shingles", "copies"), "set_id")
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .repartition(shuffle_partitions(docs.sparkSession), "low_tile", "high_tile")
+        .repartition(shuffle_partitions(offers.sparkSession), "low_tile", "high_tile")
         .groupBy("low_tile", "high_tile")
         .applyInArrow(compare, schema)
     )
 
 
+def _close_links(members: DataFrame) -> DataFrame:
+    """What `_sum_up_links` would say of the links between the sets close to each anchor, which link with it too."""
+    close = members.where("is_close")
+    counted = lookup(close, close.groupBy("anchor").agg(F.sum("copies").alias("rows")), "anchor")
+    return counted.select("set_id", "anchor", F.col("rows") - F.col("copies"))
+
+
 def _list_links(members: pa.Table, links: Iterator) -> pa.Table:
     ids = members["set_id"].to_numpy()
     layout = pa.schema({"one": pa.int64(), "other": pa.int64(), "jaccard": pa.float64()})

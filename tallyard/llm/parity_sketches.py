@@ -77,19 +77,19 @@ def sketch_blocks(sets: Lists, placed: Placements) -> Lists:
 
 
 def verified_links(
-    sets: Lists, sides: np.ndarray, percent: int
+    sets: Lists, percent: int, sides: np.ndarray | None = None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each set that has some, the later sets that it links with, and their exact similarities.
 
-    If `sides` holds two values, only links between the sides are sought. Sizes and the Hamming
+    With `sides`, only links between sets of different sides are sought. Sizes and the Hamming
     distance of folded sketches rule out most pairs before their shingles are compared.
     """
     sizes, sketches = sets.sizes(), _folded(sets)
     distinct, codes = np.unique(sets.values, return_inverse=True)
     coded, held = sets.holding(codes.astype(np.int32)), np.zeros(len(distinct), bool)
-    one_side = (sides == sides[0]).all()
+    sides = np.arange(len(sizes)) if sides is None else sides
     for one in range(len(sizes) - 1):
-        others = one + 1 + np.flatnonzero((sides[one + 1 :] != sides[one]) | one_side)
+        others = one + 1 + np.flatnonzero(sides[one + 1 :] != sides[one])
         distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         at_least = np.maximum(distances, np.abs(sizes[others] - sizes[one]))
         others = others[at_least <= slack(sizes[others] + sizes[one], percent)]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyard.llm import jaccard_join
 from tallyard.llm.columns import BROADCAST_BYTES
 from tallyard.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyard.llm.parity_sketches import place_in_bands, shingle_sets, sketch_blocks
@@ -71,6 +73,13 @@ def test_every_link_between_different_sets_is_listed_once_without_any_broadcast(
         assert rows_of(members) == [(i, first) for i, first in enumerate(firsts) if sets[i]]
 
 
+def test_a_crowd_of_close_copies_is_grouped_and_counted_without_comparing_its_pairs(spark):
+    text, size = prose(Random(3), 60), 20_000
+    docs = documents(spark, [f"{text} no{number}" for number in range(size)])
+    with patch.object(jaccard_join, "verified_links", lambda *_: 1 / 0):
+        assert set(rows_of(near_duplicate_groups(docs), "component_id", "n_links")) == {(0, size - 1)}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other, lone = (prose(Random(seed), 80) for seed in range(3))
     rows = [(None, text), (7, text + " more"), (5, text), (5, text), (5, other), (None, lone), (None, lone)]
