@@ -51,6 +51,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     an item came with changed values. `benchmark` has `item_id` and `text`. Case, punctuation and
     spacing never matter. Null and empty texts match nothing, repeated items count once, every
     row of `docs` gets its own answer whatever its id, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     findings = (
         _matches(docs, benchmark, evidence)

@@ -66,6 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     The component is named by the lowest id that a chain of links reaches, and `n_links` counts
     the other rows that the row links with, copies included. A null or wordless text links with
     nothing. Rows with a null or repeated id take part like any other. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     grouped = _grouped_rows(docs, similarity)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")

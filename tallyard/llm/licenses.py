@@ -36,6 +36,7 @@ def scan_licenses(
     inserted or dropped at one place. Of similar notices only the best fitting are reported, all of
     them if they tie. Case of A to Z and ASCII punctuation never matter. A null text is empty, every
     row gets its own answer whatever its id, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     diagonals = _diagonals(docs, _template_grams(docs, templates, k), k)
     spans = _verified(_merged(diagonals, k, max_drift))

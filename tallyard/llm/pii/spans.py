@@ -25,6 +25,7 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.5, max_examples:
 
     A null or empty text has no spans. Copies of a text vote once, every row gets its own answer
     whatever its id, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     keyed = docs.select("doc_id", text_key().alias("text_key"))
     found = lookup(keyed, _spans_by_text(docs, threshold, max_examples), "text_key")

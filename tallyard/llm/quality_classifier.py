@@ -50,7 +50,11 @@ class QualityModel:
         return per_text(compute, "log_odds double")["log_odds"]
 
     def score(self) -> Column:
-        """The probability that `text` is of good quality. No other column is read, and each row stands alone."""
+        """The probability that `text` is of good quality.
+
+        A null text scores as the empty one, and texts of any length are read whole. No other column
+        or row has a say, so repeated rows score alike and an empty table stays empty.
+        """
         return sigmoid(self.log_odds())
 
 

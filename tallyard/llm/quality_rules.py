@@ -66,6 +66,7 @@ def judge_quality(
     over `MAX_REPEAT_PERCENT` of them in repeated windows. It is kept if it passes them and has no
     outlier. A null language or source is a group of its own. Repeated rows are counted and judged
     one by one, and other columns are ignored. `earlier_sketches` are merged with those of `docs`.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     measured = materialize(measure_texts(docs))
     sketches = sketch_signals(measured)

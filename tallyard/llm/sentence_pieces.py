@@ -106,6 +106,7 @@ def encode_documents(
 
     A null or empty text has no ids but the end id. Every row is kept, repeated ones too, with all
     its columns; one that bears the name of a new column is replaced.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, tokenizer, table_bytes).toArrow())
 

@@ -61,8 +61,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     Equal texts share a shard; a null text equals the empty one. Slots are gapless and follow a
     fixed pseudo-random order, which keeps copies apart and lets many tasks number one shard, even
-    if one group fills it. With fewer groups than shards the last shards stay empty. Every row is
-    kept, repeated ones too, with all its columns; a `shard` or `slot` among them is replaced.
+    if one group fills it. Rows equal in id and text get neighbouring slots. With too few groups the
+    last shards stay empty. All rows and columns are kept; a `shard` or `slot` among them is replaced.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     key, draw, lane, before = (unused_name(docs, name) for name in ("_key", "_draw", "_lane", "_before"))
     lane_bits = max(piece_count(docs.sparkSession) // max(shards, 1), 1).bit_length()

@@ -83,7 +83,8 @@ class ToxicityModel:
     def score(self, evidence_words: int = 100) -> Column:
         """The probability that `text` is toxic, as if it were `evidence_words` long with the same evidence per word.
 
-        A null or wordless text gets the prior.
+        A null or wordless text gets the prior. Texts of any length are read whole. No other column
+        or row has a say, so repeated rows score alike and an empty table stays empty.
         """
         per_word = self.likelihoods()
         return sigmoid(self.prior_log_odds + evidence_words * (per_word["toxic"] - per_word["ordinary"]))

@@ -53,6 +53,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, reputation: Reputation = Rep
 
     A null URL, or one without `://`, has an empty host and path and the corpus's reputation.
     Repeated rows are counted and judged one by one, and other columns are ignored.
+    URLs of any length are read whole, and an empty table gives an empty result.
     """
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     located = materialize(pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), "bad"))
