@@ -5,10 +5,10 @@ ones. Both back off to the same continuation counts, pooled over the classes, so
 a class has rarely or never seen is judged by what both know of it. A text's evidence is the
 difference of its two log-likelihoods, divided by its length.
 
-The models run over word classes (Brown et al. 1992). A word has a symbol of its own if the labels
-show that toxic texts prefer it. A word too rare to show that takes the symbol of its longest stem
-that does, and all other words share one. Within a symbol both models spell words alike, so that
-factor cancels. Given a symbol each, the neutral words would drown a few insults in sampling noise.
+The models run over word classes (Brown et al. 1992). Words and stems get a symbol if the labels
+show that toxic texts prefer them. A word takes the best attested of its symbols, so rare forms pool
+their counts under their stem, and all other words share one. Within a symbol both models spell words
+alike, so that factor cancels. Given a symbol each, neutral words would drown a few insults in noise.
 """
 
 from __future__ import annotations
@@ -50,11 +50,8 @@ class Alphabet:
     def bigrams(self, texts: pa.Array) -> Lists:
         """For each word, `size` times the symbol before it plus its own. A text starts after a neutral word."""
         words = split_tokens(texts)
-        symbol_of = np.zeros(len(words.vocabulary), np.int64)
-        for terms in _terms(words.vocabulary):
-            ranks = np.asarray(pc.index_in(terms, self.terms).fill_null(-1)) + 1
-            symbol_of = np.where(ranks > 0, np.minimum(ranks, self.size - 1), symbol_of)
-        symbols = words.spread(symbol_of)
+        strongest = pc.min_element_wise(*(pc.index_in(terms, self.terms) for terms in _terms(words.vocabulary)))
+        symbols = words.spread(np.minimum(np.asarray(strongest.fill_null(-1)) + 1, self.size - 1))
         before = np.roll(symbols.values, 1)
         before[symbols.offsets[:-1][symbols.sizes() > 0]] = 0
         return symbols.holding(before * self.size + symbols.values)

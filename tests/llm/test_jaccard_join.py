@@ -16,7 +16,7 @@ from tallyard.llm.jaccard_join import Similarity, drop_near_duplicates, near_dup
 from tallyard.llm.parity_sketches import place_in_bands, shingle_sets, sketch_blocks
 from tallyard.llm.words import Lists, offsets_of
 from tallyard.session import configured
-from tests.llm.corpus import ODD_TEXTS, VOCABULARY, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, prose
 from tests.support import assert_same_rows, feed_rows, groups_of, rows_of
 
 
