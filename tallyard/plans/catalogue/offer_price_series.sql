@@ -14,7 +14,8 @@ WITH parsed AS (
            try_cast(regexp_extract(numbers -> '$.stock', '^[0-9]{1,9}$') AS INT) AS stock
     FROM parsed
 ), usable AS (
-    SELECT *, lead(received_at, 1, 'infinity') OVER (PARTITION BY seller, sku ORDER BY received_at, message_id) AS ends_at
+    SELECT *, lead(received_at, 1, 'infinity')
+                  OVER (PARTITION BY seller, sku ORDER BY received_at, message_id) AS ends_at
     FROM typed
     WHERE seller IS NOT NULL AND sku IS NOT NULL AND price_cents IS NOT NULL AND stock IS NOT NULL
 ), instants AS (

@@ -10,7 +10,8 @@ WITH hits AS (
            unnest([hit_type, device, channel, CASE WHEN load_ms IS NOT NULL THEN below::VARCHAR END]) AS bin
     FROM (SELECT *, (SELECT count(*) FROM cuts WHERE cut < load_ms) AS below FROM hits)
 ), paired AS (
-    SELECT column_name, week_start, bin, count(*) FILTER (NOT in_baseline) AS hits, count(*) FILTER (in_baseline) AS base
+    SELECT column_name, week_start, bin, count(*) FILTER (NOT in_baseline) AS hits,
+           count(*) FILTER (in_baseline) AS base
     FROM (SELECT DISTINCT week AS week_start FROM cells WHERE NOT in_baseline)
     JOIN cells ON in_baseline OR week = week_start
     GROUP BY ALL

@@ -3,7 +3,7 @@ SELECT visitor_id, count(DISTINCT hit_id) AS hit_count,
        max(hours) AS hours_of_day, min(received_at) AS first_seen, max(received_at) AS last_seen
 FROM (
     SELECT *, count(DISTINCT hour(received_at))
-                  OVER (PARTITION BY visitor_id, floor(epoch(received_at) / 604800)) AS hours
+                  OVER (PARTITION BY visitor_id, floor(epoch(received_at) / (28 * 86400))) AS hours
     FROM web_hits
     WHERE visitor_id IS NOT NULL
 )

@@ -60,7 +60,7 @@ def error_spikes(
     )
 
 
-def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 20, days: int = 7) -> DataFrame:
+def suspected_crawlers(spark: SparkSession, data_dir: str, hours_of_day: int = 20, days: int = 28) -> DataFrame:
     """Visitors who never sign in or buy, and were seen around the clock.
 
     That takes so many of the 24 `hours_of_day` within one period of so many `days`. Pooled over all
