@@ -17,16 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.bit_filters import bit_filter
 from tallyard.llm.columns import join_findings, text_key
 from tallyard.llm.tasks import Columns, map_texts
 from tallyard.llm.templates import Templates
 from tallyard.operators.joins import lookup, salted_join
 from tallyard.sources.scratch import materialize
 
-# A fuller filter only lets more windows into the join, which then drops them.
-FILTER_BITS_PER_WINDOW, MAX_FILTER_BITS = 256, 2**27
-FILTER_SHIFTS = (0, 32)
-
 
 @dataclass(frozen=True)
 class Evidence:
@@ -85,7 +82,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataF
     possible_widths = range(min(evidence.min_item_words, evidence.window), evidence.window + 1)
     items = materialize(_windows(benchmark, possible_widths, is_item_window))
     counts = dict(items.groupBy(F.size("words")).count().collect())
-    found = _windows(docs, sorted(counts) or [evidence.window], _bit_filter(items, sum(counts.values())))
+    may_match = bit_filter(items, sum(counts.values()))
+    found = _windows(docs, sorted(counts) or [evidence.window], lambda hashes, *_: may_match(hashes))
     hits = salted_join(
         materialize(found.drop("n_words")),
         items.toDF("item_key", "item_words", "item_start", "hash", "item_window"),
@@ -128,26 +126,6 @@ def _windows(rows: DataFrame, widths: Sequence[int], wanted: Callable[..., np.nd
     return map_texts(rows, cut, schema, text_key().alias("text_key")).distinct()
 
 
-def _bit_filter(windows: DataFrame, count: int) -> Callable[..., np.ndarray]:
-    """A Bloom filter that passes every `hash` of the `count` windows, and few others."""
-    size = min(2 ** ((count + 1) * FILTER_BITS_PER_WINDOW).bit_length(), MAX_FILTER_BITS)
-    probes = F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(size - 1) for shift in FILTER_SHIFTS))
-    filled = (
-        windows.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
-        .toArrow()
-    )
-    bits = np.zeros(size // 64, np.uint64)
-    bits[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
-
-    def passes(hashes: np.ndarray, *_: object) -> np.ndarray:
-        places = [(hashes >> shift) & (size - 1) for shift in FILTER_SHIFTS]
-        return np.logical_and.reduce([(bits[place >> 6] >> (place & 63)) & 1 for place in places])
-
-    return passes
-
-
 def _runs(hits: DataFrame) -> DataFrame:
     """Per text, item and offset: the item's `places` that windows cover, and how the slots there are filled."""
     aligned = hits.select(

@@ -80,13 +80,13 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     """The probability that each document is of good quality, learnt from the labels that are not held out."""
     docs, held_out = load(spark, data_dir, "documents"), in_fold(*QUALITY_HELD_OUT)
     model = fit_quality(labelled_texts(docs, load(spark, data_dir, "labels").where(~held_out), "quality"))
-    return _predictions(docs, held_out, model.score(), threshold)
+    return _predictions(docs.withColumn("score", model.score()), held_out, threshold)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """The probability that each document is toxic, learnt from the labels that are not held out."""
-    score = toxicity_model(spark, data_dir).score()
-    return _predictions(load(spark, data_dir, "documents"), in_fold(*TOXICITY_HELD_OUT), score, threshold)
+    scored = toxicity_model(spark, data_dir).with_scores(load(spark, data_dir, "documents"))
+    return _predictions(scored, in_fold(*TOXICITY_HELD_OUT), threshold)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -155,6 +155,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(load(spark, data_dir, "documents"))
 
 
-def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
-    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -9,6 +9,9 @@ The models run over word classes (Brown et al. 1992). Words and stems get a symb
 show that toxic texts prefer them. A word takes the best attested of its symbols, so rare forms pool
 their counts under their stem, and all other words share one. Within a symbol both models spell words
 alike, so that factor cancels. Given a symbol each, neutral words would drown a few insults in noise.
+
+The list of such terms grows with the corpus and is never cut. Its strongest part is broadcast, and
+the rest is joined to the texts that hold it. Where that line is drawn has no effect on any score.
 """
 
 from __future__ import annotations
@@ -19,12 +22,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.columns import sigmoid
+from tallyard.llm.bit_filters import bit_filter
+from tallyard.llm.columns import join_findings, sigmoid, text_key, unused_name
 from tallyard.llm.tasks import Columns, map_texts, per_text
-from tallyard.llm.words import Lists, split_tokens
+from tallyard.llm.words import Lists, hash_strings, split_tokens
+from tallyard.operators.joins import lookup
+from tallyard.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
 DISCOUNT = 0.75
@@ -34,24 +40,25 @@ WORD_END = "_"
 CONFIDENCE_Z = 2.5
 # Symbol 0 stands for the neutral words. The weakest terms share the last, which bounds the bigram table.
 SYMBOLS = 1024
+# Longer terms count among the weakest, so that the number of broadcast terms bounds their bytes too.
+BROADCAST_TERM_BYTES = 128
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The stems and whole words that have a symbol, strongest first."""
+    """The `size` symbols of words, given the `strongest` stems and whole words in falling order."""
 
-    terms: pa.Array
+    strongest: pa.Array
+    size: int
 
-    @property
-    def size(self) -> int:
-        """The number of symbols."""
-        return min(len(self.terms) + 1, SYMBOLS)
+    def bigrams(self, texts: pa.Array, weaker: pa.ListArray) -> Lists:
+        """For each word, `size` times the symbol before it plus its own. A text starts after a neutral word.
 
-    def bigrams(self, texts: pa.Array) -> Lists:
-        """For each word, `size` times the symbol before it plus its own. A text starts after a neutral word."""
-        words = split_tokens(texts)
-        strongest = pc.min_element_wise(*(pc.index_in(terms, self.terms) for terms in _terms(words.vocabulary)))
-        symbols = words.spread(np.minimum(np.asarray(strongest.fill_null(-1)) + 1, self.size - 1))
+        `weaker` lists the further terms that the texts hold. They all take the last symbol.
+        """
+        words, known = split_tokens(texts), pa.concat_arrays([self.strongest, weaker.flatten()])
+        ranks = pc.min_element_wise(*(pc.index_in(terms, known) for terms in _terms(words.vocabulary)))
+        symbols = words.spread(np.minimum(np.asarray(ranks.fill_null(-1)) + 1, self.size - 1))
         before = np.roll(symbols.values, 1)
         before[symbols.offsets[:-1][symbols.sizes() > 0]] = 0
         return symbols.holding(before * self.size + symbols.values)
@@ -59,51 +66,65 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`log_probabilities[label, history, symbol]` of both language models, and the prior log odds of toxicity."""
+    """`log_probabilities[label, history, symbol]` of both language models, and the prior log odds of toxicity.
+
+    `weaker` is the table of each `term` that has a symbol but is not part of the `alphabet`.
+    """
 
     alphabet: Alphabet
+    weaker: DataFrame
     log_probabilities: np.ndarray
     prior_log_odds: float
 
-    def likelihoods(self) -> Column:
-        """The `ordinary` and the `toxic` log-likelihood per word of the whole `text`. Both are 0 without words."""
+    def with_likelihoods(self, docs: DataFrame, name: str = "likelihoods") -> DataFrame:
+        """Add the `ordinary` and the `toxic` log-likelihood per word of the whole `text`. Both are 0 without words."""
+        alphabet, tables, held = self.alphabet, self.log_probabilities, unused_name(docs, f"{name}_terms")
 
-        def compute(texts: pa.Array) -> Columns:
-            bigrams = self.alphabet.bigrams(texts)
+        def compute(texts: pa.Array, weaker: pa.ListArray) -> Columns:
+            bigrams = alphabet.bigrams(texts, weaker)
             return {
-                name: bigrams.holding(table.ravel()[bigrams.values]).sums() / np.maximum(bigrams.sizes(), 1)
-                for name, table in zip(("ordinary", "toxic"), self.log_probabilities)
+                label: bigrams.holding(table.ravel()[bigrams.values]).sums() / np.maximum(bigrams.sizes(), 1)
+                for label, table in zip(("ordinary", "toxic"), tables)
             }
 
-        return per_text(compute, "ordinary double, toxic double")
+        likelihoods = per_text(compute, "ordinary double, toxic double", held)
+        return _with_held_terms(docs, self.weaker, held).withColumn(name, likelihoods).drop(held)
 
-    def score(self, evidence_words: int = 100) -> Column:
-        """The probability that `text` is toxic, as if it were `evidence_words` long with the same evidence per word.
+    def with_scores(self, docs: DataFrame, name: str = "score", evidence_words: int = 100) -> DataFrame:
+        """Add the probability that `text` is toxic, were it `evidence_words` long with the same evidence per word.
 
         A null or wordless text gets the prior. Texts of any length are read whole. No other column
-        or row has a say, so repeated rows score alike and an empty table stays empty.
+        or row has a say, so repeated rows score alike and an empty table stays empty. All columns
+        are kept, but for one called `name`.
         """
-        per_word = self.likelihoods()
-        return sigmoid(self.prior_log_odds + evidence_words * (per_word["toxic"] - per_word["ordinary"]))
+        evidence = F.col(name)["toxic"] - F.col(name)["ordinary"]
+        score = sigmoid(self.prior_log_odds + evidence_words * evidence)
+        return self.with_likelihoods(docs, name).withColumn(name, score)
 
 
-def fit_toxicity(examples: DataFrame, *, min_odds_ratio: float = 3.0, max_terms: int = 100_000) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, *, min_odds_ratio: float = 3.0, broadcast_terms: int = 100_000) -> ToxicityModel:
     """Count both language models on all `examples`, as `labelled_texts` returns them.
 
-    A term gets a symbol if it multiplies the odds of toxicity by at least `min_odds_ratio`.
-    `max_terms` bounds the model's size; a word beyond it is counted under its stem or as neutral.
+    Every term gets a symbol that multiplies the odds of toxicity by at least `min_odds_ratio`. Those
+    beyond `broadcast_terms` are joined, which costs a further pass over the texts and changes no score.
     Without examples of both classes every text scores the smoothed share of toxic ones, 0.5 for none.
     """
     n_toxic, n_texts = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     prior_odds = (n_toxic + 1) / (n_texts - n_toxic + 1)
-    alphabet = Alphabet(_telling_terms(examples, min_odds_ratio * prior_odds, max_terms))
-    probabilities = kneser_ney(_bigram_counts(examples, alphabet))
-    return ToxicityModel(alphabet, np.log(probabilities).astype(np.float32), math.log(prior_odds))
+    telling = materialize(_telling_terms(examples, min_odds_ratio * prior_odds))
+    short = telling.where(F.octet_length("term") <= BROADCAST_TERM_BYTES)
+    strongest = short.orderBy(F.desc("share"), "term").limit(max(broadcast_terms, SYMBOLS))
+    weaker = materialize(telling.join(strongest, "term", "anti").select("term"))
+    terms = strongest.toArrow()["term"].combine_chunks()
+    alphabet = Alphabet(terms, min(len(terms) + (1 if weaker.isEmpty() else 2), SYMBOLS))
+    probabilities = kneser_ney(_bigram_counts(_with_held_terms(examples, weaker, "weaker"), alphabet))
+    return ToxicityModel(alphabet, weaker, np.log(probabilities).astype(np.float32), math.log(prior_odds))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows that score below `threshold`, with all their columns. Each row is judged alone, by its text."""
-    return docs.where(model.score() < threshold)
+    score = unused_name(docs, "_score")
+    return model.with_scores(docs, score).where(F.col(score) < threshold).drop(score)
 
 
 def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
@@ -125,8 +146,8 @@ def _terms(vocabulary: pa.Array) -> list[pa.Array]:
     return [*stems, pc.binary_join_element_wise(words, WORD_END, "")]
 
 
-def _telling_terms(examples: DataFrame, min_odds: float, max_terms: int) -> pa.Array:
-    """The terms whose texts are toxic with at least these odds, by the lower end of Wilson's interval."""
+def _telling_terms(examples: DataFrame, min_odds: float) -> DataFrame:
+    """Each `term` whose texts are toxic with at least these odds, by the lowest `share` in Wilson's interval."""
 
     def count(texts: pa.Array, labels: pa.Array) -> Columns:
         words, tables = split_tokens(texts), []
@@ -143,19 +164,39 @@ def _telling_terms(examples: DataFrame, min_odds: float, max_terms: int) -> pa.A
     counts = map_texts(examples, count, "term string, n long, toxic long", "label")
     n, toxic, z = F.sum("n"), F.sum("toxic"), CONFIDENCE_Z
     lowest_share = (toxic + z * z / 2 - z * F.sqrt(toxic * (1 - toxic / n) + z * z / 4)) / (n + z * z)
-    telling = counts.groupBy("term").agg(lowest_share.alias("share")).where(F.col("share") > min_odds / (1 + min_odds))
-    return telling.orderBy(F.desc("share"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    return counts.groupBy("term").agg(lowest_share.alias("share")).where(F.col("share") > min_odds / (1 + min_odds))
+
+
+def _with_held_terms(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """Add as `name` the list of each `term` of the table that the row's text holds; null if it holds none."""
+    if not (size := table.count()):
+        return rows.withColumn(name, F.lit(None).cast("array<string>"))
+    hashed = map_texts(table.toDF("text"), lambda terms: {"hash": hash_strings(terms).view(np.int64)}, "hash long")
+    may_be_listed = bit_filter(hashed, size)
+
+    def offer(texts: pa.Array, keys: pa.Array) -> Columns:
+        words, batches = split_tokens(texts), []
+        used = words.codes.distinct()
+        for terms in _terms(words.vocabulary):
+            found = used.where(may_be_listed(hash_strings(terms.fill_null("")))[used.values])
+            batches.append(pa.record_batch({"text_key": keys.take(found.owners()), "term": terms.take(found.values)}))
+        return pa.concat_batches(batches).drop_null()
+
+    offers = map_texts(rows, offer, "text_key binary, term string", text_key().alias("text_key"))
+    held = lookup(offers, table, "term", "semi").groupBy("text_key").agg(F.collect_set("term").alias(name))
+    return join_findings(rows, text_key(), held, "left")
 
 
 def _bigram_counts(examples: DataFrame, alphabet: Alphabet) -> np.ndarray:
     counts = np.zeros((2, alphabet.size, alphabet.size), np.int64)
     cells_per_label = counts[0].size
 
-    def count(texts: pa.Array, labels: pa.Array) -> Columns:
-        bigrams = alphabet.bigrams(texts)
+    def count(texts: pa.Array, labels: pa.Array, weaker: pa.ListArray) -> Columns:
+        bigrams = alphabet.bigrams(texts, weaker)
         cells = np.asarray(labels)[bigrams.owners()] * cells_per_label + bigrams.values
         return dict(zip(("cell", "n"), np.unique(cells, return_counts=True)))
 
-    totals = map_texts(examples, count, "cell int, n long", "label").groupBy("cell").agg(F.sum("n")).toArrow()
+    partial = map_texts(examples, count, "cell int, n long", "label", "weaker")
+    totals = partial.groupBy("cell").agg(F.sum("n")).toArrow()
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

@@ -10,12 +10,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyard.llm.columns import BROADCAST_BYTES
 from tallyard.llm.labels import labelled_texts
 from tallyard.llm.quality_classifier import dual_coordinate_descent, fit_quality
 from tallyard.llm.queries import quality_scores, toxicity_scores
-from tallyard.llm.toxicity import DISCOUNT, drop_toxic, fit_toxicity, kneser_ney
+from tallyard.llm.toxicity import DISCOUNT, SYMBOLS, drop_toxic, fit_toxicity, kneser_ney
+from tallyard.session import configured
 from tallyard.sources.tables import literal_table
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_rows, documents, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_rows, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, feed_rows, rows_of, write_tables
 
 CLASSIFIERS = {"quality": (quality_scores, 0, 5, 0.3), "toxic": (toxicity_scores, 1, 3, 0.7)}
@@ -29,6 +31,10 @@ def scores_of(spark, model, texts) -> list[float]:
     return [row["score"] for row in by_id(documents(spark, texts).withColumn("score", model.score()))]
 
 
+def toxicity_of(spark, model, texts) -> list[float]:
+    return [row["score"] for row in by_id(model.with_scores(documents(spark, texts)))]
+
+
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_held_out_documents_are_classified_well(spark, large_dir, label):
     query, fold, folds, threshold = CLASSIFIERS[label]
@@ -120,4 +126,36 @@ def test_toxicity_is_judged_per_word_and_extends_to_unseen_forms_of_an_insult(sp
     rude, clean = f"{prose(random, 40)} GRUMBLY, {prose(random, 10)} ", prose(random, 50)
     texts = [rude, rude * 500, clean, prose(random, 30_000) + " grumbly", None, "", f"{clean * 200} {rude * 300}"]
     assert [row["doc_id"] for row in by_id(drop_toxic(documents(spark, texts), model))] == [2, 3, 4, 5]
-    assert scores_of(spark, model, [None, "?!"]) == pytest.approx([31 / 332] * 2)
+    assert toxicity_of(spark, model, [None, "?!"]) == pytest.approx([31 / 332] * 2)
+
+
+@pytest.mark.parametrize("findings_bytes", ["1000000", "0"])
+def test_terms_beyond_the_broadcast_count_like_the_others(spark, findings_bytes):
+    random = Random(10)
+    insults = ["".join(random.choices("cjqwxy", k=8)) for _ in range(400)] + ["ba" * 100]
+    rows = [(prose(random, 60), 0) for _ in range(400)]
+    rows += [(f"{prose(random, 20)} {' '.join(random.sample(insults, 100))}", 1) for _ in range(60)]
+    texts = [*(f"{prose(random, 5)} {insult} {insult}" for insult in insults), prose(random, 50), *ODD_TEXTS]
+    whole = fit_toxicity(examples_of(spark, rows))
+    expected = toxicity_of(spark, whole, texts)
+    assert rows_of(whole.weaker) == [(f"{insults[-1]}_",)]
+
+    with configured(spark, {BROADCAST_BYTES: findings_bytes}):
+        joined = fit_toxicity(examples_of(spark, rows), broadcast_terms=0)
+        assert len(joined.alphabet.strongest) == SYMBOLS and joined.weaker.count() > 500
+        assert np.array_equal(joined.log_probabilities, whole.log_probabilities)
+        assert toxicity_of(spark, joined, texts) == expected
+        docs = with_clashing_columns(documents(spark, texts))
+        kept = drop_toxic(docs, joined)
+        assert kept.dtypes == docs.dtypes
+        assert rows_of(kept, "doc_id") == [(number,) for number, score in enumerate(expected) if score < 0.7]
+
+
+def test_overlong_terms_score_alike_in_any_company(spark):
+    random, stem = Random(11), "ba" * 100
+    rows = [(f"{prose(random, 20)} {stem}", 0) for _ in range(200)]
+    rows += [(f"{prose(random, 20)} {stem}x {stem}y {stem}y {stem}y", 1) for _ in range(20)]
+    model = fit_toxicity(examples_of(spark, rows))
+    scores = toxicity_of(spark, model, [f"{stem}x", f"{stem}y", stem] * 20)
+    assert model.alphabet.size == 2 and model.weaker.count() == 2
+    assert scores == scores[:3] * 20 and scores[0] == scores[1] > 0.7 > scores[2]

@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 
-from tallyard.llm import decontamination
+from tallyard.llm import bit_filters
 from tallyard.llm.decontamination import drop_contaminated, flag_contamination
 from tallyard.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -60,7 +60,7 @@ def test_short_empty_numeric_and_repeated_items(spark):
 
 def test_a_full_filter_changes_nothing_and_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [PASSAGE, prose(Random(11), 500), None])
-    with patch.object(decontamination, "MAX_FILTER_BITS", 64):
+    with patch.object(bit_filters, "MAX_FILTER_BITS", 64):
         assert [row["doc_id"] for row in by_id(drop_contaminated(docs, benchmark_of(spark, PASSAGE)))] == [1, 2]
     assert drop_contaminated(docs, benchmark_of(spark)).count() == 3
 
