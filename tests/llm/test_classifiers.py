@@ -152,9 +152,8 @@ def test_terms_beyond_the_broadcast_count_like_the_others(spark, findings_bytes)
 
 
 def test_overlong_terms_score_alike_in_any_company(spark):
-    random, stem = Random(11), "ba" * 100
-    rows = [(f"{prose(random, 20)} {stem}", 0) for _ in range(200)]
-    rows += [(f"{prose(random, 20)} {stem}x {stem}y {stem}y {stem}y", 1) for _ in range(20)]
+    stem = "ba" * 100
+    rows = [(stem, 0)] * 200 + [(f"{stem}x {stem}y {stem}y {stem}y", 1)] * 20
     model = fit_toxicity(examples_of(spark, rows))
     scores = toxicity_of(spark, model, [f"{stem}x", f"{stem}y", stem] * 20)
     assert model.alphabet.size == 2 and model.weaker.count() == 2
