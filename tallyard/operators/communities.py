@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import total
 from tallyard.operators.edges import both_directions, named_by_lowest, relabel
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, rolling_copy
 
 SWEEPS_PER_LEVEL = 2
 
@@ -32,13 +32,15 @@ def modularity_communities(edges: DataFrame, *, min_gain: float = 0.02) -> DataF
         return members
     # A loop on every node makes its own community one of those that it weighs up.
     links = links.unionByName(members.select("node", "node", F.lit(0)).toDF("src", "dst", "weight"))
-    placed, reached = members, -1.0
+    placed, reached, keep_links = members, -1.0, rolling_copy()
     while True:
+        # The last sweep of every level is read again at the end.
+        keep_sweep = rolling_copy()
         for _ in range(SWEEPS_PER_LEVEL):
-            placed = materialize(_sweep(links, placed, overall))
+            placed = keep_sweep(_sweep(links, placed, overall))
         labels = placed.select("node", "community")
         shrunk = relabel(links, labels, "src", "dst")
-        links = materialize(shrunk.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        links = keep_links(shrunk.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         modularity = _modularity(links, overall)
         if modularity > reached:
             members = relabel(members, labels, "community")

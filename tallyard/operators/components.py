@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.edges import both_directions, named_by_lowest, relabel
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, rolling_copy
 
 LOOKUPS_PER_PLAN = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` that an edge joins to another, its `component`, named by the lowest node in it."""
-    edges = materialize(_simple(edges))
-    merges = []
+    keep, merges = rolling_copy(), []
+    edges = keep(_simple(edges))
     while not edges.isEmpty():
         merges.append(materialize(_leaders(edges, draw=len(merges))))
-        edges = materialize(_simple(relabel(edges, merges[-1], "src", "dst")))
+        edges = keep(_simple(relabel(edges, merges[-1], "src", "dst")))
 
     # Followed from the last pass back, so that each lookup is no larger than its pass was.
     labels = edges.toDF("node", "component").limit(0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import rolling_copy
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     # `above` is the ancestor exactly `stride` steps up, and `size` counts the node with its
     # descendants fewer than `stride` steps down. A chain shorter than that has found its root.
     is_root, climbing = F.col("parent").isNull(), F.col("above").isNotNull()
-    state = materialize(
+    keep = rolling_copy()
+    state = keep(
         nodes.select(
             "node",
             F.col("parent").alias("above"),
@@ -36,7 +37,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         ancestors = state.select(F.col("node").alias("via"), "above", "root", (F.col("depth") + stride).alias("depth"))
         climbers = state.where(climbing).select("node", F.col("above").alias("via"), "size")
         from_below = climbers.groupBy(F.col("via").alias("node")).agg(F.sum("size").alias("deeper"))
-        state = materialize(
+        state = keep(
             state.where(~climbing)
             .unionByName(lookup(climbers, ancestors, "via").drop("via"))
             .join(from_below, "node", "left")
@@ -55,7 +56,8 @@ def ancestry(nodes: DataFrame) -> DataFrame:
     suits a dimension such as a category tree; `trace_to_roots` is for large forests.
     """
     own = nodes.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"), F.col("parent").alias("next"))
-    known, stride = materialize(own), 1
+    keep = rolling_copy()
+    known, stride = keep(own), 1
     while True:
         # A path that is `stride` nodes long and can go on is continued by all paths from its next node.
         ends = known.where((F.col("steps") == stride - 1) & F.col("next").isNotNull())
@@ -64,4 +66,4 @@ def ancestry(nodes: DataFrame) -> DataFrame:
         onward = known.withColumnRenamed("node", "via").withColumn("steps", F.col("steps") + stride)
         longer = lookup(ends.select("node", F.col("next").alias("via")), onward, "via", "inner").drop("via")
         paths = known.unionByName(longer).groupBy("node", "ancestor", "next").agg(F.min("steps").alias("steps"))
-        known, stride = materialize(paths), stride * 2
+        known, stride = keep(paths), stride * 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import rolling_copy
 
 NEGLIGIBLE = 1e-15
 
@@ -20,10 +20,11 @@ def expected_visits(states: DataFrame, steps: DataFrame) -> DataFrame:
     there is a row only for a pair of states that some walk connects.
     """
     visits = states.select(F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(1.0).alias("visits"))
-    power = materialize(steps.select("src", "dst", F.col("probability").alias("visits")))
+    keep_visits, keep_power = rolling_copy(), rolling_copy()
+    power = keep_power(steps.select("src", "dst", F.col("probability").alias("visits")))
     while not power.where(F.col("visits") > NEGLIGIBLE).isEmpty():
-        visits = materialize(_summed(visits.unionByName(_product_terms(power, visits))))
-        power = materialize(_summed(_product_terms(power, power)))
+        visits = keep_visits(_summed(visits.unionByName(_product_terms(power, visits))))
+        power = keep_power(_summed(_product_terms(power, power)))
     return visits
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, rolling_copy
 
 STEPS_PER_CHECK = 6
 
@@ -46,10 +46,11 @@ def pagerank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 0.00
     allowed = tolerance / 2.1
     excess = F.greatest(F.abs("change") - allowed / 2, F.lit(0.0)) / F.col("rank") / (1 - damping)
     ranks, least_error = nodes.select("node", F.lit(1.0).alias("rank")), float("inf")
+    keep = rolling_copy()
     while True:
         for _ in range(STEPS_PER_CHECK):
             ranks = _step(flows, ranks)
-        ranks = materialize(ranks)
+        ranks = keep(ranks)
         count, mass, growth, error = ranks.agg(
             F.count("*"), F.sum("rank"), F.sum("change"), F.least(F.max(F.abs("change")), allowed / 2 + F.sum(excess))
         ).first()

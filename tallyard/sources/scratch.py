@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application, or the enclosing `short_lived_scratch` block, ends."""
-    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -55,11 +55,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer learns the true size, which decides whether a join may broadcast. The shuffle files
     that led to the copy are released at once, so a job of many steps needs the disk of its largest.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    with configured(spark, RELEASE_SHUFFLE_FILES):
+    return _copy(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def rolling_copy() -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for the state of a loop, which then needs the disk of two passes however many it makes.
+
+    Once a call has written its copy it removes that of the call before, which must not be read again.
+    """
+    paths: list[str] = []
+
+    def replace(rows: DataFrame) -> DataFrame:
+        parent = _current_folder(rows.sparkSession)
+        paths.append(f"{parent}/{files.new_folder_name(parent, 'pass-')}")
+        copy = _copy(rows, paths[-1])
+        while len(paths) > 1:
+            files.remove_if_own(rows.sparkSession, paths.pop(0))
+        return copy
+
+    return replace
+
+
+def _copy(rows: DataFrame, path: str) -> DataFrame:
+    with configured(rows.sparkSession, RELEASE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _run_folder(spark)
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from tallyard.session import configured
 from tallyard.sources import files
 from tallyard.sources.batches import in_batches
 from tallyard.sources.pruning import near_keys
-from tallyard.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from tallyard.sources.scratch import CHECKPOINT_DIR, materialize, rolling_copy, shared_folder
 from tallyard.sources.store import Store, apply_once
 from tallyard.sources.tables import literal_table
 from tests.support import assert_same_rows, at, executed_plan, rows_of
@@ -192,6 +192,16 @@ def test_a_merge_leaves_no_intermediate_results_behind_and_spares_those_of_other
     assert rows_of(Store(spark, out_dir).read("t")) == rows_of(batch) == [(1, 2)]
 
 
+def test_a_loop_keeps_only_its_last_pass_and_spares_its_input(spark, pairs):
+    start, keep, folders = materialize(pairs((1, 0))), rolling_copy(), []
+    state = start
+    for _ in range(3):
+        state = keep(state.withColumn("value", state["value"] + 1))
+        folders += folders_read(state)
+    assert [files.exists(spark, folder) for folder in folders] == [False, False, True]
+    assert (rows_of(start), rows_of(state)) == ([(1, 0)], [(1, 3)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
