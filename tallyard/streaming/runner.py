@@ -144,16 +144,18 @@ def replay(
     """Stream an archived feed through a job in batches of rising `received_at`, and return the job's output folder.
 
     This gives a new job its history; the live feed can then carry on in the same folder. The
-    batches are kept in its subfolder `_replay`, so a replay that was stopped can be run again.
+    batches wait in its subfolder `_replay`, so a replay that was stopped can be run again. At its
+    end it removes the rows that it put there, and leaves their empty folders as the record.
     """
     spark = rows.sparkSession
     out_dir = out_dir or scratch_path(spark, "stream")
-    inbox, drafts = f"{out_dir}/_replay/inbox", {}
+    inbox, drafts, copies = f"{out_dir}/_replay/inbox", {}, []
     for name, batch in in_batches(rows, batches).items():
         delivery = f"{inbox}/{sha256(name.encode()).hexdigest()}"
         if not files.exists(spark, delivery):
-            drafts[delivery] = f"{out_dir}/_replay/{uuid4().hex}"
-            batch.write.parquet(drafts[delivery])
+            drafts[delivery], copy = f"{out_dir}/_replay/{uuid4().hex}", files.new_folder_name(delivery, "rows-")
+            batch.write.parquet(f"{drafts[delivery]}/{copy}")
+            copies.append(f"{delivery}/{copy}")
     files.ensure_folder(spark, inbox)
     query = job(file_stream(spark, rows.schema).parquet(inbox), out_dir).start()
     try:
@@ -165,6 +167,8 @@ def replay(
             reported = _report_drops(query, reported)
     finally:
         query.stop()
+    for copy in copies:
+        files.remove_if_own(spark, copy)
     return out_dir
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -204,6 +205,15 @@ def test_a_replay_ends_with_only_the_last_hours_in_state(spark, tmp_path, out_di
     assert rows_of(visitors.open_sessions(spark, out_dir), "session_start") == [(at(11),)]
 
 
+def test_a_finished_replay_keeps_no_copy_of_the_archive_and_is_not_repeated(spark, tmp_path, deliver, stored, out_dir):
+    data_dir = write_tables(tmp_path / "archive", web_hits=[hit(day, at(day)) for day in range(3)])
+    for _ in range(2):
+        assert rows_of(traffic.stream_windows(spark, data_dir, out_dir), "hit_count") == [(1,)] * 3
+        assert list(Path(out_dir, "_replay").rglob("*.parquet")) == []
+    deliver(traffic.count_hits_hourly, hit(9, at(2)))
+    assert stored(traffic.HOURLY_HITS, "hit_count") == [(1,), (1,), (2,)]
+
+
 def test_a_stopped_replay_resumes_and_the_live_feed_carries_on(spark, small_dir, deliver, stored, out_dir):
     with crashing_before_publish():
         traffic.stream_windows(spark, small_dir, out_dir)
