@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.jobs import BY_SUBJECT, JOBS, MERGES, STREAMS
-from tallyard.loads.compaction import compact_hits
+from tallyard.loads.compaction import compact_hits, compact_loaded_hits
 from tallyard.loads.derived_erasure import erase_from_derived_tables
 from tallyard.loads.export import publish_orders
 from tallyard.loads.hits import load_hits
@@ -81,6 +81,7 @@ def _parser() -> ArgumentParser:
     _with_jobs(command("run", _run, "Run a job on a folder of input tables."), JOBS.values())
     _with_parameters(command("load-hits", _run, "Load new JSON files of web hits."), load_hits)
     _with_output(_with_parameters(command("compact-hits", _run, "Compact a table of web hits."), compact_hits))
+    _with_parameters(command("compact-loaded-hits", _run, "Compact what load-hits has stored."), compact_loaded_hits)
     _with_output(_with_parameters(command("export-orders", _run, "Publish the orders as CSV."), publish_orders))
     erase = command("erase", _run, "Erase accounts from stored order facts, account history and hits.")
     _with_output(_with_parameters(erase, erase_from_derived_tables))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.loads.hits import HITS
 from tallyard.loads.intake import CheckFailed
 from tallyard.operators.ordering import numbered
 from tallyard.session import shuffle_partitions
@@ -15,7 +17,7 @@ from tallyard.sources.store import Store
 from tallyard.sources.tables import SCHEMAS
 
 COMPACTED, REPORT = "hits", "days"
-DAY = "received_date"
+DAY, LOADED_DAY = "received_date", "hit_date"
 SORT_ORDER = ("visitor_id", "hit_id")
 
 
@@ -36,9 +38,7 @@ def compact_hits(spark: SparkSession, in_dir: str, out_dir: str, file_rows: int
         store.replace_partitions(COMPACTED, _in_files(hits, due, file_rows), partition_by=DAY, file_rows=file_rows)
         store.drop_partitions(COMPACTED, set(map(date.fromisoformat, changed)) - set(due))
         measured = materialize(_figures(store.read(COMPACTED, partitions=due)))
-        written = dict(measured.select(DAY, "row_count").collect())
-        if wrong := sorted(day for day, rows in due.items() if written.get(day) != rows):
-            raise CheckFailed(f"row counts changed while compacting {len(wrong)} days, the first being {wrong[0]}")
+        _check_counts(due, dict(measured.select(DAY, "row_count").collect()))
         store.replace(REPORT, store.read(REPORT, like=measured).where(~F.col(DAY).isin(changed)).union(measured))
         store.notes["sources"] = present
         store.publish()
@@ -46,6 +46,40 @@ def compact_hits(spark: SparkSession, in_dir: str, out_dir: str, file_rows: int
     return store.read(REPORT)
 
 
+def compact_loaded_hits(spark: SparkSession, out_dir: str, file_rows: int = 1_000_000) -> None:
+    """Rewrite in place the days that `load_hits` has added to since they were last compacted.
+
+    Each becomes the fewest sorted files of up to `file_rows` rows, and takes the place of the old
+    ones once its row count has been checked. Run it between loads, as a folder takes one writer.
+    """
+    store = Store(spark, out_dir)
+    compacted = store.notes.get("compacted", {})
+    changed = [date.fromisoformat(day) for day, writes in _writes(store).items() if compacted.get(day) != writes]
+    if changed:
+        hits = store.read(HITS, partitions=changed)
+        due = _rows_per_day(hits, LOADED_DAY)
+        arranged = _in_files(hits, due, file_rows, LOADED_DAY)
+        store.replace_partitions(HITS, arranged, partition_by=LOADED_DAY, file_rows=file_rows)
+        _check_counts(due, _rows_per_day(store.read(HITS, partitions=changed), LOADED_DAY))
+        store.notes["compacted"] = _writes(store)
+        store.publish()
+        store.retire()
+
+
+def _writes(store: Store) -> dict[str, list[str]]:
+    """For each day of the loaded hits, the writes that hold its files."""
+    writes = defaultdict(set)
+    for path in store.read(HITS).inputFiles():
+        write, partition, _ = path.split("/")[-3:]
+        writes[partition.removeprefix(f"{LOADED_DAY}=")].add(write)
+    return {day: sorted(names) for day, names in writes.items()}
+
+
+def _check_counts(expected: dict[date, int], written: dict[date, int]) -> None:
+    if wrong := sorted(day for day, rows in expected.items() if written.get(day) != rows):
+        raise CheckFailed(f"row counts changed while compacting {len(wrong)} days, the first being {wrong[0]}")
+
+
 def _source_digests(spark: SparkSession, in_dir: str) -> dict[str, int]:
     """For each day, a digest of the names, sizes and times of its files. Their content is not read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(in_dir)
@@ -65,11 +99,11 @@ def _figures(hits: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_day(hits: DataFrame) -> dict[date, int]:
-    return dict(hits.groupBy(DAY).count().collect())
+def _rows_per_day(hits: DataFrame, by: str = DAY) -> dict[date, int]:
+    return dict(hits.groupBy(by).count().collect())
 
 
-def _in_files(hits: DataFrame, days: dict[date, int], file_rows: int) -> DataFrame:
+def _in_files(hits: DataFrame, days: dict[date, int], file_rows: int, by: str = DAY) -> DataFrame:
     """The rows of the days, arranged so that each task holds whole files in sorted order.
 
     A large day's rows are numbered and dealt out in full files, so that it is written by many
@@ -78,11 +112,11 @@ def _in_files(hits: DataFrame, days: dict[date, int], file_rows: int) -> DataFra
     """
 
     def of_days(large: bool) -> DataFrame:
-        return hits.where(F.col(DAY).isin([str(day) for day, rows in days.items() if (rows > file_rows) == large]))
+        return hits.where(F.col(by).isin([str(day) for day, rows in days.items() if (rows > file_rows) == large]))
 
     filed = of_days(large=False).withColumn("file", F.lit(0))
     if max(days.values(), default=0) > file_rows:
-        large = numbered(of_days(large=True), [DAY], SORT_ORDER, "place")
+        large = numbered(of_days(large=True), [by], SORT_ORDER, "place")
         filed = filed.unionByName(large.select(*hits.columns, F.floor(F.col("place") / file_rows).alias("file")))
     tasks = shuffle_partitions(hits.sparkSession)
-    return filed.repartition(tasks, DAY, "file").sortWithinPartitions(DAY, *SORT_ORDER).drop("file")
+    return filed.repartition(tasks, by, "file").sortWithinPartitions(by, *SORT_ORDER).drop("file")

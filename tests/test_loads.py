@@ -369,3 +369,25 @@ def test_a_compaction_that_lost_rows_is_not_published(spark, in_dir, out_dir):
         with pytest.raises(CheckFailed):
             compaction.compact_hits(spark, str(in_dir), out_dir)
     assert Store(spark, out_dir).tables == []
+
+
+def test_loaded_hits_are_compacted_in_place_and_only_where_they_changed(spark, out_dir):
+    def load_batch(day: int, hit_ids: range) -> None:
+        common = {"ts": at(day), "received_at": at(day), "hit_type": "view"}
+        rows = feed_rows(spark, "web_hits", *(common | {"hit_id": n, "visitor_id": f"v{n % 3}"} for n in hit_ids))
+        apply_once(hits.merge_hits, rows, out_dir, str(hit_ids))
+
+    def compact() -> list[set[str]]:
+        compaction.compact_loaded_hits(spark, out_dir, file_rows=20)
+        store = Store(spark, out_dir)
+        return [set(store.read(hits.HITS, partitions=[day]).inputFiles()) for day in store.partitions(hits.HITS)]
+
+    for day, hit_ids in [(0, range(10)), (0, range(10, 20)), (0, range(20, 30)), (1, range(30, 35))]:
+        load_batch(day, hit_ids)
+    loaded = rows_of(Store(spark, out_dir).read(hits.HITS))
+    before = compact()
+    assert list(map(len, before)) == [2, 1] and rows_of(Store(spark, out_dir).read(hits.HITS)) == loaded
+    load_batch(1, range(33, 40))
+    after = compact()
+    assert after[0] == before[0] and len(after[1]) == 1 and compact() == after
+    assert rows_of(spark.read.parquet(f"{out_dir}/{hits.HITS}"), "hit_id") == list(zip(range(40)))
