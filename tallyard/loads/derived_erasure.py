@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.loads.accounts import CHANGE_LOG, HISTORY, accounts_history
 from tallyard.loads.erasure import AUDIT, erased_accounts
-from tallyard.loads.hits import HITS, merge_hits
+from tallyard.loads.hits import HITS, UNREADABLE, merge_hits
 from tallyard.loads.intake import QUARANTINE, CheckFailed
 from tallyard.loads.orders import ORDER_LINES, order_facts_build
 from tallyard.loads.suppression import (
@@ -62,8 +62,8 @@ def erase_from_derived_tables(
 ) -> DataFrame:
     """Erase the accounts in `erased` from the folders of three loads, and return the counts per table.
 
-    Order lines stay without account and tier. The accounts' versions and hits go, as do the
-    anonymous hits of their cookies. Each folder lists them, so that no later load brings them back.
+    Order lines stay without account and tier. The accounts' versions, hits and unreadable lines go, as do
+    the anonymous ones of their cookies. Each folder lists them, so that no later load brings them back.
     The replaced files are retired and every file left is searched. The job fails if files of an
     earlier run, which it does not delete, still name such an account.
     """
@@ -80,6 +80,8 @@ def erase_from_derived_tables(
         _Table(hits, HITS, "clean_hits", partial(without_erased_hits, hits)),
         _Table(hits, QUARANTINE, "quarantined_hits", partial(without_erased_hits, hits)),
     ]
+    if UNREADABLE in hits.tables:
+        tables.append(_Table(hits, UNREADABLE, None, partial(without_erased_hits, hits)))
     before = [_counts(table.store.read(table.name), erased) for table in tables]
     for table in tables:
         table.store.rewrite(table.name, table.clean(table.store.read(table.name)))

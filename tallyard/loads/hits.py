@@ -20,6 +20,8 @@ HITS, UNREADABLE = "hits", "unreadable_lines"
 HIT_TYPES = ("view", "click", "search", "cart", "purchase", "error", "ping")
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 MAX_DELAY = timedelta(days=30)
+# The members that say whose line it is, in JSON that may be broken anywhere.
+ACCOUNT_IN_LINE, VISITOR_IN_LINE = r'"account_id"\s*:\s*"?(-?[0-9]+)', r'"visitor_id"\s*:\s*"([^"]*)'
 
 
 def load_hits(spark: SparkSession, in_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
@@ -27,7 +29,7 @@ def load_hits(spark: SparkSession, in_dir: str, out_dir: str, files_per_batch: i
 
     Each hit is stored once, however often it is delivered: in the table `hits` by `hit_date` if it
     is valid, or else with its reason in `quarantine`. Lines that are no hit at all are kept in
-    `unreadable_lines`.
+    `unreadable_lines`, with any account and visitor that can be made out, so that erasure finds them.
     """
     reader = file_stream(spark, SCHEMAS["web_hits"] + ", raw_line string", files_per_batch)
     into_store(reader.json(in_dir, columnNameOfCorruptRecord="raw_line"), out_dir, _merge_lines).drain()
@@ -67,4 +69,8 @@ def _merge_lines(store: Store, lines: DataFrame) -> None:
     merge_hits(store, lines.where(is_hit).drop("raw_line"))
     unreadable = lines.where(~is_hit).select(F.coalesce("raw_line", F.to_json(F.struct(*fields))).alias("raw_line"))
     if not unreadable.isEmpty():
-        append_new(store, UNREADABLE, unreadable, ["raw_line"])
+        owner = {
+            "account_id": F.regexp_extract("raw_line", ACCOUNT_IN_LINE, 1).try_cast("long"),
+            "visitor_id": F.nullif(F.regexp_extract("raw_line", VISITOR_IN_LINE, 1), F.lit("")),
+        }
+        append_new(store, UNREADABLE, without_erased_hits(store, unreadable.withColumns(owner)), ["raw_line"])

@@ -91,7 +91,7 @@ def test_hits_are_validated_and_stored_once_across_repeats_and_a_crash(spark, in
     ]
     store = Store(spark, out_dir)
     assert partition_names(store.read(hits.HITS)) == {"hit_date=2024-03-01", "hit_date=2024-03-02"}
-    assert rows_of(store.read(hits.UNREADABLE)) == [('{"hit_id": 3, "cut',), ("{}",)]
+    assert rows_of(store.read(hits.UNREADABLE)) == [('{"hit_id": 3, "cut', None, None), ("{}", None, None)]
 
 
 def test_every_reason_for_quarantine_and_both_bounds_of_the_clock(spark, in_dir, out_dir):
@@ -320,6 +320,17 @@ def test_reloading_older_feeds_brings_no_erased_data_back(spark, before_and_afte
     assert rows_of(facts, "order_id", "account_id", "tier") == [(1, None, None)]
 
 
+def test_unreadable_lines_of_an_erased_account_go_and_stay_out(spark, before_and_after_deletion, in_dir, out_dir):
+    folder = f"{out_dir}/{derived_erasure.HITS_FOLDER}"
+    lines = ['{"account_id": 1, "url": "cut', '{"account_id":"1"}', '{"visitor_id": "w", "account_id": 12, "cut']
+    (in_dir / "a.json").write_text("\n".join(lines))
+    hits.load_hits(spark, str(in_dir), folder)
+    derived_erasure.derived_tables_erasure(spark, before_and_after_deletion[1], out_dir)
+    (in_dir / "b.json").write_text("\n".join(lines))
+    hits.load_hits(spark, str(in_dir), folder)
+    assert rows_of(Store(spark, folder).read_every_file(hits.UNREADABLE)) == [(lines[2], 12, "w")]
+
+
 def add_small_file(in_dir: Path, day: str, hit_ids: range) -> None:
     visitors = [None, "busy", "busy", "Z", "é", ""]
     folder = in_dir / f"received_date={day}"
