@@ -56,6 +56,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether stored tables together measure no more than `BROADCAST_BYTES`."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    size = sum(table.agg(F.sum(row_bytes)).first()[0] or 0 for table in tables)
+    return size <= int(tables[0].sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """Join documents by `key` to a narrow table whose first column holds that key. The key is not returned.
 
@@ -64,9 +71,8 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -
     """
     name = unused_name(docs, "_key")
     findings = materialize(findings.withColumnRenamed(findings.columns[0], name))
-    size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0] or 0
     keyed = docs.withColumn(name, key)
-    if size <= int(docs.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(findings):
         return keyed.join(F.broadcast(findings), name, how).drop(name)
     return lookup(keyed, findings, name, how).drop(name)
 

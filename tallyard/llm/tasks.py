@@ -22,19 +22,18 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 Columns = Mapping[str, pa.Array | np.ndarray]
 
 
-def per_text(compute: Callable[..., Columns], schema: str, *others: Column | str) -> Column:
-    """A struct column that `compute` fills from a batch of texts and of the `others` columns, with a value per text."""
+def per_text(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
+    """A struct column that `compute` fills from a batch of texts, with a value per text."""
     fields = StructType.fromDDL(schema)
-    layout, several = to_arrow_schema(fields), bool(others)
+    layout = to_arrow_schema(fields)
 
-    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        # Spark hands over a single column without a tuple around it.
-        for columns in batches if several else zip(batches):
-            for part in bounded_slices(pc.binary_length(columns[0])):
-                yield record_batch(compute(*(column[part] for column in columns)), layout).to_struct_array()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in bounded_slices(pc.binary_length(texts)):
+                yield record_batch(compute(texts[part]), layout).to_struct_array()
 
     _send_small_batches(SparkSession.active())
-    return F.arrow_udf(run, fields)(whole_text(), *others)
+    return F.arrow_udf(run, fields)(whole_text())
 
 
 def map_texts(rows: DataFrame, compute: Callable[..., Columns], schema: str, *others: Column | str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Toxicity from two class-conditional Kneser-Ney language models.
 
-One interpolated bigram model (Kneser and Ney 1995) is counted on toxic texts, one on ordinary
-ones. Both back off to the same continuation counts, pooled over the classes, so an expression that
-a class has rarely or never seen is judged by what both know of it. A text's evidence is the
-difference of its two log-likelihoods, divided by its length.
+One bigram model of `kneser_ney` is counted on toxic texts and one on ordinary ones, with a shared
+backoff. A text's evidence is the difference of its two log-likelihoods, divided by its length.
 
-The models run over word classes (Brown et al. 1992). Words and stems get a symbol if the labels
+The models run over word classes (Brown et al. 1992). Words and stems are symbols if the labels
 show that toxic texts prefer them. A word takes the best attested of its symbols, so rare forms pool
 their counts under their stem, and all other words share one. Within a symbol both models spell words
 alike, so that factor cancels. Given a symbol each, neutral words would drown a few insults in noise.
 
-The list of such terms grows with the corpus and is never cut. Its strongest part is broadcast, and
-the rest is joined to the texts that hold it. Where that line is drawn has no effect on any score.
+Symbols and bigrams are tables that grow with the corpus and are never cut. While they fit a
+broadcast, texts are scored where they lie, without a shuffle. Beyond that, the texts' bigrams are
+joined to the tables. The scores are the same.
 """
 
 from __future__ import annotations
@@ -22,73 +21,58 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.bit_filters import bit_filter
-from tallyard.llm.columns import join_findings, sigmoid, text_key, unused_name
+from tallyard.llm.columns import constant_rows, join_findings, sigmoid, text_key, unused_name
+from tallyard.llm.kneser_ney import BIGRAM, BigramModels, PackedModels, fit_kneser_ney
 from tallyard.llm.tasks import Columns, map_texts, per_text
-from tallyard.llm.words import Lists, hash_strings, split_tokens
+from tallyard.llm.words import hash_strings, split_tokens
 from tallyard.operators.joins import lookup
 from tallyard.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
-DISCOUNT = 0.75
+# The classes of texts, in the order of their labels.
+CLASSES = ("ordinary", "toxic")
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 WORD_END = "_"
+# The symbol of all words that have no other. A text starts after such a word.
+NEUTRAL = ""
 # The standard errors by which a term's toxic share must exceed what `min_odds_ratio` asks for.
 CONFIDENCE_Z = 2.5
-# Symbol 0 stands for the neutral words. The weakest terms share the last, which bounds the bigram table.
-SYMBOLS = 1024
-# Longer terms count among the weakest, so that the number of broadcast terms bounds their bytes too.
-BROADCAST_TERM_BYTES = 128
-
-
-@dataclass(frozen=True)
-class Alphabet:
-    """The `size` symbols of words, given the `strongest` stems and whole words in falling order."""
-
-    strongest: pa.Array
-    size: int
-
-    def bigrams(self, texts: pa.Array, weaker: pa.ListArray) -> Lists:
-        """For each word, `size` times the symbol before it plus its own. A text starts after a neutral word.
-
-        `weaker` lists the further terms that the texts hold. They all take the last symbol.
-        """
-        words, known = split_tokens(texts), pa.concat_arrays([self.strongest, weaker.flatten()])
-        ranks = pc.min_element_wise(*(pc.index_in(terms, known) for terms in _terms(words.vocabulary)))
-        symbols = words.spread(np.minimum(np.asarray(ranks.fill_null(-1)) + 1, self.size - 1))
-        before = np.roll(symbols.values, 1)
-        before[symbols.offsets[:-1][symbols.sizes() > 0]] = 0
-        return symbols.holding(before * self.size + symbols.values)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`log_probabilities[label, history, symbol]` of both language models, and the prior log odds of toxicity.
+    """The language `models` of both classes, with each symbol's toxic `share`, and the prior log odds of toxicity."""
 
-    `weaker` is the table of each `term` that has a symbol but is not part of the `alphabet`.
-    """
-
-    alphabet: Alphabet
-    weaker: DataFrame
-    log_probabilities: np.ndarray
+    models: BigramModels
     prior_log_odds: float
 
-    def with_likelihoods(self, docs: DataFrame, name: str = "likelihoods") -> DataFrame:
-        """Add the `ordinary` and the `toxic` log-likelihood per word of the whole `text`. Both are 0 without words."""
-        alphabet, tables, held = self.alphabet, self.log_probabilities, unused_name(docs, f"{name}_terms")
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that `save` wrote."""
+        symbols, bigrams, prior = (spark.read.parquet(f"{folder}/{name}") for name in ("symbols", "bigrams", "prior"))
+        return ToxicityModel(BigramModels(symbols, bigrams), prior.first().log_odds)
 
-        def compute(texts: pa.Array, weaker: pa.ListArray) -> Columns:
-            bigrams = alphabet.bigrams(texts, weaker)
-            return {
-                label: bigrams.holding(table.ravel()[bigrams.values]).sums() / np.maximum(bigrams.sizes(), 1)
-                for label, table in zip(("ordinary", "toxic"), tables)
-            }
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. A fitted model otherwise lasts only as long as its application."""
+        self.models.symbols.write.parquet(f"{folder}/symbols")
+        self.models.bigrams.write.parquet(f"{folder}/bigrams")
+        prior = constant_rows(self.models.symbols.sparkSession, [[self.prior_log_odds]], "log_odds")
+        prior.write.parquet(f"{folder}/prior")
 
-        likelihoods = per_text(compute, "ordinary double, toxic double", held)
-        return _with_held_terms(docs, self.weaker, held).withColumn(name, likelihoods).drop(held)
+    def with_likelihoods(self, docs: DataFrame, name: str = "likelihoods") -> DataFrame:
+        """Add the `ordinary` and the `toxic` log-likelihood per word of the whole `text`. Both are 0 without words."""
+        if packed := self.models.packed(_strongest_first()):
+            return docs.withColumn(name, _likelihoods_in_place(packed))
+        found, n = unused_name(docs, f"{name}_found"), F.col("n")
+        means = F.struct(*((F.sum(n * F.log(kind)) / F.sum(n)).alias(kind) for kind in CLASSES))
+        bigrams = self.models.with_probabilities(_bigrams(docs, self.models.symbols))
+        joined = join_findings(docs, text_key(), bigrams.groupBy("text_key").agg(means.alias(found)), "left")
+        likelihoods = F.struct(*(F.zeroifnull(F.col(found)[kind]).alias(kind) for kind in CLASSES))
+        return joined.withColumn(name, likelihoods).drop(found)
 
     def with_scores(self, docs: DataFrame, name: str = "score", evidence_words: int = 100) -> DataFrame:
         """Add the probability that `text` is toxic, were it `evidence_words` long with the same evidence per word.
@@ -102,23 +86,24 @@ class ToxicityModel:
         return self.with_likelihoods(docs, name).withColumn(name, score)
 
 
-def fit_toxicity(examples: DataFrame, *, min_odds_ratio: float = 3.0, broadcast_terms: int = 100_000) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, *, min_odds_ratio: float = 3.0) -> ToxicityModel:
     """Count both language models on all `examples`, as `labelled_texts` returns them.
 
-    Every term gets a symbol that multiplies the odds of toxicity by at least `min_odds_ratio`. Those
-    beyond `broadcast_terms` are joined, which costs a further pass over the texts and changes no score.
+    Every term that multiplies the odds of toxicity by at least `min_odds_ratio` becomes a symbol.
     Without examples of both classes every text scores the smoothed share of toxic ones, 0.5 for none.
     """
-    n_toxic, n_texts = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    prior_odds = (n_toxic + 1) / (n_texts - n_toxic + 1)
-    telling = materialize(_telling_terms(examples, min_odds_ratio * prior_odds))
-    short = telling.where(F.octet_length("term") <= BROADCAST_TERM_BYTES)
-    strongest = short.orderBy(F.desc("share"), "term").limit(max(broadcast_terms, SYMBOLS))
-    weaker = materialize(telling.join(strongest, "term", "anti").select("term"))
-    terms = strongest.toArrow()["term"].combine_chunks()
-    alphabet = Alphabet(terms, min(len(terms) + (1 if weaker.isEmpty() else 2), SYMBOLS))
-    probabilities = kneser_ney(_bigram_counts(_with_held_terms(examples, weaker, "weaker"), alphabet))
-    return ToxicityModel(alphabet, weaker, np.log(probabilities).astype(np.float32), math.log(prior_odds))
+    per_class = [F.count_if(F.col("label") == label).alias(kind) for label, kind in enumerate(CLASSES)]
+    n_texts = examples.agg(*per_class).first()
+    prior_odds = (n_texts.toxic + 1) / (n_texts.ordinary + 1)
+    neutral = constant_rows(examples.sparkSession, [(NEUTRAL, 0.0)], "symbol", "share")
+    symbols = materialize(neutral.union(_telling_terms(examples, min_odds_ratio * prior_odds)))
+    counts = (
+        _bigrams(examples, symbols)
+        .join(examples.groupBy(text_key().alias("text_key")).agg(*per_class), "text_key")
+        .groupBy(*BIGRAM)
+        .agg(*(F.sum(F.col("n") * F.col(kind)).alias(kind) for kind in CLASSES))
+    )
+    return ToxicityModel(fit_kneser_ney(counts, symbols), math.log(prior_odds))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -127,12 +112,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return model.with_scores(docs, score).where(F.col(score) < threshold).drop(score)
 
 
-def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """Turn `counts[label, history, symbol]` into probabilities that back off to shared continuation counts."""
-    continuations = counts.any(axis=0).sum(axis=0) + 1
-    backoff = continuations / continuations.sum()
-    discounted = np.maximum(counts - discount, 0) / np.maximum(counts.sum(axis=2, keepdims=True), 1)
-    return discounted + (1 - discounted.sum(axis=2, keepdims=True)) * backoff
+def _strongest_first() -> Column:
+    """The order in which a word prefers its symbols."""
+    return F.struct(-F.col("share"), "symbol")
 
 
 def _terms(vocabulary: pa.Array) -> list[pa.Array]:
@@ -167,36 +149,72 @@ def _telling_terms(examples: DataFrame, min_odds: float) -> DataFrame:
     return counts.groupBy("term").agg(lowest_share.alias("share")).where(F.col("share") > min_odds / (1 + min_odds))
 
 
-def _with_held_terms(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Add as `name` the list of each `term` of the table that the row's text holds; null if it holds none."""
-    if not (size := table.count()):
-        return rows.withColumn(name, F.lit(None).cast("array<string>"))
-    hashed = map_texts(table.toDF("text"), lambda terms: {"hash": hash_strings(terms).view(np.int64)}, "hash long")
-    may_be_listed = bit_filter(hashed, size)
+def _marks(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Of each distinct text of `n_words`, the `place` and `symbol` of its start and of each word that is not neutral.
 
-    def offer(texts: pa.Array, keys: pa.Array) -> Columns:
-        words, batches = split_tokens(texts), []
-        used = words.codes.distinct()
-        for terms in _terms(words.vocabulary):
-            found = used.where(may_be_listed(hash_strings(terms.fill_null("")))[used.values])
-            batches.append(pa.record_batch({"text_key": keys.take(found.owners()), "term": terms.take(found.values)}))
-        return pa.concat_batches(batches).drop_null()
+    A bounded bit filter of the symbols keeps nearly all neutral words out of the join.
+    """
 
-    offers = map_texts(rows, offer, "text_key binary, term string", text_key().alias("text_key"))
-    held = lookup(offers, table, "term", "semi").groupBy("text_key").agg(F.collect_set("term").alias(name))
-    return join_findings(rows, text_key(), held, "left")
+    def hashed(terms: pa.Array) -> Columns:
+        return {"hash": hash_strings(terms).view(np.int64)}
 
+    may_be_symbol = bit_filter(map_texts(symbols.select("symbol").toDF("text"), hashed, "hash long"), symbols.count())
 
-def _bigram_counts(examples: DataFrame, alphabet: Alphabet) -> np.ndarray:
-    counts = np.zeros((2, alphabet.size, alphabet.size), np.int64)
-    cells_per_label = counts[0].size
+    def offer(texts: pa.Array, keys: pa.Array) -> Columns:
+        words = split_tokens(texts)
+        codes, owners = words.codes, words.codes.owners()
 
-    def count(texts: pa.Array, labels: pa.Array, weaker: pa.ListArray) -> Columns:
-        bigrams = alphabet.bigrams(texts, weaker)
-        cells = np.asarray(labels)[bigrams.owners()] * cells_per_label + bigrams.values
-        return dict(zip(("cell", "n"), np.unique(cells, return_counts=True)))
+        def marks(holders: np.ndarray, places: np.ndarray, terms: pa.Array) -> pa.RecordBatch:
+            columns = [keys.take(holders), codes.sizes()[holders], places, terms]
+            return pa.record_batch(columns, ["text_key", "n_words", "place", "symbol"])
 
-    partial = map_texts(examples, count, "cell int, n long", "label", "weaker")
-    totals = partial.groupBy("cell").agg(F.sum("n")).toArrow()
-    counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
+        batches = [marks(np.arange(len(texts)), np.full(len(texts), -1), pa.repeat(NEUTRAL, len(texts)))]
+        for terms in _terms(words.vocabulary):
+            encoded = terms.dictionary_encode()
+            passes = pa.array(may_be_symbol(hash_strings(encoded.dictionary))).take(encoded.indices)
+            at = np.flatnonzero(words.spread(passes.fill_null(False)).values)
+            batches.append(marks(owners[at], at - codes.offsets[owners[at]], terms.take(codes.values[at])))
+        return pa.concat_batches(batches)
+
+    schema = "text_key binary, n_words int, place int, symbol string"
+    return (
+        lookup(map_texts(rows, offer, schema, text_key().alias("text_key")), symbols, "symbol", "inner")
+        .groupBy("text_key", "n_words", "place")
+        .agg(F.min(_strongest_first())["symbol"].alias("symbol"))
+    )
+
+
+def _bigrams(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The words of each distinct text, as runs of `n` with one `history` and `symbol`. Only neutral words form runs."""
+    in_order, neutral = Window.partitionBy("text_key").orderBy("place"), F.lit(NEUTRAL)
+    following = {
+        "gap": F.coalesce(F.lead("place").over(in_order), "n_words") - F.col("place") - 1,
+        "next": F.lead("symbol").over(in_order),
+    }
+    symbol, gap = F.col("symbol"), F.col("gap")
+    up_to_next_mark = [
+        (symbol, neutral, F.least(gap, F.lit(1))),
+        (neutral, neutral, gap - 1),
+        (F.when(gap > 0, neutral).otherwise(symbol), F.col("next"), F.lit(1)),
+    ]
+    runs = [F.struct(*(part.alias(name) for part, name in zip(run, [*BIGRAM, "n"]))) for run in up_to_next_mark]
+    bigrams = _marks(rows, symbols).withColumns(following).select("text_key", F.inline(F.array(*runs)))
+    return bigrams.where(symbol.isNotNull() & (F.col("n") > 0))
+
+
+def _likelihoods_in_place(models: PackedModels) -> Column:
+    """Both log-likelihoods per word of `text`, from models whose symbols are numbered `_strongest_first`."""
+    neutral = models.symbols.index(NEUTRAL).as_py()
+
+    def compute(texts: pa.Array) -> Columns:
+        words = split_tokens(texts)
+        best = pc.min_element_wise(*(pc.index_in(terms, models.symbols) for terms in _terms(words.vocabulary)))
+        symbols = words.spread(best.fill_null(neutral))
+        histories, sizes = np.roll(symbols.values, 1), symbols.sizes()
+        histories[symbols.offsets[:-1][sizes > 0]] = neutral
+        return {
+            kind: symbols.holding(np.log(probabilities)).sums() / np.maximum(sizes, 1)
+            for kind, probabilities in models.probabilities(histories, symbols.values).items()
+        }
+
+    return per_text(compute, ", ".join(f"{kind} double" for kind in CLASSES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 from zlib import crc32
 
@@ -11,14 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard.llm.columns import BROADCAST_BYTES
+from tallyard.llm.kneser_ney import DISCOUNT, fit_kneser_ney
 from tallyard.llm.labels import labelled_texts
 from tallyard.llm.quality_classifier import dual_coordinate_descent, fit_quality
 from tallyard.llm.queries import quality_scores, toxicity_scores
-from tallyard.llm.toxicity import DISCOUNT, SYMBOLS, drop_toxic, fit_toxicity, kneser_ney
+from tallyard.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 from tallyard.session import configured
 from tallyard.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_rows, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, feed_rows, rows_of, write_tables
+from tests.support import assert_same_rows, executed_plan, feed_rows, rows_of, write_tables
 
 CLASSIFIERS = {"quality": (quality_scores, 0, 5, 0.3), "toxic": (toxicity_scores, 1, 3, 0.7)}
 
@@ -103,11 +105,17 @@ def test_junk_is_recognised_in_unseen_words_from_a_bounded_sample(spark):
     assert good > 0.7 and max(bad) < 0.3
 
 
-def test_kneser_ney_follows_its_definition():
-    counts = np.random.default_rng(8).poisson(0.6, (2, 7, 6))
-    counts[1, 3] = 0
-    probabilities = kneser_ney(counts)
-    follows = [1 + sum(counts[:, history, symbol].sum() > 0 for history in range(7)) for symbol in range(6)]
+def test_kneser_ney_follows_its_definition(spark):
+    counts = np.random.default_rng(8).poisson(0.6, (2, 7, 7))
+    counts[1, 3] = counts[:, 6] = counts[:, :, 6] = 0
+    rows = [(history, symbol, *counts[:, history, symbol].tolist()) for history, symbol in np.ndindex(7, 7)]
+    table = literal_table(spark, rows, "history long, symbol long, one long, other long")
+    models = fit_kneser_ney(table.where("one + other > 0"), spark.range(7).toDF("symbol"))
+    joined = rows_of(models.with_probabilities(table.select("history", "symbol")))
+    probabilities = np.array(joined)[:, 2:].T.reshape(counts.shape)
+    packed = models.packed("symbol").probabilities(*np.indices((7, 7)).reshape(2, -1))
+    assert np.reshape([packed["one"], packed["other"]], counts.shape) == pytest.approx(probabilities)
+    follows = [1 + sum(counts[:, history, symbol].sum() > 0 for history in range(7)) for symbol in range(7)]
     for (label, history, symbol), count in np.ndenumerate(counts):
         seen, backoff = counts[label, history], follows[symbol] / sum(follows)
         mass = max(count - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(seen) * backoff
@@ -129,32 +137,63 @@ def test_toxicity_is_judged_per_word_and_extends_to_unseen_forms_of_an_insult(sp
     assert toxicity_of(spark, model, [None, "?!"]) == pytest.approx([31 / 332] * 2)
 
 
-@pytest.mark.parametrize("findings_bytes", ["1000000", "0"])
-def test_terms_beyond_the_broadcast_count_like_the_others(spark, findings_bytes):
+@pytest.mark.parametrize("broadcast_bytes", ["200000", "0"])
+def test_a_model_beyond_the_broadcast_keeps_every_term_and_scores_alike(spark, broadcast_bytes):
     random = Random(10)
     insults = ["".join(random.choices("cjqwxy", k=8)) for _ in range(400)] + ["ba" * 100]
     rows = [(prose(random, 60), 0) for _ in range(400)]
     rows += [(f"{prose(random, 20)} {' '.join(random.sample(insults, 100))}", 1) for _ in range(60)]
     texts = [*(f"{prose(random, 5)} {insult} {insult}" for insult in insults), prose(random, 50), *ODD_TEXTS]
-    whole = fit_toxicity(examples_of(spark, rows))
-    expected = toxicity_of(spark, whole, texts)
-    assert rows_of(whole.weaker) == [(f"{insults[-1]}_",)]
-
-    with configured(spark, {BROADCAST_BYTES: findings_bytes}):
-        joined = fit_toxicity(examples_of(spark, rows), broadcast_terms=0)
-        assert len(joined.alphabet.strongest) == SYMBOLS and joined.weaker.count() > 500
-        assert np.array_equal(joined.log_probabilities, whole.log_probabilities)
-        assert toxicity_of(spark, joined, texts) == expected
+    texts += [f"{insults[0]} {prose(random, gap)} {insults[1]} {prose(random, gap)}" for gap in range(4)] * 2
+    model = fit_toxicity(examples_of(spark, rows))
+    expected = toxicity_of(spark, model, texts)
+    symbols = dict(rows_of(model.models.symbols, "symbol", "share"))
+    assert len(symbols) > 1500 and f"{insults[-1]}_" in symbols
+    assert "Exchange" not in executed_plan(drop_toxic(documents(spark, texts), model))
+
+    with configured(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert model.models.packed("symbol") is None
+        assert toxicity_of(spark, model, texts) == pytest.approx(expected, rel=1e-9, abs=0)
         docs = with_clashing_columns(documents(spark, texts))
-        kept = drop_toxic(docs, joined)
+        kept = drop_toxic(docs, model)
         assert kept.dtypes == docs.dtypes
         assert rows_of(kept, "doc_id") == [(number,) for number, score in enumerate(expected) if score < 0.7]
 
 
+def test_likelihoods_of_a_saved_model_match_plain_counting(spark, out_dir):
+    random, insults = Random(11), ["xq", "xw", "xy"]
+
+    def bigrams(text: str) -> list[tuple]:
+        return list(pairwise(["", *(word if word in insults else "" for word in text.split())]))
+
+    def mixed(n_words: int) -> str:
+        return " ".join(random.choices([*insults, "ba", "de"], k=n_words))
+
+    rows = [("ba de ba", 0)] * 200 + [("ba xq de", 0)] + [(mixed(9), 1) for _ in range(20)]
+    counts = Counter((label, *bigram) for text, label in rows for bigram in bigrams(text))
+    follows = Counter(["", *insults, *(symbol for _, symbol in {key[1:] for key in counts})])
+
+    def probability(label: int, history: str, symbol: str) -> float:
+        seen = [count for key, count in counts.items() if key[:2] == (label, history)]
+        own, backoff = max(counts[label, history, symbol] - DISCOUNT, 0), follows[symbol] / follows.total()
+        return (own + DISCOUNT * len(seen) * backoff) / sum(seen) if seen else backoff
+
+    def likelihood(label: int, text: str) -> float:
+        return np.mean([np.log(probability(label, *bigram)) for bigram in bigrams(text)])
+
+    texts = [mixed(1 + size % 8) for size in range(60)]
+    expected = np.array([[likelihood(label, text) for label in (0, 1)] for text in texts])
+    fit_toxicity(examples_of(spark, rows)).save(out_dir)
+    for broadcast_bytes in ("1000000", "0"):
+        with configured(spark, {BROADCAST_BYTES: broadcast_bytes}):
+            scored = by_id(ToxicityModel.load(spark, out_dir).with_likelihoods(documents(spark, texts)))
+        assert np.array([list(row["likelihoods"].values()) for row in scored]) == pytest.approx(expected)
+
+
 def test_overlong_terms_score_alike_in_any_company(spark):
     stem = "ba" * 100
     rows = [(stem, 0)] * 200 + [(f"{stem}x {stem}y {stem}y {stem}y", 1)] * 20
     model = fit_toxicity(examples_of(spark, rows))
     scores = toxicity_of(spark, model, [f"{stem}x", f"{stem}y", stem] * 20)
-    assert model.alphabet.size == 2 and model.weaker.count() == 2
+    assert rows_of(model.models.symbols, "symbol") == [("",), (f"{stem}x_",), (f"{stem}y_",)]
     assert scores == scores[:3] * 20 and scores[0] == scores[1] > 0.7 > scores[2]
