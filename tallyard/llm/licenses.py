@@ -39,13 +39,9 @@ def scan_licenses(
     Texts of any length are read whole, and an empty table gives an empty result.
     """
     diagonals = _diagonals(docs, _template_grams(docs, templates, k), k)
-    spans = _verified(_merged(diagonals, k, max_drift))
-    found = spans.groupBy("text_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "template", "label", "score"))).alias("spans")
-    )
+    best = _best_spans(_verified(_merged(diagonals, k, max_drift)))
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     counted = docs.select("doc_id", n_words.alias("n_words"), text_key().alias("text_key"))
-    best = found.withColumn("spans", _without_outdone(F.col("spans")))
     return lookup(counted, best, "text_key").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -131,6 +127,20 @@ def _verified(bands: DataFrame) -> DataFrame:
     )
 
 
+def _best_spans(spans: DataFrame) -> DataFrame:
+    """Each text's sorted `spans`. Rivals are sought within a heap of overlapping spans, not in the whole text."""
+    in_order = Window.partitionBy("text_key").orderBy("start", "end", "template", "band")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens_heap", F.col("start") >= F.zeroifnull(reached))
+        .withColumn("heap", F.count_if("opens_heap").over(in_order))
+        .groupBy("text_key", "heap")
+        .agg(F.collect_list(F.struct("start", "end", "template", "label", "score")).alias("spans"))
+        .groupBy("text_key")
+        .agg(F.sort_array(F.flatten(F.collect_list(_without_outdone(F.col("spans"))))).alias("spans"))
+    )
+
+
 def _without_outdone(spans: Column) -> Column:
     def outdoes(rival: Column, span: Column) -> Column:
         overlap = F.least(rival["end"], span["end"]) - F.greatest(rival["start"], span["start"])

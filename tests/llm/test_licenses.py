@@ -79,3 +79,10 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(Exception, match="must have 3 to"):
         spans_in(spark, ["the MIT licence"], [Template("mit", "MIT licence")])
+
+
+def test_every_one_of_thousands_of_changed_notices_in_one_text_is_found(spark):
+    wording = "you may copy this work as long as you name its author"
+    templates = [Template("own", wording, 0.7), Template("rival", wording.replace("author", "owner"), 0.7)]
+    (spans,) = spans_in(spark, [f"{wording.replace('work', 'text')}. " * 5000], templates)
+    assert spans == [("own", start, start + 12, 1 - 1 / 12) for start in range(0, 60_000, 12)]
