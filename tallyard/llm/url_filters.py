@@ -5,6 +5,8 @@ domain's on the rest of its suffix, and the suffix's on the rest of the corpus.
 holds its members together is estimated from the data, by the method of moments. A host is blocked
 if even the lower bound of its posterior is too high: one bad page condemns no host, while a fresh
 subdomain of a bad domain is blocked unseen. Pages are summed per host before anything is shuffled.
+
+Rules are matched by equi-joins on a parent domain and a prefix of the path, so one host may have any number.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.columns import ascii_lower
+from tallyard.llm.columns import ascii_lower, join_findings
 from tallyard.operators.joins import lookup
 from tallyard.sources.scratch import materialize
 
@@ -55,27 +57,28 @@ def filter_urls(pages: DataFrame, rules: DataFrame, reputation: Reputation = Rep
     Repeated rows are counted and judged one by one, and other columns are ignored.
     URLs of any length are read whole, and an empty table gives an empty result.
     """
-    host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
-    located = materialize(pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), "bad"))
+    located = materialize(pages.select("page_id", *_host_and_path(), "bad"))
     hosts = materialize(host_reputation(located, reputation))
-    known = hosts.select("host", "bad_share", "bad_share_low").join(_rules_by_host(hosts, rules), "host", "left")
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    judged = _with_best_rule(located, hosts.select("host", "bad_share", "bad_share_low"), rules)
     by_reputation = F.when(F.col("bad_share_low") > reputation.max_bad_share, "block").otherwise("allow")
-    return (
-        lookup(located, known, "host")
-        .withColumn("best", best)
-        .select(
-            "page_id",
-            "host",
-            "path",
-            F.concat("best.host", "best.path").alias("rule"),
-            F.coalesce("best.verdict", by_reputation).alias("verdict"),
-            "bad_share",
-            "bad_share_low",
-        )
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        "best.rule",
+        F.coalesce("best.verdict", by_reputation).alias("verdict"),
+        "bad_share",
+        "bad_share_low",
     )
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, reputation: Reputation = Reputation()) -> DataFrame:
+    """The rows that `filter_urls` allows, with all their columns. The URL decides, so ids may be null or repeated."""
+    blocked = filter_urls(pages, rules, reputation).where(F.col("verdict") == "block")
+    addresses = blocked.select(F.concat("host", "path").alias("address")).distinct()
+    return join_findings(pages, F.concat(*_host_and_path()), addresses, "anti")
+
+
 def host_reputation(pages: DataFrame, reputation: Reputation = Reputation()) -> DataFrame:
     """Per `host` of the pages, the posterior mean `bad_share` and its lower bound `bad_share_low`.
 
@@ -134,22 +137,39 @@ def _with_lineage(hosts: DataFrame, shared_suffixes: Sequence[str]) -> DataFrame
     return hosts.withColumn("site", site).withColumns({"domain": domain, "suffix": suffix})
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each `host` with the `rules` for it and its parent domains, as structs that sort by precedence."""
-    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    rule = F.struct(
-        F.length(F.concat(host, path)).alias("length"),
-        F.length(host).alias("host_length"),
-        "verdict",
-        host.alias("host"),
-        path.alias("path"),
-    )
-    listed = rules.select(host.alias("parent"), rule.alias("rule")).distinct()
-    labels = F.size(F.split("host", r"\."))
-    deepest = rules.agg(F.max(labels)).first()[0] or 1
+def _host_and_path() -> tuple[Column, Column]:
+    host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
+    return ascii_lower(host).alias("host"), path.alias("path")
+
+
+def _with_best_rule(pages: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the columns of each page's host, and as `best` the `rule` that wins for it with its `verdict`.
+
+    No rule sees more of a path than its `lead`, which is as long as the host's longest rule. The
+    distinct leads are cut at the lengths that rules have, and these prefixes are looked up.
+    """
+    fields = ascii_lower(F.col("host")).alias("parent"), F.coalesce("path", F.lit("")).alias("prefix")
+    listed = materialize(rules.groupBy(*fields).agg(F.max("verdict").alias("verdict")))
+    ruled = materialize(_ruled_parents(hosts, listed))
+    reaches = ruled.groupBy("host").agg(F.max(F.array_max("lengths")).alias("reach"))
+    known = materialize(hosts.join(reaches, "host", "left"))
+    led = lookup(pages, known, "host").withColumn("lead", F.left("path", F.zeroifnull("reach")))
+
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("lead", length)))
+    leads = lookup(led.select("host", "lead").distinct(), ruled, "host", "inner")
+    fitting = lookup(leads.withColumn("prefix", F.explode(prefixes)), listed, ["parent", "prefix"], "inner")
+    rule = F.concat("parent", "prefix")
+    by_precedence = F.struct(F.length(rule), F.length("parent"), "verdict", rule.alias("rule"))
+    winners = fitting.groupBy("host", "lead").agg(F.max(by_precedence).alias("best"))
+    return lookup(led, materialize(winners), ["host", "lead"])
+
+
+def _ruled_parents(hosts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each `host` with every `parent` that has rules, itself included, and the distinct `lengths` of their paths."""
+    deepest = listed.agg(F.max(F.size(F.split("parent", r"\.")))).first()[0] or 1
     parents = F.transform(
-        F.sequence(F.lit(1), F.least(labels, F.lit(deepest))),
+        F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(deepest))),
         lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
     )
-    fitting = lookup(hosts.select("host", F.explode(parents).alias("parent")), listed, "parent", "inner")
-    return fitting.groupBy("host").agg(F.collect_list("rule").alias("rules"))
+    lengths = listed.groupBy("parent").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    return lookup(hosts.select("host", F.explode(parents).alias("parent")), lengths, "parent", "inner")

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tallyard.llm.queries import url_verdicts
-from tallyard.llm.url_filters import Reputation, filter_urls, host_reputation
+from tallyard.llm.url_filters import Reputation, drop_blocked, filter_urls, host_reputation
 from tallyard.sources.tables import literal_table
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support import rows_of, write_tables
 
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -89,3 +89,30 @@ def test_hosts_belong_to_their_registered_domain_and_suffix(spark):
     pages = literal_table(spark, [(host, True) for host, *_ in lineages], "host string, bad boolean")
     hosts = host_reputation(pages, Reputation(shared_suffixes=["blogs.example"]))
     assert rows_of(hosts, "host", "domain", "suffix") == lineages
+
+
+def test_thousands_of_rules_for_few_hosts_match_a_plain_search(spark):
+    random, hosts = Random(18), ["org", "b.org", "a.b.org", "c.b.org", "ab.org"]
+
+    def path(shortest: int) -> str:
+        return "/" + "".join(random.choices("aé😀/", k=random.randint(shortest, 9)))
+
+    rules = [(random.choice(["allow", "block"]), random.choice(hosts[:3]), path(4)) for _ in range(3000)]
+    places = [(random.choice(hosts), path(0)) for _ in range(400)] * 2
+
+    def winner(host: str, page: str) -> tuple:
+        fitting = [
+            (len(parent + prefix), len(parent), verdict, parent + prefix)
+            for verdict, parent, prefix in rules
+            if f".{host}".endswith(f".{parent}") and page.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else ("allow", None)
+
+    expected = [winner(*place) for place in places]
+    rows = [(number, f"http://{host}{page}?q", None) for number, (host, page) in enumerate(places)]
+    pages = with_clashing_columns(literal_table(spark, rows, "page_id long, url string, bad boolean"))
+    table = literal_table(spark, rules, RULE_SCHEMA)
+    assert [(row["verdict"], row["rule"]) for row in by_id(filter_urls(pages, table), "page_id")] == expected
+    kept = drop_blocked(pages, table)
+    assert kept.dtypes == pages.dtypes
+    assert rows_of(kept, "page_id") == [(n,) for n, (verdict, _) in enumerate(expected) if verdict == "allow"]
