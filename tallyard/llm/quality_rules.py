@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.llm.columns import join_findings, unused_name
 from tallyard.llm.tasks import Columns, per_text
 from tallyard.llm.words import Lists, Words, split_words
 from tallyard.operators.joins import lookup
@@ -44,8 +45,12 @@ class Signal:
     margin: float
     two_sided: bool = False
 
-    def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+    def value(self, measures: Column) -> Column:
+        return F.try_divide(measures[self.numerator], measures[self.denominator])
+
+    def is_outside(self, measures: Column, fences: Column) -> Column:
+        value, limits = self.value(measures), fences[self.name]
+        return (value > limits["upper"]) | (F.lit(self.two_sided) & (value < limits["lower"]))
 
 
 SIGNALS = (
@@ -68,25 +73,30 @@ def judge_quality(
     one by one, and other columns are ignored. `earlier_sketches` are merged with those of `docs`.
     Texts of any length are read whole, and an empty table gives an empty result.
     """
-    measured = materialize(measure_texts(docs))
-    sketches = sketch_signals(measured)
-    if earlier_sketches is not None:
-        sketches = sketches.unionByName(earlier_sketches)
-    fences = adaptive_fences(materialize(sketches), fence=fence, min_texts=min_texts)
-    group = _group("lang", "source")
-    joined = lookup(measured.withColumn("group", group), fences.select(group.alias("group"), "fences"), "group")
-
-    def if_outside(signal: Signal) -> Column:
-        limits, value = F.col("fences")[signal.name], signal.value()
-        return F.when((value > limits["upper"]) | (F.lit(signal.two_sided) & (value < limits["lower"])), signal.name)
-
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    return joined.select(
+    measured, measures = materialize(measure_texts(docs)), F.struct(*MEASURES)
+    fences = _fences_by_group(measured, earlier_sketches, fence, min_texts)
+    judged = join_findings(measured, _group("lang", "source"), fences, "left").select(
         "doc_id",
         *MEASURES,
-        ((words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)).alias("base_failed"),
-        F.array_compact(F.array(*map(if_outside, SIGNALS))).alias("outliers"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+        _fails_base_rules(measures).alias("base_failed"),
+        _outliers(measures, F.col("fences")).alias("outliers"),
+    )
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+
+
+def drop_low_quality(
+    docs: DataFrame, *, earlier_sketches: DataFrame | None = None, fence: float = 3.0, min_texts: int = 50
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    The texts are joined to their fences and measured a second time, which spares shuffling them by id.
+    """
+    measures, limits = unused_name(docs, "_measures"), unused_name(docs, "_fences")
+    fences = _fences_by_group(materialize(measure_texts(docs)), earlier_sketches, fence, min_texts)
+    fenced = join_findings(docs, _group("lang", "source"), fences.withColumnRenamed("fences", limits), "left")
+    # As two conditions, the base rules would be pushed below the join and measure the texts a third time.
+    faults = _fails_base_rules(F.col(measures)).cast("int") + F.size(_outliers(F.col(measures), F.col(limits)))
+    return fenced.withColumn(measures, _measures()).where(faults == 0).drop(measures, limits)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -95,21 +105,19 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     `n_lines` counts the lines with a word, and `n_dup_lines` those equal to an earlier one.
     `n_repeat_words` counts the words in windows of `REPEAT_WINDOW` that the text holds more than once.
     """
-    measures = per_text(_measure, ", ".join(f"{name} long" for name in MEASURES))
     identity = ("doc_id", "lang", "source")
-    return docs.select(*identity, measures.alias("measures")).select(*identity, "measures.*")
+    return docs.select(*identity, _measures().alias("measures")).select(*identity, "measures.*")
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
     """The sketches, as the number `n` of texts per `lang`, `source`, `signal` and `bucket`. Unite them to merge."""
-    buckets = [
-        F.struct(
-            F.lit(signal.name).alias("signal"),
-            F.ceil(F.log(F.greatest(signal.value(), F.lit(SMALLEST))) / math.log(BUCKET_GROWTH)).alias("bucket"),
-        )
-        for signal in SIGNALS
-    ]
-    entries = measured.where(F.col("n_words") > 0).select("lang", "source", F.inline(F.array(*buckets)))
+
+    def entry(signal: Signal) -> Column:
+        value = F.greatest(signal.value(F.struct(*MEASURES)), F.lit(SMALLEST))
+        bucket = F.ceil(F.log(value) / math.log(BUCKET_GROWTH))
+        return F.struct(F.lit(signal.name).alias("signal"), bucket.alias("bucket"))
+
+    entries = measured.where(F.col("n_words") > 0).select("lang", "source", F.inline(F.array(*map(entry, SIGNALS))))
     return entries.groupBy(*entries.columns).agg(F.count("*").alias("n"))
 
 
@@ -140,6 +148,23 @@ def adaptive_fences(sketches: DataFrame, *, fence: float = 3.0, min_texts: int =
     return groups.select("lang", "source", F.coalesce(*levels).alias("fences"))
 
 
+def _fences_by_group(measured: DataFrame, earlier: DataFrame | None, fence: float, min_texts: int) -> DataFrame:
+    sketches = sketch_signals(measured)
+    if earlier is not None:
+        sketches = sketches.unionByName(earlier)
+    fences = adaptive_fences(materialize(sketches), fence=fence, min_texts=min_texts)
+    return fences.select(_group("lang", "source").alias("group"), "fences")
+
+
+def _fails_base_rules(measures: Column) -> Column:
+    words, repeated = measures["n_words"], measures["n_repeat_words"]
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+
+
+def _outliers(measures: Column, fences: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(signal.is_outside(measures, fences), signal.name) for signal in SIGNALS)))
+
+
 def _group(*columns: str) -> Column:
     """A join key in which null is a value like any other."""
     return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
@@ -158,6 +183,10 @@ def _quartiles(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _measures() -> Column:
+    return per_text(_measure, ", ".join(f"{name} long" for name in MEASURES))
+
+
 def _measure(texts: pa.Array) -> Columns:
     words, lines = split_words(texts), Words.from_arrow(pc.split_pattern(texts, "\n"))
     worded = lines.codes.where(lines.spread(pc.match_substring_regex(lines.vocabulary, WORD_CHARACTER)).values)

@@ -9,10 +9,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyard.llm.quality_rules import adaptive_fences, judge_quality, measure_texts, sketch_signals
+from tallyard.llm.quality_rules import adaptive_fences, drop_low_quality, judge_quality, measure_texts, sketch_signals
 from tallyard.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_TEXTS, by_id, document_rows, documents, prose
-from tests.support import feed_rows, rows_of, write_tables
+from tests.llm.corpus import ODD_TEXTS, by_id, document_rows, documents, prose, with_clashing_columns
+from tests.support import executed_plan, feed_rows, rows_of, write_tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,3 +67,15 @@ def test_earlier_sketches_set_the_fences_for_a_small_batch(spark):
     shouting = documents(spark, [prose(random, 40).upper()])
     assert judge_quality(shouting).first().kept
     assert judge_quality(shouting, earlier_sketches=earlier).first().outliers == ["upper_case"]
+
+
+def test_filtering_keeps_the_rows_judged_good_with_all_their_columns(spark):
+    random = Random(16)
+    good = [prose(random, 40) for _ in range(60)]
+    texts = [*good, *good[:2], prose(random, 40).upper(), prose(random, 19), *ODD_TEXTS[:-1]]
+    docs = with_clashing_columns(documents(spark, texts))
+    kept = drop_low_quality(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id") == rows_of(judge_quality(docs).where("kept"), "doc_id") == [(n,) for n in range(62)]
+    assert executed_plan(kept).count("ArrowEvalPython") == 1
+    assert drop_low_quality(docs.limit(0)).isEmpty()
