@@ -2,6 +2,7 @@
 
 A name is known by its capital, which a copy in other case has lost or gained. So each text is read
 twice, with names as placeholders and with names as plain words, and a window of either reading counts.
+A number of several words, such as `two hundred forty-five` or `3 million`, fills one slot as `245` does.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from tallyard.llm.words import Lists, Words, hash_strings, offsets_of, split_tok
 WORD, NUMBER, UNIT, NAME = range(4)
 PLACEHOLDERS = ("", "<number>", "<unit>", "<name>")
 
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-    billion dozen""".split()
+# The English number words.
+SMALL_NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen""".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+MULTIPLIERS = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*SMALL_NUMBERS, *TENS, *MULTIPLIERS]
 # Units of length, mass, volume, time, money and proportion. They count as such only next to a number.
 UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile milligram gram
     kilogram ton tonne ounce pound milliliter millilitre liter litre cup pint gallon second minute hour day week
@@ -43,20 +47,16 @@ class Templates:
 
     @staticmethod
     def of(texts: pa.Array) -> Templates:
-        tokens = split_tokens(texts)
+        tokens = _with_whole_numbers(split_tokens(texts))
         words = Words(pc.utf8_lower(tokens.vocabulary), tokens.codes)
-
-        def among(listed: list[str]) -> np.ndarray:
-            return np.asarray(pc.is_in(words.vocabulary, pa.array(listed)))
-
-        in_digits = np.asarray(pc.utf8_is_numeric(pc.utf8_slice_codeunits(words.vocabulary, 0, 1)))
         capital = np.asarray(pc.utf8_is_title(tokens.vocabulary)) & (np.asarray(pc.utf8_length(words.vocabulary)) > 1)
-        by_word = np.select([in_digits | among(NUMBER_WORDS), capital & ~among(SENTENCE_OPENERS)], [NUMBER, NAME], WORD)
+        is_name = capital & ~_among(words.vocabulary, SENTENCE_OPENERS)
+        by_word = np.select([_is_number(words.vocabulary), is_name], [NUMBER, NAME], WORD)
         types = words.spread(by_word.astype(np.int8)).values
 
         is_number, has_next = types == NUMBER, words.codes.room() > 1
         beside_number = np.roll(is_number & has_next, 1) | (np.roll(is_number, -1) & has_next)
-        types[words.spread(among(UNITS)).values & beside_number] = UNIT
+        types[words.spread(_among(words.vocabulary, UNITS)).values & beside_number] = UNIT
         return Templates(words, types)
 
     def readings(self) -> Iterator[tuple[Lists, np.ndarray]]:
@@ -84,3 +84,35 @@ class Templates:
         words = self.words.vocabulary.take(self.words.codes.values[places])
         pairs = pa.StructArray.from_arrays([words, self.types[places] != WORD], ["word", "slot"])
         return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * width, pairs)
+
+
+def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
+    return np.asarray(pc.is_in(words, pa.array(listed)))
+
+
+def _is_number(words: pa.Array) -> np.ndarray:
+    """Whether each lower-cased word is a number. Only `_with_whole_numbers` makes words that hold a space."""
+    in_digits = pc.utf8_is_numeric(pc.utf8_slice_codeunits(words, 0, 1))
+    return np.asarray(pc.or_(in_digits, pc.match_substring(words, " "))) | _among(words, NUMBER_WORDS)
+
+
+def _with_whole_numbers(tokens: Words) -> Words:
+    """Make one word of each run that spells a single number. A list, such as `one two three`, stays apart."""
+    codes, lowered = tokens.codes, pc.ascii_lower(tokens.vocabulary)
+    places = np.setdiff1d(np.flatnonzero(tokens.spread(_among(lowered, NUMBER_WORDS)).values), codes.offsets)
+    before, word = lowered.take(codes.values[places - 1]), lowered.take(codes.values[places])
+    continues = np.zeros(len(codes.values), bool)
+    continues[places] = (
+        (_among(before, TENS) & _among(word, SMALL_NUMBERS[1:10]))
+        | (_is_number(before) & _among(word, MULTIPLIERS))
+        | _among(before, MULTIPLIERS)
+    )
+    if not continues.any():
+        return tokens
+    parts = np.flatnonzero(continues | np.roll(continues, -1))
+    firsts = np.flatnonzero(~continues[parts])
+    runs = pa.ListArray.from_arrays(np.append(firsts, len(parts)), tokens.vocabulary.take(codes.values[parts]))
+    numbers = pc.binary_join(runs, pa.scalar(" ", tokens.vocabulary.type))
+    recoded = codes.values.copy()
+    recoded[parts[firsts]] = len(tokens.vocabulary) + np.arange(len(numbers))
+    return Words(pa.concat_arrays([tokens.vocabulary, numbers]), codes.holding(recoded).where(~continues))

@@ -6,11 +6,13 @@ import re
 from random import Random
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyard.llm import bit_filters
 from tallyard.llm.decontamination import drop_contaminated, flag_contamination
 from tallyard.llm.queries import benchmark_contamination
+from tallyard.llm.templates import NUMBER, Templates
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import feed_rows
 
@@ -38,6 +40,7 @@ def test_a_question_is_found_with_new_values_only_if_they_are_consistent(spark):
         question.title(): ([0], False),
         QUESTION.format(**RENEWED): ([0], True),
         QUESTION.format(**RENEWED).replace(" km", "km"): ([0], True),
+        QUESTION.format(**RENEWED | {"x": "Twenty-five", "y": "2 hundred", "z": "three hundred ten"}): ([0], True),
         QUESTION.format(**RENEWED | {"c": "Olga", "d": "Karl"}): ([], False),
         QUESTION.format(**RENEWED | {"c": "José", "d": "Priya"}): ([], False),
         "Tom buys 3 apples and Ann sells 5 pears. How many does Tom have after two days?": ([], False),
@@ -45,6 +48,12 @@ def test_a_question_is_found_with_new_values_only_if_they_are_consistent(spark):
     assert verdicts(spark, cases, question) == list(cases.values())
 
 
+def test_a_number_of_several_words_is_one_slot_and_a_list_of_numbers_is_not():
+    templates = Templates.of(pa.array(["hundred and one two, Forty-two or twenty", "", "one 3 million 4 twenty ten"]))
+    numbers = templates.words.vocabulary.take(templates.words.codes.values[templates.types == NUMBER])
+    assert "|".join(numbers.to_pylist()) == "hundred|one|two|forty two|twenty|one|3 million|4|twenty|ten"
+
+
 def test_enough_of_an_item_must_be_covered(spark):
     words = PASSAGE.split()
     texts = [words[20:33], words[20:32], [*words[:9], "but", *words[9:18]], words[:8] * 5, [ODD_TEXTS[-1], *words]]
