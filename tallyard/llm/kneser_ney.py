@@ -64,7 +64,7 @@ class BigramModels:
 
 @dataclass(frozen=True)
 class PackedModels:
-    """`BigramModels` as arrays. `discounted` follows the `cells` of the counted bigrams, and ends with a 0 for others."""
+    """`BigramModels` as arrays. `discounted` follows the `cells` of the counted bigrams, then has a 0 for others."""
 
     symbols: pa.Array
     backoff: np.ndarray

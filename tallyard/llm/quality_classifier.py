@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.columns import bounded_sample, sigmoid
@@ -40,6 +40,18 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> QualityModel:
+        """The model that `save` wrote."""
+        stored = spark.read.parquet(folder).toArrow()
+        return QualityModel(np.asarray(stored["weights"][0].values), stored["bias"][0].as_py())
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, so that later crawls are scored by the same standard."""
+        weights = pa.ListArray.from_arrays([0, len(self.weights)], self.weights)
+        stored = pa.table({"weights": weights, "bias": [self.bias]})
+        SparkSession.active().createDataFrame(stored).write.parquet(folder)
+
     def log_odds(self) -> Column:
         """The log odds for the whole `text`. A null or wordless text gets the bias."""
 

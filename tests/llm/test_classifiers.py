@@ -14,7 +14,7 @@ import pytest
 from tallyard.llm.columns import BROADCAST_BYTES
 from tallyard.llm.kneser_ney import DISCOUNT, fit_kneser_ney
 from tallyard.llm.labels import labelled_texts
-from tallyard.llm.quality_classifier import dual_coordinate_descent, fit_quality
+from tallyard.llm.quality_classifier import FEATURES, QualityModel, dual_coordinate_descent, fit_quality
 from tallyard.llm.queries import quality_scores, toxicity_scores
 from tallyard.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 from tallyard.session import configured
@@ -105,6 +105,15 @@ def test_junk_is_recognised_in_unseen_words_from_a_bounded_sample(spark):
     assert good > 0.7 and max(bad) < 0.3
 
 
+def test_a_saved_quality_model_comes_back_unchanged_and_is_never_overwritten(spark, out_dir):
+    model = QualityModel(np.random.default_rng(7).normal(size=FEATURES).astype(np.float32), -0.1)
+    model.save(out_dir)
+    loaded = QualityModel.load(spark, out_dir)
+    assert np.array_equal(loaded.weights, model.weights) and loaded.bias == model.bias
+    with pytest.raises(Exception, match="already exists"):
+        model.save(out_dir)
+
+
 def test_kneser_ney_follows_its_definition(spark):
     counts = np.random.default_rng(8).poisson(0.6, (2, 7, 7))
     counts[1, 3] = counts[:, 6] = counts[:, :, 6] = 0
