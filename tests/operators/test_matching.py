@@ -15,7 +15,7 @@ from tallyard.operators.neighbors import approximate_neighbors, exact_neighbors
 from tallyard.operators.similarity import similar_groups, similar_pairs
 from tallyard.operators.spherical_hash import SphericalHash
 from tallyard.sources.tables import literal_table
-from tests.support import assert_same_rows, groups_of, rows_of
+from tests.support import assert_same_rows, groups_of, records_shuffled, rows_of
 
 SETS = "id int, tokens array<int>"
 VECTORS = "id long, vector array<double>"
@@ -115,6 +115,14 @@ def test_exact_neighbours_whatever_the_number_of_cells(spark, vectors, tile_rows
     assert_same_rows(rows_of(found), nearest(vectors, 5))
 
 
+def test_a_vector_that_can_rule_out_no_cell_is_not_shuffled_once_per_cell(spark):
+    spread = np.random.default_rng(3).normal(size=(800, 32))
+    table, found = literal_table(spark, enumerate(spread.tolist()), VECTORS), []
+    shuffled = records_shuffled(spark, lambda: found.extend(rows_of(exact_neighbors(table, 5, tile_rows=20))))
+    assert_same_rows(found, nearest(spread, 5))
+    assert shuffled < 150 * len(spread)
+
+
 def test_approximate_neighbours_are_mostly_true_and_repeatable(spark, vectors):
     table = literal_table(spark, enumerate(vectors.tolist()), VECTORS)
     found = rows_of(approximate_neighbors(table, 5, recall=0.9, tile_rows=60))

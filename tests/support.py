@@ -113,7 +113,17 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the scans of an action take from files, by an event log that is kept just for it."""
+    """How many rows the scans of an action take from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
+
+
+def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to all its shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of an action, by an event log that is kept just for it."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -129,7 +139,7 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
             context.removeSparkListener(listener)
             listener.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def _alike(one: object, other: object) -> bool:
