@@ -19,6 +19,8 @@ from tallyard.sources.scratch import materialize
 HASHES_PER_BAND = 4
 # The chance that two sets at the threshold agree in no band. It decides the number of bands.
 MISS_CHANCE = 1e-7
+# A set's sketch has this many 64-bit words. It tells sets of up to several hundred tokens apart.
+SKETCH_WORDS = 4
 
 
 def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
@@ -26,27 +28,37 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
     The result is exact. Candidates come from the prefix, length and position filters of PPJoin
     (Xiao et al., 2008): with tokens ordered from rare to common, two similar sets must already
-    share one among their first few.
+    share one among their first few. Over a limited vocabulary, the pairs that do so by chance grow
+    with the square of the rows. The bitmap filter (Sandes et al., 2020) drops them inside the join,
+    before they are shuffled: each token flips one bit of its set's sketch, so two sets differ in at
+    least as many tokens as their sketches do in bits.
     """
     least = _as_fraction(threshold)
     members, sets = _distinct_sets(rows)
     tokens = sets.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     rarest_first = Window.partitionBy("set").orderBy("holders", "token")
+    whole_set = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sketch = {f"sketch_{word}": F.bit_xor(_sketch_bit(word)).over(whole_set) for word in range(SKETCH_WORDS)}
     size, rest = F.col("size"), F.col("rest")
     prefixes = materialize(
         lookup(tokens, tokens.groupBy("token").agg(F.count("*").alias("holders")), "token")
         # The most that a set can share with another if this is the first token they have in common.
-        .withColumn("rest", size + 1 - F.row_number().over(rarest_first))
+        .withColumns({"rest": size + 1 - F.row_number().over(rarest_first), **sketch})
         .where((F.col("holders") > 1) & _reaches(rest, size, least))
-        .select("token", "set", "size", "rest")
+        .select("token", "set", "size", "rest", *sketch)
     )
-    smaller = prefixes.where(_reaches(rest, 2 * size - rest, least)).toDF("token", "src", "src_size", "src_rest")
-    larger = prefixes.toDF("token", "dst", "dst_size", "dst_rest")
-    at_best = F.least("src_rest", "dst_rest")
+
+    def named(side: DataFrame, end: str) -> DataFrame:
+        return side.toDF("token", end, *(f"{end}_{name}" for name in side.columns[2:]))
+
+    smaller, larger = named(prefixes.where(_reaches(rest, 2 * size - rest, least)), "src"), named(prefixes, "dst")
+    sizes, at_best = F.col("src_size") + F.col("dst_size"), F.least("src_rest", "dst_rest")
+    unshared = sum(F.bit_count(F.col(f"src_{word}").bitwiseXOR(F.col(f"dst_{word}"))) for word in sketch)
     candidates = (
         salted_join(smaller, larger, ["token"])
+        .where(_reaches(sizes - unshared, sizes + unshared, least))
         .where(F.struct("src_size", "src") < F.struct("dst_size", "dst"))
-        .where(_reaches(at_best, F.col("src_size") + F.col("dst_size") - at_best, least))
+        .where(_reaches(at_best, sizes - at_best, least))
         .select("src", "dst")
         .union(sets.where(F.col("members") > 1).select("set", "set"))
     )
@@ -100,6 +112,12 @@ def _reaches(shared: Column, either: Column, least: Fraction) -> Column:
     return shared.cast("long") * least.denominator >= either.cast("long") * least.numerator
 
 
+def _sketch_bit(word: int) -> Column:
+    """The bit that a `token` flips in this word of a sketch; 0 if its bit lies in another word."""
+    place = F.pmod(F.xxhash64("token"), F.lit(64 * SKETCH_WORDS)).cast("int") - 64 * word
+    return F.when(place.between(0, 63), F.call_function("shiftleft", F.lit(1).cast("long"), place)).otherwise(0)
+
+
 def _distinct_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tables (set, id) and (set, tokens, members) of the non-empty sets, each named by its lowest id."""
     rows = rows.select("id", F.sort_array(F.array_distinct("tokens")).alias("tokens")).where(F.size("tokens") > 0)

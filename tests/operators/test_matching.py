@@ -99,6 +99,20 @@ def test_no_similar_pair_is_missed(spark, token_sets, splitting, threshold):
     assert_same_rows(rows_of(pairs), matches(token_sets, threshold))
 
 
+def test_sets_that_share_their_rarest_token_by_chance_are_not_shuffled_as_pairs(spark):
+    draw = random.Random(8)
+    sets = [draw.sample(range(30), 9) for _ in range(1000)]
+    table, found = literal_table(spark, enumerate(sets), SETS), []
+    shuffled = records_shuffled(spark, lambda: found.extend(rows_of(similar_pairs(table, 0.8))))
+    assert_same_rows(found, matches(sets, "0.8"))
+    assert found and shuffled < 40 * len(sets)
+
+
+def test_pairs_right_at_the_threshold_are_found_whatever_their_size(spark):
+    sets = [list(range(start, start + 9 * step)) for step in (1, 20, 400) for start in (0, step, step + 1)]
+    assert_same_rows(rows_of(similar_pairs(literal_table(spark, enumerate(sets), SETS), 0.8)), matches(sets, "0.8"))
+
+
 def test_groups_rest_on_true_matches_and_hold_nearly_all_of_them(spark, token_sets):
     group = dict(rows_of(similar_groups(literal_table(spark, enumerate(token_sets), SETS), 0.8)))
     true = matches(token_sets, "0.8")
