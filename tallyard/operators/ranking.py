@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +40,22 @@ def top_per_group(
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_of(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
     return first_of(rows, *keys)
+
+
+def contenders(rows: DataFrame, key: str, score: str, count: int, margin: float) -> DataFrame:
+    """Drop rows whose finite `score` is more than `margin` below that of `count` nearby rows of their key.
+
+    `top_per_group` sorts all rows of a task before it discards any, and spills if they are many. This
+    looks at one batch at a time, so it thins them out beforehand where a key's rows lie together.
+    """
+    last = max(count, 1) - 1
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            scores, sizes = batch[score].to_numpy(), np.bincount(groups)
+            falling = scores[np.lexsort((-scores, groups))]
+            to_beat = falling[sizes.cumsum() - sizes + np.minimum(sizes - 1, last)]
+            yield batch.filter(pa.array(scores >= to_beat[groups] - margin))
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import words
 from tallyard.operators.joins import lookup
-from tallyard.operators.ranking import top_per_group
+from tallyard.operators.ranking import contenders, top_per_group
 from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load
 
+# The number and length of the terms that are broadcast. All others are joined by a shuffle.
+COMMON_TERMS, COMMON_TERM_BYTES = 250_000, 64
+# Scores that agree to this many decimals are ties, which go to the first term.
+DECIMALS = 9
+
 
 def tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The `k` most characteristic words of each document: frequent in it and rare in the others."""
+    """The `k` most characteristic words of each document: frequent in it and rare in the others.
+
+    A few words make up most of any text. They are scored where the documents lie, and only each
+    document's best of them are shuffled, along with its rare words.
+    """
     counts = materialize(_term_counts(load(spark, data_dir, "documents")))
     documents = counts.agg(F.count_distinct("doc_id")).scalar()
-    # Once written out, the vocabulary has a known size, and a small one spares the counts their shuffle.
     vocabulary = materialize(counts.groupBy("term").agg(F.count("*").alias("doc_count")))
     score = F.col("term_count") * F.log(documents / F.col("doc_count"))
-    scored = lookup(counts, vocabulary, "term").withColumn("score", score)
-    best = top_per_group(scored, ["doc_id"], [F.round("score", 9).desc(), "term"], k, "term_rank")
+    common_terms = F.broadcast(materialize(_most_common(vocabulary)))
+    common = counts.join(common_terms, "term").withColumn("score", score)
+    rare = lookup(counts.join(common_terms, "term", "anti"), vocabulary, "term").withColumn("score", score)
+    scored = rare.unionByName(contenders(common, "doc_id", "score", k, margin=10.0 ** (1 - DECIMALS)))
+    best = top_per_group(scored, ["doc_id"], [F.round("score", DECIMALS).desc(), "term"], k, "term_rank")
     return best.select("doc_id", "term_rank", "term", "term_count", "doc_count", "score")
 
 
+def _most_common(vocabulary: DataFrame) -> DataFrame:
+    """At most `COMMON_TERMS` short terms with the highest `doc_count`, found from a histogram of those counts."""
+    short = vocabulary.where(F.octet_length("term") <= COMMON_TERM_BYTES)
+    histogram = short.groupBy(F.col("doc_count").alias("level")).count()
+    from_top = histogram.withColumn("terms", F.sum("count").over(Window.orderBy(F.desc("level"))))
+    lowest = from_top.where(F.col("terms") <= COMMON_TERMS).agg(F.min("level")).scalar()
+    return short.where(F.col("doc_count") >= lowest)
+
+
 def _term_counts(documents: DataFrame) -> DataFrame:
     """The `term_count` of each `term` of each document: the length of its run in the sorted words, with no shuffle."""
     run_ends = F.transform("words", lambda word, place: F.when(~word.eqNullSafe(F.get("words", place + 1)), place))
