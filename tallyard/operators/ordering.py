@@ -14,6 +14,7 @@ of slices follows the shuffle partitions and not the data, which bounds what is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,11 +22,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.functions import ColumnOrName, column
-from tallyard.operators.skew import hot_keys, key_hash, piece_count
+from tallyard.operators.skew import census, key_hash, piece_count
+from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
 Pick = Callable[[Column, Column], Column]
 
+# A task that drops copies and then scans holds its rows several times over, in hash tables and sorts.
+# It is given about this many at most.
+TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Look:
@@ -108,8 +114,8 @@ def following(value: ColumnOrName) -> Look:
 class Ordering:
     """Rows grouped by `keys` and sorted by `order`: ascending, nulls first, with no ties but exact copies."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], is_hot: Column | None):
-        self.keys, self.order, self._is_hot = list(keys), list(order), is_hot
+    def __init__(self, keys: Sequence[str], order: Sequence[str], is_hot: Column | None, size: int = 0):
+        self.keys, self.order, self._is_hot, self._size = list(keys), list(order), is_hot, size
         self._slice = "_".join(["_slice", *keys, *order])
 
     @classmethod
@@ -121,12 +127,12 @@ class Ordering:
         """
         if not keys:
             return cls(keys, order, F.lit(True))
-        hashes = hot_keys(rows, keys)
-        return cls(keys, order, key_hash(keys).isin(hashes) if hashes else None)
+        hashes, size = census(rows, keys)
+        return cls(keys, order, key_hash(keys).isin(hashes) if hashes else None, size)
 
     def reordered(self, order: Sequence[str]) -> Ordering:
         """The same groups in another order, without counting them again."""
-        return Ordering(self.keys, order, self._is_hot)
+        return Ordering(self.keys, order, self._is_hot, self._size)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The rows without exact copies, ready to be scanned.
@@ -135,8 +141,8 @@ class Ordering:
         times over, which no slices can part, so its copies go before it is sliced.
         """
         if self._is_hot is None:
-            return rows.repartition(*self.keys).distinct()
-        ordinary = rows.where(~self._is_hot).repartition(*self.keys).distinct()
+            return self._by_key(rows).distinct()
+        ordinary = self._by_key(rows.where(~self._is_hot)).distinct()
         return self._together(ordinary, materialize(self._sliced(rows.where(self._is_hot)).distinct()))
 
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
@@ -157,6 +163,14 @@ class Ordering:
         ordinary, hot = self._apart(rows)
         return ordinary.withColumn(name, F.lit(0)).unionByName(hot.withColumnRenamed(self._slice, name))
 
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by key, so that more rows make more tasks and not larger ones."""
+        if self._size <= TASK_ROWS:
+            return rows.repartition(*self.keys)
+        # Adaptive execution goes by compressed bytes, and would merge partitions whose number is left open.
+        partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(self._size / TASK_ROWS))
+        return rows.repartition(partitions, *self.keys)
+
     def _apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys with their slices."""
         if self._slice in rows.columns:

@@ -31,6 +31,17 @@ def heavy_keys(loads: DataFrame) -> dict[Hashable, int]:
     Fewer keys than there are partitions can be that heavy, so the result is bounded by that
     setting and not by the data. It only ever steers how work is spread, never what is computed.
     """
+    return _weighed(loads)[0]
+
+
+def census(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The `key_hash` of each key that is heavy by its number of rows, and the number of all rows."""
+    heavy, total = _weighed(rows.groupBy(key_hash(keys).alias("key")).agg(F.count("*").alias("load")))
+    return list(heavy), total
+
+
+def _weighed(loads: DataFrame) -> tuple[dict[Hashable, int], int]:
+    """The `heavy_keys` and the total load."""
     spark = loads.sparkSession
     partitions = shuffle_partitions(spark)
     largest = (
@@ -41,14 +52,11 @@ def heavy_keys(loads: DataFrame) -> dict[Hashable, int]:
         .take(partitions + 2)
     )
     # The two rows without a key are the grand total, which sorts first, and the sum of the light keys.
-    average = largest[0].load / partitions if largest else 0
-    return {
+    total = largest[0].load if largest else 0
+    average = total / partitions
+    heavy = {
         key: math.ceil(PIECES_PER_PARTITION * load / average)
         for key, load in largest
         if key is not None and load > average
     }
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `key_hash` of each key that is heavy by its number of rows."""
-    return list(heavy_keys(rows.groupBy(key_hash(keys).alias("key")).agg(F.count("*").alias("load"))))
+    return heavy, total

@@ -71,6 +71,17 @@ def test_without_a_hot_key_copies_and_two_scans_share_one_shuffle(spark, rows):
     assert executed_plan(by_key.scan(once, peak=ordering.max_before("total"))).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("hot_rows", [0, 800_000])
+def test_a_large_table_is_scanned_in_more_tasks_than_there_are_shuffle_partitions(spark, hot_rows):
+    size = 1_500_000
+    table = spark.range(size).withColumn("key", F.when(F.col("id") < hot_rows, -1).otherwise(F.col("id") % 50_000))
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        ordinary = Ordering.of(table, ["key"], ["id"]).distinct(table).withColumn("task", F.spark_partition_id())
+        loads = [count for _, count in rows_of(ordinary.where(F.col("key") >= 0).groupBy("task").count())]
+    assert sum(loads) == size - hot_rows
+    assert max(loads) < 300_000
+
+
 def test_a_whole_table_is_numbered_without_gathering_it(spark, rows):
     result = numbered(literal_table(spark, rows, SCHEMA), [], ["place"], "number")
     assert "SinglePartition" not in executed_plan(result)
