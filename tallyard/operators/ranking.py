@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,20 +43,40 @@ def top_per_group(
     return first_of(rows, *keys)
 
 
-def contenders(rows: DataFrame, key: str, score: str, count: int, margin: float) -> DataFrame:
+def contenders(
+    rows: DataFrame,
+    key: str,
+    score: str,
+    count: int,
+    margin: float,
+    *,
+    exact: str | None = None,
+    tiebreak: str | None = None,
+) -> DataFrame:
     """Drop rows whose finite `score` is more than `margin` below that of `count` nearby rows of their key.
 
     `top_per_group` sorts all rows of a task before it discards any, and spills if they are many. This
     looks at one batch at a time, so it thins them out beforehand where a key's rows lie together.
+
+    Where the column `exact` is false, the score is only the most that the row can reach. Such a row
+    is dropped if even that is too little, but it never puts another row out. Of the rows that tie
+    for the last place, only the first `count` by the non-null column `tiebreak` stay.
     """
-    last = max(count, 1) - 1
+    places = max(count, 1)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            scores, sizes = batch[score].to_numpy(), np.bincount(groups)
-            falling = scores[np.lexsort((-scores, groups))]
-            to_beat = falling[sizes.cumsum() - sizes + np.minimum(sizes - 1, last)]
-            yield batch.filter(pa.array(scores >= to_beat[groups] - margin))
+            scores, sizes = np.asarray(batch[score]), np.bincount(groups)
+            assured = np.where(batch[exact], scores, -np.inf) if exact else scores
+            falling = assured[np.lexsort((-assured, groups))]
+            to_beat = falling[sizes.cumsum() - sizes + np.minimum(sizes, places) - 1][groups]
+            beaten = scores < to_beat - margin
+            if tiebreak:
+                tied = np.flatnonzero(np.isfinite(assured) & (assured == to_beat))
+                tied = tied[np.lexsort((pc.rank(batch[tiebreak].take(tied)).to_numpy(), groups[tied]))]
+                # In this order, a row is one too many if the row so many places before it has the same key.
+                beaten[tied[places:]] = groups[tied[places:]] == groups[tied[:-places]]
+            yield batch.filter(pa.array(~beaten))
 
     return rows.mapInArrow(thin, rows.schema)

@@ -20,19 +20,27 @@ DECIMALS = 9
 def tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The `k` most characteristic words of each document: frequent in it and rare in the others.
 
-    A few words make up most of any text. They are scored where the documents lie, and only each
-    document's best of them are shuffled, along with its rare words.
+    A few words make up most of any text. They are scored where the documents lie, and every other
+    word is given the most that it could score. Only the words that can still be among a document's
+    best are shuffled. The term counts are thus read twice: for the vocabulary, and to score them.
     """
-    counts = materialize(_term_counts(load(spark, data_dir, "documents")))
-    documents = counts.agg(F.count_distinct("doc_id")).scalar()
+    counted = materialize(_term_counts(load(spark, data_dir, "documents")), split_by="is_total")
+    totals, counts = counted.where("is_total"), counted.where(~F.col("is_total"))
+    documents = totals.where(F.col("term_count") > 0).agg(F.count_distinct("doc_id")).scalar()
     vocabulary = materialize(counts.groupBy("term").agg(F.count("*").alias("doc_count")))
     score = F.col("term_count") * F.log(documents / F.col("doc_count"))
-    common_terms = F.broadcast(materialize(_most_common(vocabulary)))
-    common = counts.join(common_terms, "term").withColumn("score", score)
-    rare = lookup(counts.join(common_terms, "term", "anti"), vocabulary, "term").withColumn("score", score)
-    scored = rare.unionByName(contenders(common, "doc_id", "score", k, margin=10.0 ** (1 - DECIMALS)))
-    best = top_per_group(scored, ["doc_id"], [F.round("score", DECIMALS).desc(), "term"], k, "term_rank")
-    return best.select("doc_id", "term_rank", "term", "term_count", "doc_count", "score")
+    bounded = (
+        counts.join(F.broadcast(materialize(_most_common(vocabulary))), "term", "left")
+        .withColumn("is_common", F.col("doc_count").isNotNull())
+        .fillna({"doc_count": 1})
+        .select("doc_id", "term", "term_count", "is_common", score.alias("at_most"))
+    )
+    margin = 10.0 ** (1 - DECIMALS)
+    hopeful = contenders(bounded, "doc_id", "at_most", k, margin, exact="is_common", tiebreak="term")
+    # Much of a vocabulary is words of a single document, and those need no row in the join.
+    known = lookup(hopeful, vocabulary.where(F.col("doc_count") > 1), "term").fillna({"doc_count": 1})
+    best = top_per_group(known, ["doc_id"], [F.round(score, DECIMALS).desc(), "term"], k, "term_rank")
+    return best.select("doc_id", "term_rank", "term", "term_count", "doc_count", score.alias("score"))
 
 
 def _most_common(vocabulary: DataFrame) -> DataFrame:
@@ -45,15 +53,18 @@ def _most_common(vocabulary: DataFrame) -> DataFrame:
 
 
 def _term_counts(documents: DataFrame) -> DataFrame:
-    """The `term_count` of each `term` of each document: the length of its run in the sorted words, with no shuffle."""
+    """The `term_count` of each `term` of each document: the length of its run in the sorted words, with no shuffle.
+
+    Each document also gets a row that `is_total`, which has no term and counts all its words.
+    """
     run_ends = F.transform("words", lambda word, place: F.when(~word.eqNullSafe(F.get("words", place + 1)), place))
-    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    is_total = F.col("run") == 0
+    length = F.when(is_total, F.size("words")).otherwise(F.col("end") - F.get("ends", F.col("run") - 1))
     return (
         documents.select("doc_id", F.sort_array(words("text")).alias("words"))
-        .withColumn("ends", F.array_compact(run_ends))
+        .withColumn("ends", F.array_prepend(F.array_compact(run_ends), -1))
         # For a plain explode, Spark would add a filter that works out the whole array again for every word.
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
-        .where(F.col("end").isNotNull())
-        .select("doc_id", F.get("words", F.col("end")).alias("term"), F.col("end").cast("long") - previous_end)
-        .toDF("doc_id", "term", "term_count")
+        .select("doc_id", F.get("words", F.col("end")), length.cast("long"), is_total)
+        .toDF("doc_id", "term", "term_count", "is_total")
     )

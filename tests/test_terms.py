@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from tallyard.operators.ranking import contenders
 from tallyard.plans.retrieval import terms
 from tallyard.session import configured
 from tallyard.sources.tables import literal_table
-from tests.support import assert_matches_twin, records_shuffled, rows_of, write_tables
+from tests.support import assert_matches_twin, assert_same_rows, records_read, records_shuffled, rows_of, write_tables
 
 DOCUMENTS, WORDS = 300, 150
 
@@ -29,6 +30,29 @@ def test_common_words_are_not_shuffled_when_the_vocabulary_is_too_large_to_broad
     assert shuffled < DOCUMENTS * WORDS / 5
 
 
+def test_the_term_counts_are_read_only_twice(spark, data_dir):
+    assert records_read(spark, lambda: terms.tfidf_terms(spark, data_dir).collect()) < 2.2 * DOCUMENTS * WORDS
+
+
+def test_the_tied_words_of_copied_documents_are_not_shuffled(spark, tmp_path):
+    texts = [" ".join(f"{'wé'[word % 2]}{word}" for word in range(WORDS))] * DOCUMENTS + ["other"]
+    copies = write_tables(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = records_shuffled(spark, lambda: assert_matches_twin(spark, terms.tfidf_terms, copies))
+    assert shuffled < DOCUMENTS * WORDS / 5
+
+
+@pytest.mark.parametrize("common_terms", [0, 1, 100])
+def test_null_and_repeated_ids_add_words_but_no_documents(spark, tmp_path, monkeypatch, common_terms):
+    monkeypatch.setattr(terms, "COMMON_TERMS", common_terms)
+    texts = [(1, "a b b"), (1, "a b b"), (2, "a c"), (2, None), (3, "a"), (None, "a d"), (4, ""), (5, "?")]
+    odd = write_tables(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in texts])
+    a, b = ("a", 1, 5, math.log(3 / 5)), ("b", 2, 2, 2 * math.log(3 / 2))
+    c, d = ((term, 1, 1, math.log(3)) for term in "cd")
+    expected = [(1, 1, *b), (1, 2, *b), (2, 1, *c), (2, 2, *a), (3, 1, *a), (None, 1, *d), (None, 2, *a)]
+    assert_same_rows(rows_of(terms.tfidf_terms(spark, odd, k=2)), expected)
+
+
 @pytest.mark.parametrize("common_terms", [0, 200])
 def test_the_ranking_does_not_depend_on_which_words_count_as_common(spark, data_dir, monkeypatch, common_terms):
     monkeypatch.setattr(terms, "COMMON_TERMS", common_terms)
@@ -40,3 +64,9 @@ def test_contenders_include_near_ties_and_null_keys(spark):
     kept = [(None, 2.0), (None, 3.0), (1, 3.95), (1, 4.0), (1, 4.0), (1, 5.0), (2, 0.0)]
     rows = literal_table(spark, [(1, 3.0), *kept, (None, 1.0)], "key long, score double").coalesce(1)
     assert rows_of(contenders(rows, "key", "score", 2, margin=0.1)) == kept
+
+
+def test_an_upper_bound_can_lose_but_never_win(spark):
+    kept = [(1, 3.0, False), (1, 3.0, True), (1, 4.0, True), (1, 8.0, False), (1, 9.0, False), (2, 0.0, False)]
+    rows = literal_table(spark, [(1, 2.0, False), *kept, (1, 2.0, True)], "key long, score double, exact boolean")
+    assert_same_rows(rows_of(contenders(rows.coalesce(1), "key", "score", 2, margin=0.1, exact="exact")), kept)
