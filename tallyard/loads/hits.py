@@ -16,6 +16,8 @@ from tallyard.sources.tables import SCHEMAS
 from tallyard.streaming.runner import file_stream, into_store
 
 HITS, UNREADABLE = "hits", "unreadable_lines"
+# The helper column that names the table in which a row belongs.
+TARGET = "_target"
 
 HIT_TYPES = ("view", "click", "search", "cart", "purchase", "error", "ping")
 MAX_CLOCK_LEAD = timedelta(minutes=5)
@@ -55,19 +57,37 @@ def hit_fault() -> Column:
 
 def merge_hits(store: Store, hits: DataFrame) -> None:
     """Validate a batch of hits and store those that are new, but none that has been erased from the folder."""
+    # `load_hits` has validated its hits already, while it parsed them.
+    hits = without_erased_hits(store, hits if TARGET in hits.columns else _validated(hits, is_hit=F.lit(True)))
+    valid, faulty = _bound_for(HITS, hits), _bound_for(QUARANTINE, hits)
+    append_new(store, HITS, valid.drop("reason"), ["hit_id"], "hit_date")
+    append_new(store, QUARANTINE, faulty.withColumn("month", month_of("hit_date")), ["hit_id"], "month")
+
+
+def _validated(rows: DataFrame, is_hit: Column) -> DataFrame:
+    """Add each row's `TARGET`, and its `reason` and `hit_date` if it is a hit."""
     is_valid = F.col("reason").isNull()
     # The device's clock dates a hit only if it passed validation.
     hit_date = day_of(F.when(is_valid, F.col("ts")).otherwise(F.col("received_at")))
-    hits = without_erased_hits(store, hits).withColumn("reason", hit_fault()).withColumn("hit_date", hit_date)
-    append_new(store, HITS, hits.where(is_valid).drop("reason"), ["hit_id"], "hit_date")
-    append_new(store, QUARANTINE, hits.where(~is_valid).withColumn("month", month_of("hit_date")), ["hit_id"], "month")
+    return (
+        rows.withColumn("reason", F.when(is_hit, hit_fault()))
+        .withColumn("hit_date", F.when(is_hit, hit_date))
+        .withColumn(TARGET, F.when(~is_hit, UNREADABLE).when(is_valid, HITS).otherwise(QUARANTINE))
+    )
+
+
+def _bound_for(table: str, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(TARGET) == table).drop(TARGET)
 
 
 def _merge_lines(store: Store, lines: DataFrame) -> None:
-    lines, fields = materialize(lines), lines.drop("raw_line").columns
+    """Parse and validate the lines once, and keep them apart by table, so that each table reads only its own."""
+    fields = lines.drop("raw_line").columns
     is_hit = F.col("raw_line").isNull() & F.col("hit_id").isNotNull() & F.col("received_at").isNotNull()
-    merge_hits(store, lines.where(is_hit).drop("raw_line"))
-    unreadable = lines.where(~is_hit).select(F.coalesce("raw_line", F.to_json(F.struct(*fields))).alias("raw_line"))
+    lines = materialize(_validated(lines, is_hit), split_by=TARGET)
+    merge_hits(store, lines.where(F.col(TARGET) != UNREADABLE).drop("raw_line"))
+    raw_line = F.coalesce("raw_line", F.to_json(F.struct(*fields)))
+    unreadable = _bound_for(UNREADABLE, lines).select(raw_line.alias("raw_line"))
     if not unreadable.isEmpty():
         owner = {
             "account_id": F.regexp_extract("raw_line", ACCOUNT_IN_LINE, 1).try_cast("long"),

@@ -110,6 +110,33 @@ def test_every_reason_for_quarantine_and_both_bounds_of_the_clock(spark, in_dir,
     assert rows_of(hits.loaded_hits(spark, out_dir), "hit_id", "reason") == list(enumerate(why for _, why in cases))
 
 
+def test_each_table_reads_only_its_own_part_of_a_delivery(spark, in_dir, out_dir):
+    def rows_read(day: int) -> int:
+        times, ids = {"received_at": at(day), "ts": at(day)}, range(1000 * day, 1000 * day + 1000)
+        lines = [hit_line(number, visitor_id="v" if number % 4 else "", **times) for number in ids]
+        (in_dir / f"{day}.json").write_text("\n".join([*lines, "{}"]))
+        return records_read(spark, lambda: hits.load_hits(spark, str(in_dir), out_dir))
+
+    # A line is read as JSON and from the parsed copy. Later loads also read its date, to know where repeats may lie.
+    assert rows_read(0) < 2100
+    assert rows_read(40) < 3100
+
+
+def test_deliveries_without_a_valid_hit_and_ids_that_come_back_changed(spark, in_dir, out_dir):
+    no_hits = [hit_line(None), hit_line(1, received_at=None), hit_line(2, load_ms="slow")]
+    no_hits.append(hit_line(None, received_at="+294247-01-10T04:00:54", ts="+294247-01-10T04:00:54"))
+    deliveries = [[" "], no_hits, [hit_line(3, ts=None)] * 2, [hit_line(3)], [hit_line(3, ts=at(-1)), hit_line(4)]]
+    for number, lines in enumerate(deliveries):
+        (in_dir / f"{number}.json").write_text("\n".join(lines))
+        hits.load_hits(spark, str(in_dir), out_dir)
+
+    assert rows_of(hits.loaded_hits(spark, out_dir), "hit_id", "reason") == [(3, None), (3, "no_time"), (4, None)]
+    store, fields = Store(spark, out_dir), arrow_table("web_hits", []).column_names
+    assert store.read(hits.UNREADABLE).count() == len(no_hits)
+    assert store.read(hits.HITS).columns == [*fields, "hit_date"]
+    assert store.read(QUARANTINE).columns == [*fields, "reason", "hit_date", "month"]
+
+
 @pytest.mark.parametrize(
     "job, table", [(orders.order_facts_build, orders.ORDER_LINES), (overview.account_overview_build, overview.OVERVIEW)]
 )
