Find the lowest price page by page in offer_price_series

Symptom: The shuffle of offer_price_series grew 20.5 times for 10 times the messages, from 2.2 to 44.6 MB.
Evidence: best_running copied every step once per doubling of its product's history, so 151,021 steps became 696,165 join rows that were then shuffled together again.
Fix: Steps are grouped into pages of 32 and joined once to their page's short list of intervals; only intervals that outlast a whole page still use the doubling blocks, per page instead of per step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 408 s, shuffle 2.34 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 508 -> 103 MB; at 6 GB of input CPU 2425 -> 1113 s, shuffle 13.90 -> 2.35 GB, spill 1.58 -> 0.00 GB, read 2.03 -> 1.92 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 1242 -> 403 MB; with hot keys, at 1 GB of input CPU 638 -> 469 s, shuffle 2.34 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 508 -> 103 MB.

@@ -11,6 +11,9 @@ from tallyard.operators.joins import lookup
 from tallyard.operators.ordering import Ordering, following, last_before, max_before, sum_before
 from tallyard.sources.scratch import materialize
 
+# `best_running` compares a step directly with the intervals that start or end on its page of so many steps.
+PAGE_STEPS = 32
+
 
 def non_empty(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """The intervals that cover at least an instant."""
@@ -55,9 +58,9 @@ def best_running(intervals: DataFrame, key: str, *, start: str, end: str, identi
     A state holds from `since`; of several at one time, the highest `step` is the one that lasts.
 
     A maximum cannot be carried along like a count, because it cannot be taken back when an
-    interval ends. Instead, each interval's range of steps is split into aligned blocks of 1, 2,
-    4, ... steps, at most two of each size, and a step takes the best of the blocks that hold it.
-    However much they overlap, n intervals cost n log n rows.
+    interval ends. Instead, a key's steps are cut into pages. A page lists the intervals that start
+    or end on it and the best of those that run right through it, and a step picks from that list.
+    However hot the key, a list has at most one entry more than the page has steps.
     """
     edges = F.array(
         F.struct(F.lit(False).alias("never"), F.col(start).alias("since"), F.lit(1).alias("change")),
@@ -73,27 +76,69 @@ def best_running(intervals: DataFrame, key: str, *, start: str, end: str, identi
             "since",
             (F.col("place") + 1).alias("step"),
             (F.col("before") + F.col("change")).alias("running"),
-        )
+            ((F.col("place") + 1) % PAGE_STEPS == 0).alias("turns_page"),
+        ),
+        split_by="turns_page",
     )
-    low, high = F.col("low"), F.col("high")
-    blocks = (
+    spans = materialize(
         steps.groupBy(key, identity, "merit")
         .agg(F.min("step").alias("opens"), F.max("step").alias("closes"))
-        .withColumn("level", F.explode(_levels(F.col("closes") - F.col("opens"))))
-        .withColumns({"low": F.expr("shiftright(opens - 1, level) + 1"), "high": F.expr("shiftright(closes, level)")})
+        .withColumns({"first_page": _page("opens"), "last_page": _page("closes")})
+        .withColumn("is_long", F.col("last_page") > F.col("first_page") + 1),
+        split_by="is_long",
+    )
+    end_page = F.explode(F.array_distinct(F.array("first_page", "last_page")))
+    pages = (
+        spans.select(key, end_page.alias("page"), "opens", "closes", "merit")
+        .unionByName(_best_through_pages(steps, spans, key))
+        .groupBy(key, "page")
+        .agg(F.collect_list(F.struct("opens", "closes", "merit")).alias("spans"))
+    )
+    step = F.col("step")
+    open_spans = F.filter("spans", lambda span: (span.opens <= step) & (step < span.closes))
+    return (
+        steps.where(F.col("since").isNotNull())
+        .withColumn("page", _page("step"))
+        .join(pages, [key, "page"], "left")
+        .select(key, "since", "step", "running", F.array_max(open_spans["merit"]).alias("best"))
+    )
+
+
+def _best_through_pages(steps: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Each `page` as a span with the best `merit` of those that open before it and close after it.
+
+    The pages between a span's first and last are split into aligned blocks of 1, 2, 4, ... pages,
+    at most two of each size, and a page takes the best of the blocks that hold it.
+    """
+    low, high, page = F.col("low"), F.col("high"), F.col("page")
+    blocks = (
+        spans.where("is_long")
+        .withColumn("level", F.explode(_levels(F.col("last_page") - F.col("first_page") - 1)))
+        .withColumn("low", F.expr("shiftright(first_page, level) + 1"))
+        .withColumn("high", F.expr("shiftright(last_page, level)"))
         .where(low < high)
         .withColumn("block", F.explode(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))))
         .where(F.col("block").isNotNull())
         .groupBy(key, "level", "block")
-        .agg(F.max("merit").alias("best"))
+        .agg(F.max("merit").alias("merit"))
     )
+    # Steps count from 1, so this leaves out a key's first page, through which nothing can run.
     holders = (
-        steps.where(F.col("since").isNotNull())
-        .select(key, "since", "step", "running", F.explode(_levels(F.col("step"))).alias("level"))
-        .withColumn("block", F.expr("shiftright(step, level)"))
+        steps.where("turns_page")
+        .select(key, _page("step").alias("page"))
+        .withColumn("level", F.explode(_levels(page)))
+        .withColumn("block", F.expr("shiftright(page, level)"))
     )
-    states = lookup(holders, blocks, [key, "level", "block"])
-    return states.groupBy(key, "since", "step", "running").agg(F.max("best").alias("best"))
+    return (
+        lookup(holders, blocks, [key, "level", "block"])
+        .groupBy(key, page)
+        .agg(F.max("merit").alias("merit"))
+        .withColumns({"opens": page * PAGE_STEPS, "closes": (page + 1) * PAGE_STEPS})
+    )
+
+
+def _page(step: str) -> Column:
+    return F.floor(F.col(step) / PAGE_STEPS)
 
 
 def _levels(number: Column) -> Column:

@@ -13,7 +13,7 @@ from tallyard.operators.joins import lookup, salted_join
 from tallyard.operators.temporal import asof_join, band_join
 from tallyard.session import configured
 from tallyard.sources.tables import literal_table
-from tests.support import assert_same_rows, at, executed_plan, rows_of
+from tests.support import assert_same_rows, at, executed_plan, records_shuffled, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 INTERVALS = "key int, id int, since_at timestamp_ntz, until_at timestamp_ntz"
@@ -135,3 +135,34 @@ def test_best_running_forgets_intervals_that_have_ended(spark, intervals, either
     for (key, since), state in lasting.items():
         running = running_at(intervals, key, since)
         assert state == (len(running), max(running, default=None))
+
+
+def test_best_running_holds_long_intervals_over_many_steps(spark, either_way):
+    draw, intervals = random.Random(5), []
+    for number in range(600):
+        start, length = draw.randrange(2000), draw.choice([1, 1, 2, 5, 30, 60, 130, 650 - number])
+        intervals.append((0, number, at(hours=start), at(hours=start + length) if number > 20 else None))
+    table = literal_table(spark, intervals, INTERVALS)
+    states = best_running(table, "key", start="since_at", end="until_at", identity="id", merit=F.col("id"))
+    for since, best in {since: best for _, since, best in rows_of(states, "step", "since", "best")}.items():
+        assert best == max(running_at(intervals, 0, since), default=None)
+
+
+def test_best_running_with_copies_and_nulls(spark):
+    odd = [(0, 7, at(0), at(1))] * 70 + [(None, 1, at(0), at(1)), (1, 2, None, None), (1, None, at(0), at(1))]
+    table = literal_table(spark, odd, INTERVALS)
+    states = best_running(table, "key", start="since_at", end="until_at", identity="id", merit=F.col("id"))
+    copies = [(0, step, min(step, 140 - step), 7 if step < 140 else None) for step in range(1, 141)]
+    expected = [(None, 1, 1, None), (None, 2, 0, None), *copies, (1, 2, 2, 2), (1, 3, 1, 2)]
+    assert rows_of(states, "key", "step", "running", "best") == expected
+
+
+def test_best_running_shuffles_in_proportion_to_a_keys_history(spark):
+    def shuffled_per_interval(count: int) -> float:
+        table = spark.range(count).selectExpr("id", "id div 1000000 key", "id since_at", "id + 100 until_at")
+        columns = {"start": "since_at", "end": "until_at", "identity": "id", "merit": F.col("id")}
+        return records_shuffled(spark, lambda: best_running(table, "key", **columns).toArrow()) / count
+
+    with configured(spark, NO_BROADCAST):
+        short, long = shuffled_per_interval(500), shuffled_per_interval(8000)
+    assert long < 1.1 * short and long < 8
