Write out silent days last in offer_price_series

Symptom: The last stage of offer_price_series took half its CPU time, and its largest task grew from 160 to 522 MB for 10 times the messages.
Evidence: It expanded 151,021 price steps into 3.55 million daily rows and only then grouped them, sorted them and ran the 30-day window.
Fix: The figures and the 30-day low are worked out only for the days on which they can change, at most five per stretch, and the days between are written out at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 408 s, shuffle 2.34 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 508 -> 103 MB; at 6 GB of input CPU 2425 -> 1113 s, shuffle 13.90 -> 2.35 GB, spill 1.58 -> 0.00 GB, read 2.03 -> 1.92 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 1242 -> 403 MB; with hot keys, at 1 GB of input CPU 638 -> 469 s, shuffle 2.34 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 508 -> 103 MB.

@@ -15,6 +15,7 @@ from tallyard.sources.scratch import materialize
 from tallyard.sources.tables import load
 
 LOW_OVER_DAYS = 30
+FIGURES = ("priced_hours", "low_cents", "high_cents", "mean_cents")
 
 
 def offer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +26,50 @@ def offer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = load(spark, data_dir, "offer_messages")
     feed_end = moment(messages.agg(F.date_add(day_of(F.max("received_at")), 1)).first()[0])
-    since, until, day = F.col("since"), F.coalesce("until", feed_end), F.col("price_date")
-    midnight = day.cast("timestamp_ntz")
-    hours = hours_between(F.greatest(since, midnight), F.least(until, midnight + timedelta(days=1)))
-    last_days = Window.partitionBy("sku").orderBy(F.unix_date(day)).rangeBetween(1 - LOW_OVER_DAYS, 0)
+    stretches = _lowest_prices(messages).withColumn("until", F.coalesce("until", feed_end))
+    by_day = Window.partitionBy("sku").orderBy("day_number")
+    so_far, last_days = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rangeBetween(1 - LOW_OVER_DAYS, 0)
+    # Nothing changes from one turning day until the next, so the days between are only written out at the end.
+    alike_days = F.sequence("day", F.least(F.date_sub("next_day", 1), "last_priced_day"))
     return (
-        _lowest_prices(messages)
-        .where(since < until)
-        .withColumn("price_date", F.explode(F.sequence(day_of(since), day_of(until - timedelta(microseconds=1)))))
+        _turning_days(stretches)
+        .withColumn("day_number", F.unix_date("day"))
+        .select(
+            "sku",
+            "day",
+            F.lead("day").over(by_day).alias("next_day"),
+            F.min("low_cents").over(last_days).alias("recent_low"),
+            *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in (*FIGURES, "last_priced_day")),
+        )
+        .where(F.col("day") <= F.col("last_priced_day"))
+        .withColumn("low_30d_cents", F.least("recent_low", "low_cents"))
+        .select("sku", F.explode(alike_days).alias("price_date"), *FIGURES, "low_30d_cents")
+    )
+
+
+def _turning_days(stretches: DataFrame) -> DataFrame:
+    """Each `day` on which a product's series can change, with its `FIGURES` and its stretches' `last_priced_day`.
+
+    These are the first, second and last day of a stretch, and the days on which its first and last
+    drop out of the 30-day low. The latter have only nulls if they fall into a gap or inside a later stretch.
+    """
+    since, until, day = F.col("since"), F.col("until"), F.col("day")
+    first, last = day_of(since), day_of(until - timedelta(microseconds=1))
+    turns = F.array(first, F.least(first + 1, last), last, first + LOW_OVER_DAYS, last + LOW_OVER_DAYS)
+    midnight, is_priced = day.cast("timestamp_ntz"), day <= last
+    hours = F.when(is_priced, hours_between(F.greatest(since, midnight), F.least(until, midnight + timedelta(days=1))))
+    cents = F.when(is_priced, F.col("cents"))
+    return (
+        stretches.where(since < until)
+        .withColumn("day", F.explode(F.array_distinct(turns)))
         .groupBy("sku", day)
         .agg(
             F.sum(hours).alias("priced_hours"),
-            F.min("cents").alias("low_cents"),
-            F.max("cents").alias("high_cents"),
-            (F.sum(hours * F.col("cents")) / F.sum(hours)).alias("mean_cents"),
+            F.min(cents).alias("low_cents"),
+            F.max(cents).alias("high_cents"),
+            (F.sum(hours * cents) / F.sum(hours)).alias("mean_cents"),
+            F.max(F.when(is_priced, last)).alias("last_priced_day"),
         )
-        .withColumn("low_30d_cents", F.min("low_cents").over(last_days))
     )
 
 
